@@ -1,0 +1,51 @@
+"""Helpers that decide how rows are spread over tasks."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROW_ID = "_row_id"
+
+# Spark gives a task at least this much of a file, which is too much where each byte is costly.
+_SMALLEST_FILE_SPLIT = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table comes from its files. Runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Passing it to ``repartition`` keeps Spark from merging partitions that are small in bytes but long in work.
+    """
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a stored table whose files are too small to give each core a task; leave larger ones alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(table)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT else table
+
+
+def with_row_id(frame: DataFrame) -> DataFrame:
+    """Put a unique number in front of each row, without a shuffle, so that equal rows can be told apart.
+
+    Sorting first makes a retried task hand out the same numbers again.
+    """
+    return frame.sortWithinPartitions(*frame.columns).select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in executor storage while the block runs. Lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -1,0 +1,39 @@
+"""Verdicts on imported book and rating records. Each row gets the first that applies."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chatshelf.functions.text import has_words
+from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.ratings import HIGHEST_RATING, LOWEST_RATING, NOT_SCORED
+from chatshelf.sources.csv_files import MALFORMED
+
+
+def is_accepted() -> Column:
+    """Whether a row's ``verdict`` lets it into the table."""
+    return F.col("verdict").startswith("accepted")
+
+
+def judge_books(records: DataFrame) -> DataFrame:
+    """Add ``verdict``: ``malformed``, ``no_id``, ``no_title`` or ``accepted``."""
+    verdict = (
+        F.when(F.col(MALFORMED).isNotNull(), "malformed")
+        .when(F.col("book_id").isNull(), "no_id")
+        .when(has_words(F.col("book_title"), 1), "accepted")
+        .otherwise("no_title")
+    )
+    return records.withColumn("verdict", verdict)
+
+
+def judge_ratings(records: DataFrame, books: DataFrame) -> DataFrame:
+    """Add ``verdict``. A score for a book that is not in ``books`` is still usable, and is accepted with a note."""
+    catalog = books.select("book_id").distinct().withColumn("in_catalog", F.lit(True))
+    verdict = (
+        F.when(F.col(MALFORMED).isNotNull(), "malformed")
+        .when(F.expr("user_id IS NULL OR book_id IS NULL OR rating IS NULL"), "missing_field")
+        .when(F.col("rating") == NOT_SCORED, "unscored")
+        .when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), "off_scale")
+        .when(F.col("in_catalog"), "accepted")
+        .otherwise("accepted_unknown_book")
+    )
+    return lookup_join(records, catalog, "book_id").select(*records.columns, verdict.alias("verdict"))

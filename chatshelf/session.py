@@ -1,0 +1,18 @@
+"""A Spark session that suits the library's jobs. Any other session works too."""
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Enough for the lemmas of a full morphological dictionary.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Noting the Python line behind every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(name: str = "chatshelf", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster's settings."""
+    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()

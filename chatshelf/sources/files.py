@@ -1,0 +1,60 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file, or the set of files in a folder, does."""
+    system, location = _locate(spark, path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file. It is an error if the file exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value, such as a model's settings, as a new JSON file."""
+    create_file(spark, path, json.dumps(value, ensure_ascii=False))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -1,0 +1,61 @@
+"""Intermediate tables, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from chatshelf.sources.files import create_temporary_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_run_folders: dict[tuple[str, str], str] = {}
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in this application's own scratch folder, which is removed when the application ends."""
+    shared = _shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        folder = f"{shared}/chatshelf-{uuid.uuid4().hex}"
+        create_temporary_folder(spark, folder)
+        _run_folders[run] = folder
+    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job stores its output ``name``: in ``output_dir`` or, without one, in scratch space."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give Spark ML's iterative fits a place to cut their lineage, unless they already have one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and read it back from a scratch table.
+
+    The copy survives the loss of executors, has no lineage and gives the optimizer its true size.
+    """
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame, and take the named aggregates over all its rows in the same pass."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return stored, observation.get
