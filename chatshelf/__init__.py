@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
-# The few functions that run in Python on the executors travel with their tasks, so the package need not be installed there.
+# The few functions that run in Python on executors travel with their tasks, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -49,7 +49,7 @@ def tokenize(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words, 0 for blank text."""
-    return F.size(tokenize(text))
+    return F.array_size(tokenize(text))
 
 
 def has_words(text: Column, at_least: int) -> Column:

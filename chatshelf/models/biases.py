@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import prepare_lookup
-from chatshelf.sources.scratch import materialize_with_totals
+from chatshelf.runtime.scratch import materialize_with_totals
 
 _GIVE_UP_AFTER_STEPS = 500
 
@@ -37,8 +37,12 @@ def fit_biases(ratings: DataFrame, global_mean: float, settings: BiasSettings =
         return rows.groupBy("user_id").agg(F.count("*").alias("n_ratings"), damped)
 
     # x: book biases, r: residual of the system, p: search direction, s: the system's matrix times p.
-    start = join_users(user_means(ratings, "offset")).groupBy("book_id")
-    books = start.agg(F.expr("count(*) AS n"), F.expr("sum(offset - bias) AS r")).selectExpr("*", "0D AS x", "0D AS p", "0D AS s")
+    books = (
+        join_users(user_means(ratings, "offset"))
+        .groupBy("book_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(offset - bias) AS r"))
+        .selectExpr("*", "0D AS x", "0D AS p", "0D AS s")
+    )
     correction = f"r / (n + double({settings.book_damping}))"
     books, totals = materialize_with_totals(books, largest=F.expr(f"max(abs({correction}))"))
     gamma, alpha = float("inf"), 1.0

@@ -9,14 +9,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.concurrency import run_together
 from chatshelf.functions.arrays import literal_array, vector_entries
 from chatshelf.functions.text import plain_words
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows
 from chatshelf.operators.vocabulary import MIN_TERM_LENGTH
 from chatshelf.operators.words import count_words
-from chatshelf.sources.files import read_json, write_json
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.files import read_json, write_json
 
 TITLE_DIMENSIONS = 1000
 
@@ -39,8 +39,9 @@ class TitleVocabulary:
     def fit(cls, books: DataFrame, stop_words: DataFrame, dimensions: int = TITLE_DIMENSIONS) -> "TitleVocabulary":
         counts = count_words(books, plain_words(F.col("book_title"))).where(F.length("word") >= MIN_TERM_LENGTH)
         usable = counts.join(stop_words, "word", "left_anti").withColumn("n_books", books.groupBy().count().scalar())
-        top = sorted(usable.orderBy(F.desc("occurrences"), "word").limit(dimensions).collect(), key=lambda row: row.word)
-        return cls([row.word for row in top], [math.log((1 + row.n_books) / (1 + row.texts)) + 1 for row in top], dimensions)
+        top = sorted(usable.orderBy(F.desc("occurrences"), "word").limit(dimensions).collect())
+        idf = [math.log((1 + row.n_books) / (1 + row.texts)) + 1 for row in top]
+        return cls([row.word for row in top], idf, dimensions)
 
     def transform(self, books: DataFrame) -> DataFrame:
         """Add ``title_vector``: sparse TF-IDF weights of unit length, or all zeros without a known term."""
@@ -156,12 +157,18 @@ class BookFeatures:
         # With the size declared, the assembler need not run a job to find it.
         sized = parts.withMetadata("title_vector", {"ml_attr": {"num_attrs": self.vocabulary.dimensions}})
         assembler = VectorAssembler(inputCols=["title_vector", *self.scaling.statistics], outputCol="features")
-        return assembler.transform(sized).select(*books.columns, F.col("features").alias("features", metadata={"size": len(self.names)}))
+        assembled = assembler.transform(sized).select(*books.columns, "features")
+        # The assembler's description of each position would be repeated in every file and plan.
+        return assembled.withMetadata("features", {"ml_attr": {"num_attrs": len(self.names)}})
 
     def save(self, folder: str) -> None:
         """Write the features into a model's folder."""
         self.categories.codes.write.parquet(f"{folder}/codes")
-        state = {"vocabulary": asdict(self.vocabulary), "sizes": self.categories.sizes, "scaling": self.scaling.statistics}
+        state = {
+            "vocabulary": asdict(self.vocabulary),
+            "sizes": self.categories.sizes,
+            "scaling": self.scaling.statistics,
+        }
         write_json(self.categories.codes.sparkSession, f"{folder}/features.json", state)
 
     @classmethod

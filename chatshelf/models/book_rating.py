@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chatshelf.functions.arrays import literal_array, vector_entries
 from chatshelf.models.book_features import BookFeatures
 from chatshelf.operators.ratings import MIDDLE_RATING
-from chatshelf.sources.files import read_json, write_json
-from chatshelf.sources.scratch import materialize_with_totals
+from chatshelf.runtime.files import read_json, write_json
+from chatshelf.runtime.scratch import materialize_with_totals
 from chatshelf.sources.versions import VersionedFolder
 
 # A fit minimizes the mean squared error plus this many times the sum of the squared weights.

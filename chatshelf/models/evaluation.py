@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.concurrency import run_together
-from chatshelf.functions.splits import is_held_out
+from chatshelf.functions.splits import IN_TEST, IN_TRAINING, is_held_out, split_sizes
 from chatshelf.operators.ratings import mean_absolute_error
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.scratch import materialize_with_totals
+
+TRIAL_SCHEMA = "validation_mae double, chosen boolean, test_mae double, n_train bigint, n_test bigint"
 
 
 def prediction_error(scored: DataFrame, truth: str) -> float | None:
@@ -17,22 +20,37 @@ def prediction_error(scored: DataFrame, truth: str) -> float | None:
     return scored.select(mean_absolute_error(truth, F.col("prediction"))).first()[0]
 
 
-def validate_settings(
-    train: DataFrame, keys: Sequence[str], truth: str, make_trainer: Callable[[DataFrame], Any], grid: Sequence[Any]
-) -> dict[Any, float | None]:
-    """The error of each setting on a fifth of the training rows after a fit on the others, lowest first.
+class Trial(NamedTuple):
+    """How one setting fared. Only the chosen one has a test error."""
+
+    validation_mae: float | None
+    chosen: bool
+    test_mae: float | None
+    n_train: int
+    n_test: int
+
+
+def tune(
+    split: DataFrame, keys: Sequence[str], truth: str, make_trainer: Callable[[DataFrame], Any], grid: Sequence[Any]
+) -> tuple[Any, dict[Any, Trial]]:
+    """Try each setting on a fifth of the training rows, then fit the best on all of them and test it.
 
-    ``make_trainer(rows).fit(setting).predict(rows)`` must add ``prediction``. The trainer is made once,
-    so what does not depend on the setting is computed once, and the fits run side by side.
+    Returns that model and each setting's trial. ``make_trainer(rows).fit(setting).predict(rows)`` must add
+    ``prediction``. A trainer holds what does not depend on the setting, and the fits run side by side.
     """
-    held_out = is_held_out(*keys, seed="validation")
-    trainer = make_trainer(train.where(~held_out))
+    spark = split.sparkSession
+    split, sizes = materialize_with_totals(split, **split_sizes())
+    train, held_out = split.where(IN_TRAINING), is_held_out(*keys, seed="validation")
+    on_part, on_all = run_together(spark, lambda: make_trainer(train.where(~held_out)), lambda: make_trainer(train))
 
-    def error(setting: Any) -> float | None:
-        return prediction_error(trainer.fit(setting).predict(train.where(held_out)), truth)
+    def validate(setting: Any) -> float | None:
+        return prediction_error(on_part.fit(setting).predict(train.where(held_out)), truth)
 
-    errors = run_together(train.sparkSession, *(partial(error, setting) for setting in grid))
-    return dict(sorted(zip(grid, errors, strict=True), key=lambda entry: entry[1] or 0))
+    errors = dict(zip(grid, run_together(spark, *(partial(validate, setting) for setting in grid)), strict=True))
+    best = min(grid, key=lambda setting: errors[setting] or 0)
+    model = on_all.fit(best)
+    tested = {best: prediction_error(model.predict(split.where(IN_TEST)), truth)}
+    return model, {tried: Trial(error, tried == best, tested.get(tried), **sizes) for tried, error in errors.items()}
 
 
 def release_check(scored: DataFrame, truth: str, training_mean: float, max_mae: float) -> DataFrame:

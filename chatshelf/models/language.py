@@ -1,13 +1,16 @@
 """Loaders that plug language models into the distributed inference of ``operators.inference``.
 
 Each function returns a loader that runs on the executors. The library it names is imported only
-there and then, and model files must be readable there, for example through ``--archives``.
+there and then. An ONNX folder is an absolute path on the executors, or a name from ``files.ship_folder``.
 """
 
+import json
 import re
 from collections.abc import Sequence
+from pathlib import Path
 
 import numpy as np
+from pyspark import SparkFiles
 
 from chatshelf.operators.inference import BatchModel, ModelLoader
 from chatshelf.operators.sentiment import MODEL_WINDOW
@@ -23,36 +26,83 @@ RUSSIAN_ENDINGS = (
 _SHORTEST_STEM = 3
 
 
-def onnx_classifier(model_file: str, tokenizer_file: str, max_tokens: int = MODEL_WINDOW) -> ModelLoader:
-    """A sequence classifier exported to ONNX, with its ``tokenizer.json``. Its first output must be the logits."""
+class _OnnxNetwork:
+    """A folder with ``model.onnx``, whose first output is the logits, and its ``tokenizer.json``."""
 
-    def load() -> BatchModel:
+    _INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
+    def __init__(self, model_dir: str, max_tokens: int, overlap: int = 0):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.enable_truncation(max_tokens)
-        if tokenizer.padding is None:
-            tokenizer.enable_padding()
+        self.folder = Path(SparkFiles.get(model_dir))
+        self.tokenizer = Tokenizer.from_file(str(self.folder / "tokenizer.json"))
+        self.tokenizer.enable_truncation(max_tokens, stride=overlap)
+        self.tokenizer.no_padding()
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(model_file, options)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        self._session = onnxruntime.InferenceSession(self.folder / "model.onnx", options)
 
-        def score(texts: list[str]) -> list[list[float]]:
-            encoded = tokenizer.encode_batch(texts)
-            feed = {
-                wanted.name: np.array([getattr(item, fields[wanted.name]) or [0] for item in encoded], dtype=np.int64)
-                for wanted in network.get_inputs()
-            }
-            return network.run(None, feed)[0].tolist()
+    def logits(self, encodings: Sequence) -> np.ndarray:
+        width = max(1, *map(len, encodings))
+        feed = {wanted.name: np.zeros((len(encodings), width), np.int64) for wanted in self._session.get_inputs()}
+        for name, padded in feed.items():
+            for row, encoding in zip(padded, encodings, strict=True):
+                row[: len(encoding)] = getattr(encoding, self._INPUTS[name])
+        return self._session.run(None, feed)[0]
 
-        return score
+
+def onnx_classifier(model_dir: str, max_tokens: int = MODEL_WINDOW) -> ModelLoader:
+    """A sequence classifier exported to ONNX. Like any such network it reads at most ``max_tokens`` of a text."""
+
+    def load() -> BatchModel:
+        network = _OnnxNetwork(model_dir, max_tokens)
+        return lambda texts: network.logits(network.tokenizer.encode_batch(texts)).tolist()
+
+    return load
+
+
+def onnx_tagger(model_dir: str, max_tokens: int = MODEL_WINDOW) -> ModelLoader:
+    """A token classifier exported to ONNX, with B-/I-/O labels in ``id2label`` of its ``config.json``.
+
+    A long text is read whole, in overlapping windows. A word takes the label of its first token from
+    the window in which it has most context.
+    """
+
+    def load() -> BatchModel:
+        network = _OnnxNetwork(model_dir, max_tokens, overlap=max_tokens // 4)
+        labels = json.loads((network.folder / "config.json").read_bytes())["id2label"]
+
+        def tag(text: str) -> list[str]:
+            first = network.tokenizer.encode(text)
+            tokens = {}
+            for window in [first, *first.overflowing]:
+                classes = network.logits([window])[0].argmax(axis=1)
+                for index, (word, span) in enumerate(zip(window.word_ids, window.offsets, strict=True)):
+                    if word is not None:
+                        reading = (min(index, len(window) - index), labels[str(classes[index])])
+                        tokens[word, span] = max(reading, tokens.get((word, span), reading))
+            return [text[start:end] for start, end in _entity_spans(sorted(tokens.items()))]
+
+        return lambda texts: [tag(text) for text in texts]
 
     return load
 
 
+def _entity_spans(tokens: Sequence) -> list[list[int]]:
+    """The character spans of entities, from ``((word number, span), (context, label))`` in text order."""
+    spans, inside, last_word = [], False, None
+    for (word, (start, end)), (_, label) in tokens:
+        if word != last_word:
+            if label.startswith("B") or (label != "O" and not inside):
+                spans.append([start, end])
+            inside, last_word = label != "O", word
+        if inside:
+            spans[-1][1] = end
+    return spans
+
+
 def transformers_classifier(model_path: str, max_tokens: int = MODEL_WINDOW) -> ModelLoader:
     """A Hugging Face sequence classifier, run on a GPU where the executor has one."""
 

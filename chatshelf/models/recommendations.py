@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from chatshelf.models.user_rating import UserRatingModel
 from chatshelf.operators.joins import lookup_join
-from chatshelf.operators.partitioning import shuffle_tasks
 from chatshelf.operators.ranking import number_rows, top_per_group
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.partitioning import shuffle_tasks
+from chatshelf.runtime.scratch import materialize
 
 # A task scores one shard of users against one block of books at a time: 16 MB of scores.
 BOOKS_PER_BLOCK = 1024
@@ -33,7 +33,7 @@ def recommend(
     books_per_block: int = BOOKS_PER_BLOCK,
     users_per_shard: int = USERS_PER_SHARD,
 ) -> DataFrame:
-    """``(user_id, place, book_id, score)``: the ``k`` books with the highest unclipped score that are not in ``rated``."""
+    """``(user_id, place, book_id, score)``: the ``k`` books outside ``rated`` with the highest unclipped score."""
     users = model.of_kind("user").withColumn("reach", _length("user_factors"))
     n_users, typical_reach = users.select(F.count("*"), F.avg("reach")).first()
     typical_reach = typical_reach or 1.0
@@ -41,7 +41,8 @@ def recommend(
 
     books = model.of_kind("book").withColumn("length", _length("book_factors"))
     books = books.withColumn("promise", F.col("book_bias") + F.col("length") * typical_reach)
-    books = number_rows(books, [F.desc("promise"), "book_id"]).selectExpr("*", f"(place - 1) div {books_per_block} AS block")
+    books = number_rows(books, [F.desc("promise"), "book_id"])
+    books = books.withColumn("block", F.expr(f"(place - 1) div {books_per_block}"))
     seen = (
         lookup_join(rated.select("user_id", "book_id"), books.select("book_id", "block"), "book_id", "inner")
         .groupBy("user_id", "block")
@@ -53,7 +54,8 @@ def recommend(
     visits = materialize(_blocks_within_reach(users.join(bars, "user_id", "left"), books, typical_reach))
     candidates = first.union(_best_in_blocks(visits, books, seen, k))
     scored = candidates.withColumn("score", F.col("gain") + (F.col("user_bias") + model.global_mean))
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "book_id"], k).select("user_id", "place", "book_id", "score")
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "book_id"], k)
+    return best.select("user_id", "place", "book_id", "score")
 
 
 def _length(factors: str) -> Column:
@@ -68,14 +70,16 @@ def _blocks_within_reach(users: DataFrame, books: DataFrame, typical_reach: floa
     """
     maxima = [F.max(name).alias(name) for name in ("book_bias", "promise", "length")]
     blocks = books.where("block > 0").groupBy("block").agg(*maxima)
-    tiers = blocks.groupBy(F.length(F.bin("block"))).agg(F.min("block").alias("low"), F.max("block").alias("high"), *maxima)
+    tier = F.length(F.bin("block"))
+    tiers = blocks.groupBy(tier).agg(F.min("block").alias("low"), F.max("block").alias("high"), *maxima)
     tier_list = tiers.select(F.collect_list(F.struct("low", "high", "book_bias", "promise", "length"))).scalar()
 
-    # The best possible gain is convex in the user's reach: below the chord up to the typical reach, and no steeper beyond.
+    # The best gain is convex in the user's reach: under the chord up to the typical reach, and of bounded slope beyond.
     share = F.col("reach") / typical_reach
     below = F.col("book_bias") * (1 - share) + F.col("promise") * share
     beyond = F.col("promise") + F.col("length") * (F.col("reach") - typical_reach)
-    within_reach = F.col("bar").isNull() | (F.when(share < 1, below).otherwise(beyond) + _ROUNDING_MARGIN >= F.col("bar"))
+    ceiling = F.when(share < 1, below).otherwise(beyond) + _ROUNDING_MARGIN
+    within_reach = F.col("bar").isNull() | (ceiling >= F.col("bar"))
 
     in_tiers = users.withColumn("tiers", tier_list).select(*users.columns, F.inline("tiers")).where(within_reach)
     in_blocks = in_tiers.select(*users.columns, F.explode(F.sequence("low", "high")).alias("block"))
@@ -85,14 +89,13 @@ def _blocks_within_reach(users: DataFrame, books: DataFrame, typical_reach: floa
 def _best_in_blocks(visits: DataFrame, books: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each user and block in ``visits``, the ``k`` unseen books with the highest ``gain``."""
     tile, tasks = ["block", "shard"], shuffle_tasks(visits)
-    shelves = books.select("block", "book_id", "book_bias", "book_factors").join(visits.select(tile).distinct(), "block")
+    shelves = books.join(visits.select(tile).distinct(), "block").select(*tile, "book_id", "book_bias", "book_factors")
     visitors = visits.join(seen, ["user_id", "block"], "left")
     # Renaming gives the columns identities of their own, which cogroup needs when both sides share an origin.
     shelves = shelves.toDF(*shelves.columns)
     tiles = visitors.repartition(tasks, *tile).groupBy(tile).cogroup(shelves.repartition(tasks, *tile).groupBy(tile))
-    return tiles.applyInPandas(
-        lambda users, shelf: _score_tile(users, shelf, k), "user_id bigint, user_bias double, book_id bigint, gain double"
-    )
+    schema = "user_id bigint, user_bias double, book_id bigint, gain double"
+    return tiles.applyInPandas(lambda users, shelf: _score_tile(users, shelf, k), schema)
 
 
 def _score_tile(users: pd.DataFrame, shelf: pd.DataFrame, k: int) -> pd.DataFrame:

@@ -11,8 +11,8 @@ from chatshelf.models.biases import BiasSettings, fit_biases
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows
 from chatshelf.operators.ratings import MIDDLE_RATING, PAIR, clip_to_scale
-from chatshelf.sources.files import read_json, write_json
-from chatshelf.sources.scratch import enable_checkpoints, materialize, materialize_with_totals
+from chatshelf.runtime.files import read_json, write_json
+from chatshelf.runtime.scratch import enable_checkpoints, materialize, materialize_with_totals
 from chatshelf.sources.versions import VersionedFolder
 
 KINDS = ("user", "book")
@@ -21,6 +21,8 @@ MEMBERS_SCHEMA = "kind string, member_id bigint, n_ratings bigint, bias double,
 # Light damping predicts best, and the factors take up what a rough solution leaves over.
 MODEL_BIASES = BiasSettings(user_damping=2.0, book_damping=2.0, tolerance=0.5)
 
+RATINGS_PER_ID = 20_000
+
 _FEWEST_RATINGS_PER_BLOCK = 25_000
 _MOST_RATINGS_PER_BLOCK = 5_000_000
 
@@ -84,29 +86,38 @@ class FactorTrainer:
     """The part of training that all factor settings share: the mean, the biases and what they leave unexplained.
 
     Spark's ALS has no bias terms and takes 32-bit ids only, so it is run on the residuals, with users and
-    books numbered consecutively. Hashing the ids instead would confuse some of them.
+    books numbered consecutively. Hashing the ids instead would confuse some of them. ALS also holds all
+    ratings of one id in one task, so a user or book with very many gets several numbers, each with a
+    random part of its ratings, and then the mean of their factors.
     """
 
-    def __init__(self, ratings: DataFrame, biases: BiasSettings = MODEL_BIASES):
+    def __init__(self, ratings: DataFrame, biases: BiasSettings = MODEL_BIASES, ratings_per_id: int = RATINGS_PER_ID):
         ratings, totals = materialize_with_totals(ratings.select(*PAIR, "rating"), n=F.count("*"), mean=F.avg("rating"))
         self.n_ratings = totals["n"]
         self.global_mean = totals["mean"] if self.n_ratings else MIDDLE_RATING
-        self._members = number_rows(fit_biases(ratings, self.global_mean, biases), ["kind", "member_id"], "id")
+        members = fit_biases(ratings, self.global_mean, biases)
+        parts = members.selectExpr("*", f"ceil(n_ratings / {ratings_per_id}) AS n_parts")
+        parts = parts.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+        self._parts = number_rows(parts, ["kind", "member_id", "part"], "id")
+
+        residuals = ratings.withColumn("rating", F.col("rating") - self.global_mean)
         for kind in KINDS:
-            of_kind = self._members.where(F.col("kind") == kind)
-            numbers = of_kind.selectExpr(f"member_id AS {kind}_id", f"id AS {kind}", f"bias AS {kind}_bias")
-            ratings = lookup_join(ratings, numbers, f"{kind}_id")
-        self._residuals = ratings.withColumn("rating", F.expr("rating - user_bias - book_bias") - self.global_mean)
+            firsts = self._parts.where(f"kind = '{kind}' AND part = 0").withColumnRenamed("member_id", f"{kind}_id")
+            numbered = lookup_join(residuals, firsts, f"{kind}_id").withColumns(
+                {kind: F.expr("id + pmod(xxhash64(user_id, book_id), n_parts)"), "rating": F.expr("rating - bias")}
+            )
+            residuals = numbered.select(*residuals.columns, kind)
+        self._residuals = residuals
 
     def fit(self, settings: FactorSettings) -> UserRatingModel:
         """Learn the factors under one setting."""
         if self.n_ratings:
-            members = self._members.join(self._factors(settings), "id")
+            parts = self._parts.join(self._factors(settings), "id")
         else:
-            members = self._members.withColumn("features", F.array())
-        factors = F.col("features").cast("array<double>").alias("factors")
-        stored = materialize(members.select("kind", "member_id", "n_ratings", "bias", factors))
-        return UserRatingModel(self.global_mean, stored, settings)
+            parts = self._parts.withColumn("features", F.lit(None).cast("array<float>"))
+        means = ", ".join(f"avg(features[{index}])" for index in range(settings.n_factors))
+        members = parts.groupBy("kind", "member_id", "n_ratings", "bias").agg(F.expr(f"array({means}) AS factors"))
+        return UserRatingModel(self.global_mean, materialize(members), settings)
 
     def _factors(self, settings: FactorSettings) -> DataFrame:
         spark = self._residuals.sparkSession

@@ -34,7 +34,7 @@ def clean_books(books: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
 def normalize_titles(books: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(book_id, normalized_title, n_words)``: each title in lower case, without punctuation and stop words."""
     titles = normalize_texts(books.selectExpr("book_id", "book_title AS content"), stop_words)
-    return titles.select("book_id", F.col("content").alias("normalized_title"), word_count(F.col("content")).alias("n_words"))
+    return titles.withColumn("n_words", word_count(F.col("content"))).withColumnRenamed("content", "normalized_title")
 
 
 def label_books(books: DataFrame, book_stats: DataFrame) -> DataFrame:

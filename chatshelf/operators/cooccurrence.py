@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import lookup_join
-from chatshelf.operators.partitioning import shuffle_tasks
 from chatshelf.operators.ranking import top_per_group
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.partitioning import shuffle_tasks
+from chatshelf.runtime.scratch import materialize
 
 # Members per side of a tile, the unit of work that one task takes at a time.
 TILE_SIDE = 256
@@ -69,8 +69,9 @@ def _shared_groups(memberships: DataFrame, tile_side: int) -> DataFrame:
         .groupBy("group", "n_strips", F.pmod(F.xxhash64("member"), "n_strips").alias("strip_no"))
         .agg(F.collect_list("member").alias("members"))
     )
-    as_rows = strips.selectExpr("group", "strip_no AS i", "explode(sequence(strip_no, n_strips - 1)) AS j", "members AS left")
-    as_columns = strips.selectExpr("group", "explode(sequence(0, strip_no)) AS i", "strip_no AS j", "members AS right")
+    strips = strips.selectExpr("*", "sequence(strip_no, n_strips - 1) AS from_here", "sequence(0, strip_no) AS to_here")
+    as_rows = strips.selectExpr("group", "strip_no AS i", "explode(from_here) AS j", "members AS left")
+    as_columns = strips.selectExpr("group", "explode(to_here) AS i", "strip_no AS j", "members AS right")
     tile, tasks = ["group", "i", "j"], shuffle_tasks(memberships)
     tiles = as_rows.repartition(tasks, *tile).join(as_columns.repartition(tasks, *tile).hint("merge"), tile)
     triangle = (
@@ -88,7 +89,8 @@ def _common_bits(first: str, second: str) -> Column:
 
 def _add_giants(counts: DataFrame, in_giants: DataFrame, giants: list, k: int, tile_side: int) -> DataFrame:
     """Add the giants' share to the ordinary counts, and each member's best partners by that share alone."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.array_position(F.lit(giants), F.col("group")) - 1).cast("int"))
+    bits = F.lit([1 << index for index in range(len(giants))]).cast("array<bigint>")
+    bit = F.map_from_arrays(F.lit(giants), bits)[F.col("group")]
     signatures = materialize(in_giants.groupBy("member").agg(F.bit_or(bit).alias("signature")))
 
     # One more than k, because a member is among the partners of its own signature.

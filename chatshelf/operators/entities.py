@@ -10,7 +10,7 @@ from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows, top_per_group
 from chatshelf.operators.sentiment import mood_counts
 from chatshelf.operators.words import WordRows, mark_listed
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.scratch import materialize
 
 CLOUD_SIZE = 20
 
@@ -55,7 +55,7 @@ def _match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     runs = lookup_join(rows.words, openers, "word").withColumn(
         "word", F.expr("if(size(ahead) >= length, array_join(slice(ahead, 1, length), ' '), NULL)")
     )
-    matches = mark_listed(runs, phrases, "is_match").where("is_match OR coalesce(position, 0) = 0")
+    matches = mark_listed(runs, phrases, "is_match").where("is_match OR position = 0")
 
     in_order = Window.partitionBy(rows.keys).orderBy("position", F.desc("length"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chatshelf.functions.links import GIF_HOST, first_link, image_markup, mentions_host, meta_content, unescape_html
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import top_per_group
-from chatshelf.sources.scratch import materialize
-from chatshelf.sources.tables import listed
+from chatshelf.runtime.literals import listed
+from chatshelf.runtime.scratch import materialize
 
 LEADERBOARD_SIZE = 20
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.partitioning import estimated_bytes, shuffle_tasks
+from chatshelf.runtime.partitioning import estimated_bytes, shuffle_tasks
 
 _MAX_HOT_KEYS = 1000
 

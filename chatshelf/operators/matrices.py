@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import lookup_join
-from chatshelf.operators.partitioning import shuffle_tasks
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.partitioning import shuffle_tasks
+from chatshelf.runtime.scratch import materialize
 
 # Inner indexes whose products are summed inside one task, before anything is shuffled.
 BAND_WIDTH = 256
@@ -53,7 +53,8 @@ def _measure_bands(cells: DataFrame, band_width: int) -> DataFrame:
 
 def _verdicts(bands: DataFrame) -> DataFrame:
     shape = ["a_rows", "a_cols", "b_rows", "b_cols"]
-    pairs = bands.groupBy("pair_id").agg(*(F.max(name).alias(name) for name in shape), F.sum("multiplications").alias("n"))
+    extents = [F.max(name).alias(name) for name in shape]
+    pairs = bands.groupBy("pair_id").agg(*extents, F.sum("multiplications").alias("n"))
     return pairs.selectExpr(
         "pair_id",
         *shape,
@@ -108,8 +109,8 @@ def multiply_pairs(
 
 def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     """The product of two matrices of ``(i, j, v)`` cells. Raises ``ValueError`` if their shapes do not fit."""
-    sides = [matrix.selectExpr("0L AS pair_id", f"'{side}' AS side", "i", "j", "v") for side, matrix in (("a", a), ("b", b))]
-    product, refused = multiply_pairs(sides[0].union(sides[1]))
+    cells = a.selectExpr("'a' AS side", "i", "j", "v").union(b.selectExpr("'b'", "i", "j", "v"))
+    product, refused = multiply_pairs(cells.withColumn("pair_id", F.lit(0)))
     if misfit := refused.first():
         raise ValueError(f"Cannot multiply {misfit.a_rows} x {misfit.a_cols} by {misfit.b_rows} x {misfit.b_cols}")
     return product.drop("pair_id")

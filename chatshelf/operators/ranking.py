@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import literal_array
 from chatshelf.operators.joins import lookup_join
-from chatshelf.sources.scratch import materialize, materialize_with_totals
+from chatshelf.runtime.scratch import materialize_with_totals
 
 Order = Sequence[Column | str]
 

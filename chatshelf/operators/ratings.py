@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatshelf.functions.scores import clip
 from chatshelf.functions.splits import split_name
 from chatshelf.operators.joins import lookup_join, prepare_lookup
-from chatshelf.sources.scratch import materialize_with_totals
+from chatshelf.runtime.scratch import materialize_with_totals
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
 MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2

@@ -18,7 +18,7 @@ from chatshelf.functions.text import has_words, word_count
 from chatshelf.functions.times import seconds_between, time_slot
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows_per_group
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.scratch import materialize
 
 SESSION_GAP_SECONDS = 1200
 MIN_SESSION_WORDS = 4
@@ -162,7 +162,8 @@ def number_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     """
     numbered = materialize(attach_sessions(messages, rule).select("id", "author", "created_at", "session_no"))
     taken = numbered.groupBy("author").agg(F.max("session_no").alias("taken"))
-    loners = number_rows_per_group(numbered.where("session_no IS NULL"), ["author"], [F.asc_nulls_last("created_at"), "id"])
+    order = [F.asc_nulls_last("created_at"), "id"]
+    loners = number_rows_per_group(numbered.where("session_no IS NULL"), ["author"], order)
     loners = lookup_join(loners, taken, "author").withColumn("session_no", F.expr("coalesce(taken, 0) + place"))
     return numbered.where("session_no IS NOT NULL").union(loners.select(numbered.columns))
 

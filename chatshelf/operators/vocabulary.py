@@ -8,7 +8,7 @@ from chatshelf.operators.inference import ModelLoader, apply_model
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.operators.words import count_words, likeliest_lemmas
-from chatshelf.sources.scratch import materialize
+from chatshelf.runtime.scratch import materialize
 
 KEYWORDS_PER_AUTHOR = 20
 MIN_TERM_LENGTH = 2
@@ -35,13 +35,36 @@ def analyze_words(texts: DataFrame, load_analyzer: ModelLoader) -> DataFrame:
     return analyzed.selectExpr("word", readings).selectExpr("word", "index + 1 AS parse_no", "lemma")
 
 
+def guess_lemmas(words: DataFrame, word_forms: DataFrame, longest_ending: int = 5, min_support: int = 3) -> DataFrame:
+    """Add to distinct words a ``lemma`` guessed by analogy, and the number of known words that ``support`` it.
+
+    Each dictionary entry shows a way to rewrite an ending. A word follows the most common rewrite for its
+    longest ending that ``min_support`` entries agree on; without one it is its own lemma.
+    """
+    lengths = f"sequence(1, least({longest_ending}, length(word)))"
+    endings = f"explode_outer(transform({lengths}, n -> right(word, n))) AS ending"
+    stem = "size(filter(sequence(1, length(word)), n -> left(word, n) = left(lemma, n)))"
+    examples = likeliest_lemmas(word_forms).selectExpr("word", "lemma", f"{stem} AS stem")
+    rewrites = examples.selectExpr(endings, "length(word) - stem AS cut", "substr(lemma, stem + 1) AS added")
+    rules = rewrites.where("cut <= length(ending)").groupBy("ending", "cut", "added").agg(F.count("*").alias("support"))
+    rules = rules.where(F.col("support") >= min_support)
+    rules = top_per_group(rules, ["ending"], [F.desc("support"), "cut", "added"], 1)
+
+    options = lookup_join(words.selectExpr("*", endings), materialize(rules), "ending")
+    guess = "struct(length(ending), concat(left(word, length(word) - cut), added) AS lemma, support)"
+    best = options.groupBy(words.columns).agg(F.expr(f"max({guess}) FILTER (WHERE cut < length(word)) AS best"))
+    guessed = ["coalesce(best.lemma, word) AS lemma", "coalesce(best.support, 0) AS support"]
+    return best.selectExpr(*words.columns, *guessed)
+
+
 def author_keywords(words: DataFrame, size: int = KEYWORDS_PER_AUTHOR) -> DataFrame:
     """Each author's terms with the highest TF-IDF ``score``, taking all their words as one document.
 
     ``words`` has ``(author, word)`` rows, with a null word for authors who would otherwise have no row.
     """
     term = F.when(F.length("word") >= MIN_TERM_LENGTH, F.col("word")).alias("term")
-    counts = materialize(words.where("author IS NOT NULL").groupBy("author", term).agg(F.count("*").alias("occurrences")))
+    by_term = words.where("author IS NOT NULL").groupBy("author", term)
+    counts = materialize(by_term.agg(F.count("*").alias("occurrences")))
     n_authors = counts.select(F.count_distinct("author")).scalar()
     terms = counts.where("term IS NOT NULL")
     spread = terms.groupBy("term").agg(F.count("*").alias("n_users"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from chatshelf.functions.arrays import collect_in_order
 from chatshelf.functions.text import plain_words, tokenize, trim_white_space
 from chatshelf.operators.joins import lookup_join
-from chatshelf.operators.partitioning import ROW_ID, with_row_id
-from chatshelf.sources.tables import listed
+from chatshelf.runtime.literals import listed
+from chatshelf.runtime.partitioning import ROW_ID, with_row_id
 
 # Colloquial spellings of "what" that standard Russian stop lists lack.
 CHAT_STOP_WORDS = ("чё", "че")
@@ -37,10 +37,15 @@ def likeliest_lemmas(word_forms: DataFrame) -> DataFrame:
     return word_forms.groupBy("word").agg(F.min_by("lemma", "parse_no").alias("lemma"), F.count("*").alias("parses"))
 
 
+def lemma_dictionary(word_forms: DataFrame) -> DataFrame:
+    """Each ``word`` with the ``lemma_words`` that replace it. Without punctuation a lemma may be none, or several."""
+    return likeliest_lemmas(word_forms).select("word", plain_words(F.col("lemma")).alias("lemma_words"))
+
+
 def explode_words(texts: DataFrame, words: Column | None = None) -> DataFrame:
-    """Replace ``content`` by one row per ``word`` with its ``position``. A wordless text keeps one null row."""
+    """Replace ``content`` by one row per ``word`` with its ``position``. A wordless text gets a null word at 0."""
     words = tokenize(F.col("content")) if words is None else words
-    return texts.select("*", F.posexplode_outer(words).alias("position", "word")).drop("content")
+    return _with_word_rows(texts, words).drop("content")
 
 
 class WordRows:
@@ -54,10 +59,10 @@ class WordRows:
         keyed = with_row_id(texts)
         self.keys = _other_columns(keyed)
         self._columns = texts.columns
-        rows = keyed.withColumn("_words", words).selectExpr("*", "posexplode_outer(_words) AS (position, word)")
+        rows = _with_word_rows(keyed.withColumn("_words", words), F.col("_words"))
         if look_ahead is not None:
             rows = rows.withColumn("ahead", F.slice("_words", F.col("position") + 1, look_ahead))
-        self.words = rows.withColumn("content", F.expr("if(position > 0, NULL, content)")).drop("_words")
+        self.words = rows.withColumn("content", F.expr("if(position = 0, content, NULL)")).drop("_words")
 
     def regroup(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """The texts again, with named aggregates over ``rows``, which must still hold each text's first row."""
@@ -71,28 +76,26 @@ def mark_listed(words: DataFrame, word_list: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def normalized_words(texts: DataFrame, stop_words: DataFrame, word_forms: DataFrame | None = None) -> DataFrame:
-    """Explode texts to words in lower case and without punctuation, lemmatized if ``word_forms`` is given.
+def normalized_words(texts: DataFrame, stop_words: DataFrame, lemmas: DataFrame | None = None) -> DataFrame:
+    """Explode texts to words in lower case and without punctuation, lemmatized by a :func:`lemma_dictionary`, if any.
 
     Stop words are nulled rather than dropped, so every text keeps at least one row.
     """
-    if word_forms is None:
+    if lemmas is None:
         words = explode_words(texts, plain_words(F.col("content")))
     else:
-        # Punctuation is stripped once per dictionary entry; a lemma may then be no word, or several.
-        lemmas = likeliest_lemmas(word_forms).select("word", plain_words(F.col("lemma")).alias("_lemma"))
         looked_up = lookup_join(explode_words(texts, tokenize(F.lower("content"))), lemmas, "word")
-        parts = F.posexplode_outer(F.coalesce("_lemma", plain_words(F.col("word")))).alias("_part_no", "_part")
-        position = F.expr("shiftleft(coalesce(bigint(position), 0), 32) + coalesce(_part_no, 0)")
+        parts = F.posexplode_outer(F.coalesce("lemma_words", plain_words(F.col("word")))).alias("_part_no", "_part")
+        position = F.expr("shiftleft(bigint(position), 32) + coalesce(_part_no, 0)")
         words = looked_up.select("*", parts).withColumns({"position": position, "word": F.col("_part")})
     marked = mark_listed(words, stop_words, "_is_stop")
     return marked.select(*_other_columns(texts), "position", F.when(~F.col("_is_stop"), F.col("word")).alias("word"))
 
 
-def normalize_texts(texts: DataFrame, stop_words: DataFrame, word_forms: DataFrame | None = None) -> DataFrame:
+def normalize_texts(texts: DataFrame, stop_words: DataFrame, lemmas: DataFrame | None = None) -> DataFrame:
     """Replace ``content`` by its :func:`normalized_words`, in order and joined by single spaces."""
     keyed = with_row_id(texts)
-    return _join_words(normalized_words(keyed, stop_words, word_forms), keyed)
+    return _join_words(normalized_words(keyed, stop_words, lemmas).where("word IS NOT NULL OR position = 0"), keyed)
 
 
 def lemmatize_texts(texts: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -106,11 +109,16 @@ def count_words(texts: DataFrame, words: Column) -> DataFrame:
     """For each ``word`` in the arrays ``words``: its ``occurrences``, and the number of ``texts`` that hold it."""
     arrays = texts.select(words.alias("words")).select("words", F.size("words").alias("n_words"))
     # Each text lists its words and then its distinct words, so that one aggregation gives both counts.
-    entries = arrays.select("n_words", F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "word"))
+    entries = arrays.selectExpr("n_words", "posexplode(concat(words, array_distinct(words))) AS (index, word)")
     is_use = F.col("index") < F.col("n_words")
     return entries.groupBy("word").agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("texts"))
 
 
+def _with_word_rows(texts: DataFrame, words: Column) -> DataFrame:
+    rows = texts.select("*", F.posexplode_outer(words).alias("position", "word"))
+    return rows.withColumn("position", F.expr("coalesce(position, 0)"))
+
+
 def _other_columns(texts: DataFrame) -> list[str]:
     return [column for column in texts.columns if column != "content"]
 

@@ -9,13 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatshelf.models import language
 from chatshelf.operators import activity, entities, gifs, profanity, sentiment
 from chatshelf.operators.entities import Tagger
-from chatshelf.operators.partitioning import use_all_cores
 from chatshelf.operators.sentiment import SentimentModel
 from chatshelf.operators.words import explode_words
-from chatshelf.plans.chat import DEFAULTS, Chat, ChatSettings
-from chatshelf.sources.scratch import materialize
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime.files import ship_folder
+from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.runtime.scratch import materialize
+from chatshelf.settings import DEFAULTS, ChatSettings
 
 
 def profanity_report(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
@@ -40,6 +43,13 @@ def classify_sentiment(
     return classified.select("author", "created_at", "content", "sentiment", "sentiment_label", "confidence")
 
 
+def classify_sentiment_pretrained(
+    spark: SparkSession, data_dir: str, model_dir: str, settings: ChatSettings = DEFAULTS
+) -> DataFrame:
+    """Label every prepared session with the ONNX sequence classifier in ``model_dir``."""
+    return classify_sentiment(spark, data_dir, settings, language.onnx_classifier(ship_folder(spark, model_dir)))
+
+
 def sentiment_report(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, model: SentimentModel | None = None
 ) -> DataFrame:
@@ -55,6 +65,13 @@ def extract_entities(
     return chat.tag(chat.prepared, tagger).select("author", "created_at", "content", "entities")
 
 
+def extract_entities_pretrained(
+    spark: SparkSession, data_dir: str, model_dir: str, settings: ChatSettings = DEFAULTS
+) -> DataFrame:
+    """List the named entities of every prepared session with the ONNX token classifier in ``model_dir``."""
+    return extract_entities(spark, data_dir, settings, language.onnx_tagger(ship_folder(spark, model_dir)))
+
+
 def entity_ranking(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, tagger: Tagger | None = None
 ) -> DataFrame:
@@ -118,7 +135,7 @@ def author_profiles(
 ) -> DataFrame:
     """Sum up every author in one row: activity, profanity, mood, favourite GIF and favourite entity."""
     chat = Chat(spark, data_dir, settings)
-    prepared = use_all_cores(materialize(chat.prepared))
+    prepared = use_all_cores(materialize(chat.prepared.select("content", "author", "created_at")))
     hours = activity.hourly_activity(prepared).groupBy("author")
     facets = [
         chat.messages.dropna(subset="author").groupBy("author").agg(F.count("*").alias("n_messages")),

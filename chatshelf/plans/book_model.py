@@ -5,18 +5,19 @@ They read ``books``, ``ratings`` and ``stop_words``. A model is saved as ``book_
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.functions.splits import IN_TEST, IN_TRAINING, split_sizes
+from chatshelf.functions.splits import IN_TEST, IN_TRAINING
 from chatshelf.models.book_rating import DEFAULT_PENALTY, BookRatingModel, RidgeTrainer
-from chatshelf.models.evaluation import prediction_error, release_check, validate_settings
+from chatshelf.models.evaluation import TRIAL_SCHEMA, release_check, tune
 from chatshelf.operators.ratings import mean_absolute_error
 from chatshelf.plans.books import book_training_table, labelled_catalog, title_stop_words
+from chatshelf.runtime.literals import small_table
+from chatshelf.runtime.scratch import materialize, materialize_with_totals, output_path
 from chatshelf.sources.feature_files import publish_feature_file, read_feature_file
-from chatshelf.sources.scratch import materialize, materialize_with_totals, output_path
-from chatshelf.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,9 @@ def train_book_rating_model(
     return scored
 
 
-def check_saved_book_model(spark: SparkSession, model_path: str, test_csv: str, max_mae: float = MAX_BOOK_MAE) -> DataFrame:
+def check_saved_book_model(
+    spark: SparkSession, model_path: str, test_csv: str, max_mae: float = MAX_BOOK_MAE
+) -> DataFrame:
     """Decide from files alone whether a saved book model is accurate enough to release."""
     model = BookRatingModel.load(spark, model_path)
     scored = model.predict_from_features(read_feature_file(spark, test_csv, model.features.names))
@@ -73,7 +76,8 @@ def check_book_rating_model(
     model_path = output_path(spark, output_dir, "book_model")
     model.save(model_path)
     test = model.features.transform(table.where(IN_TEST)).selectExpr("features", "mean_rating AS y")
-    return check_saved_book_model(spark, model_path, publish_feature_file(test, model.features.names, f"{model_path}_test"))
+    test_csv = publish_feature_file(test, model.features.names, f"{model_path}_test")
+    return check_saved_book_model(spark, model_path, test_csv)
 
 
 def score_book_catalog(
@@ -84,22 +88,16 @@ def score_book_catalog(
     model_path = output_path(spark, output_dir, "book_model")
     stop_words = title_stop_words(spark, data_dir)
     BookRatingModel.fit(catalog.where(IN_TRAINING), stop_words, penalty, use_rating_count=False).save(model_path)
-    return BookRatingModel.load(spark, model_path).predict(catalog).select("book_id", "split_name", "mean_rating", "prediction")
+    scored = BookRatingModel.load(spark, model_path).predict(catalog)
+    return scored.select("book_id", "split_name", "mean_rating", "prediction")
 
 
 def tune_book_rating_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalties: Sequence[float] = PENALTY_GRID
 ) -> DataFrame:
     """Choose the penalty by validation within the training books; refit, save and test the winner."""
-    table, sizes = materialize_with_totals(book_training_table(spark, data_dir), **split_sizes())
-    train, stop_words = table.where(IN_TRAINING), title_stop_words(spark, data_dir)
-    errors = validate_settings(train, ["book_id"], "mean_rating", lambda rows: RidgeTrainer(rows, stop_words), penalties)
-    best = next(iter(errors))
-    model = BookRatingModel.fit(train, stop_words, best)
+    make_trainer = partial(RidgeTrainer, stop_words=title_stop_words(spark, data_dir))
+    model, trials = tune(book_training_table(spark, data_dir), ["book_id"], "mean_rating", make_trainer, penalties)
     model.save(output_path(spark, output_dir, "book_model"))
-    tested = {best: prediction_error(model.predict(table.where(IN_TEST)), "mean_rating")}
-    return small_table(
-        spark,
-        [(f"penalty={tried}", mae, tried == best, tested.get(tried), *sizes.values()) for tried, mae in errors.items()],
-        "setting string, validation_mae double, chosen boolean, test_mae double, n_train bigint, n_test bigint",
-    )
+    rows = [(f"penalty={penalty}", *trial) for penalty, trial in trials.items()]
+    return small_table(spark, rows, f"setting string, {TRIAL_SCHEMA}")

@@ -14,7 +14,7 @@ from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.moments import shape_aggregates
 from chatshelf.operators.words import stop_list
 from chatshelf.plans.ratings import book_rating_stats, clean_ratings
-from chatshelf.sources.scratch import materialize, output_path
+from chatshelf.runtime.scratch import materialize, output_path
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
 

@@ -6,34 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.functions.links import GIF_HOST
-from chatshelf.functions.text import CHAT_ALPHABET
-from chatshelf.functions.times import LOCAL_UTC_OFFSET_HOURS
 from chatshelf.operators import entities, gifs, sentiment, sessions, words
-from chatshelf.operators.messages import clean_messages
-from chatshelf.operators.partitioning import use_all_cores
+from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.word_lists import read_lexicon
 
 
-@dataclass(frozen=True)
-class ChatSettings:
-    """What differs from one chat to another. Without ``lexicon_file`` the table ``profanity_lines`` is used."""
-
-    gif_host: str = GIF_HOST
-    alphabet: str = CHAT_ALPHABET
-    utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS
-    gap_seconds: int = sessions.SESSION_GAP_SECONDS
-    wrap_days: bool = False
-    min_words: int = sessions.MIN_SESSION_WORDS
-    language: str = "russian"
-    extra_stop_words: tuple[str, ...] = words.CHAT_STOP_WORDS
-    lexicon_file: str | None = None
-
-
-DEFAULTS = ChatSettings()
-
-
 @dataclass
 class Chat:
     """Lazy frames over the chat in a data folder. Nothing is computed until a job asks for a result."""
@@ -46,11 +25,6 @@ class Chat:
         """An input table as stored."""
         return read_table(self.spark, self.data_dir, name)
 
-    @property
-    def rule(self) -> sessions.SessionRule:
-        """When a pause ends a session."""
-        return sessions.SessionRule(self.settings.gap_seconds, self.settings.wrap_days)
-
     @cached_property
     def messages(self) -> DataFrame:
         """The raw messages."""
@@ -61,6 +35,11 @@ class Chat:
         """The stop words of the chat's language, and its extra ones."""
         return words.stop_list(self.table("stop_words"), self.settings.language, self.settings.extra_stop_words)
 
+    @cached_property
+    def lemmas(self) -> DataFrame:
+        """What replaces each known word."""
+        return words.lemma_dictionary(self.table("word_forms"))
+
     @cached_property
     def lexicon(self) -> DataFrame:
         """The obscene words."""
@@ -81,17 +60,17 @@ class Chat:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The cleaned messages."""
-        return clean_messages(use_all_cores(self.messages), self.settings.alphabet, self.settings.utc_offset_hours)
+        return self.settings.clean(use_all_cores(self.messages))
 
     @cached_property
     def measured(self) -> DataFrame:
         """All sessions, without their text."""
-        return sessions.measure_sessions(self.cleaned, self.rule)
+        return sessions.measure_sessions(self.cleaned, self.settings.rule)
 
     @cached_property
     def merged(self) -> DataFrame:
         """All sessions, with their text."""
-        return sessions.merge_sessions(self.cleaned, self.rule)
+        return sessions.merge_sessions(self.cleaned, self.settings.rule)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -101,12 +80,11 @@ class Chat:
     def normalize(self, kept: DataFrame) -> DataFrame:
         """Reduce the text of merged sessions to lemmas without stop words."""
         texts = kept.select(*sessions.SESSION_KEY, "created_at", "content")
-        normalized = words.normalize_texts(texts, self.stop_words, self.table("word_forms"))
-        return normalized.select("content", "author", "created_at")
+        return words.normalize_texts(texts, self.stop_words, self.lemmas)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """``(content, author, created_at)`` of the kept sessions, normalized."""
+        """The kept sessions, normalized. They keep their key, so annotating them takes no further shuffle."""
         return self.normalize(self.kept)
 
     @cached_property
@@ -115,9 +93,9 @@ class Chat:
 
         The words come straight from the messages, so no session's text is ever put together.
         """
-        attached = sessions.attach_sessions(self.cleaned, self.rule)
+        attached = sessions.attach_sessions(self.cleaned, self.settings.rule)
         kept = attached.where(F.col("session_words") >= self.settings.min_words).select("author", "content")
-        return words.normalized_words(kept, self.stop_words, self.table("word_forms")).select("author", "word")
+        return words.normalized_words(kept, self.stop_words, self.lemmas).select("author", "word")
 
     def classify(self, texts: DataFrame, model: sentiment.SentimentModel | None = None) -> DataFrame:
         """Add each text's sentiment, by the table ``sentiment_weights`` unless a model is given."""

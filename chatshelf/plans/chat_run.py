@@ -7,18 +7,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.concurrency import run_together
 from chatshelf.functions.text import word_count
 from chatshelf.operators import activity, entities, gifs, profanity, sentiment
 from chatshelf.operators.entities import Tagger
-from chatshelf.operators.partitioning import use_all_cores
 from chatshelf.operators.sentiment import SentimentModel
 from chatshelf.operators.words import explode_words
-from chatshelf.plans.chat import DEFAULTS, Chat, ChatSettings
+from chatshelf.plans.chat import Chat
 from chatshelf.plans.words import publish_prepared_sessions, read_prepared_sessions
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.files import fingerprint
+from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.runtime.scratch import materialize, scratch_path
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.author_reports import publish_author_reports, read_author_reports
-from chatshelf.sources.files import fingerprint
-from chatshelf.sources.scratch import materialize, scratch_path
 from chatshelf.sources.tables import check_tables, table_path
 from chatshelf.sources.versions import VersionedFolder, publish_table, read_published_table
 
@@ -87,10 +88,11 @@ class _Run:
             publish_prepared_sessions(self.chat, self.path("prepare_sessions"), self.identity)
         sessions = use_all_cores(read_prepared_sessions(self.spark, self.path("prepare_sessions")))
         hits = profanity.author_hits(explode_words(sessions), self.chat.lexicon)
+        classified = self.chat.classify(sessions, model)
         run_together(
             self.spark,
             partial(self.store_entity_reports, sessions, tagger),
-            partial(self.store_table, "sentiment_report", lambda: sentiment.author_moods(self.chat.classify(sessions, model))),
+            partial(self.store_table, "sentiment_report", lambda: sentiment.author_moods(classified)),
             partial(self.store_table, "profanity_report", lambda: profanity.rank_authors(hits)),
             partial(self.store_table, "hourly_activity", lambda: activity.hourly_activity(sessions)),
         )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators import gifs
-from chatshelf.plans.chat import DEFAULTS, Chat, ChatSettings
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime.scratch import output_path
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.author_reports import OWN_FOLDERS, SHARED_FOLDERS, publish_author_reports, read_author_reports
-from chatshelf.sources.scratch import output_path
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
 from chatshelf.sources.web_pages import Fetcher, fetch_pages, http_get
@@ -44,7 +45,8 @@ def gif_report_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ChatSettings = DEFAULTS
 ) -> DataFrame:
     """Write the GIF reports with a folder for each author, to hand out. Many authors make many small files."""
-    return gif_leaderboards(spark, data_dir, output_dir, settings, OWN_FOLDERS).select("author", "place", "uses", "markup")
+    reports = gif_leaderboards(spark, data_dir, output_dir, settings, OWN_FOLDERS)
+    return reports.select("author", "place", "uses", "markup")
 
 
 def listed_author_gif_totals(

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.operators.validation import is_accepted, judge_books, judge_ratings
+from chatshelf.runtime.scratch import materialize
 from chatshelf.sources.csv_files import MALFORMED, MISSING_VALUE_TEXTS, read_csv, read_csv_records
-from chatshelf.sources.scratch import materialize
 from chatshelf.sources.tables import SCHEMAS
+from chatshelf.sources.validation import is_accepted, judge_books, judge_ratings
 from chatshelf.sources.versions import publish_table
 
 

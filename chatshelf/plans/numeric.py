@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chatshelf.operators import matrices, moments
-from chatshelf.sources.scratch import output_path
+from chatshelf.runtime.scratch import output_path
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
 

@@ -7,7 +7,7 @@ from chatshelf.functions.splits import IN_TRAINING
 from chatshelf.models.biases import BiasSettings, fit_biases
 from chatshelf.operators import ratings
 from chatshelf.operators.cooccurrence import closest_members
-from chatshelf.sources.scratch import materialize_with_totals
+from chatshelf.runtime.scratch import materialize_with_totals
 from chatshelf.sources.tables import read_table
 
 

@@ -11,8 +11,9 @@ from chatshelf.operators.messages import local_time
 from chatshelf.operators.moments import shape_aggregates
 from chatshelf.operators.ranking import number_rows, top_rows
 from chatshelf.operators.sessions import measure_sessions_per_gap, number_sessions
-from chatshelf.plans.chat import DEFAULTS, Chat, ChatSettings
-from chatshelf.sources.tables import listed
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime.literals import listed
+from chatshelf.settings import DEFAULTS, ChatSettings
 
 SWEPT_GAPS = (300, 600, 1200, 1800, 3600)
 GAP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -39,8 +40,7 @@ def sort_messages_by_author(spark: SparkSession, data_dir: str, settings: ChatSe
 
 def assign_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Give every cleaned message the number of its session among its author's."""
-    chat = Chat(spark, data_dir, settings)
-    return number_sessions(chat.cleaned, chat.rule)
+    return number_sessions(Chat(spark, data_dir, settings).cleaned, settings.rule)
 
 
 def merge_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
@@ -53,7 +53,9 @@ def merge_sessions_day_wrap(spark: SparkSession, data_dir: str, settings: ChatSe
     return merge_sessions(spark, data_dir, replace(settings, wrap_days=True))
 
 
-def latest_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, size: int = 100) -> DataFrame:
+def latest_sessions(
+    spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, size: int = 100
+) -> DataFrame:
     """List the newest sessions that have enough words, as they were written."""
     kept = Chat(spark, data_dir, settings).kept.select("author", "content", "created_at")
     order = [F.desc_nulls_last("created_at"), F.asc_nulls_last("author"), "content"]

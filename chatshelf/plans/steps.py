@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions import links, scores, text, times
 from chatshelf.operators import entities, gifs, profanity, sentiment, words
-from chatshelf.operators.partitioning import use_all_cores
 from chatshelf.operators.ranking import number_rows
 from chatshelf.operators.sessions import SESSION_KEY
 from chatshelf.plans.annotations import extract_entities
 from chatshelf.plans.chat import Chat
 from chatshelf.plans.gifs import REGULARS
 from chatshelf.plans.words import PREPARED_SCHEMA, publish_prepared_sessions
+from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.runtime.scratch import output_path
 from chatshelf.sources.csv_files import read_csv
-from chatshelf.sources.scratch import output_path
 from chatshelf.sources.versions import VersionedFolder
 
 # The columns of a chat export that no report uses.
@@ -37,6 +37,13 @@ def messages_without_bookkeeping(spark: SparkSession, data_dir: str) -> DataFram
     return Chat(spark, data_dir).messages.drop(*BOOKKEEPING_COLUMNS)
 
 
+def message_columns(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("created_at", "channel", "author")
+) -> DataFrame:
+    """Pick and order columns of the raw messages; by default when, where and by whom each was written."""
+    return Chat(spark, data_dir).messages.select(*columns)
+
+
 def messages_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw messages whose text is not missing."""
     return Chat(spark, data_dir).messages.dropna(subset="content")
@@ -47,7 +54,9 @@ def non_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chat(spark, data_dir).messages.where("content != ''")
 
 
-def _per_message(spark: SparkSession, data_dir: str, step: Callable[[Column], Column], name: str = "content") -> DataFrame:
+def _per_message(
+    spark: SparkSession, data_dir: str, step: Callable[[Column], Column], name: str = "content"
+) -> DataFrame:
     return Chat(spark, data_dir).messages.select("id", step(F.col("content")).alias(name))
 
 
@@ -84,7 +93,8 @@ def texts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each word of each message with its position."""
-    return _per_message(spark, data_dir, text.tokenize, "words").selectExpr("id", "posexplode(words) AS (position, word)")
+    tokenized = _per_message(spark, data_dir, text.tokenize, "words")
+    return tokenized.selectExpr("id", "posexplode(words) AS (position, word)")
 
 
 def message_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +142,8 @@ def sessions_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatized_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the kept sessions as lemmas, before punctuation and stop words are removed."""
     chat = Chat(spark, data_dir)
-    lemmatized = words.lemmatize_texts(chat.kept.select(*SESSION_KEY, "created_at", "content"), chat.table("word_forms"))
-    return lemmatized.select("author", "content", "created_at")
+    sessions = chat.kept.select(*SESSION_KEY, "created_at", "content")
+    return words.lemmatize_texts(sessions, chat.table("word_forms")).select("author", "content", "created_at")
 
 
 def prepared_session_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -168,7 +178,8 @@ def sentiment_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = sentiment.with_scores(chat.prepared, chat.table("sentiment_weights"))
     chances = [F.col("chances")[number].alias(f"p_{mood}") for mood, number in sentiment.MOODS.items()]
     winner = scores.argmax(F.col("scores")).alias("sentiment")
-    return scored.withColumn("chances", scores.softmax(F.col("scores"))).select("author", "created_at", *chances, winner)
+    scored = scored.withColumn("chances", scores.softmax(F.col("scores")))
+    return scored.select("author", "created_at", *chances, winner)
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

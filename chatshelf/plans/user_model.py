@@ -10,9 +10,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.concurrency import run_together
-from chatshelf.functions.splits import IN_TEST, IN_TRAINING, split_sizes
-from chatshelf.models.evaluation import prediction_error, release_check, validate_settings
+from chatshelf.functions.splits import IN_TEST, IN_TRAINING
+from chatshelf.models.evaluation import TRIAL_SCHEMA, release_check, tune
 from chatshelf.models.recommendations import recommend
 from chatshelf.models.user_rating import FactorSettings, FactorTrainer, UserRatingModel
 from chatshelf.operators.joins import lookup_join
@@ -21,9 +20,11 @@ from chatshelf.operators.ratings import PAIR, mean_absolute_error, unscored_pair
 from chatshelf.plans.book_model import score_book_catalog
 from chatshelf.plans.books import clean_books
 from chatshelf.plans.ratings import clean_ratings, split_ratings
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.literals import small_table
+from chatshelf.runtime.scratch import materialize, materialize_with_totals, output_path
 from chatshelf.sources.csv_files import publish_csv, read_csv
-from chatshelf.sources.scratch import materialize, materialize_with_totals, output_path
-from chatshelf.sources.tables import read_table, small_table
+from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,9 @@ def train_user_rating_model(
     return scored
 
 
-def check_saved_user_model(spark: SparkSession, model_path: str, test_csv: str, max_mae: float = MAX_USER_MAE) -> DataFrame:
+def check_saved_user_model(
+    spark: SparkSession, model_path: str, test_csv: str, max_mae: float = MAX_USER_MAE
+) -> DataFrame:
     """Decide from files alone whether a saved factorization is accurate enough to release."""
     model = UserRatingModel.load(spark, model_path)
     test = read_csv(spark, test_csv, "user bigint, book bigint, rating double").toDF(*PAIR, "rating")
@@ -73,18 +76,11 @@ def tune_user_rating_model(
     penalties: Sequence[float] = (0.15, 0.25),
 ) -> DataFrame:
     """Choose factors and penalty by validation within the training ratings; refit, save and test the winner."""
-    split, sizes = materialize_with_totals(split_ratings(spark, data_dir), **split_sizes())
     grid = [FactorSettings(n_factors, penalty) for n_factors, penalty in product(factor_counts, penalties)]
-    errors = validate_settings(split.where(IN_TRAINING), PAIR, "rating", FactorTrainer, grid)
-    best = next(iter(errors))
-    model = UserRatingModel.fit(split.where(IN_TRAINING), best)
+    model, trials = tune(split_ratings(spark, data_dir), PAIR, "rating", FactorTrainer, grid)
     model.save(output_path(spark, output_dir, "user_model"))
-    tested = {best: prediction_error(model.predict(split.where(IN_TEST)), "rating")}
-    return small_table(
-        spark,
-        [(tried.n_factors, tried.penalty, mae, tried == best, tested.get(tried), *sizes.values()) for tried, mae in errors.items()],
-        "n_factors int, penalty double, validation_mae double, chosen boolean, test_mae double, n_train bigint, n_test bigint",
-    )
+    rows = [(tried.n_factors, tried.penalty, *trial) for tried, trial in trials.items()]
+    return small_table(spark, rows, f"n_factors int, penalty double, {TRIAL_SCHEMA}")
 
 
 def export_rating_factors(
@@ -111,7 +107,11 @@ def cold_start_errors(spark: SparkSession, data_dir: str, settings: FactorSettin
 
 
 def recommend_books(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULTS, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FactorSettings = DEFAULTS,
+    size: int = 10,
 ) -> DataFrame:
     """Learn from all ratings, and store for every user the ten unrated books that they should like best."""
     ratings = clean_ratings(spark, data_dir)

@@ -8,15 +8,17 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.functions.text import has_words
+from chatshelf.functions.text import has_words, tokenize
 from chatshelf.models.language import ending_analyzer
 from chatshelf.operators import vocabulary
 from chatshelf.operators.inference import ModelLoader
 from chatshelf.operators.sessions import drop_short_sessions
-from chatshelf.plans.chat import DEFAULTS, Chat, ChatSettings
+from chatshelf.operators.words import count_words
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime.files import write_json
+from chatshelf.runtime.scratch import output_path
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.csv_files import write_csv
-from chatshelf.sources.files import write_json
-from chatshelf.sources.scratch import output_path
 from chatshelf.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -33,8 +35,9 @@ def publish_prepared_sessions(chat: Chat, path: str, batch: str = "") -> None:
         F.count("*").alias("sessions"),
         F.count(F.when(has_words(F.col("content"), chat.settings.min_words), 1)).alias("kept_sessions"),
     )
+    prepared = chat.normalize(drop_short_sessions(merged, chat.settings.min_words))
     with VersionedFolder(chat.spark, path).publish(batch) as version:
-        chat.normalize(drop_short_sessions(merged, chat.settings.min_words)).write.parquet(f"{version.path}/table")
+        prepared.select("content", "author", "created_at").write.parquet(f"{version.path}/table")
         stored = chat.spark.read.schema(PREPARED_SCHEMA).parquet(f"{version.path}/table")
         write_csv(stored.orderBy(F.desc_nulls_last("created_at"), "author", "content"), f"{version.path}/csv")
         write_json(chat.spark, f"{version.path}/row_counts.json", counts.get)
@@ -58,7 +61,8 @@ def prepare_sessions(
 def word_lists(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Show the profanity lexicon and the stop list as the analyses see them."""
     chat = Chat(spark, data_dir, settings)
-    return chat.lexicon.selectExpr("'profanity' AS list_name", "word").union(chat.stop_words.selectExpr("'stop'", "word"))
+    lexicon = chat.lexicon.selectExpr("'profanity' AS list_name", "word")
+    return lexicon.union(chat.stop_words.selectExpr("'stop'", "word"))
 
 
 def session_vocabulary(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
@@ -75,6 +79,14 @@ def analyze_vocabulary(
     return vocabulary.analyze_words(Chat(spark, data_dir, settings).cleaned, analyzer or ending_analyzer())
 
 
+def guess_unknown_lemmas(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
+    """Propose a lemma for each word that the dictionary lacks, from the known words that end the same way."""
+    chat = Chat(spark, data_dir, settings)
+    word_forms = chat.table("word_forms")
+    counts = count_words(chat.cleaned, tokenize(F.lower("content"))).select("word", "occurrences")
+    return vocabulary.guess_lemmas(counts.join(word_forms, "word", "left_anti"), word_forms)
+
+
 def author_keywords(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Find the 20 words that are most characteristic of each author, by TF-IDF."""
     return vocabulary.author_keywords(Chat(spark, data_dir, settings).prepared_words)

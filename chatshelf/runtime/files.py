@@ -16,7 +16,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Printed in the JVM as "{path,path}", so that a long listing takes one call and not several for each name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:])
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -26,19 +35,19 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a file. It is an error if the file exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small value, such as a model's settings, as a new JSON file."""
-    create_file(spark, path, json.dumps(value, ensure_ascii=False))
+    create_file(spark, path, json.dumps(value, ensure_ascii=False).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -51,6 +60,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def ship_folder(spark: SparkSession, folder: str) -> str:
+    """Send a folder, such as a model's, to every executor once. Returns its name for ``SparkFiles.get``."""
+    spark.sparkContext.addFile(folder, recursive=True)
+    return _locate(spark, folder)[1].getName()
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     system, location = _locate(spark, path)

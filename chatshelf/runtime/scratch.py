@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from chatshelf.sources.files import create_temporary_folder
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.files import create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,3 +61,8 @@ def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFra
     observation = Observation()
     stored = materialize(frame.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return stored, observation.get
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.sources.files import list_names, read_json, write_json
+from chatshelf.runtime.files import list_names, read_json, write_json
 from chatshelf.sources.versions import VersionedFolder
 
 # Hexadecimal digits in a folder's name. One gives 16 shared folders; 32 give each author their own.

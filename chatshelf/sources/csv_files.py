@@ -24,6 +24,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_PARSING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": MALFORMED,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Left unset, this would be the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -51,8 +59,7 @@ def read_csv_records(spark: SparkSession, path: str, schema: str, missing_texts:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
     as_text = StructType([StructField(name, StringType()) for name in [*header, MALFORMED]])
     # Naming the line end keeps the parser from rewriting line breaks inside quotes.
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
-    raw = reader.csv(path, as_text, columnNameOfCorruptRecord=MALFORMED, unescapedQuoteHandling="RAISE_ERROR")
+    raw = spark.read.options(**_DIALECT, **_PARSING, lineSep=line_end).csv(path, as_text)
 
     missing = ["", *missing_texts]
     values, unreadable = [], F.lit(False)
@@ -68,10 +75,19 @@ def read_csv_records(spark: SparkSession, path: str, schema: str, missing_texts:
 def read_csv(spark: SparkSession, path: str, schema: str, missing_texts: Iterable[str] = ()) -> DataFrame:
     """As :func:`read_csv_records`, but an unreadable record fails the job."""
     records = read_csv_records(spark, path, schema, missing_texts)
+    _check_quotes_close(spark, path)
     complaint = F.concat(F.lit("Malformed CSV record: "), MALFORMED)
     return records.where(F.assert_true(F.col(MALFORMED).isNull(), complaint).isNull()).drop(MALFORMED)
 
 
+def _check_quotes_close(spark: SparkSession, path: str) -> None:
+    """The parser would silently take everything after an unclosed quote, as in a truncated file, for one value."""
+    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"')) AS quotes""")
+    lines = spark.read.text(path).select("_metadata.file_path", quotes)
+    if unclosed := lines.groupBy("file_path").agg(F.sum("quotes").alias("total")).where("total % 2 = 1").first():
+        raise ValueError(f"Malformed CSV file {unclosed.file_path}: a quote is never closed")
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -80,4 +96,4 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names and the line end of the first file."""
     first = spark.read.text(path, lineSep="\n").first()
     line = first.value if first else ""
-    return next(csv.reader([line.removeprefix("﻿")])), "\r\n" if line.endswith("\r") else "\n"
+    return next(csv.reader([line.removeprefix("\ufeff")])), "\r\n" if line.endswith("\r") else "\n"

@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatshelf.operators.partitioning import cached
+from chatshelf.runtime.files import stored_bytes
+from chatshelf.runtime.partitioning import cached
 from chatshelf.sources.versions import VersionedFolder
 
-COMPACT_AFTER_BATCHES = 64
+# How often, in batches, a table considers compaction.
+COMPACTION_INTERVAL = 32
 
 
 class StoredTable:
@@ -24,11 +26,11 @@ class StoredTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER_BATCHES,
+        compaction_interval: int = COMPACTION_INTERVAL,
     ):
         self.spark = spark
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.compaction_interval = compaction_interval
         self.folder = VersionedFolder(spark, path)
         self._no_changes = spark.createDataFrame([], f"{schema}, _deleted boolean, _version bigint").limit(0)
         self.columns = self._no_changes.columns[:-2]
@@ -60,7 +62,7 @@ class StoredTable:
         if self.holds(batch):
             return
         self._write(rows, batch, full=False)
-        if len(self.folder.current()) > self.compact_after:
+        if self._is_worth_compacting():
             self.compact()
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -79,6 +81,13 @@ class StoredTable:
         """Write the current rows as one version, so that readers can skip all earlier ones."""
         self._write(self.read(), "", full=True)
 
+    def _is_worth_compacting(self) -> bool:
+        """Once the changes outweigh what they were made to, rewriting both costs at most twice their size."""
+        base, *changes = self.folder.current()
+        if not changes or len(changes) % self.compaction_interval:
+            return False
+        return sum(stored_bytes(self.spark, change.path) for change in changes) >= stored_bytes(self.spark, base.path)
+
     def _write(self, rows: DataFrame, batch: str, full: bool) -> None:
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))

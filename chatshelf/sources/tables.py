@@ -7,10 +7,7 @@ versioned folder ``<name>`` that an import job wrote.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chatshelf.functions.arrays import literal_array
 from chatshelf.sources.versions import VersionedFolder
 
 SCHEMAS = {
@@ -52,15 +49,3 @@ def check_tables(spark: SparkSession, data_dir: str, needed: dict[str, Iterable[
             problems.append(f"{name} lacks {', '.join(missing)}")
     if problems:
         raise ValueError(f"Unusable input in {data_dir}: {'; '.join(problems)}")
-
-
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A frame of a few literal rows. Unlike ``createDataFrame`` it needs no Python worker and has a known size."""
-    fields = StructType.fromDDL(schema)
-    records = literal_array((dict(zip(fields.names, row, strict=True)) for row in rows), fields.simpleString())
-    return spark.range(1, numPartitions=1).select(F.inline(records))
-
-
-def listed(spark: SparkSession, values: Iterable, column: str) -> DataFrame:
-    """A frame of the distinct values of a short list. ``column`` is its name and type, such as ``word string``."""
-    return small_table(spark, zip(dict.fromkeys(values)), column)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatshelf.sources.files import create_file, list_names
+from chatshelf.runtime.files import create_file, list_names
 
 MARKERS = "_published"
 
@@ -42,6 +42,9 @@ class VersionedFolder:
         number, kind, batch_digest, _ = name.split("-")
         return Version(int(number), kind == "full", batch_digest, f"{self.path}/{name}")
 
+    def _last_number(self) -> int:
+        return max((version.number for version in self.history()), default=0)
+
     def history(self) -> list[Version]:
         """All published versions, oldest first."""
         return [self._version(name) for name in list_names(self.spark, f"{self.path}/{MARKERS}")]
@@ -69,10 +72,10 @@ class VersionedFolder:
     @contextmanager
     def publish(self, batch: str = "", full: bool = True) -> Iterator[Version]:
         """Yield a new version to write to, and publish it if the block ends without an error."""
-        number = len(self.history()) + 1
+        number = self._last_number() + 1
         name = f"{number:09d}-{'full' if full else 'changes'}-{_digest(batch)}-{uuid.uuid4().hex[:8]}"
         yield self._version(name)
-        if len(self.history()) >= number:
+        if self._last_number() >= number:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; this write was not published")
         create_file(self.spark, f"{self.path}/{MARKERS}/{name}")
 

@@ -11,7 +11,7 @@ from urllib.parse import quote
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from chatshelf.operators.partitioning import shuffle_tasks
+from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.sources.tables import SCHEMAS
 
 Fetcher = Callable[[str], tuple[int, str | None]]

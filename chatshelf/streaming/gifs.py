@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.functions.links import GIF_HOST
 from chatshelf.operators import gifs
-from chatshelf.operators.partitioning import cached
+from chatshelf.runtime.partitioning import cached
+from chatshelf.runtime.scratch import materialize
+from chatshelf.settings import DEFAULTS, ChatSettings
+from chatshelf.sources.tables import read_table
 from chatshelf.streaming.job import IncrementalJob, StreamJob, drain
 
 
 class LinkTargets(IncrementalJob):
     """Each fetched url's current image, merged from batches of page fetches."""
 
+    source = "link_pages"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.targets = self._table("targets", "url string, gif_url string, fetched_at timestamp_ntz", ["url"])
@@ -27,7 +31,7 @@ class LinkTargets(IncrementalJob):
 
 
 class GifLeaderboards(StreamJob):
-    """Each author's most used images, with links resolved against a static table of targets.
+    """Each author's most used images, with links resolved against the pages stored when the job starts.
 
     Spark's state holds every count and emits those that a batch changed. Counts only grow, so an
     author's new leaders are among these and the old leaders.
@@ -37,13 +41,15 @@ class GifLeaderboards(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        targets: DataFrame,
-        host: str = GIF_HOST,
+        data_dir: str,
+        settings: ChatSettings = DEFAULTS,
         size: int = gifs.LEADERBOARD_SIZE,
     ):
         super().__init__(spark, folder)
-        self.targets, self.host, self.size = targets, host, size
-        self.leaders = self._table("leaders", "author string, place int, gif_url string, uses bigint", ["author", "place"])
+        self.host, self.size = settings.gif_host, size
+        self.targets = materialize(gifs.link_targets(read_table(spark, data_dir, "link_pages")))
+        schema = "author string, place int, gif_url string, uses bigint"
+        self.leaders = self._table("leaders", schema, ["author", "place"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return gifs.gif_uses(gifs.resolve_links(gifs.posted_links(rows, self.host), self.targets))

@@ -29,6 +29,9 @@ class StreamJob(ABC):
     twice. There are no watermarks: a row counts however late it is.
     """
 
+    # The input table whose rows the job takes.
+    source = "messages"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

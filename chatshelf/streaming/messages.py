@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.operators.messages import CLEANED_SCHEMA, clean_messages
-from chatshelf.operators.partitioning import cached
+from chatshelf.operators.messages import CLEANED_SCHEMA
+from chatshelf.runtime.partitioning import cached
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.streaming.job import IncrementalJob
 
@@ -37,5 +38,9 @@ class CleanMessageArchive(MessageArchive):
 
     schema = CLEANED_SCHEMA
 
+    def __init__(self, spark: SparkSession, folder: str, settings: ChatSettings = DEFAULTS):
+        super().__init__(spark, folder)
+        self.settings = settings
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return clean_messages(rows)
+        return self.settings.clean(rows)

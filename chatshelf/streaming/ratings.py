@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.models.user_rating import UserRatingModel
-from chatshelf.operators.partitioning import cached
 from chatshelf.operators.ratings import PAIR, valid_scores
+from chatshelf.runtime.partitioning import cached
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.streaming.job import IncrementalJob
 
@@ -16,6 +16,8 @@ _EXACT = "decimal(28, 15)"
 class BookMeans(IncrementalJob):
     """Each book's mean over its users' mean scores, updated from the changed pairs of user and book alone."""
 
+    source = "ratings"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.pairs = self._table("pairs", "user_id bigint, book_id bigint, total bigint, n bigint", PAIR)
@@ -48,6 +50,8 @@ class BookMeans(IncrementalJob):
 class RatingPredictions(IncrementalJob):
     """Every arriving pair of user and book with the prediction of a saved factorization."""
 
+    source = "ratings"
+
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model = UserRatingModel.load(spark, model_path)

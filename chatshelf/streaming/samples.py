@@ -9,6 +9,8 @@ from chatshelf.streaming.job import IncrementalJob
 class SampleMoments(IncrementalJob):
     """Seven numbers per sample, from which its shape follows. The values themselves are not kept."""
 
+    source = "sample_values"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.summaries = self._table("summaries", f"sample_id bigint, {SUMMARY_SCHEMA}", ["sample_id"])
@@ -17,7 +19,8 @@ class SampleMoments(IncrementalJob):
         return rows.select("sample_id", "x")
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        self.summaries.merge(batch, summarize(prepared, "sample_id", "x"), lambda parts: merge_summaries(parts, "sample_id"))
+        arrived = summarize(prepared, "sample_id", "x")
+        self.summaries.merge(batch, arrived, lambda parts: merge_summaries(parts, "sample_id"))
 
     def result(self) -> DataFrame:
         return shape_of_summaries(self.summaries.read(), "sample_id")

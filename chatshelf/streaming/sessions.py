@@ -9,18 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators.activity import session_hours
-from chatshelf.operators.messages import CLEANED_SCHEMA, clean_messages
-from chatshelf.operators.partitioning import cached
-from chatshelf.operators.sessions import (
-    MIN_SESSION_WORDS,
-    SESSION_GAP_SECONDS,
-    SessionRule,
-    group_messages,
-    is_loner,
-    merge_spans,
-    message_spans,
-    session_text,
-)
+from chatshelf.operators.messages import CLEANED_SCHEMA
+from chatshelf.operators.sessions import SessionRule, group_messages, is_loner, merge_spans, message_spans, session_text
+from chatshelf.runtime.partitioning import cached
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.stored_table import StoredTable
 from chatshelf.streaming.job import IncrementalJob
 
@@ -29,6 +21,12 @@ _SPAN_SCHEMA = "author string, started_at timestamp_ntz, created_at timestamp_nt
 _SESSION_COLUMNS = ["author", "content", "started_at", "created_at", "n_messages"]
 
 
+def _incremental_rule(settings: ChatSettings) -> SessionRule:
+    if settings.wrap_days:
+        raise ValueError("With wrap_days a message can change sessions any distance away; use the batch jobs")
+    return settings.rule
+
+
 def _sessions_near(table: StoredTable, messages: DataFrame, rule: SessionRule) -> DataFrame:
     """The stored sessions that cover or border on a slot in which their author has one of the messages."""
     reach = F.expr(f"INTERVAL {rule.gap_seconds + 1} SECONDS")
@@ -51,15 +49,15 @@ def _replacing(old: DataFrame, new: DataFrame) -> DataFrame:
 class SessionStore(IncrementalJob):
     """Merged sessions. Each keeps its messages apart, so that a late one can be put in its place."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
+    def __init__(self, spark: SparkSession, folder: str, settings: ChatSettings = DEFAULTS):
         super().__init__(spark, folder)
-        self.rule = SessionRule(gap_seconds)
+        self.settings, self.rule = settings, _incremental_rule(settings)
         messages = "messages array<struct<created_at: timestamp_ntz, id: bigint, content: string>>"
         self.sessions = self._table("sessions", f"{_SPAN_SCHEMA}, {messages}", _KEY)
         self.set_aside = self._table("set_aside", CLEANED_SCHEMA)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return clean_messages(rows)
+        return self.settings.clean(rows)
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         with cached(prepared):
@@ -81,14 +79,15 @@ class SessionStore(IncrementalJob):
 class HourlyActivity(IncrementalJob):
     """Each author's sessions per hour of day. Of a session only its span and size are kept, not its text."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
+    def __init__(self, spark: SparkSession, folder: str, settings: ChatSettings = DEFAULTS):
         super().__init__(spark, folder)
-        self.rule = SessionRule(gap_seconds)
+        self.settings, self.rule = settings, _incremental_rule(settings)
         self.spans = self._table("spans", f"{_SPAN_SCHEMA}, n_words bigint", _KEY)
-        self.counts = self._table("counts", "author string, hour_of_day int, sessions bigint", ["author", "hour_of_day"])
+        schema = "author string, hour_of_day int, sessions bigint"
+        self.counts = self._table("counts", schema, ["author", "hour_of_day"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return message_spans(clean_messages(rows)).drop("content")
+        return message_spans(self.settings.clean(rows)).drop("content")
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         with cached(prepared):
@@ -97,7 +96,7 @@ class HourlyActivity(IncrementalJob):
             merged = merge_spans(arrived.unionByName(reopened, allowMissingColumns=True), self.rule)
             with cached(_replacing(reopened, merged)) as changes:
                 difference = F.expr("sum(if(_deleted, -1, 1)) AS sessions")
-                counted = session_hours(changes.where(F.col("n_words") >= MIN_SESSION_WORDS))
+                counted = session_hours(changes.where(F.col("n_words") >= self.settings.min_words))
                 # The counts go first: if the job stops in between, the spans still give the same changes.
                 self.counts.add_totals(batch, counted.groupBy(self.counts.keys).agg(difference))
                 self.spans.commit(batch, changes)

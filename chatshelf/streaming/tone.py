@@ -1,35 +1,43 @@
-"""Profanity and sentiment of live messages. Each message counts at once, without waiting for its session to end."""
+"""Profanity and sentiment of live messages. Each message counts at once, without waiting for its session to end.
+
+The word tables come from a data folder and are prepared once, when a job starts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.operators.messages import clean_messages
 from chatshelf.operators.profanity import hit_counts, mark_hits, with_rate
-from chatshelf.operators.sentiment import MOODS, SentimentModel, classify, mood_counts, with_shares
+from chatshelf.operators.sentiment import MOODS, SentimentModel, mood_counts, with_shares
 from chatshelf.operators.words import normalize_texts, normalized_words
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime.scratch import materialize_all
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.streaming.job import IncrementalJob, StreamJob, drain
 
 WINDOW_DAYS = 7
 
 
-def _dated_messages(rows: DataFrame) -> DataFrame:
-    dated = clean_messages(rows).select("author", F.col("created_at").cast("date").alias("local_day"), "content")
+def _dated_messages(rows: DataFrame, settings: ChatSettings) -> DataFrame:
+    dated = settings.clean(rows).select("author", F.col("created_at").cast("date").alias("local_day"), "content")
     return dated.where("local_day IS NOT NULL")
 
 
 class ProfanityRates(StreamJob):
     """Each author's messages, words and lexicon hits per day, summed in Spark's state."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame, word_forms: DataFrame, lexicon: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, settings: ChatSettings = DEFAULTS):
         super().__init__(spark, folder)
-        self.stop_words, self.word_forms, self.lexicon = stop_words, word_forms, lexicon
+        chat = Chat(spark, data_dir, settings)
+        self.settings = settings
+        self.stop_words, self.lemmas, self.lexicon = materialize_all(chat.stop_words, chat.lemmas, chat.lexicon)
         schema = "author string, local_day date, n_messages bigint, words bigint, hits bigint, rate double"
         self.days = self._table("days", schema, ["author", "local_day"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        words = normalized_words(_dated_messages(rows).where("author IS NOT NULL"), self.stop_words, self.word_forms)
+        messages = _dated_messages(rows, self.settings).where("author IS NOT NULL")
+        words = mark_hits(normalized_words(messages, self.stop_words, self.lemmas), self.lexicon)
         n_messages = F.expr("count_if(position = 0) AS n_messages")
-        return with_rate(mark_hits(words, self.lexicon).groupBy(self.days.keys).agg(n_messages, *hit_counts()))
+        return with_rate(words.groupBy(self.days.keys).agg(n_messages, *hit_counts()))
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         if self.days.holds(batch):
@@ -47,21 +55,22 @@ class SentimentShares(IncrementalJob):
         self,
         spark: SparkSession,
         folder: str,
-        stop_words: DataFrame,
-        word_forms: DataFrame,
-        model: SentimentModel,
+        data_dir: str,
+        settings: ChatSettings = DEFAULTS,
+        model: SentimentModel | None = None,
         window_days: int = WINDOW_DAYS,
     ):
         super().__init__(spark, folder)
-        self.stop_words, self.word_forms, self.model, self.window_days = stop_words, word_forms, model, window_days
+        self.chat, self.model, self.window_days = Chat(spark, data_dir, settings), model, window_days
+        self.stop_words, self.lemmas = materialize_all(self.chat.stop_words, self.chat.lemmas)
         schema = "window_start date, positive bigint, neutral bigint, negative bigint"
         self.windows = self._table("windows", schema, ["window_start"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return _dated_messages(rows).drop("author")
+        return _dated_messages(rows, self.chat.settings).drop("author")
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        classified = classify(normalize_texts(prepared, self.stop_words, self.word_forms), self.model)
+        classified = self.chat.classify(normalize_texts(prepared, self.stop_words, self.lemmas), self.model)
         # Days are counted first, so it is their few totals that are copied into each window, not the messages.
         days = classified.groupBy("local_day").agg(*mood_counts())
         in_windows = days.withColumn("age", F.expr(f"explode(sequence(0, {self.window_days - 1}))"))
@@ -70,4 +79,5 @@ class SentimentShares(IncrementalJob):
 
     def result(self) -> DataFrame:
         shares = with_shares(self.windows.read())
-        return shares.selectExpr("window_start", f"{' + '.join(MOODS)} AS n_messages", *(f"{mood}_share" for mood in MOODS))
+        n_messages = F.expr(" + ".join(MOODS)).alias("n_messages")
+        return shares.select("window_start", n_messages, *(f"{mood}_share" for mood in MOODS))

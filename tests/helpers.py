@@ -1,18 +1,21 @@
-"""Comparing results with each other and with their SQL definitions."""
+"""Building small inputs, and comparing results with each other and with their SQL definitions."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatshelf.sources.tables import SCHEMAS
 
+Rows = DataFrame | Iterable[tuple]
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a Spark or Arrow result as tuples."""
@@ -30,10 +33,45 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def write_table(folder: Path, name: str, rows: Iterable[tuple], file_name: str | None = None) -> None:
     """Store rows as an input table of a data folder."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{file_name or name}.parquet")
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), folder / f"{file_name or name}.parquet")
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of literal rows. ``schema`` may also name an input table."""
+    return spark.createDataFrame(_arrow_table(rows, SCHEMAS.get(schema, schema)), SCHEMAS.get(schema, schema))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The results of a column function for each value."""
+    rows = frame(spark, enumerate(values), f"number int, value {kind}").coalesce(1)
+    return [result for _, result in sorted(rows_of(rows.select("number", function(rows["value"]))))]
+
+
+def message(number: int, author: str | None, content: str | None, created_at: str | None) -> tuple:
+    """A row of the table ``messages``."""
+    return number, "general", author, 1, content, created_at, False, "[]", "[]"
+
+
+def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
 def _order(row: tuple) -> tuple:
@@ -47,7 +85,7 @@ def _close(left, right, tolerance: float) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance=1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Assert that two results hold the same rows, repeats included, in any order."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
