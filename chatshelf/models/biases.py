@@ -6,68 +6,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import prepare_lookup
-from chatshelf.runtime.scratch import materialize_with_totals
+from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 _GIVE_UP_AFTER_STEPS = 500
 
 
 @dataclass(frozen=True)
 class BiasSettings:
-    """The L2 penalties on the biases, and how small the next correction of any bias must be to stop."""
+    """The L2 penalties on the biases, and how small the last correction of every bias must be."""
 
     user_damping: float = 15.0
     book_damping: float = 10.0
     tolerance: float = 1e-7
 
 
-def fit_biases(ratings: DataFrame, global_mean: float, settings: BiasSettings = BiasSettings()) -> DataFrame:
-    """``(kind, member_id, n_ratings, bias)`` that minimize the squared error plus the penalties.
+class BiasSolver:
+    """Finds the biases that minimize the squared error of ``mean + user bias + book bias`` plus the penalties.
 
-    Given the book biases, each user's is a damped mean. Substituting that leaves a linear system in the
-    book biases alone, solved here by preconditioned conjugate gradients in the form that needs one
-    reduction per step (Chronopoulos and Gear, 1989). A step reads ``ratings``, which should be a stored
-    table, twice; the vectors are tables with a row per book, and only three numbers leave the cluster.
+    Results are ``(kind, member_id, n_ratings, bias)``. Given the biases of one kind, those of the other
+    are damped means, so every step is two joins and two aggregations over ``ratings``, which should be
+    a stored table.
     """
-    ratings = ratings.select("user_id", "book_id", (F.col("rating") - global_mean).alias("offset"))
-    join_users = prepare_lookup(ratings, ratings.groupBy("user_id").count(), "user_id")
-    join_books = prepare_lookup(ratings, ratings.groupBy("book_id").count(), "book_id")
-
-    def user_means(rows: DataFrame, value: str) -> DataFrame:
-        damped = F.expr(f"sum({value}) / (count(*) + double({settings.user_damping})) AS bias")
-        return rows.groupBy("user_id").agg(F.count("*").alias("n_ratings"), damped)
-
-    # x: book biases, r: residual of the system, p: search direction, s: the system's matrix times p.
-    books = (
-        join_users(user_means(ratings, "offset"))
-        .groupBy("book_id")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(offset - bias) AS r"))
-        .selectExpr("*", "0D AS x", "0D AS p", "0D AS s")
-    )
-    correction = f"r / (n + double({settings.book_damping}))"
-    books, totals = materialize_with_totals(books, largest=F.expr(f"max(abs({correction}))"))
-    gamma, alpha = float("inf"), 1.0
-    for _ in range(_GIVE_UP_AFTER_STEPS):
-        if (totals["largest"] or 0) <= settings.tolerance:
-            break
-        books = books.selectExpr("*", f"{correction} AS u")
-        echo = join_users(user_means(join_books(books.select("book_id", "u")), "u"))
-        echo = echo.groupBy("book_id").agg(F.sum("bias").alias("echo"))
-        books, totals = materialize_with_totals(
-            books.join(echo, "book_id").selectExpr("*", "r - echo AS w"),
-            gamma=F.expr("sum(r * u)"),
-            delta=F.expr("sum(w * u)"),
-            largest=F.expr("max(abs(u))"),
-        )
-        if not totals["gamma"]:
-            break
-        beta, gamma = totals["gamma"] / gamma, totals["gamma"]
-        alpha = gamma / (totals["delta"] - beta * gamma / alpha)
-        books = books.selectExpr("book_id", "n", "r", "x", f"u + {beta!r}D * p AS p", f"w + {beta!r}D * s AS s")
-        books = books.selectExpr("book_id", "n", f"r - {alpha!r}D * s AS r", f"x + {alpha!r}D * p AS x", "p", "s")
-    else:
-        raise RuntimeError(f"The biases did not converge to {settings.tolerance}")
-
-    users = user_means(join_books(books.select("book_id", "x")), "offset - x")
-    return users.selectExpr("'user' AS kind", "user_id AS member_id", "n_ratings", "bias").union(
-        books.selectExpr("'book'", "book_id", "n", "x")
-    )
+
+    def __init__(self, ratings: DataFrame, global_mean: float, settings: BiasSettings = BiasSettings()):
+        self._settings = settings
+        self._ratings = ratings.select("user_id", "book_id", (F.col("rating") - global_mean).alias("offset"))
+        self._join_users = prepare_lookup(self._ratings, ratings.groupBy("user_id").count(), "user_id")
+        self._join_books = prepare_lookup(self._ratings, ratings.groupBy("book_id").count(), "book_id")
+
+    def approximate(self, sweeps: int = 2) -> DataFrame:
+        """Come close by taking the books' and the users' damped means in turn."""
+        books = self._book_means(self._ratings, "offset")
+        for _ in range(sweeps - 1):
+            books = self._book_means(self._join_users(self._users_given(books)), "offset - user_bias")
+        return self._members(materialize(books))
+
+    def solve(self) -> DataFrame:
+        """Reach the minimum, to which taking means in turn would only creep.
+
+        Substituting the users' means leaves a linear system in the book biases alone. It is solved by
+        preconditioned conjugate gradients, in the form that needs one reduction per step (Chronopoulos
+        and Gear, 1989). Its vectors are the columns of a table of books; only three sums leave the cluster.
+        """
+        # r is the residual, u the preconditioned residual and p the direction; w and s are the matrix times u and p.
+        start = self._join_users(self._user_means(self._ratings, "offset")).groupBy("book_id")
+        books = materialize(start.agg(F.expr("count(*) AS n_ratings"), F.expr("sum(offset - user_bias) AS r")))
+        books = books.selectExpr("*", "0D AS book_bias", "0D AS p", "0D AS s")
+        gamma, alpha = float("inf"), 1.0
+        for _ in range(_GIVE_UP_AFTER_STEPS):
+            books, sums = materialize_with_totals(
+                self._with_u_and_w(books),
+                gamma=F.expr("sum(r * u)"),
+                delta=F.expr("sum(w * u)"),
+                largest=F.expr("coalesce(max(abs(u)), 0)"),
+            )
+            if sums["largest"] <= self._settings.tolerance:
+                return self._members(books)
+            beta, gamma = sums["gamma"] / gamma, sums["gamma"]
+            alpha = gamma / (sums["delta"] - beta * gamma / alpha)
+            books = books.withColumns({"p": F.expr(f"u + {beta}D * p"), "s": F.expr(f"w + {beta}D * s")}).selectExpr(
+                "book_id", "n_ratings", "p", "s", f"r - {alpha}D * s AS r", f"book_bias + {alpha}D * p AS book_bias"
+            )
+        raise RuntimeError(f"The biases did not converge to {self._settings.tolerance}")
+
+    def _with_u_and_w(self, books: DataFrame) -> DataFrame:
+        books = books.selectExpr("*", f"r / (n_ratings + {self._settings.book_damping}D) AS u")
+        through_users = self._join_users(self._user_means(self._join_books(books.select("book_id", "u")), "u"))
+        echo = through_users.groupBy("book_id").agg(F.sum("user_bias").alias("echo"))
+        return books.join(echo, "book_id").selectExpr("*", "r - echo AS w")
+
+    def _user_means(self, rows: DataFrame, value: str) -> DataFrame:
+        return _damped_means(rows, "user", value, self._settings.user_damping)
+
+    def _book_means(self, rows: DataFrame, value: str) -> DataFrame:
+        return _damped_means(rows, "book", value, self._settings.book_damping)
+
+    def _users_given(self, books: DataFrame) -> DataFrame:
+        return self._user_means(self._join_books(books.select("book_id", "book_bias")), "offset - book_bias")
+
+    def _members(self, books: DataFrame) -> DataFrame:
+        users = self._users_given(books).selectExpr("'user'", "user_id", "n_ratings", "user_bias")
+        members = users.union(books.selectExpr("'book'", "book_id", "n_ratings", "book_bias"))
+        return members.toDF("kind", "member_id", "n_ratings", "bias")
+
+
+def _damped_means(rows: DataFrame, kind: str, value: str, damping: float) -> DataFrame:
+    mean = F.expr(f"sum({value}) / (count(*) + {damping}D) AS {kind}_bias")
+    return rows.groupBy(f"{kind}_id").agg(F.expr("count(*) AS n_ratings"), mean)

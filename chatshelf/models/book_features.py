@@ -3,7 +3,9 @@
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,11 @@ SCALED = {"author_z": "author_code", "publisher_z": "publisher_code", "year_z":
 _CODES_SCHEMA = "category string, value string, code bigint"
 
 
+def _sized(rows: DataFrame, vector: str, size: int) -> DataFrame:
+    """Declare a vector's size, so that Spark ML neither runs a job to find it nor describes each position."""
+    return rows.withMetadata(vector, {"ml_attr": {"num_attrs": size}})
+
+
 @dataclass(frozen=True)
 class TitleVocabulary:
     """The most frequent title terms in code point order, with their smoothed inverse document frequencies."""
@@ -43,19 +50,22 @@ class TitleVocabulary:
         idf = [math.log((1 + row.n_books) / (1 + row.texts)) + 1 for row in top]
         return cls([row.word for row in top], idf, dimensions)
 
-    def transform(self, books: DataFrame) -> DataFrame:
-        """Add ``title_vector``: sparse TF-IDF weights of unit length, or all zeros without a known term."""
+    @cached_property
+    def _stages(self) -> list[Transformer]:
         # No word contains a space, so the fillers only give the vector its fixed size.
         fillers = [f"unused {index}" for index in range(len(self.terms), self.dimensions)]
         idf = Vectors.dense(self.idf + [0.0] * len(fillers))
-        stages = [
+        return [
             CountVectorizerModel.from_vocabulary(self.terms + fillers, inputCol="_words", outputCol="_counts"),
             ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weights"),
             Normalizer(inputCol="_weights", outputCol="title_vector"),
         ]
+
+    def transform(self, books: DataFrame) -> DataFrame:
+        """Add ``title_vector``: sparse TF-IDF weights of unit length, or all zeros without a known term."""
         books = books.withColumn("_words", plain_words(F.coalesce("book_title", F.lit(""))))
-        for stage in stages:
-            books = stage.transform(books)
+        for stage in self._stages:
+            books = _sized(stage.transform(books), stage.getOutputCol(), self.dimensions)
         return books.drop("_words", "_counts", "_weights")
 
 
@@ -154,12 +164,8 @@ class BookFeatures:
     def transform(self, books: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
         parts = self.vocabulary.transform(self.scaling.transform(self.categories.transform(books)))
-        # With the size declared, the assembler need not run a job to find it.
-        sized = parts.withMetadata("title_vector", {"ml_attr": {"num_attrs": self.vocabulary.dimensions}})
         assembler = VectorAssembler(inputCols=["title_vector", *self.scaling.statistics], outputCol="features")
-        assembled = assembler.transform(sized).select(*books.columns, "features")
-        # The assembler's description of each position would be repeated in every file and plan.
-        return assembled.withMetadata("features", {"ml_attr": {"num_attrs": len(self.names)}})
+        return _sized(assembler.transform(parts), "features", len(self.names)).select(*books.columns, "features")
 
     def save(self, folder: str) -> None:
         """Write the features into a model's folder."""

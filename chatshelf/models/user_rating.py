@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.models.biases import BiasSettings, fit_biases
+from chatshelf.models.biases import BiasSettings, BiasSolver
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows
 from chatshelf.operators.ratings import MIDDLE_RATING, PAIR, clip_to_scale
@@ -19,7 +19,7 @@ KINDS = ("user", "book")
 MEMBERS_SCHEMA = "kind string, member_id bigint, n_ratings bigint, bias double, factors array<double>"
 
 # Light damping predicts best, and the factors take up what a rough solution leaves over.
-MODEL_BIASES = BiasSettings(user_damping=2.0, book_damping=2.0, tolerance=0.5)
+MODEL_BIASES = BiasSettings(user_damping=2.0, book_damping=2.0)
 
 RATINGS_PER_ID = 20_000
 
@@ -95,7 +95,7 @@ class FactorTrainer:
         ratings, totals = materialize_with_totals(ratings.select(*PAIR, "rating"), n=F.count("*"), mean=F.avg("rating"))
         self.n_ratings = totals["n"]
         self.global_mean = totals["mean"] if self.n_ratings else MIDDLE_RATING
-        members = fit_biases(ratings, self.global_mean, biases)
+        members = BiasSolver(ratings, self.global_mean, biases).approximate()
         parts = members.selectExpr("*", f"ceil(n_ratings / {ratings_per_id}) AS n_parts")
         parts = parts.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         self._parts = number_rows(parts, ["kind", "member_id", "part"], "id")

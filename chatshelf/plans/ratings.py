@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.functions.splits import IN_TRAINING
-from chatshelf.models.biases import BiasSettings, fit_biases
+from chatshelf.models.biases import BiasSettings, BiasSolver
 from chatshelf.operators import ratings
 from chatshelf.operators.cooccurrence import closest_members
 from chatshelf.runtime.scratch import materialize_with_totals
@@ -41,7 +41,7 @@ def rating_biases(spark: SparkSession, data_dir: str, settings: BiasSettings = B
     train, totals = materialize_with_totals(split_ratings(spark, data_dir).where(IN_TRAINING), mean=F.avg("rating"))
     mean = totals["mean"] or ratings.MIDDLE_RATING
     expected = (F.col("bias") + mean).alias("expected_rating")
-    return fit_biases(train, mean, settings).select("kind", "member_id", "n_ratings", expected)
+    return BiasSolver(train, mean, settings).solve().select("kind", "member_id", "n_ratings", expected)
 
 
 def rating_support_core(spark: SparkSession, data_dir: str, min_ratings: int = 5) -> DataFrame:

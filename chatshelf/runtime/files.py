@@ -1,13 +1,18 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,8 +22,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     # Printed in the JVM as "{path,path}", so that a long listing takes one call and not several for each name.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:])
 
 
@@ -66,10 +71,16 @@ def ship_folder(spark: SparkSession, folder: str) -> str:
     return _locate(spark, folder)[1].getName()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name inside ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/chatshelf-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that is in it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,8 +1,5 @@
 """Helpers that decide how rows are spread over tasks."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +37,3 @@ def with_row_id(frame: DataFrame) -> DataFrame:
     Sorting first makes a retried task hand out the same numbers again.
     """
     return frame.sortWithinPartitions(*frame.columns).select(F.monotonically_increasing_id().alias(ROW_ID), "*")
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in executor storage while the block runs. Lost parts are recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -9,11 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatshelf.runtime.concurrency import run_together
-from chatshelf.runtime.files import create_temporary_folder
+from chatshelf.runtime.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,15 +28,30 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's own scratch folder, which is removed when the application ends."""
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
-        folder = f"{shared}/chatshelf-{uuid.uuid4().hex}"
-        create_temporary_folder(spark, folder)
-        _run_folders[run] = folder
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
+        _run_folders[run] = TemporaryFolder(spark, shared)
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in this application's own scratch folder, which is removed when the application ends."""
+    folder = _step_folder.get() or _run_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends, so that a long-running job piles none up."""
+    folder = TemporaryFolder(spark, _run_folder(spark).path)
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -43,7 +62,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give Spark ML's iterative fits a place to cut their lineage, unless they already have one."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_run_folder(spark).path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatshelf.runtime.files import stored_bytes
-from chatshelf.runtime.partitioning import cached
+from chatshelf.runtime.scratch import materialize, short_lived_scratch
 from chatshelf.sources.versions import VersionedFolder
 
 # How often, in batches, a table considers compaction.
@@ -35,6 +35,10 @@ class StoredTable:
         self._no_changes = spark.createDataFrame([], f"{schema}, _deleted boolean, _version bigint").limit(0)
         self.columns = self._no_changes.columns[:-2]
 
+    def is_new(self) -> bool:
+        """Whether no batch has been committed yet."""
+        return not self.folder.history()
+
     def holds(self, batch: str) -> bool:
         """Whether this batch has been committed."""
         return self.folder.holds(batch)
@@ -67,8 +71,11 @@ class StoredTable:
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert rows with distinct keys. ``combine`` reduces them and the stored rows of their keys to one per key."""
-        with cached(rows):
-            self.commit(batch, combine(self.read(rows.select(self.keys)).unionByName(rows)))
+        with short_lived_scratch(self.spark):
+            if not self.is_new():
+                rows = materialize(rows)
+                rows = self.read(rows.select(self.keys)).unionByName(rows)
+            self.commit(batch, combine(rows))
 
     def add_totals(self, batch: str, totals: DataFrame) -> None:
         """Add a batch's totals, one row per key, to the stored ones. A key whose totals all reach zero is removed."""

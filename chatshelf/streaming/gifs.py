@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators import gifs
-from chatshelf.runtime.partitioning import cached
 from chatshelf.runtime.scratch import materialize
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import read_table
-from chatshelf.streaming.job import IncrementalJob, StreamJob, drain
+from chatshelf.streaming.job import IncrementalJob, StreamJob
 
 
 class LinkTargets(IncrementalJob):
@@ -55,11 +54,10 @@ class GifLeaderboards(StreamJob):
         return gifs.gif_uses(gifs.resolve_links(gifs.posted_links(rows, self.host), self.targets))
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        with cached(prepared):
-            drain(prepared)
-            leaders = self.leaders.read(prepared.select("author").distinct()).drop("place")
-            contenders = leaders.union(prepared).groupBy("author", "gif_url").agg(F.max("uses").alias("uses"))
-            self.leaders.commit(batch, gifs.top_gifs(contenders, self.size))
+        changed = materialize(prepared)
+        leaders = self.leaders.read(changed.select("author").distinct()).drop("place")
+        contenders = leaders.union(changed).groupBy("author", "gif_url").agg(F.max("uses").alias("uses"))
+        self.leaders.commit(batch, gifs.top_gifs(contenders, self.size))
 
     def result(self) -> DataFrame:
         return self.leaders.read()

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chatshelf.runtime.scratch import short_lived_scratch
 from chatshelf.sources.stored_table import StoredTable
 from chatshelf.sources.tables import SCHEMAS
 
@@ -16,11 +17,6 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def drain(batch: DataFrame) -> None:
-    """Compute all rows of a batch. Spark saves a stream's state only then, even if the rows are already stored."""
-    batch.write.format("noop").mode("append").save()
-
-
 class StreamJob(ABC):
     """A job that keeps the tables in its folder current as rows arrive on a stream.
 
@@ -54,12 +50,16 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda prepared, number: self.store(f"stream batch {number}", prepared))
+            .foreachBatch(lambda prepared, number: self._take(f"stream batch {number}", prepared))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _take(self, batch: str, prepared: DataFrame) -> None:
+        with short_lived_scratch(self.spark):
+            self.store(batch, prepared)
+
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
@@ -69,4 +69,4 @@ class IncrementalJob(StreamJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Take in a batch of input rows. ``batch`` names it, for example by its file; a repeat changes nothing."""
-        self.store(batch, self.prepare(rows))
+        self._take(batch, self.prepare(rows))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators.messages import CLEANED_SCHEMA
-from chatshelf.runtime.partitioning import cached
+from chatshelf.runtime.scratch import materialize_with_totals
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.streaming.job import IncrementalJob
@@ -23,11 +23,10 @@ class MessageArchive(IncrementalJob):
         return rows.select(self.messages.columns)
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        with cached(prepared):
-            # Ids grow with time, so this range lets Parquet skip most of the archive.
-            lowest, highest = prepared.select(F.min("id"), F.max("id")).first()
-            known = self.messages.read().where(F.col("id").between(lowest, highest)).select("id")
-            self.messages.commit(batch, prepared.dropDuplicates(["id"]).join(known, "id", "left_anti"))
+        arrived, ids = materialize_with_totals(prepared.distinct(), lowest=F.min("id"), highest=F.max("id"))
+        # Where ids grow with time, this range lets Parquet skip most of the archive.
+        known = self.messages.read().where(F.col("id").between(ids["lowest"], ids["highest"])).select("id")
+        self.messages.commit(batch, arrived.join(known, "id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.messages.read()

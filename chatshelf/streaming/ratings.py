@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.models.user_rating import UserRatingModel
 from chatshelf.operators.ratings import PAIR, valid_scores
-from chatshelf.runtime.partitioning import cached
+from chatshelf.runtime.scratch import materialize
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.streaming.job import IncrementalJob
 
@@ -27,21 +27,22 @@ class BookMeans(IncrementalJob):
         return valid_scores(rows)
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        arrived = prepared.groupBy(PAIR).agg(F.sum("rating").alias("new_total"), F.count("*").alias("new_n"))
+        totals = [F.sum("rating").alias("new_total"), F.count("*").alias("new_n")]
+        arrived = materialize(prepared.groupBy(PAIR).agg(*totals))
         changed = arrived.join(self.pairs.read(arrived.select(PAIR)), PAIR, "left").selectExpr(
             *PAIR,
             f"cast(total / n AS {_EXACT}) AS old_mean",
             "coalesce(total, 0) + new_total AS total",
             "coalesce(n, 0) + new_n AS n",
         )
-        with cached(changed):
-            differences = changed.groupBy("book_id").agg(
-                F.expr(f"sum(cast(total / n AS {_EXACT}) - coalesce(old_mean, 0)) AS total"),
-                F.expr("count_if(old_mean IS NULL) AS rating_count"),
-            )
-            # The books go first: if the job stops in between, the pairs still give the same differences.
-            self.books.add_totals(batch, differences)
-            self.pairs.commit(batch, changed)
+        changed = materialize(changed)
+        differences = changed.groupBy("book_id").agg(
+            F.expr(f"sum(cast(total / n AS {_EXACT}) - coalesce(old_mean, 0)) AS total"),
+            F.expr("count_if(old_mean IS NULL) AS rating_count"),
+        )
+        # The books go first: if the job stops in between, the pairs still give the same differences.
+        self.books.add_totals(batch, differences)
+        self.pairs.commit(batch, changed)
 
     def result(self) -> DataFrame:
         return self.books.read().selectExpr("book_id", "double(total) / rating_count AS mean_rating", "rating_count")

@@ -5,13 +5,13 @@ reopens the stored sessions near its messages, forms sessions from both, and rep
 the latter. Spark's ``session_window`` would need a watermark and drop what comes after it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators.activity import session_hours
 from chatshelf.operators.messages import CLEANED_SCHEMA
 from chatshelf.operators.sessions import SessionRule, group_messages, is_loner, merge_spans, message_spans, session_text
-from chatshelf.runtime.partitioning import cached
+from chatshelf.runtime.scratch import materialize, materialize_with_totals
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.stored_table import StoredTable
 from chatshelf.streaming.job import IncrementalJob
@@ -27,18 +27,26 @@ def _incremental_rule(settings: ChatSettings) -> SessionRule:
     return settings.rule
 
 
-def _sessions_near(table: StoredTable, messages: DataFrame, rule: SessionRule) -> DataFrame:
-    """The stored sessions that cover or border on a slot in which their author has one of the messages."""
+def _stage(messages: DataFrame, rule: SessionRule) -> tuple[DataFrame, Column]:
+    """Materialize a batch. Also returns a filter for the stored sessions whose time it comes close to.
+
+    A session only grows, so whatever supersedes a row that passes the filter passes it too.
+    """
     reach = F.expr(f"INTERVAL {rule.gap_seconds + 1} SECONDS")
-    period = messages.select((F.min("created_at") - reach).cast("string"), (F.max("created_at") + reach).cast("string"))
-    earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in period.first())
-    # A session only grows, so whatever supersedes a row in this period lies in it too.
-    in_period = (F.col("created_at") >= earliest) & (F.col("started_at") <= latest)
+    period = {"earliest": F.min("created_at") - reach, "latest": F.max("created_at") + reach}
+    staged, times = materialize_with_totals(messages, **{end: time.cast("string") for end, time in period.items()})
+    earliest, latest = (F.lit(times[end]).cast("timestamp_ntz") for end in period)
+    return staged, (F.col("created_at") >= earliest) & (F.col("started_at") <= latest)
 
+
+def _sessions_near(table: StoredTable, messages: DataFrame, in_period: Column, rule: SessionRule) -> DataFrame:
+    """The stored sessions that cover or border on a slot in which their author has one of the messages."""
+    if table.is_new():
+        return table.read()
     busy = messages.select("author", rule.slot(F.col("created_at")).alias("slot")).distinct()
     slots = F.sequence(rule.slot(F.col("started_at")) - 1, rule.slot(F.col("created_at")) + 1)
     covered = table.changes().where(in_period).select(*_KEY, F.explode(slots).alias("slot"))
-    return table.read(covered.join(busy, ["author", "slot"], "left_semi").select(_KEY), in_period)
+    return materialize(table.read(covered.join(busy, ["author", "slot"], "left_semi").select(_KEY), in_period))
 
 
 def _replacing(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,12 +68,12 @@ class SessionStore(IncrementalJob):
         return self.settings.clean(rows)
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        with cached(prepared):
-            self.set_aside.commit(batch, prepared.where(is_loner()))
-            arrived = prepared.where(~is_loner())
-            with cached(_sessions_near(self.sessions, arrived, self.rule)) as reopened:
-                messages = arrived.unionByName(reopened.select("author", F.inline("messages")))
-                self.sessions.commit(batch, _replacing(reopened, group_messages(messages, self.rule)))
+        staged, in_period = _stage(prepared, self.rule)
+        self.set_aside.commit(batch, staged.where(is_loner()))
+        arrived = staged.where(~is_loner())
+        reopened = _sessions_near(self.sessions, arrived, in_period, self.rule)
+        messages = arrived.unionByName(reopened.select("author", F.inline("messages")))
+        self.sessions.commit(batch, _replacing(reopened, group_messages(messages, self.rule)))
 
     def result(self) -> DataFrame:
         """The sessions that have an author and a time."""
@@ -90,16 +98,16 @@ class HourlyActivity(IncrementalJob):
         return message_spans(self.settings.clean(rows)).drop("content")
 
     def store(self, batch: str, prepared: DataFrame) -> None:
-        with cached(prepared):
-            arrived = prepared.where(~is_loner())
-            reopened = _sessions_near(self.spans, arrived, self.rule)
-            merged = merge_spans(arrived.unionByName(reopened, allowMissingColumns=True), self.rule)
-            with cached(_replacing(reopened, merged)) as changes:
-                difference = F.expr("sum(if(_deleted, -1, 1)) AS sessions")
-                counted = session_hours(changes.where(F.col("n_words") >= self.settings.min_words))
-                # The counts go first: if the job stops in between, the spans still give the same changes.
-                self.counts.add_totals(batch, counted.groupBy(self.counts.keys).agg(difference))
-                self.spans.commit(batch, changes)
+        staged, in_period = _stage(prepared, self.rule)
+        arrived = staged.where(~is_loner())
+        reopened = _sessions_near(self.spans, arrived, in_period, self.rule)
+        merged = merge_spans(arrived.unionByName(reopened, allowMissingColumns=True), self.rule)
+        changes = materialize(_replacing(reopened, merged))
+        counted = session_hours(changes.where(F.col("n_words") >= self.settings.min_words))
+        differences = counted.groupBy(self.counts.keys).agg(F.expr("sum(if(_deleted, -1, 1)) AS sessions"))
+        # The counts go first: if the job stops in between, the spans still give the same changes.
+        self.counts.add_totals(batch, differences)
+        self.spans.commit(batch, changes)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -12,7 +12,7 @@ from chatshelf.operators.words import normalize_texts, normalized_words
 from chatshelf.plans.chat import Chat
 from chatshelf.runtime.scratch import materialize_all
 from chatshelf.settings import DEFAULTS, ChatSettings
-from chatshelf.streaming.job import IncrementalJob, StreamJob, drain
+from chatshelf.streaming.job import IncrementalJob, StreamJob
 
 WINDOW_DAYS = 7
 
@@ -41,7 +41,8 @@ class ProfanityRates(StreamJob):
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         if self.days.holds(batch):
-            drain(prepared)
+            # Spark saves the stream's state only once all rows of the batch have been computed.
+            prepared.write.format("noop").mode("append").save()
         self.days.commit(batch, prepared)
 
     def result(self) -> DataFrame:

@@ -9,11 +9,13 @@ from chatshelf.sources.tables import SCHEMAS
 from tests import awkward_data
 from tests.helpers import settings_of, write_table
 
+# Tests are too short for the JVM's optimizing compiler and its concurrent collector to pay off.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests are too short for the JVM's optimizing compiler to pay off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", SHORT_LIVED_JVM)
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",

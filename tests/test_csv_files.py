@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from chatshelf.plans.imports import import_ratings
+from chatshelf.plans.imports import import_messages, import_ratings
 from chatshelf.sources.csv_files import MISSING_VALUE_TEXTS, read_csv, write_csv
 from chatshelf.sources.feature_files import publish_feature_file, read_feature_file
 from chatshelf.sources.tables import read_table
