@@ -59,7 +59,9 @@ def has_words(text: Column, at_least: int) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case and without punctuation."""
-    return tokenize(F.lower(strip_punctuation(text)))
+    # Dictionary entries and single tokens mostly are one plain word already, which is quick to see.
+    is_plain = text.rlike(r"\A[\p{Ll}0-9]++\z")
+    return F.when(is_plain, F.array(text)).otherwise(tokenize(F.lower(strip_punctuation(text))))
 
 
 def remove_stop_words(text: Column, stop_words: Iterable[str]) -> Column:

@@ -19,10 +19,11 @@ from chatshelf.operators.ranking import number_rows, top_per_group
 from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
-# A task scores one shard of users against one block of books at a time: 16 MB of scores.
-BOOKS_PER_BLOCK = 1024
-USERS_PER_SHARD = 2048
+# A task takes one shard of users and one block of books at a time. Larger ones mean fewer copies of both.
+BOOKS_PER_BLOCK = 4096
+USERS_PER_SHARD = 8192
 
+_USERS_AT_A_TIME = 128
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -49,7 +50,7 @@ def recommend(
         .agg(F.collect_list("book_id").alias("seen"))
     )
 
-    first = materialize(_best_in_blocks(users.selectExpr("*", "0L AS block"), books, seen, k))
+    first = materialize(_best_in_blocks(users.selectExpr("*", "0L AS block", "double(NULL) AS bar"), books, seen, k))
     bars = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(gain), NULL) AS bar"))
     visits = materialize(_blocks_within_reach(users.join(bars, "user_id", "left"), books, typical_reach))
     candidates = first.union(_best_in_blocks(visits, books, seen, k))
@@ -102,16 +103,28 @@ def _score_tile(users: pd.DataFrame, shelf: pd.DataFrame, k: int) -> pd.DataFram
     if users.empty or shelf.empty:
         return pd.DataFrame()
     shelf = shelf.sort_values("book_id")
-    book_ids = shelf["book_id"].to_numpy()
-    gains = np.stack(users["user_factors"]) @ np.stack(shelf["book_factors"]).T + shelf["book_bias"].to_numpy()
-    for row, seen in enumerate(users["seen"]):
-        if seen is not None:
-            gains[row, np.searchsorted(book_ids, seen)] = -np.inf
-    rows, picks = np.arange(len(users)), []
+    book_ids, biases, factors = (np.stack(shelf[name]) for name in ("book_id", "book_bias", "book_factors"))
+    picks = []
+    for start in range(0, len(users), _USERS_AT_A_TIME):
+        some = users.iloc[start : start + _USERS_AT_A_TIME]
+        gains = np.stack(some["user_factors"]) @ factors.T + biases
+        for row, seen in enumerate(some["seen"]):
+            if seen is not None:
+                gains[row, np.searchsorted(book_ids, seen)] = -np.inf
+        rows, columns, best = _largest_per_row(gains, some["bar"].fillna(np.finfo(float).min).to_numpy(), k)
+        picks.append(some[["user_id", "user_bias"]].iloc[rows].assign(book_id=book_ids[columns], gain=best))
+    return pd.concat(picks)
+
+
+def _largest_per_row(values: np.ndarray, bars: np.ndarray, k: int) -> list[np.ndarray]:
+    """Rows, columns and values of each row's ``k`` largest entries that reach its bar; the leftmost on ties."""
+    rows, found = np.arange(len(values)), []
     for _ in range(k):
-        # argmax takes the first of equal gains, which is the smallest book id.
-        best = gains.argmax(axis=1)
-        picks.append(users[["user_id", "user_bias"]].assign(book_id=book_ids[best], gain=gains[rows, best]))
-        gains[rows, best] = -np.inf
-    picked = pd.concat(picks)
-    return picked[picked["gain"] > -np.inf]
+        columns = values.argmax(axis=1)
+        best = values[np.arange(len(rows)), columns]
+        values[np.arange(len(rows)), columns] = -np.inf
+        reached = best >= bars[rows]
+        found.append((rows[reached], columns[reached], best[reached]))
+        if not reached.all():
+            rows, values = rows[reached], values[reached]
+    return [np.concatenate(parts) for parts in zip(*found, strict=True)]

@@ -61,11 +61,8 @@ def _match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     overlaps = F.expr("max(if(is_match, position + length, 0))").over(earlier) > F.col("position")
     run_no = F.count_if(~F.coalesce(overlaps, F.lit(False))).over(in_order)
-    resolved = (
-        matches.withColumns({"run_no": run_no, "phrase": F.col("word")})
-        .groupBy(*rows.keys, "run_no")
-        .agg(F.expr(_RESOLVE_OVERLAPS).alias("kept"), F.max("content").alias("content"))
-    )
+    in_runs = matches.withColumns({"run_no": run_no, "phrase": F.col("word")})
+    resolved = rows.aggregate(in_runs, ["run_no"], F.expr(_RESOLVE_OVERLAPS).alias("kept"))
     entities = F.expr("flatten(sort_array(collect_list(struct(run_no, kept))).kept) AS entities")
     return rows.regroup(resolved, entities)
 

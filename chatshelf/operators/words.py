@@ -5,7 +5,7 @@ any size. Steps that return one row per text group by all other columns of their
 partitioned by some of them and the word tables are small enough to broadcast, nothing is shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +64,15 @@ class WordRows:
             rows = rows.withColumn("ahead", F.slice("_words", F.col("position") + 1, look_ahead))
         self.words = rows.withColumn("content", F.expr("if(position = 0, content, NULL)")).drop("_words")
 
+    def aggregate(self, rows: DataFrame, parts: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate ``rows`` per text and ``parts``, taking the content along."""
+        # first() and max() would copy the whole text for every row that follows it.
+        content = F.expr("get(collect_list(content), 0) AS content")
+        return rows.groupBy(*self.keys, *parts).agg(content, *aggregates)
+
     def regroup(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """The texts again, with named aggregates over ``rows``, which must still hold each text's first row."""
-        grouped = rows.groupBy(self.keys).agg(F.max("content").alias("content"), *aggregates)
+        grouped = self.aggregate(rows, [], *aggregates)
         return grouped.select(*self._columns, *grouped.columns[len(self.keys) + 1 :])
 
 

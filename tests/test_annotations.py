@@ -8,6 +8,7 @@ import pytest
 from chatshelf.functions import scores
 from chatshelf.operators.entities import with_entities
 from chatshelf.operators.inference import apply_model
+from chatshelf.operators.profanity import with_hits
 from chatshelf.operators.sentiment import LABELS, author_moods, classify
 from tests.helpers import assert_same_rows, evaluate, frame
 
@@ -33,6 +34,14 @@ def test_phrases_are_matched_like_a_scan_from_the_left(spark, seed):
     assert_same_rows(tagged, [(text, leftmost_longest(text.split(), phrases)) for text in texts])
 
 
+def test_very_long_text_is_annotated_whole(spark):
+    # Copying this text once per word would take hours.
+    content = "new york is big " * 100_000
+    lexicon, phrases = frame(spark, [("big",)], "word string"), frame(spark, [("new york",)], "phrase string")
+    [row] = with_entities(with_hits(frame(spark, [(content,)], "content string"), lexicon), phrases).collect()
+    assert (row.content, row.words, row.hits, row.entities) == (content, 400_000, 100_000, ["new york"] * 100_000)
+
+
 def test_callers_extractor_replaces_the_list(spark):
     def load():
         return lambda texts: [[word for word in text.split() if word.istitle()] for text in texts]
