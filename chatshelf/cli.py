@@ -105,6 +105,10 @@ def _import_messages(args: argparse.Namespace) -> None:
     print(f"Imported {imports.import_messages(build_session(), args.csv, args.data).count()} messages")
 
 
+def _import_stop_words(args: argparse.Namespace) -> None:
+    print(f"Imported {imports.import_stop_words(build_session(), args.languages, args.data).count()} stop words")
+
+
 def _import_ratings(args: argparse.Namespace) -> None:
     imports.import_ratings(build_session(), args.books, args.ratings, args.data).show(truncate=False)
 
@@ -147,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     messages.add_argument("csv")
     messages.add_argument("--data", required=True)
 
+    stop_words = command("import-stop-words", _import_stop_words, "Put standard stop lists into a data folder.")
+    stop_words.add_argument("languages", nargs="+")
+    stop_words.add_argument("--data", required=True)
+
     scores = command("import-ratings", _import_ratings, "Load book and rating CSV files into a data folder.")
     scores.add_argument("books")
     scores.add_argument("ratings")

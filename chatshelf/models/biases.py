@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import prepare_lookup
+from chatshelf.operators.joins import measured, prepare_lookup
 from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 _GIVE_UP_AFTER_STEPS = 500
@@ -31,12 +31,13 @@ class BiasSolver:
     def __init__(self, ratings: DataFrame, global_mean: float, settings: BiasSettings = BiasSettings()):
         self._settings = settings
         self._ratings = ratings.select("user_id", "book_id", (F.col("rating") - global_mean).alias("offset"))
-        self._join_users = prepare_lookup(self._ratings, ratings.groupBy("user_id").count(), "user_id")
-        self._join_books = prepare_lookup(self._ratings, ratings.groupBy("book_id").count(), "book_id")
+        self._plain_book_means = measured(self._book_means(self._ratings))
+        self._join_users = prepare_lookup(self._ratings, measured(self._user_means(self._ratings)), "user_id")
+        self._join_books = prepare_lookup(self._ratings, self._plain_book_means, "book_id")
 
     def approximate(self, sweeps: int = 2) -> DataFrame:
         """Come close by taking the books' and the users' damped means in turn."""
-        books = self._book_means(self._ratings, "offset")
+        books = self._plain_book_means
         for _ in range(sweeps - 1):
             books = self._book_means(self._join_users(self._users_given(books)), "offset - user_bias")
         return self._members(materialize(books))
@@ -49,7 +50,7 @@ class BiasSolver:
         and Gear, 1989). Its vectors are the columns of a table of books; only three sums leave the cluster.
         """
         # r is the residual, u the preconditioned residual and p the direction; w and s are the matrix times u and p.
-        start = self._join_users(self._user_means(self._ratings, "offset")).groupBy("book_id")
+        start = self._join_users(self._user_means(self._ratings)).groupBy("book_id")
         books = materialize(start.agg(F.expr("count(*) AS n_ratings"), F.expr("sum(offset - user_bias) AS r")))
         books = books.selectExpr("*", "0D AS book_bias", "0D AS p", "0D AS s")
         gamma, alpha = float("inf"), 1.0
@@ -75,10 +76,10 @@ class BiasSolver:
         echo = through_users.groupBy("book_id").agg(F.sum("user_bias").alias("echo"))
         return books.join(echo, "book_id").selectExpr("*", "r - echo AS w")
 
-    def _user_means(self, rows: DataFrame, value: str) -> DataFrame:
+    def _user_means(self, rows: DataFrame, value: str = "offset") -> DataFrame:
         return _damped_means(rows, "user", value, self._settings.user_damping)
 
-    def _book_means(self, rows: DataFrame, value: str) -> DataFrame:
+    def _book_means(self, rows: DataFrame, value: str = "offset") -> DataFrame:
         return _damped_means(rows, "book", value, self._settings.book_damping)
 
     def _users_given(self, books: DataFrame) -> DataFrame:

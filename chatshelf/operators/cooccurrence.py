@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import lookup_join, measured
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
@@ -65,7 +65,8 @@ def _shared_groups(memberships: DataFrame, tile_side: int) -> DataFrame:
     """``(a, b, shared)`` in both directions for different members, summed tile by tile over one triangle."""
     n_strips = memberships.groupBy("group").agg(F.ceil(F.count("*") / tile_side).alias("n_strips"))
     strips = (
-        lookup_join(memberships, n_strips, "group")
+        lookup_join(memberships, measured(n_strips.where("n_strips > 1")), "group")
+        .fillna(1, ["n_strips"])
         .groupBy("group", "n_strips", F.pmod(F.xxhash64("member"), "n_strips").alias("strip_no"))
         .agg(F.collect_list("member").alias("members"))
     )

@@ -1,13 +1,18 @@
 """Joins of a large, possibly skewed table with a lookup table of any size."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatshelf.functions.arrays import literal_array
 from chatshelf.runtime.partitioning import estimated_bytes, shuffle_tasks
+from chatshelf.runtime.scratch import materialize
 
 _MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, so it takes several small parts for each to load the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -16,6 +21,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Make the size of an aggregate known. The optimizer takes one to be as large as its input until it is stored."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def lookup_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` with a ``table`` that has few rows per key, however many facts share a key.
 
@@ -37,7 +47,7 @@ def prepare_lookup(
         return lambda table: facts.join(table, keys, how)
 
     key_hash = F.xxhash64(*keys)
-    counts = F.create_map(*(F.lit(number).cast("long") for pair in salt_counts.items() for number in pair))
+    counts = F.map_from_arrays(literal_array(salt_counts, "bigint"), literal_array(salt_counts.values(), "bigint"))
     n_salts = F.when(key_hash.isin(list(salt_counts)), counts[key_hash]).otherwise(1)
     # The partition number spreads identical rows, and unlike a random salt it is the same in a retried task.
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts))
@@ -50,10 +60,10 @@ def prepare_lookup(
 
 
 def _salt_counts(facts: DataFrame, keys: list[str]) -> dict[int, int]:
-    """For the hash of each key that would fill over half a task, the number of tasks to spread it over."""
+    """For the hash of each key that would fill over half a task, the number of parts to cut it into."""
     tasks = shuffle_tasks(facts)
     sizes = facts.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
     largest = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
     total = largest.pop(None, 0)
-    wanted = {key_hash: 2 * tasks * size // total for key_hash, size in largest.items()}
-    return {key_hash: 4 * halves for key_hash, halves in wanted.items() if halves}
+    tasks_filled = {key_hash: tasks * size / total for key_hash, size in largest.items()}
+    return {key_hash: math.ceil(_SALTS_PER_TASK * filled) for key_hash, filled in tasks_filled.items() if filled > 0.5}

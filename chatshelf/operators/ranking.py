@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import literal_array
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import lookup_join, measured
 from chatshelf.runtime.scratch import materialize_with_totals
 
 Order = Sequence[Column | str]
@@ -31,6 +31,11 @@ def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
     return frame.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def sort_evenly(frame: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but a mass of rows that tie may span partitions instead of filling one."""
+    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in the given order.
 
@@ -39,7 +44,7 @@ def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFram
     """
     position = F.col("_position")
     partition = F.shiftright(position, _ROW_BITS).cast("int")
-    in_order = frame.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())
+    in_order = sort_evenly(frame, order).withColumn("_position", F.monotonically_increasing_id())
     stored, totals = materialize_with_totals(in_order, last_partition=F.coalesce(F.max(partition), F.lit(0)))
     earlier = range(totals["last_partition"])
     sizes = dict(stored.groupBy(partition).count().collect()) if earlier else {}
@@ -50,6 +55,6 @@ def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFram
 def number_rows_per_group(frame: DataFrame, group: Sequence[str], order: Order, name: str = "place") -> DataFrame:
     """Number the rows of each group from 1, however large the group. Null keys form a group too."""
     numbered = number_rows(frame, [*group, *order], name).withColumn("_group", F.struct(*group))
-    starts = numbered.groupBy("_group").agg(F.min(name).alias("_start"))
+    starts = measured(numbered.groupBy("_group").agg(F.min(name).alias("_start")))
     place = F.col(name) - F.col("_start") + 1
     return lookup_join(numbered, starts, "_group").select(*frame.columns, place.alias(name))

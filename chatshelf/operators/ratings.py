@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.scores import clip
 from chatshelf.functions.splits import split_name
-from chatshelf.operators.joins import lookup_join, prepare_lookup
+from chatshelf.operators.joins import lookup_join, measured
 from chatshelf.runtime.scratch import materialize_with_totals
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
@@ -42,7 +42,8 @@ def book_stats(ratings: DataFrame) -> DataFrame:
 
 def with_book_stats(ratings: DataFrame) -> DataFrame:
     """Replace each cleaned score by its book's :func:`book_stats`."""
-    return lookup_join(ratings, book_stats(ratings), "book_id").select(*PAIR, "mean_rating", "rating_count")
+    stats = measured(book_stats(ratings))
+    return lookup_join(ratings, stats, "book_id").select(*PAIR, "mean_rating", "rating_count")
 
 
 def support_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
@@ -51,15 +52,12 @@ def support_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     Dropping a user can leave a book short and the reverse, so users and books are pruned in turn
     until a pass removes nothing. Each pass is stored, which keeps the plans short.
     """
-
-    def too_rare(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).count().where(F.col("count") < min_ratings).select(key)
-
     core, size = materialize_with_totals(ratings.select(*PAIR, "rating"), rows=F.count("*"))
     while size["rows"]:
         pruned = core
         for key in PAIR:
-            pruned = prepare_lookup(pruned, too_rare(core, key), key, "left_anti")(too_rare(pruned, key))
+            too_rare = pruned.groupBy(key).count().where(F.col("count") < min_ratings).select(key)
+            pruned = lookup_join(pruned, measured(too_rare), key, "left_anti")
         previous = size
         core, size = materialize_with_totals(pruned.select(core.columns), rows=F.count("*"))
         if size == previous:
@@ -82,7 +80,7 @@ def baseline_errors(split: DataFrame) -> DataFrame:
     split, totals = materialize_with_totals(split, mean=F.expr("avg(if(split_name = 'train', rating, NULL))"))
     train, test = split.where("split_name = 'train'"), split.where("split_name = 'test'")
     for key in PAIR:
-        test = lookup_join(test, train.groupBy(key).agg(F.avg("rating").alias(f"mean_of_{key}")), key)
+        test = lookup_join(test, measured(train.groupBy(key).agg(F.avg("rating").alias(f"mean_of_{key}"))), key)
     overall = F.lit(totals["mean"]).cast("double")
     user, book = (F.coalesce(f"mean_of_{key}", overall) for key in PAIR)
     predictors = {

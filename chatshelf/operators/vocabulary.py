@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.inference import ModelLoader, apply_model
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import lookup_join, measured
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.operators.words import count_words, likeliest_lemmas
 from chatshelf.runtime.scratch import materialize
@@ -15,6 +15,7 @@ MIN_TERM_LENGTH = 2
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
+_SKETCH_GROUPS = 512
 
 
 def dictionary_coverage(texts: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def author_keywords(words: DataFrame, size: int = KEYWORDS_PER_AUTHOR) -> DataFr
     counts = materialize(by_term.agg(F.count("*").alias("occurrences")))
     n_authors = counts.select(F.count_distinct("author")).scalar()
     terms = counts.where("term IS NOT NULL")
-    spread = terms.groupBy("term").agg(F.count("*").alias("n_users"))
+    spread = measured(terms.groupBy("term").agg(F.count("*").alias("n_users")))
     score = F.col("occurrences") * (F.ln((1 + n_authors) / (1 + F.col("n_users"))) + 1)
     scored = lookup_join(terms, spread, "term").withColumn("score", score)
     top = top_per_group(scored, ["author"], [F.desc("score"), "term"], size)
@@ -89,7 +90,14 @@ def frequent_words(words: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     cut_off = 0.9 * min_share
     # A frequent-items sketch of m counters is off by at most 3.5 / m of the total.
-    sketch = f"approx_top_k(word, {int(2 / min_share)}, {int(35 / min_share)}) AS top"
-    summary = words.where("word IS NOT NULL").selectExpr(sketch, "count(*) AS total_words")
-    listed = summary.selectExpr("inline(top) AS (word, occurrences)", "total_words")
+    counters = int(35 / min_share)
+    # The tasks' sketches are merged in two steps, because a large input has too many for one task.
+    grouped = words.where("word IS NOT NULL").groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+    partial = grouped.agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n"))
+    # With a constant key a task that gets no sketch emits nothing; Spark cannot serialize the merger of none.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total_words")
+    )
+    top = f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))"
+    listed = merged.selectExpr(f"{top} AS (word, occurrences)", "total_words")
     return listed.where(F.col("occurrences") >= F.col("total_words") * cut_off)

@@ -1,5 +1,6 @@
-"""Jobs that load CSV deliveries into tables."""
+"""Jobs that fill a data folder with input tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from chatshelf.sources.csv_files import MALFORMED, MISSING_VALUE_TEXTS, read_csv
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.sources.validation import is_accepted, judge_books, judge_ratings
 from chatshelf.sources.versions import publish_table
+from chatshelf.sources.word_lists import standard_stop_words
 
 
 def import_messages(spark: SparkSession, messages_csv: str, data_dir: str) -> DataFrame:
@@ -18,6 +20,11 @@ def import_messages(spark: SparkSession, messages_csv: str, data_dir: str) -> Da
     return publish_table(messages, f"{data_dir}/messages")
 
 
+def import_stop_words(spark: SparkSession, languages: Sequence[str], data_dir: str) -> DataFrame:
+    """Store the standard stop lists of some languages as the table ``stop_words``."""
+    return publish_table(standard_stop_words(spark, languages), f"{data_dir}/stop_words")
+
+
 def import_ratings(spark: SparkSession, books_csv: str, ratings_csv: str, data_dir: str) -> DataFrame:
     """Load CSV files as the tables ``books`` and ``ratings``, and count the rows of each verdict.
 

@@ -12,6 +12,7 @@ from chatshelf.functions.text import has_words, tokenize
 from chatshelf.models.language import ending_analyzer
 from chatshelf.operators import vocabulary
 from chatshelf.operators.inference import ModelLoader
+from chatshelf.operators.ranking import sort_evenly
 from chatshelf.operators.sessions import drop_short_sessions
 from chatshelf.operators.words import count_words
 from chatshelf.plans.chat import Chat
@@ -19,7 +20,7 @@ from chatshelf.runtime.files import write_json
 from chatshelf.runtime.scratch import output_path
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.csv_files import write_csv
-from chatshelf.sources.versions import VersionedFolder
+from chatshelf.sources.versions import VersionedFolder, publish_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def publish_prepared_sessions(chat: Chat, path: str, batch: str = "") -> None:
     with VersionedFolder(chat.spark, path).publish(batch) as version:
         prepared.select("content", "author", "created_at").write.parquet(f"{version.path}/table")
         stored = chat.spark.read.schema(PREPARED_SCHEMA).parquet(f"{version.path}/table")
-        write_csv(stored.orderBy(F.desc_nulls_last("created_at"), "author", "content"), f"{version.path}/csv")
+        write_csv(sort_evenly(stored, [F.desc_nulls_last("created_at"), "author"]), f"{version.path}/csv")
         write_json(chat.spark, f"{version.path}/row_counts.json", counts.get)
     log.info("Rows after each stage: %s", counts.get)
 
@@ -73,10 +74,15 @@ def session_vocabulary(spark: SparkSession, data_dir: str, settings: ChatSetting
 
 
 def analyze_vocabulary(
-    spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, analyzer: ModelLoader | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChatSettings = DEFAULTS,
+    analyzer: ModelLoader | None = None,
 ) -> DataFrame:
-    """Build a ``word_forms`` table for the chat's words. Without an analyzer, lemmas are guessed from endings."""
-    return vocabulary.analyze_words(Chat(spark, data_dir, settings).cleaned, analyzer or ending_analyzer())
+    """Store a ``word_forms`` table for the chat's words. Without an analyzer, lemmas are guessed from endings."""
+    word_forms = vocabulary.analyze_words(Chat(spark, data_dir, settings).cleaned, analyzer or ending_analyzer())
+    return publish_table(word_forms, output_path(spark, output_dir, "word_forms"))
 
 
 def guess_unknown_lemmas(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:

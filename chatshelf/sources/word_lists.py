@@ -1,10 +1,21 @@
-"""Word lists in text files."""
+"""Word lists from text files, and those that come with Spark."""
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from chatshelf.operators.words import lexicon_from_lines
+from chatshelf.runtime.literals import small_table
+from chatshelf.sources.tables import SCHEMAS
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """The distinct ``word`` entries of UTF-8 text files with one entry per line."""
     return lexicon_from_lines(spark.read.text(path))
+
+
+def standard_stop_words(spark: SparkSession, languages: Iterable[str]) -> DataFrame:
+    """Spark ML's stop lists for some languages, as rows of the table ``stop_words``."""
+    rows = [(word, language) for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)]
+    return small_table(spark, rows, SCHEMAS["stop_words"])

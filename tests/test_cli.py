@@ -8,7 +8,7 @@ from tests.helpers import frame, rows_of, write_table
 
 # A made-up chat export.
 EXPORT = """id,channel,author,author_id,content,created_at,pinned,mentions,attachments
-1,general,ann,7,good morning,2024-01-01 06:00,False,[],[]
+1,general,ann,7,Я читал книги,2024-01-01 06:00,False,[],[]
 """
 
 
@@ -19,12 +19,22 @@ def test_every_job_is_described(capsys):
 
 
 def test_import_and_run_with_a_setting(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(EXPORT)
+    (tmp_path / "export.csv").write_text(EXPORT, encoding="utf-8")
     main(["import-messages", f"{tmp_path}/export.csv", "--data", f"{tmp_path}/data"])
     main(["run", "hourly_activity", "--data", f"{tmp_path}/data", "--output", str(tmp_path), "--set", "min_words=2"])
     assert rows_of(read_published_table(spark, f"{tmp_path}/results/hourly_activity")) == [("ann", 9, 1)]
 
 
+def test_export_alone_is_enough_to_prepare_sessions(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT, encoding="utf-8")
+    data = ["--data", str(tmp_path)]
+    main(["import-messages", f"{tmp_path}/export.csv", *data])
+    main(["import-stop-words", "russian", "english", *data])
+    main(["run", "analyze_vocabulary", *data, "--output", str(tmp_path)])
+    main(["run", "prepare_sessions", *data, "--output", str(tmp_path), "--set", "min_words=3"])
+    assert read_published_table(spark, f"{tmp_path}/results/prepare_sessions").first().content == "читать книга"
+
+
 def test_unknown_option_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="min_wrods"):
         main(["run", "hourly_activity", "--data", str(tmp_path), "--set", "min_wrods=2"])

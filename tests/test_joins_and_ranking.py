@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import fits_broadcast, lookup_join
-from chatshelf.operators.ranking import number_rows, number_rows_per_group, top_per_group
+from chatshelf.operators.ranking import number_rows, number_rows_per_group, sort_evenly, top_per_group
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
@@ -34,6 +34,11 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, as_if_large):
     assert largest_task_share(lookup_join(copies, table, "key")) < 0.25
 
 
+def test_sort_spreads_rows_that_tie(spark, as_if_large):
+    copies = spark.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, 7, id) AS key")
+    assert largest_task_share(sort_evenly(copies, ["key"])) < 0.25
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

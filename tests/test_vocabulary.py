@@ -57,7 +57,11 @@ def test_frequent_words_match_the_exact_counts(spark, small_dir):
         assert abs(estimate - exact[word][0]) <= 0.0002 * total
 
 
-def test_frequent_word_is_found_among_very_many_rare_ones(spark):
+def test_no_words_have_no_frequent_ones(spark, empty_dir):
+    assert rows_of(words.frequent_words(spark, empty_dir)) == []
+
+
+def test_frequent_word_is_found_among_very_many_rare_ones(spark, as_if_large):
     word = F.expr("CASE WHEN id % 500 = 0 THEN 'common' WHEN id % 1001 = 1 THEN 'rare' ELSE string(id) END AS word")
     [(found, estimate, total)] = rows_of(frequent_words(spark.range(1_000_000).select(word)))
     assert (found, total) == ("common", 1_000_000)
