@@ -50,19 +50,19 @@ class BookRatingModel:
         )
         return rows.withColumn("prediction", prediction)
 
-    def save(self, path: str) -> None:
-        """Publish the model, with its vocabulary, codes and scaling, as the new content of a folder."""
+    def save(self, path: str, test_mae: float | None = None) -> None:
+        """Publish the model with its vocabulary, codes, scaling and test error as the new content of a folder."""
         spark = self.features.categories.codes.sparkSession
         numbers = {name: value for name, value in vars(self).items() if name != "features"}
         with VersionedFolder(spark, path).publish() as version:
             self.features.save(version.path)
-            write_json(spark, f"{version.path}/model.json", numbers)
+            write_json(spark, f"{version.path}/model.json", {"model": numbers, "test_mae": test_mae})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BookRatingModel":
         """Load the model last saved in a folder."""
         version = VersionedFolder(spark, path).latest()
-        return cls(BookFeatures.load(spark, version), **read_json(spark, f"{version}/model.json"))
+        return cls(BookFeatures.load(spark, version), **read_json(spark, f"{version}/model.json")["model"])
 
 
 class RidgeTrainer:

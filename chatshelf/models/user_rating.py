@@ -65,12 +65,12 @@ class UserRatingModel:
         known = [F.expr(f"{kind}_bias IS NOT NULL AS {kind}_known") for kind in KINDS]
         return scored.select(*pairs.columns, clip_to_scale(offset + self.global_mean).alias("prediction"), *known)
 
-    def save(self, path: str) -> None:
-        """Publish the model as the new content of a folder."""
+    def save(self, path: str, test_mae: float | None = None) -> None:
+        """Publish the model as the new content of a folder, with its test error if that is known."""
         spark = self.members.sparkSession
         with VersionedFolder(spark, path).publish() as version:
             self.members.write.parquet(f"{version.path}/members")
-            header = {"global_mean": self.global_mean, "settings": asdict(self.settings)}
+            header = {"global_mean": self.global_mean, "settings": asdict(self.settings), "test_mae": test_mae}
             write_json(spark, f"{version.path}/model.json", header)
 
     @classmethod

@@ -1,17 +1,19 @@
-"""Co-occurrence counts: the product of a sparse membership matrix with its transpose."""
+"""Co-occurrence counts: the product of a sparse membership matrix with its transpose, computed tile by tile."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
-# Members per side of a tile, the unit of work that one task takes at a time.
-TILE_SIDE = 256
+# The most members that one set or group should bring to one side of a tile.
+TILE_SIDE = 1024
 
-# One bit of a 64-bit signature for each of the largest groups.
+_TILES_PER_TASK = 8
 _SIGNATURE_BITS = 63
 
 
@@ -34,78 +36,72 @@ def count_together(sets: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
 def closest_members(memberships: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """For each member ``a``, exactly the ``k`` others ``b`` that share most groups with it: ``(a, place, b, shared)``.
 
-    ``memberships`` has distinct ``(group, member)`` rows. Ties go to the smaller ``b``.
+    ``memberships`` has distinct ``(group, member)`` rows. Ties go to the smaller ``b``. The product is cut
+    into a grid of tiles, each of which one task sums up completely, so only its best ``k`` per member leave it.
 
-    A giant group is never expanded. Each member gets a *signature*, one bit for each giant group it is
-    in, so the giants' share of any count is the number of common bits. A partner that shares only
-    giants with ``a`` can matter only if it is among the best by that share alone, and those are found
-    once per distinct signature instead of once per member.
+    A giant group is not multiplied out at all. Each member gets a *signature*, one bit for each giant it
+    is in, so the giants' share of any count is a number of common bits. A partner that shares only giants
+    with ``a`` can matter only if it is among the best by that share alone, and those are found once per
+    distinct signature instead of once per member.
     """
     memberships = materialize(memberships)
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    giants = _giant_groups(sizes, tile_side)
-    ordinary = ~F.col("group").isin(giants)
-    counts = _shared_groups(memberships.where(ordinary), tile_side)
-    if giants:
-        counts = _add_giants(counts, memberships.where(~ordinary), giants, k, tile_side)
-    return top_per_group(counts, ["a"], [F.desc("shared"), "b"], k).select("a", "place", "b", "shared")
+    giants, largest_other = _find_giants(memberships, tile_side)
+    enough_tiles = math.isqrt(2 * _TILES_PER_TASK * shuffle_tasks(memberships))
+    grid = max(enough_tiles, math.ceil(largest_other / tile_side))
+    if not giants:
+        return _best(_shared_groups(memberships, grid), k)
+
+    in_giant = F.col("group").isin(giants)
+    signatures = materialize(_signatures(memberships.where(in_giant), giants))
+    signed = lookup_join(memberships.where(~in_giant), signatures, "member").selectExpr(
+        "group", "struct(member AS id, coalesce(signature, 0) AS signature) AS member"
+    )
+    through_others = _shared_groups(signed, grid).selectExpr(
+        "a.id AS a", "b.id AS b", "shared + bit_count(a.signature & b.signature) AS shared"
+    )
+    candidates = _best(through_others, k).drop("place").union(_best_through_giants(signatures, len(giants), k, grid))
+    return _best(candidates.groupBy("a", "b").agg(F.max("shared").alias("shared")), k)
 
 
-def _giant_groups(sizes: DataFrame, tile_side: int) -> list:
-    """The largest groups, for as long as each has many more members than there can be signatures."""
-    largest = sizes.orderBy(F.desc("size"), "group").limit(_SIGNATURE_BITS).collect()
-    return [row.group for rank, row in enumerate(largest, 1) if row.size > 4 * max(tile_side, 2**rank)]
+def _best(counts: DataFrame, k: int) -> DataFrame:
+    return top_per_group(counts, ["a"], [F.desc("shared"), "b"], k).select("a", "place", "b", "shared")
 
 
 def _cells(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("a", F.explode("left")).withColumn("b", F.explode("right"))
 
 
-def _shared_groups(memberships: DataFrame, tile_side: int) -> DataFrame:
-    """``(a, b, shared)`` in both directions for different members, summed tile by tile over one triangle."""
-    n_strips = memberships.groupBy("group").agg(F.ceil(F.count("*") / tile_side).alias("n_strips"))
-    strips = (
-        lookup_join(memberships, measured(n_strips.where("n_strips > 1")), "group")
-        .fillna(1, ["n_strips"])
-        .groupBy("group", "n_strips", F.pmod(F.xxhash64("member"), "n_strips").alias("strip_no"))
-        .agg(F.collect_list("member").alias("members"))
-    )
-    strips = strips.selectExpr("*", "sequence(strip_no, n_strips - 1) AS from_here", "sequence(0, strip_no) AS to_here")
-    as_rows = strips.selectExpr("group", "strip_no AS i", "explode(from_here) AS j", "members AS left")
-    as_columns = strips.selectExpr("group", "explode(to_here) AS i", "strip_no AS j", "members AS right")
-    tile, tasks = ["group", "i", "j"], shuffle_tasks(memberships)
-    tiles = as_rows.repartition(tasks, *tile).join(as_columns.repartition(tasks, *tile).hint("merge"), tile)
-    triangle = (
-        _cells(tiles)
-        .where("i < j OR a < b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("shared"))
-    )
+def _shared_groups(memberships: DataFrame, grid: int) -> DataFrame:
+    """``(a, b, shared)`` for different members: one triangle of ``grid`` by ``grid`` tiles, and its mirror image."""
+    strips = memberships.groupBy("group", F.pmod(F.xxhash64("member"), grid)).agg(F.collect_list("member"))
+    rows, columns = strips.toDF("group", "i", "left"), strips.toDF("group", "j", "right")
+    tiles = rows.join(columns, "group").where("i <= j").repartition(shuffle_tasks(memberships), "i", "j")
+    triangle = _cells(tiles).where("i < j OR a < b").groupBy("i", "j", "a", "b").agg(F.count("*").alias("shared"))
     return triangle.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
 
 
-def _common_bits(first: str, second: str) -> Column:
-    return F.expr(f"coalesce(bit_count({first} & {second}), 0)")
+def _find_giants(memberships: DataFrame, tile_side: int) -> tuple[list, int]:
+    """The largest groups, while each has many more members than there can be signatures, and the next one's size."""
+    sizes = memberships.groupBy("group").count().orderBy(F.desc("count"), "group").limit(_SIGNATURE_BITS).collect()
+    giants = [group for rank, (group, size) in enumerate(sizes, 1) if size > max(tile_side, 4 * 2**rank)]
+    return giants, max((size for _, size in sizes[len(giants) :]), default=0)
 
 
-def _add_giants(counts: DataFrame, in_giants: DataFrame, giants: list, k: int, tile_side: int) -> DataFrame:
-    """Add the giants' share to the ordinary counts, and each member's best partners by that share alone."""
+def _signatures(in_giants: DataFrame, giants: list) -> DataFrame:
     bits = F.lit([1 << index for index in range(len(giants))]).cast("array<bigint>")
     bit = F.map_from_arrays(F.lit(giants), bits)[F.col("group")]
-    signatures = materialize(in_giants.groupBy("member").agg(F.bit_or(bit).alias("signature")))
+    return in_giants.groupBy("member").agg(F.bit_or(bit).alias("signature"))
+
+
+def _best_through_giants(signatures: DataFrame, n_giants: int, k: int, grid: int) -> DataFrame:
+    """``(a, b, shared)`` for each member's best partners when only the giants count."""
+    kinds = signatures.select("signature").distinct()
+    kinds_in_giants = kinds.selectExpr(f"explode(sequence(0, {n_giants - 1})) AS group", "signature AS member")
+    between_kinds = _shared_groups(kinds_in_giants.where("bit_get(member, group) = 1"), grid)
+    overlaps = between_kinds.union(kinds.selectExpr("signature AS a", "signature AS b", "bit_count(signature)"))
 
     # One more than k, because a member is among the partners of its own signature.
     firsts = top_per_group(signatures, ["signature"], ["member"], k + 1).selectExpr("signature AS b", "member")
-    kinds = signatures.select("signature").distinct()
-    kinds_in_giants = kinds.selectExpr(f"explode(sequence(0, {len(giants) - 1})) AS group", "signature AS member")
-    overlaps = _shared_groups(kinds_in_giants.where("bit_get(member, group) = 1"), tile_side).unionByName(
-        kinds.selectExpr("signature AS a", "signature AS b", "bit_count(signature) AS shared")
-    )
-    best = top_per_group(overlaps.join(firsts, "b"), ["a"], [F.desc("shared"), "member"], k + 1)
-    best = materialize(best.selectExpr("a AS signature", "member AS b"))
-    partners = lookup_join(signatures, best, "signature").selectExpr("member AS a", "b", "0L AS shared").where("a != b")
-
-    pairs = materialize(counts.unionByName(partners).groupBy("a", "b").agg(F.sum("shared").alias("shared")))
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, signatures.toDF(side, f"signature_{side}"), side)
-    return pairs.select("a", "b", (F.col("shared") + _common_bits("signature_a", "signature_b")).alias("shared"))
+    best = _best(overlaps.join(firsts, "b").selectExpr("a", "member AS b", "shared"), k + 1)
+    partners = lookup_join(signatures, materialize(best.withColumnRenamed("a", "signature")), "signature")
+    return partners.selectExpr("member AS a", "b", "shared").where("a != b")

@@ -49,12 +49,12 @@ def train_book_rating_model(
     """Train and save the model, log its test error, and return its predictions for the test books."""
     table = materialize(book_training_table(spark, data_dir))
     model = BookRatingModel.fit(table.where(IN_TRAINING), title_stop_words(spark, data_dir), penalty)
-    model.save(output_path(spark, output_dir, "book_model"))
     scored, totals = materialize_with_totals(
         model.predict(table.where(IN_TEST)).selectExpr("book_id", "mean_rating AS y", "prediction"),
         mae=mean_absolute_error("y", F.col("prediction")),
     )
     log.info("Mean absolute error on the test books: %s", totals["mae"])
+    model.save(output_path(spark, output_dir, "book_model"), totals["mae"])
     return scored
 
 

@@ -63,6 +63,8 @@ def chat_analysis_run(
 
 
 class _Run:
+    """The outputs of one run. Each is published under the run's ``identity``, which is how it is known as finished."""
+
     def __init__(self, chat: Chat, output_dir: str, identity: str):
         self.chat, self.spark, self.output_dir, self.identity = chat, chat.spark, output_dir, identity
 
@@ -87,13 +89,18 @@ class _Run:
         if self.is_due("prepare_sessions"):
             publish_prepared_sessions(self.chat, self.path("prepare_sessions"), self.identity)
         sessions = use_all_cores(read_prepared_sessions(self.spark, self.path("prepare_sessions")))
-        hits = profanity.author_hits(explode_words(sessions), self.chat.lexicon)
-        classified = self.chat.classify(sessions, model)
+
+        def moods() -> DataFrame:
+            return sentiment.author_moods(self.chat.classify(sessions, model))
+
+        def hits() -> DataFrame:
+            return profanity.rank_authors(profanity.author_hits(explode_words(sessions), self.chat.lexicon))
+
         run_together(
             self.spark,
             partial(self.store_entity_reports, sessions, tagger),
-            partial(self.store_table, "sentiment_report", lambda: sentiment.author_moods(classified)),
-            partial(self.store_table, "profanity_report", lambda: profanity.rank_authors(hits)),
+            partial(self.store_table, "sentiment_report", moods),
+            partial(self.store_table, "profanity_report", hits),
             partial(self.store_table, "hourly_activity", lambda: activity.hourly_activity(sessions)),
         )
 

@@ -39,12 +39,12 @@ def train_user_rating_model(
     """Train and save the model, log its test error, and return its predictions for the test ratings."""
     split = split_ratings(spark, data_dir)
     model = UserRatingModel.fit(split.where(IN_TRAINING), settings)
-    model.save(output_path(spark, output_dir, "user_model"))
     scored, totals = materialize_with_totals(
         model.predict(split.where(IN_TEST)).select(*PAIR, "rating", "prediction"),
         mae=mean_absolute_error("rating", F.col("prediction")),
     )
     log.info("Mean absolute error on the test ratings: %s", totals["mae"])
+    model.save(output_path(spark, output_dir, "user_model"), totals["mae"])
     return scored
 
 
