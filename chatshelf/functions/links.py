@@ -18,14 +18,9 @@ NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
-_MARKUP = "|".join(
-    [
-        r"(?is)<!--.*?(?:-->|\z)",
-        r"<script(?=[\s/>]).*?(?:</script(?=[\s/>])|\z)",
-        rf"<meta(?=[\s/])({_REST_OF_TAG})>",
-        rf"<[a-z][^\s/>]*+{_REST_OF_TAG}",
-    ]
-)
+_TAG = rf"<[a-z][^\s/>]*+{_REST_OF_TAG}"
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_SCRIPT = r"<script(?=[\s/>]).*?(?:</script(?=[\s/>])|\z)"
 _REFERENCE = rf"&({'|'.join(NAMED_REFERENCES)}|#[0-9]++|#[xX][0-9a-fA-F]++);"
 
 
@@ -41,9 +36,12 @@ def first_link(text: Column, host: str = GIF_HOST) -> Column:
 
 def meta_content(html: Column, meta_property: str = PREVIEW_PROPERTY) -> Column:
     """The ``content``, still escaped, of the first ``meta`` tag with this property outside comments and scripts."""
-    tags = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 1), "")
-    wanted = F.filter(tags, lambda tag: _attribute(tag, "property") == meta_property)
-    return F.get(F.transform(wanted, lambda tag: _attribute(tag, "content")), 0)
+    name = f"(?-i:{re.escape(meta_property)})"
+    wanted = rf"""<meta(?=[\s/])(?={_up_to_value_of("property")}(?:"{name}"|'{name}'|{name}[\s>]))"""
+    skipped = f"(?:[^<]++|{_COMMENT}|{_SCRIPT}|(?!{wanted})(?:{_TAG}|<))*+"
+    pattern = rf"(?is)\A{skipped}{wanted}{_up_to_value_of('content')}((?>{_VALUE})){_REST_OF_TAG}>"
+    value = F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
+    return F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
 def unescape_html(text: Column) -> Column:
@@ -70,12 +68,10 @@ def image_markup(url: Column, width: int = IMAGE_WIDTH) -> Column:
     return F.concat(F.lit('<img src="'), escape_html(url), F.lit(f'" width="{width}">'))
 
 
-def _attribute(attributes: Column, name: str) -> Column:
-    """The value of one attribute in a tag's attribute text, or null."""
-    others = rf"(?:(?![\s/]*+{name}\s*+=){_ATTRIBUTE})*+"
-    pattern = rf"(?i)\A{others}[\s/]*+{name}\s*+=\s*+({_VALUE})"
-    value = F.get(F.regexp_extract_all(attributes, F.lit(pattern), 1), 0)
-    return F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
+def _up_to_value_of(attribute: str) -> str:
+    """A pattern for a tag's attributes as far as the start of this one's value."""
+    start = rf"[\s/]*+{attribute}\s*+=\s*+"
+    return f"(?:(?!{start}){_ATTRIBUTE})*+{start}"
 
 
 def _numbered_character(name: Column) -> Column:

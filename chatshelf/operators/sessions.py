@@ -24,7 +24,9 @@ SESSION_GAP_SECONDS = 1200
 MIN_SESSION_WORDS = 4
 SECONDS_PER_DAY = 86400
 
+# A thread is an author's dated messages, or one loner. ``_loner`` is empty for the former and a label for the latter.
 _THREAD = ["author", "_loner"]
+_NO_LONER = "_loner = ''"
 _SLOT = [*_THREAD, "_slot"]
 SESSION_KEY = [*_THREAD, "session_no"]
 
@@ -59,26 +61,21 @@ DEFAULT_RULE = SessionRule()
 
 def is_loner() -> Column:
     """Whether a cleaned message lacks its author or time."""
-    return F.col("author").isNull() | F.col("created_at").isNull()
+    return F.expr("author IS NULL OR created_at IS NULL")
 
 
 def message_spans(messages: DataFrame) -> DataFrame:
     """Describe each cleaned message as a session of one: add ``started_at``, ``n_messages`` and ``n_words``."""
-    return messages.withColumns(
-        {
-            "started_at": F.col("created_at"),
-            "n_messages": F.lit(1).cast("long"),
-            "n_words": word_count(F.col("content")).cast("long"),
-        }
-    )
+    spans = messages.selectExpr("*", "created_at AS started_at", "1L AS n_messages")
+    return spans.withColumn("n_words", word_count(F.col("content")).cast("long"))
 
 
 def _span_totals() -> list[Column]:
     return [
-        F.min("started_at").alias("started_at"),
-        F.max("created_at").alias("created_at"),
-        F.sum("n_messages").alias("n_messages"),
-        F.sum("n_words").alias("n_words"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(created_at) AS created_at"),
+        F.expr("sum(n_messages) AS n_messages"),
+        F.expr("sum(n_words) AS n_words"),
     ]
 
 
@@ -106,9 +103,9 @@ def _session_no(rule: SessionRule) -> Column:
 
 def _one_row_per_copy(groups: DataFrame) -> DataFrame:
     """Turn each group of a loner's copies back into one session per copy."""
-    copies = F.when(F.col("_loner") == "", 1).otherwise(F.col("n_messages"))
+    copies = F.expr(f"if({_NO_LONER}, 1, int(n_messages))")
     shares = {name: F.expr(f"{name} div _copies") for name in ("n_messages", "n_words") if name in groups.columns}
-    return groups.withColumn("_copies", F.explode(F.array_repeat(copies, copies.cast("int")))).withColumns(shares)
+    return groups.withColumn("_copies", F.explode(F.array_repeat(copies, copies))).withColumns(shares)
 
 
 def merge_spans(spans: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -145,7 +142,7 @@ def attach_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     """
     slotted = _in_slots(message_spans(messages), rule)
     slots = (
-        _summarize_slots(slotted.where(F.col("_loner") == ""))
+        _summarize_slots(slotted.where(_NO_LONER))
         .withColumn("session_no", _session_no(rule))
         .select(*_SLOT, "session_no", F.sum("n_words").over(Window.partitionBy(SESSION_KEY)).alias("session_words"))
     )
@@ -176,14 +173,17 @@ def group_messages(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     groups = (
         attach_sessions(messages, rule)
         .groupBy(SESSION_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("created_at", "id", "content"))).alias("messages"))
-        .withColumn("n_messages", F.size("messages").cast("long"))
+        .agg(F.expr("sort_array(collect_list(struct(created_at, id, content))) AS grouped"))
+        .selectExpr(
+            *SESSION_KEY,
+            "bigint(size(grouped)) AS n_messages",
+            f"if({_NO_LONER}, grouped, slice(grouped, 1, 1)) AS messages",
+        )
     )
-    own_messages = F.when(F.col("_loner") == "", F.col("messages")).otherwise(F.slice("messages", 1, 1))
-    return _one_row_per_copy(groups.withColumn("messages", own_messages)).select(
+    return _one_row_per_copy(groups).selectExpr(
         *SESSION_KEY,
-        F.element_at("messages", 1)["created_at"].alias("started_at"),
-        F.element_at("messages", -1)["created_at"].alias("created_at"),
+        "element_at(messages, 1).created_at AS started_at",
+        "element_at(messages, -1).created_at AS created_at",
         "n_messages",
         "messages",
     )

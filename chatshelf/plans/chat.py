@@ -52,10 +52,15 @@ class Chat:
         """The GIF links, taken from raw messages because cleaning deletes them."""
         return gifs.posted_links(self.messages, self.settings.gif_host)
 
+    @cached_property
+    def link_targets(self) -> DataFrame:
+        """The current image of each fetched page."""
+        return gifs.link_targets(use_all_cores(self.table("link_pages")))
+
     @cached_property
     def resolved_links(self) -> DataFrame:
         """The GIF links with their images."""
-        return gifs.resolve_links(self.links, gifs.link_targets(self.table("link_pages")))
+        return gifs.resolve_links(self.links, self.link_targets)
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -114,7 +114,7 @@ def posted_gif_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_image_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ``img`` tag for each fetched url's current image."""
-    targets = gifs.link_targets(Chat(spark, data_dir).table("link_pages"))
+    targets = Chat(spark, data_dir).link_targets
     return targets.select("url", links.image_markup(F.col("gif_url")).alias("markup"))
 
 

@@ -8,6 +8,7 @@ ROW_ID = "_row_id"
 # Spark gives a task at least this much of a file, which is too much where each byte is costly.
 _SMALLEST_FILE_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_ROWS_KEPT_TOGETHER = 256
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -28,7 +29,10 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(table)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT else table
+    if tasks <= 1 or size >= cores * _SMALLEST_FILE_SPLIT:
+        return table
+    # Neighbouring rows stay together, because it is they that partial aggregation can combine.
+    return table.repartition(tasks, F.expr(f"monotonically_increasing_id() div {_ROWS_KEPT_TOGETHER}"))
 
 
 def with_row_id(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chatshelf.functions.arrays import literal_array
 from chatshelf.sources.versions import VersionedFolder
 
 # The texts that spreadsheets and pandas write for a missing value.
@@ -61,10 +62,10 @@ def read_csv_records(spark: SparkSession, path: str, schema: str, missing_texts:
     # Naming the line end keeps the parser from rewriting line breaks inside quotes.
     raw = spark.read.options(**_DIALECT, **_PARSING, lineSep=line_end).csv(path, as_text)
 
-    missing = ["", *missing_texts]
+    missing = literal_array(["", *missing_texts], "string")
     values, unreadable = [], F.lit(False)
     for field in fields:
-        text = F.when(~raw[field.name].isin(missing), raw[field.name])
+        text = F.when(~F.array_contains(missing, raw[field.name]), raw[field.name])
         values.append(text.try_cast(field.dataType).alias(field.name))
         if field.dataType != StringType():
             unreadable |= text.isNotNull() & text.try_cast(field.dataType).isNull()

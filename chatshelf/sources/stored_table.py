@@ -98,6 +98,6 @@ class StoredTable:
     def _write(self, rows: DataFrame, batch: str, full: bool) -> None:
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        typed = [F.col(field.name).cast(field.dataType) for field in self._no_changes.schema]
+        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._no_changes.dtypes]
         with self.folder.publish(batch, full) as version:
-            rows.withColumn("_version", F.lit(version.number)).select(typed).write.parquet(version.path)
+            rows.withColumn("_version", F.lit(version.number)).selectExpr(typed).write.parquet(version.path)

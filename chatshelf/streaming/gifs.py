@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators import gifs
+from chatshelf.plans.chat import Chat
 from chatshelf.runtime.scratch import materialize
 from chatshelf.settings import DEFAULTS, ChatSettings
-from chatshelf.sources.tables import read_table
 from chatshelf.streaming.job import IncrementalJob, StreamJob
 
 
@@ -46,7 +46,7 @@ class GifLeaderboards(StreamJob):
     ):
         super().__init__(spark, folder)
         self.host, self.size = settings.gif_host, size
-        self.targets = materialize(gifs.link_targets(read_table(spark, data_dir, "link_pages")))
+        self.targets = materialize(Chat(spark, data_dir).link_targets)
         schema = "author string, place int, gif_url string, uses bigint"
         self.leaders = self._table("leaders", schema, ["author", "place"])
 
