@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import measured, prepare_lookup
+from chatshelf.operators.joins import prepare_lookup, stored_if_large
 from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 _GIVE_UP_AFTER_STEPS = 500
@@ -31,8 +31,8 @@ class BiasSolver:
     def __init__(self, ratings: DataFrame, global_mean: float, settings: BiasSettings = BiasSettings()):
         self._settings = settings
         self._ratings = ratings.select("user_id", "book_id", (F.col("rating") - global_mean).alias("offset"))
-        self._plain_book_means = measured(self._book_means(self._ratings))
-        self._join_users = prepare_lookup(self._ratings, measured(self._user_means(self._ratings)), "user_id")
+        self._plain_book_means = stored_if_large(self._book_means(self._ratings))
+        self._join_users = prepare_lookup(self._ratings, stored_if_large(self._user_means(self._ratings)), "user_id")
         self._join_books = prepare_lookup(self._ratings, self._plain_book_means, "book_id")
 
     def approximate(self, sweeps: int = 2) -> DataFrame:

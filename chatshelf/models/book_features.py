@@ -44,6 +44,7 @@ class TitleVocabulary:
 
     @classmethod
     def fit(cls, books: DataFrame, stop_words: DataFrame, dimensions: int = TITLE_DIMENSIONS) -> "TitleVocabulary":
+        """Learn from training books. Of equally frequent terms the first in code point order are taken."""
         counts = count_words(books, plain_words(F.col("book_title"))).where(F.length("word") >= MIN_TERM_LENGTH)
         usable = counts.join(stop_words, "word", "left_anti").withColumn("n_books", books.groupBy().count().scalar())
         top = sorted(usable.orderBy(F.desc("occurrences"), "word").limit(dimensions).collect())
@@ -81,6 +82,7 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, books: DataFrame) -> "CategoryCodes":
+        """Learn from training books. Both categories are numbered in one sort."""
         categories = sorted(CODED.values())
         numbered = number_rows(books.unpivot([], categories, "category", "value").distinct(), ["category", "value"])
         counts = numbered.select([F.count_if(F.col("category") == name).alias(name) for name in categories])
@@ -105,6 +107,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Mapping[str, str]) -> "Scaling":
+        """Learn from the non-null values of training rows. ``columns`` maps output to input columns."""
         found = rows.selectExpr([f"struct(avg({name}), stddev_pop({name}))" for name in columns.values()]).first()
         return cls({scaled: (name, *pair) for (scaled, name), pair in zip(columns.items(), found, strict=True)})
 

@@ -4,6 +4,9 @@ Books are sorted by how high they could score for a typical user and cut into bl
 scored against the first block, which gives a score that any further book has to reach. By the
 Cauchy-Schwarz inequality no book scores above its bias plus the product of both factor lengths, so a
 user then meets only the blocks whose ceiling reaches that score.
+
+A book's *gain* for a user is its bias plus the product of their factors: the part of the score that differs
+between books. A user's *reach* is the length of their factors, and their *bar* the gain a book has to reach.
 """
 
 import math
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.models.user_rating import UserRatingModel
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import number_rows, top_per_group
 from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
@@ -50,7 +53,8 @@ def recommend(
         .agg(F.collect_list("book_id").alias("seen"))
     )
 
-    first = materialize(_best_in_blocks(users.selectExpr("*", "0L AS block", "double(NULL) AS bar"), books, seen, k))
+    everyone = users.selectExpr("*", "0L AS block", "double(NULL) AS bar")
+    first = materialize(_best_in_blocks(everyone, stored_if_large(books.where("block = 0")), seen, k))
     bars = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(gain), NULL) AS bar"))
     visits = materialize(_blocks_within_reach(users.join(bars, "user_id", "left"), books, typical_reach))
     candidates = first.union(_best_in_blocks(visits, books, seen, k))
@@ -70,7 +74,7 @@ def _blocks_within_reach(users: DataFrame, books: DataFrame, typical_reach: floa
     tiers that every task holds has at most 63 entries.
     """
     maxima = [F.max(name).alias(name) for name in ("book_bias", "promise", "length")]
-    blocks = books.where("block > 0").groupBy("block").agg(*maxima)
+    blocks = stored_if_large(books.where("block > 0").groupBy("block").agg(*maxima))
     tier = F.length(F.bin("block"))
     tiers = blocks.groupBy(tier).agg(F.min("block").alias("low"), F.max("block").alias("high"), *maxima)
     tier_list = tiers.select(F.collect_list(F.struct("low", "high", "book_bias", "promise", "length"))).scalar()
@@ -90,8 +94,9 @@ def _blocks_within_reach(users: DataFrame, books: DataFrame, typical_reach: floa
 def _best_in_blocks(visits: DataFrame, books: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each user and block in ``visits``, the ``k`` unseen books with the highest ``gain``."""
     tile, tasks = ["block", "shard"], shuffle_tasks(visits)
-    shelves = books.join(visits.select(tile).distinct(), "block").select(*tile, "book_id", "book_bias", "book_factors")
     visitors = visits.join(seen, ["user_id", "block"], "left")
+    needed = visits.select(tile).distinct().repartition(tasks, *tile)
+    shelves = lookup_join(needed, books.select("block", "book_id", "book_bias", "book_factors"), "block", "inner")
     # Renaming gives the columns identities of their own, which cogroup needs when both sides share an origin.
     shelves = shelves.toDF(*shelves.columns)
     tiles = visitors.repartition(tasks, *tile).groupBy(tile).cogroup(shelves.repartition(tasks, *tile).groupBy(tile))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.cooccurrence import count_together
 from chatshelf.operators.inference import ModelLoader, apply_model
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import number_rows, top_per_group
 from chatshelf.operators.sentiment import mood_counts
 from chatshelf.operators.words import WordRows, mark_listed
@@ -99,7 +99,7 @@ def entity_overlaps(tagged: DataFrame) -> DataFrame:
     """For each two entities that share a text: how many they share, and that count's Jaccard ``overlap``."""
     members = F.sort_array(F.array_distinct("entities")).alias("members")
     sets = materialize(tagged.groupBy(members).agg(F.count("*").alias("weight")))
-    totals = measured(sets.select(F.explode("members").alias("entity"), "weight").groupBy("entity").sum("weight"))
+    totals = stored_if_large(sets.selectExpr("explode(members) AS entity", "weight").groupBy("entity").sum("weight"))
     pairs = count_together(sets)
     for side in ("a", "b"):
         pairs = lookup_join(pairs, totals.toDF(side, f"texts_{side}"), side)

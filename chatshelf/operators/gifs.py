@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.functions.links import GIF_HOST, first_link, image_markup, mentions_host, meta_content, unescape_html
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.runtime.literals import listed
 from chatshelf.runtime.scratch import materialize
@@ -57,7 +57,7 @@ def posted_links(messages: DataFrame, host: str = GIF_HOST) -> DataFrame:
 
 def resolve_links(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each link's ``gif_url`` from :func:`link_targets`, null where there is none."""
-    images = measured(targets.selectExpr("url AS link", "gif_url"))
+    images = stored_if_large(targets.selectExpr("url AS link", "gif_url"))
     return lookup_join(links, images, "link").select(*links.columns, "gif_url")
 
 

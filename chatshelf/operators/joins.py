@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import literal_array
-from chatshelf.runtime.partitioning import estimated_bytes, shuffle_tasks
+from chatshelf.runtime.partitioning import estimated_bytes, needs_shuffle, shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
 _MAX_HOT_KEYS = 1000
@@ -21,13 +21,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Make the size of an aggregate known. The optimizer takes one to be as large as its input until it is stored."""
+def stored_if_large(summary: DataFrame) -> DataFrame:
+    """Store an aggregate that seems too large to broadcast, to learn its true size.
+
+    Until then the optimizer takes an aggregate to be as large as its input.
+    """
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` with a ``table`` that has few rows per key, however many facts share a key.
+    """Join ``facts`` with a ``table`` that has a bounded number of rows per key, however many facts share a key.
 
     A small table is broadcast. With a larger one the facts of each hot key are salted over as many
     tasks as their number calls for. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -42,7 +45,12 @@ def prepare_lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(sized_like):
         return lambda table: facts.join(F.broadcast(table), keys, how)
-    salt_counts = {} if facts.isStreaming else _salt_counts(facts, keys)
+    if facts.isStreaming:
+        return lambda table: facts.join(table, keys, how)
+
+    # Finding the hot keys takes a pass of its own, for which no earlier shuffle should run again.
+    facts = materialize(facts) if needs_shuffle(facts) else facts
+    salt_counts = _salt_counts(facts, keys)
     if not salt_counts:
         return lambda table: facts.join(table, keys, how)
 

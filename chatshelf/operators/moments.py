@@ -10,7 +10,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 
 SUMMARY_SCHEMA = "n bigint, low double, high double, mean double, m2 double, m3 double, m4 double"
 
@@ -25,7 +25,7 @@ def _fraction_of_range(start: str, end: str, low: str, high: str) -> str:
 def summarize(values: DataFrame, key: str, value: str) -> DataFrame:
     """One summary per key, also for keys without usable values. Null, NaN and infinite values are ignored."""
     finite = values.selectExpr(key, f"if(abs(double({value})) < double('inf'), double({value}), NULL) AS x")
-    ranges = measured(finite.groupBy(key).agg(F.min("x").alias("low"), F.max("x").alias("high")))
+    ranges = stored_if_large(finite.groupBy(key).agg(F.min("x").alias("low"), F.max("x").alias("high")))
     mapped = lookup_join(finite, ranges, key).withColumn("u", F.expr(_fraction_of_range("low", "x", "low", "high")))
     return mapped.groupBy(key).agg(
         F.count("x").alias("n"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import literal_array
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.runtime.scratch import materialize_with_totals
 
 Order = Sequence[Column | str]
@@ -55,6 +55,6 @@ def number_rows(frame: DataFrame, order: Order, name: str = "place") -> DataFram
 def number_rows_per_group(frame: DataFrame, group: Sequence[str], order: Order, name: str = "place") -> DataFrame:
     """Number the rows of each group from 1, however large the group. Null keys form a group too."""
     numbered = number_rows(frame, [*group, *order], name).withColumn("_group", F.struct(*group))
-    starts = measured(numbered.groupBy("_group").agg(F.min(name).alias("_start")))
+    starts = stored_if_large(numbered.groupBy("_group").agg(F.min(name).alias("_start")))
     place = F.col(name) - F.col("_start") + 1
     return lookup_join(numbered, starts, "_group").select(*frame.columns, place.alias(name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.scores import clip
 from chatshelf.functions.splits import split_name
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.runtime.scratch import materialize_with_totals
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
@@ -42,7 +42,7 @@ def book_stats(ratings: DataFrame) -> DataFrame:
 
 def with_book_stats(ratings: DataFrame) -> DataFrame:
     """Replace each cleaned score by its book's :func:`book_stats`."""
-    stats = measured(book_stats(ratings))
+    stats = stored_if_large(book_stats(ratings))
     return lookup_join(ratings, stats, "book_id").select(*PAIR, "mean_rating", "rating_count")
 
 
@@ -57,7 +57,7 @@ def support_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
         pruned = core
         for key in PAIR:
             too_rare = pruned.groupBy(key).count().where(F.col("count") < min_ratings).select(key)
-            pruned = lookup_join(pruned, measured(too_rare), key, "left_anti")
+            pruned = lookup_join(pruned, stored_if_large(too_rare), key, "left_anti")
         previous = size
         core, size = materialize_with_totals(pruned.select(core.columns), rows=F.count("*"))
         if size == previous:
@@ -80,7 +80,7 @@ def baseline_errors(split: DataFrame) -> DataFrame:
     split, totals = materialize_with_totals(split, mean=F.expr("avg(if(split_name = 'train', rating, NULL))"))
     train, test = split.where("split_name = 'train'"), split.where("split_name = 'test'")
     for key in PAIR:
-        test = lookup_join(test, measured(train.groupBy(key).agg(F.avg("rating").alias(f"mean_of_{key}"))), key)
+        test = lookup_join(test, stored_if_large(train.groupBy(key).agg(F.avg("rating").alias(f"mean_of_{key}"))), key)
     overall = F.lit(totals["mean"]).cast("double")
     user, book = (F.coalesce(f"mean_of_{key}", overall) for key in PAIR)
     predictors = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.text import has_words, word_count
 from chatshelf.functions.times import seconds_between, time_slot
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import number_rows_per_group
 from chatshelf.runtime.scratch import materialize
 
@@ -158,7 +158,7 @@ def number_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     author are numbered as if one author had written them.
     """
     numbered = materialize(attach_sessions(messages, rule).select("id", "author", "created_at", "session_no"))
-    taken = measured(numbered.groupBy("author").agg(F.max("session_no").alias("taken")))
+    taken = stored_if_large(numbered.groupBy("author").agg(F.max("session_no").alias("taken")))
     order = [F.asc_nulls_last("created_at"), "id"]
     loners = number_rows_per_group(numbered.where("session_no IS NULL"), ["author"], order)
     loners = lookup_join(loners, taken, "author").withColumn("session_no", F.expr("coalesce(taken, 0) + place"))

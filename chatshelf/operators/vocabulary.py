@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.inference import ModelLoader, apply_model
-from chatshelf.operators.joins import lookup_join, measured
+from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.operators.words import count_words, likeliest_lemmas
 from chatshelf.runtime.scratch import materialize
@@ -68,7 +68,7 @@ def author_keywords(words: DataFrame, size: int = KEYWORDS_PER_AUTHOR) -> DataFr
     counts = materialize(by_term.agg(F.count("*").alias("occurrences")))
     n_authors = counts.select(F.count_distinct("author")).scalar()
     terms = counts.where("term IS NOT NULL")
-    spread = measured(terms.groupBy("term").agg(F.count("*").alias("n_users")))
+    spread = stored_if_large(terms.groupBy("term").agg(F.count("*").alias("n_users")))
     score = F.col("occurrences") * (F.ln((1 + n_authors) / (1 + F.col("n_users"))) + 1)
     scored = lookup_join(terms, spread, "term").withColumn("score", score)
     top = top_per_group(scored, ["author"], [F.desc("score"), "term"], size)

@@ -68,7 +68,7 @@ class Chat:
         return self.settings.clean(use_all_cores(self.messages))
 
     @cached_property
-    def measured(self) -> DataFrame:
+    def session_sizes(self) -> DataFrame:
         """All sessions, without their text."""
         return sessions.measure_sessions(self.cleaned, self.settings.rule)
 

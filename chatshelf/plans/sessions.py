@@ -65,7 +65,7 @@ def latest_sessions(
 def stage_row_counts(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Count the rows that are left after cleaning, after merging and after dropping short sessions."""
     chat = Chat(spark, data_dir, settings)
-    counts = chat.measured.selectExpr(
+    counts = chat.session_sizes.selectExpr(
         "coalesce(sum(n_messages), 0) AS cleaned_rows",
         "count(*) AS sessions",
         f"count_if(n_words >= {settings.min_words}) AS kept_sessions",
@@ -75,13 +75,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str, settings: ChatSettings
 
 def hourly_activity(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Count each author's sessions by the local hour in which they ended. Short sessions do not count."""
-    kept = Chat(spark, data_dir, settings).measured.where(F.col("n_words") >= settings.min_words)
+    kept = Chat(spark, data_dir, settings).session_sizes.where(F.col("n_words") >= settings.min_words)
     return activity.hourly_activity(kept)
 
 
 def session_length_shape(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Describe the lengths, in words, of each author's sessions: mean, longest, skewness and kurtosis."""
-    by_author = Chat(spark, data_dir, settings).measured.where("author IS NOT NULL").groupBy("author")
+    by_author = Chat(spark, data_dir, settings).session_sizes.where("author IS NOT NULL").groupBy("author")
     return by_author.agg(
         F.count("*").alias("sessions"),
         F.avg("n_words").alias("mean_words"),

@@ -135,7 +135,7 @@ def kept_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every session its place in order of time, newest first."""
-    sessions = Chat(spark, data_dir).measured.select("author", "created_at", "n_messages")
+    sessions = Chat(spark, data_dir).session_sizes.select("author", "created_at", "n_messages")
     return number_rows(sessions, [F.desc_nulls_last("created_at"), F.asc_nulls_last("author")])
 
 

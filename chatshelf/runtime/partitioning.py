@@ -16,6 +16,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def needs_shuffle(frame: DataFrame) -> bool:
+    """Whether computing a frame takes more than a scan. Runs no job."""
+    return "+- Exchange " in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffle_tasks(frame: DataFrame) -> int:
     """The session's number of shuffle partitions.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.runtime.files import list_names, read_json, write_json
+from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.sources.versions import VersionedFolder
 
 # Hexadecimal digits in a folder's name. One gives 16 shared folders; 32 give each author their own.
@@ -21,7 +22,8 @@ def publish_author_reports(reports: DataFrame, path: str, folder_digits: int = S
     """
     spark = reports.sparkSession
     keyed = reports.withColumn("author_key", F.substring(F.sha2("author", 256), 1, folder_digits))
-    in_order = keyed.repartition("author").sortWithinPartitions("author_key", "author", "place")
+    ranges = keyed.repartitionByRange(shuffle_tasks(reports), "author_key", "author")
+    in_order = ranges.sortWithinPartitions("author_key", "author", "place")
     with VersionedFolder(spark, path).publish(batch) as version:
         in_order.write.partitionBy("author_key").parquet(version.path)
         write_json(spark, f"{version.path}/_layout.json", {"digits": folder_digits, "schema": reports.schema.toDDL()})

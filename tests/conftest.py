@@ -7,7 +7,7 @@ import pytest
 from chatshelf.runtime.session import build_session
 from chatshelf.sources.tables import SCHEMAS
 from tests import awkward_data
-from tests.helpers import settings_of, write_table
+from tests.helpers import AS_IF_LARGE, settings_of, write_table
 
 # Tests are too short for the JVM's optimizing compiler and its concurrent collector to pay off.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -18,20 +18,20 @@ def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_SUBMIT_OPTS", SHORT_LIVED_JVM)
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session("chatshelf-tests", settings)
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and partitions stay apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings_of(spark, settings):
+    with settings_of(spark, AS_IF_LARGE):
         yield
 
 

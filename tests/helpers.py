@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,9 @@ from chatshelf.sources.tables import SCHEMAS
 
 Rows = DataFrame | Iterable[tuple]
 
+# Makes small inputs take the paths of large ones: nothing is broadcast, and partitions stay apart.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a Spark or Arrow result as tuples."""
@@ -53,6 +58,12 @@ def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
                 spark.conf.set(name, value)
 
 
+def side_by_side(work: Callable, cases: Iterable) -> dict[Any, Future]:
+    """Finish the work for all cases at once, for tests to look up. On small tables a Spark job mostly waits."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A frame of literal rows. ``schema`` may also name an input table."""
     return spark.createDataFrame(_arrow_table(rows, SCHEMAS.get(schema, schema)), SCHEMAS.get(schema, schema))

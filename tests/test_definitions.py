@@ -1,76 +1,91 @@
 """Every job that has a SQL definition returns what that SQL does."""
 
+from functools import cache
+from typing import NamedTuple
+
 import pytest
 
 from chatshelf.cli import JOBS
 from chatshelf.plans.definitions import defined_names, sql_definition
-from tests.helpers import assert_matches_sql, settings_of
-
-DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
-
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings_of, side_by_side
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_definition(name))
 
+class Scenario(NamedTuple):
+    data: str
+    settings: dict[str, str]
+    jobs: list[str]
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
 
+SCENARIOS = {
+    "awkward rows": Scenario("awkward_dir", {}, [name for name in defined_names() if name in JOBS]),
+    "sample data": Scenario(
+        "small_dir",
+        {},
+        [
+            "assemble_book_features",
+            "author_profiles",
+            "co_rated_books",
+            "gif_leaderboards",
+            "matrix_products",
+            "prepare_sessions",
+            "sample_skewness_kurtosis",
+        ],
+    ),
+    "nothing broadcast": Scenario(
+        "awkward_dir",
+        AS_IF_LARGE,
+        [
+            "assign_sessions",
+            "author_keywords",
+            "baseline_rating_errors",
+            "classify_sentiment",
+            "extract_entities",
+            "gif_leaderboards",
+            "matrix_products",
+            "profanity_report",
+            "sample_skewness_kurtosis",
+            "standardize_book_features",
+        ],
+    ),
+    "empty tables": Scenario(
+        "empty_dir",
+        {},
+        [
+            "assemble_book_features",
+            "baseline_rating_errors",
+            "chat_analysis_run",
+            "co_rated_books",
+            "gram_matrix",
+            "listed_author_gif_totals",
+            "session_gap_sweep",
+            "stage_row_counts",
+        ],
+    ),
+    "another zone, no ANSI mode": Scenario(
+        "awkward_dir",
+        {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"},
+        ["gap_quantiles", "merge_sessions", "message_word_counts", "monthly_tone_trend"],
+    ),
+}
+CASES = [(scenario, job) for scenario, details in SCENARIOS.items() for job in details.jobs]
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "assemble_book_features",
-        "author_profiles",
-        "co_rated_books",
-        "gif_leaderboards",
-        "matrix_products",
-        "prepare_sessions",
-        "sample_skewness_kurtosis",
-    ],
-)
-def test_job_on_sample_data(spark, small_dir, name):
-    check(spark, name, small_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    @cache
+    def of(scenario):
+        data, settings, jobs = SCENARIOS[scenario]
+        data_dir = request.getfixturevalue(data)
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "assign_sessions",
-        "author_keywords",
-        "baseline_rating_errors",
-        "classify_sentiment",
-        "extract_entities",
-        "gif_leaderboards",
-        "matrix_products",
-        "profanity_report",
-        "sample_skewness_kurtosis",
-        "standardize_book_features",
-    ],
-)
-def test_job_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+        def compare(job):
+            assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql_definition(job))
 
+        with settings_of(spark, settings):
+            return side_by_side(compare, jobs)
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "assemble_book_features",
-        "baseline_rating_errors",
-        "chat_analysis_run",
-        "co_rated_books",
-        "gram_matrix",
-        "listed_author_gif_totals",
-        "session_gap_sweep",
-        "stage_row_counts",
-    ],
-)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    return of
 
 
-@pytest.mark.parametrize("name", ["merge_sessions", "message_word_counts", "monthly_tone_trend", "gap_quantiles"])
-def test_job_ignores_time_zone_and_ansi_mode(spark, awkward_dir, name):
-    with settings_of(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}):
-        check(spark, name, awkward_dir)
+@pytest.mark.parametrize(("scenario", "job"), CASES)
+def test_job_matches_its_definition(comparisons, scenario, job):
+    comparisons(scenario)[job].result()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import fits_broadcast, lookup_join
 from chatshelf.operators.ranking import number_rows, number_rows_per_group, sort_evenly, top_per_group
+from chatshelf.runtime.partitioning import with_row_id
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
@@ -39,6 +40,11 @@ def test_sort_spreads_rows_that_tie(spark, as_if_large):
     assert largest_task_share(sort_evenly(copies, ["key"])) < 0.25
 
 
+def test_row_ids_do_not_depend_on_the_order_of_arrival(facts):
+    once, retried = (with_row_id(facts.coalesce(1).sortWithinPartitions(F.rand(seed))) for seed in (1, 2))
+    assert_same_rows(once, retried)
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

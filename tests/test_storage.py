@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from chatshelf.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from chatshelf.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_path, short_lived_scratch
 from chatshelf.sources.author_reports import (
     OWN_FOLDERS,
     SHARED_FOLDERS,
@@ -77,6 +77,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = [Path(file.removeprefix("file://")) for file in materialize(lasting).inputFiles()]
+        assert all(file.exists() for file in passing)
+    assert not any(file.exists() for file in passing)
+    assert lasting.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

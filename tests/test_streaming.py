@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chatshelf.cli import STREAMS
 from chatshelf.models.user_rating import UserRatingModel
 from chatshelf.operators.profanity import with_hits
 from chatshelf.operators.words import normalize_texts
@@ -25,7 +26,7 @@ from chatshelf.streaming.samples import SampleMoments
 from chatshelf.streaming.sessions import HourlyActivity, SessionStore
 from chatshelf.streaming.tone import ProfanityRates, SentimentShares
 from tests.awkward_data import TABLES
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, message, rows_of, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, message, rows_of, side_by_side, write_table
 
 
 def deliver(folder, table, batches):
@@ -34,28 +35,40 @@ def deliver(folder, table, batches):
         os.utime(folder / f"part-{number}.parquet", (number, number))
 
 
-@pytest.fixture
-def run_with_a_crash(spark, tmp_path, monkeypatch):
-    """Stream the awkward rows in three batches. The job dies right after its first write for the second."""
+def die_after_writing(table, fatal_batch):
+    commit = table.commit
 
-    def run(job_type, *arguments):
-        deliver(tmp_path / "arrivals", job_type.source, [TABLES[job_type.source][start::3] for start in range(3)])
-        stream = read_arrivals(spark, str(tmp_path / "arrivals"), job_type.source, files_per_batch=1)
-        commit = StoredTable.commit
+    def commit_and_die(batch, rows):
+        commit(batch, rows)
+        if batch == fatal_batch:
+            raise OSError("power cut")
 
-        def commit_and_die(table, batch, rows):
-            commit(table, batch, rows)
-            if batch.endswith("1"):
-                raise OSError("power cut")
+    table.commit = commit_and_die
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-            patched.setattr(StoredTable, "commit", commit_and_die)
-            job_type(spark, str(tmp_path / "job"), *arguments).start(stream).awaitTermination()
-        restarted = job_type(spark, str(tmp_path / "job"), *arguments)
+
+@pytest.fixture(scope="module")
+def after_a_crash(spark, awkward_dir, tmp_path_factory):
+    """Each job after three batches of awkward rows, with a restart after its first write for the second."""
+    root = tmp_path_factory.mktemp("streams")
+    UserRatingModel.fit(clean_ratings(spark, awkward_dir)).save(f"{root}/model")
+    arguments = dict.fromkeys([GifLeaderboards, ProfanityRates, SentimentShares], [awkward_dir])
+    arguments[RatingPredictions] = [f"{root}/model"]
+
+    def run(job_type):
+        folder = root / job_type.__name__
+        deliver(folder / "arrivals", job_type.source, [TABLES[job_type.source][start::3] for start in range(3)])
+        stream = read_arrivals(spark, f"{folder}/arrivals", job_type.source, files_per_batch=1)
+        doomed, restarted = (job_type(spark, f"{folder}/job", *arguments.get(job_type, [])) for _ in range(2))
+        for table in vars(doomed).values():
+            if isinstance(table, StoredTable):
+                die_after_writing(table, "stream batch 1")
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            doomed.start(stream).awaitTermination()
         restarted.start(stream).awaitTermination()
         return restarted
 
-    return run
+    jobs = side_by_side(run, STREAMS.values())
+    return lambda job_type: jobs[job_type].result()
 
 
 @pytest.mark.parametrize(
@@ -67,23 +80,23 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         (SampleMoments, "sample_skewness_kurtosis"),
     ],
 )
-def test_stream_equals_the_batch_definition(run_with_a_crash, awkward_dir, job_type, definition):
-    assert_matches_sql(run_with_a_crash(job_type).result(), awkward_dir, sql_definition(definition))
+def test_stream_equals_the_batch_definition(after_a_crash, awkward_dir, job_type, definition):
+    assert_matches_sql(after_a_crash(job_type).result(), awkward_dir, sql_definition(definition))
 
 
-def test_sessions_and_the_rows_set_aside(run_with_a_crash, awkward_dir):
-    store, merged = run_with_a_crash(SessionStore), sql_definition("merge_sessions")
+def test_sessions_and_the_rows_set_aside(after_a_crash, awkward_dir):
+    store, merged = after_a_crash(SessionStore), sql_definition("merge_sessions")
     assert_matches_sql(store.all_sessions(), awkward_dir, merged)
     assert_matches_sql(store.result(), awkward_dir, f"{merged} WHERE author IS NOT NULL AND created_at IS NOT NULL")
 
 
-def test_cleaned_messages_are_stored_once(run_with_a_crash, awkward_dir):
+def test_cleaned_messages_are_stored_once(after_a_crash, awkward_dir):
     distinct = f"SELECT DISTINCT * FROM ({sql_definition('clean_messages')})"
-    assert_matches_sql(run_with_a_crash(CleanMessageArchive).result(), awkward_dir, distinct)
+    assert_matches_sql(after_a_crash(CleanMessageArchive).result(), awkward_dir, distinct)
 
 
-def test_gif_leaderboards(run_with_a_crash, awkward_dir):
-    job = run_with_a_crash(GifLeaderboards, awkward_dir)
+def test_gif_leaderboards(after_a_crash, awkward_dir):
+    job = after_a_crash(GifLeaderboards)
     assert_matches_sql(job.result(), awkward_dir, sql_definition("author_top_gifs"))
 
 
@@ -92,28 +105,26 @@ def normalized_messages(chat):
     return normalize_texts(dated, chat.stop_words, chat.lemmas)
 
 
-def test_profanity_rates(spark, run_with_a_crash, awkward_dir):
+def test_profanity_rates(spark, after_a_crash, awkward_dir):
     chat = Chat(spark, awkward_dir)
     days = with_hits(normalized_messages(chat), chat.lexicon).dropna(subset="author").groupBy("author", "day")
     expected = days.agg(F.count("*"), F.sum("words"), F.sum("hits"), F.expr("try_divide(sum(hits), sum(words))"))
-    assert_same_rows(run_with_a_crash(ProfanityRates, awkward_dir).result(), expected)
+    assert_same_rows(after_a_crash(ProfanityRates).result(), expected)
 
 
-def test_sentiment_shares(spark, run_with_a_crash, awkward_dir):
+def test_sentiment_shares(spark, after_a_crash, awkward_dir):
     chat, windows = Chat(spark, awkward_dir), {}
     for day, sentiment in rows_of(chat.classify(normalized_messages(chat)).select("day", "sentiment")):
         for age in range(7):
             windows.setdefault(day - timedelta(age), Counter())[sentiment] += 1
     expected = [(day, n.total(), *(n[mood] / n.total() for mood in (1, 0, 2))) for day, n in windows.items()]
-    assert_same_rows(run_with_a_crash(SentimentShares, awkward_dir).result(), expected)
+    assert_same_rows(after_a_crash(SentimentShares).result(), expected)
 
 
-def test_rating_predictions(spark, run_with_a_crash, awkward_dir, tmp_path):
-    model = UserRatingModel.fit(clean_ratings(spark, awkward_dir))
-    model.save(str(tmp_path / "model"))
-    result = run_with_a_crash(RatingPredictions, str(tmp_path / "model")).result()
+def test_rating_predictions(spark, after_a_crash, awkward_dir):
+    job = after_a_crash(RatingPredictions)
     pairs = read_table(spark, awkward_dir, "ratings").dropna(subset=["user_id", "book_id"])
-    assert_same_rows(result, model.predict(pairs).select(result.columns))
+    assert_same_rows(job.result(), job.model.predict(pairs).select(*pairs.columns, "prediction"))
 
 
 def test_overlapping_exports_merge_by_id(spark, tmp_path):
