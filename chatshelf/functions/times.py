@@ -11,12 +11,10 @@ LOCAL_UTC_OFFSET_HOURS = 3
 # The spellings of a time in chat exports: ISO 8601 with or without an offset, and month first.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
-ISO_WITH_OFFSET = rf"\A{_DATE}{_CLOCK}(?:Z|[+-]\d\d:\d\d)\z"
+ISO_WITH_OFFSET = rf"\A{_DATE}{_CLOCK}(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 ISO_WITHOUT_OFFSET = rf"\A{_DATE}(?:{_CLOCK})?\z"
 MONTH_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})( \d\d:\d\d(?::\d\d)?)\z"
 
-_SECONDS_POSITION = len("YYYY-MM-DD HH:MM") + 1
-
 
 def parse_utc_time(text: Column) -> Column:
     """The UTC time that a text spells; null for any other text and for impossible dates.
@@ -24,17 +22,22 @@ def parse_utc_time(text: Column) -> Column:
     The patterns decide what is accepted, because Spark's cast alone also takes forms like ``2024``.
     """
     text = F.trim(text)
-    # The cast takes an offset only after the seconds.
-    has_seconds = F.substring(text, _SECONDS_POSITION, 1) == ":"
-    with_seconds = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _SECONDS_POSITION, 0))
-    since_epoch = F.unix_micros(with_seconds.try_cast("timestamp")) * F.expr("INTERVAL 1 MICROSECOND")
     return (
-        F.when(text.rlike(ISO_WITH_OFFSET), F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch)
+        F.when(text.rlike(ISO_WITH_OFFSET), _without_offset(text))
         .when(text.rlike(ISO_WITHOUT_OFFSET), text.try_cast("timestamp_ntz"))
         .when(text.rlike(MONTH_FIRST), F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2$4").try_cast("timestamp_ntz"))
     )
 
 
+def _without_offset(text: Column) -> Column:
+    """The UTC time of a text that ends in ``Z`` or in an offset such as ``-05:30``."""
+    is_utc = text.endswith("Z")
+    wall_clock = F.left(text, F.octet_length(text) - F.when(is_utc, 1).otherwise(6)).try_cast("timestamp_ntz")
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    ahead = F.when(is_utc, 0).when(F.substring(text, -6, 1) == "-", -minutes).otherwise(minutes)
+    return wall_clock - ahead * F.expr("INTERVAL 1 MINUTE")
+
+
 def shift_hours(time: Column, hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
     """Add a fixed number of hours. This is not a zone conversion: there is no daylight saving."""
     return time + F.expr(f"INTERVAL {int(hours)} HOURS")

@@ -14,7 +14,8 @@ from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
 from chatshelf.sources.web_pages import Fetcher, fetch_pages, http_get
 
-REGULARS = tuple(f"user{number}" for number in range(1, 10))
+# The authors whom a per-author job covers unless it is given a list.
+REGULARS = ("user1", "user2", "user3", "user4", "user5", "user6", "user7", "user8", "user9")
 
 
 def page_preview_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ FROM (
         regexp_replace(trim(created_at, ' '), '^(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d(:\d\d)?)$', '\3-\1-\2\4') AS iso,
         regexp_extract(
             iso,
-            '^(\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)(?:Z|([+-])(\d\d):(\d\d))?)?$',
+            '^(\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$',
             ['day', 'clock', 'sign', 'hours', 'minutes']
         ) AS part
     FROM messages

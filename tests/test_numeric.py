@@ -23,19 +23,20 @@ def product(spark, a, b):
     return multiply(*(frame(spark, cells(matrix), "i bigint, j bigint, v bigint") for matrix in (a, b)))
 
 
+# Products that are easy to check by hand, and one that double precision would get wrong.
 @pytest.mark.parametrize(
-    ("a", "b"),
+    ("a", "b", "expected"),
     [
-        (np.arange(1, 7).reshape(2, 3), np.arange(7, 13).reshape(3, 2)),
-        (np.arange(1, 10).reshape(3, 3), np.eye(3, dtype=int)),
-        (np.arange(1, 7).reshape(2, 3), np.zeros((3, 2), dtype=int)),
-        (np.arange(1, 4).reshape(1, 3), np.arange(4, 7).reshape(3, 1)),
-        (np.array([[3_000_000_001]]), np.array([[3_000_000_001]])),
+        ([[1, 2, 3], [4, 5, 6]], [[7, 8], [9, 10], [11, 12]], [[58, 64], [139, 154]]),
+        ([[1, 2, 3], [4, 5, 6], [7, 8, 9]], [[1, 0, 0], [0, 1, 0], [0, 0, 1]], [[1, 2, 3], [4, 5, 6], [7, 8, 9]]),
+        ([[1, 2, 3], [4, 5, 6]], [[0, 0], [0, 0], [0, 0]], [[0, 0], [0, 0]]),
+        ([[1, 2, 3]], [[4], [5], [6]], [[32]]),
+        ([[3]], [[4]], [[12]]),
+        ([[3_000_000_001]], [[3_000_000_001]], [[9_000_000_006_000_000_001]]),
     ],
-    ids=["rectangular", "identity", "zeros", "dot product", "beyond double precision"],
 )
-def test_product_equals_numpys(spark, a, b):
-    assert_same_rows(product(spark, a, b), cells(a @ b))
+def test_known_products(spark, a, b, expected):
+    assert_same_rows(product(spark, a, b), cells(expected))
 
 
 def test_shapes_must_fit(spark):

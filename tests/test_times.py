@@ -13,6 +13,7 @@ VALID = {
     "2024-03-10T02:30Z": datetime(2024, 3, 10, 2, 30),
     "2024-03-10 02:30+05:30": datetime(2024, 3, 9, 21),
     "2024-03-10T02:30:01.5-00:30": datetime(2024, 3, 10, 3, 0, 1, 500000),
+    "2024-03-10 23:59+23:59": datetime(2024, 3, 10),
     "2024-02-29 23:59:59.999999+00:00": datetime(2024, 2, 29, 23, 59, 59, 999999),
     "1500-01-01 00:00:00.000001Z": datetime(1500, 1, 1, 0, 0, 0, 1),
     "03/01/2024 21:30": datetime(2024, 3, 1, 21, 30),
