@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import literal_array
-from chatshelf.runtime.partitioning import estimated_bytes, needs_shuffle, shuffle_tasks
+from chatshelf.runtime.partitioning import fits_broadcast, needs_shuffle, shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
 _MAX_HOT_KEYS = 1000
@@ -15,12 +15,6 @@ _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def stored_if_large(summary: DataFrame) -> DataFrame:
     """Store an aggregate that seems too large to broadcast, to learn its true size.
 

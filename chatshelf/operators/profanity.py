@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.ranking import number_rows
+from chatshelf.operators.sessions import total_session_words
 from chatshelf.operators.words import WordRows, mark_listed
 
 
@@ -13,9 +14,13 @@ def mark_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     return mark_listed(words, lexicon, "is_hit")
 
 
+def _counts() -> dict[str, Column]:
+    return {"hits": F.count_if("is_hit"), "words": F.count("word")}
+
+
 def hit_counts() -> list[Column]:
     """Aggregates over marked words: the ``hits`` of the lexicon, and all ``words``."""
-    return [F.count_if("is_hit").alias("hits"), F.count("word").alias("words")]
+    return [count.alias(name) for name, count in _counts().items()]
 
 
 def author_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -23,11 +28,17 @@ def author_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     return with_rate(mark_hits(words.where("author IS NOT NULL"), lexicon).groupBy("author").agg(*hit_counts()))
 
 
+def session_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(author, created_at, words, hits, matched)`` per session, from the words of its messages."""
+    matched = F.expr("sort_array(collect_set(word) FILTER (WHERE is_hit)) AS matched")
+    totals = total_session_words(mark_hits(words, lexicon), _counts(), matched)
+    return totals.select("author", "created_at", "words", "hits", "matched")
+
+
 def with_hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add to each normalized text its ``hits``, its ``words`` and the sorted distinct words ``matched``."""
+    """Add to each normalized text its ``hits`` and ``words``."""
     rows = WordRows(texts, tokenize(F.col("content")))
-    matched = F.expr("sort_array(collect_set(word) FILTER (WHERE is_hit)) AS matched")
-    return rows.regroup(mark_hits(rows.words, lexicon), *hit_counts(), matched)
+    return rows.regroup(mark_hits(rows.words, lexicon), *hit_counts())
 
 
 def with_rate(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ for an author who never rests, however much they write. Text is only ever groupe
 A message without author or time is a *loner*, a session by itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,10 +101,10 @@ def _session_no(rule: SessionRule) -> Column:
     return F.sum(rule.opens_session(F.col("_pause")).cast("long")).over(so_far)
 
 
-def _one_row_per_copy(groups: DataFrame) -> DataFrame:
-    """Turn each group of a loner's copies back into one session per copy."""
+def _one_row_per_copy(groups: DataFrame, *counts: str) -> DataFrame:
+    """Turn each group of a loner's copies back into one session per copy, with its share of the ``counts``."""
     copies = F.expr(f"if({_NO_LONER}, 1, int(n_messages))")
-    shares = {name: F.expr(f"{name} div _copies") for name in ("n_messages", "n_words") if name in groups.columns}
+    shares = {name: F.expr(f"{name} div _copies") for name in ("n_messages", *counts)}
     return groups.withColumn("_copies", F.explode(F.array_repeat(copies, copies))).withColumns(shares)
 
 
@@ -114,7 +114,7 @@ def merge_spans(spans: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame
     Returns ``(author, started_at, created_at, n_messages, n_words)``; ``created_at`` is the end.
     """
     slots = _summarize_slots(_in_slots(spans, rule)).withColumn("session_no", _session_no(rule))
-    sessions = _one_row_per_copy(slots.groupBy(SESSION_KEY).agg(*_span_totals()))
+    sessions = _one_row_per_copy(slots.groupBy(SESSION_KEY).agg(*_span_totals()), "n_words")
     return sessions.select("author", "started_at", "created_at", "n_messages", "n_words")
 
 
@@ -131,7 +131,7 @@ def measure_sessions_per_gap(messages: DataFrame, gaps: Sequence[int]) -> DataFr
         for gap in sorted(set(gaps))
     ]
     per_gap = slots.withColumn("_numbers", F.array(*numbers)).select("*", F.inline("_numbers"))
-    sessions = _one_row_per_copy(per_gap.groupBy(*SESSION_KEY, "gap_seconds").agg(*_span_totals()))
+    sessions = _one_row_per_copy(per_gap.groupBy(*SESSION_KEY, "gap_seconds").agg(*_span_totals()), "n_words")
     return sessions.select("gap_seconds", "n_messages", "n_words")
 
 
@@ -151,6 +151,20 @@ def attach_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     return attached.select(*messages.columns, "_loner", "session_no", size.alias("session_words"))
 
 
+def total_session_words(words: DataFrame, counts: Mapping[str, Column], *others: Column) -> DataFrame:
+    """Aggregate the words of :func:`attach_sessions` messages per session, without ever forming its text.
+
+    Returns ``SESSION_KEY``, ``created_at``, the named ``counts``, and ``others``, which must ignore repeats.
+    """
+    groups = words.groupBy(SESSION_KEY).agg(
+        F.expr("max(created_at) AS created_at"),
+        F.expr("count_if(position = 0) AS n_messages"),
+        *(count.alias(name) for name, count in counts.items()),
+        *others,
+    )
+    return _one_row_per_copy(groups, *counts)
+
+
 def number_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """``(id, author, created_at, session_no)`` for each cleaned message, with a number for loners too.
 

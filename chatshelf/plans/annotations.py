@@ -30,8 +30,7 @@ def profanity_report(spark: SparkSession, data_dir: str, settings: ChatSettings
 def flag_profane_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """List the sessions that contain obscene words, with the words found, for a moderator to look at."""
     chat = Chat(spark, data_dir, settings)
-    flagged = profanity.with_hits(chat.prepared, chat.lexicon).where("hits > 0")
-    return flagged.select("author", "created_at", "words", "hits", "matched")
+    return profanity.session_hits(chat.prepared_words, chat.lexicon).where("hits > 0")
 
 
 def classify_sentiment(
@@ -112,7 +111,7 @@ def monthly_tone_trend(
     """Follow each author's profanity rate and sentiment month by month."""
     chat = Chat(spark, data_dir, settings)
     dated = chat.prepared.dropna(subset=["author", "created_at"])
-    annotated = chat.classify(profanity.with_hits(dated, chat.lexicon).drop("matched"), model)
+    annotated = chat.classify(profanity.with_hits(dated, chat.lexicon), model)
     months = annotated.groupBy("author", F.expr("trunc(date(created_at), 'month') AS month_start")).agg(
         F.count("*").alias("sessions"),
         F.expr("try_divide(sum(hits), sum(words)) AS profanity_rate"),

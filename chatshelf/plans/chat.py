@@ -94,13 +94,13 @@ class Chat:
 
     @cached_property
     def prepared_words(self) -> DataFrame:
-        """``(author, word)`` for each word of the prepared sessions, with a null word for each one removed.
+        """Each ``word`` of the prepared sessions with its session's key, and a null word for each one removed.
 
         The words come straight from the messages, so no session's text is ever put together.
         """
         attached = sessions.attach_sessions(self.cleaned, self.settings.rule)
-        kept = attached.where(F.col("session_words") >= self.settings.min_words).select("author", "content")
-        return words.normalized_words(kept, self.stop_words, self.lemmas).select("author", "word")
+        kept = attached.where(F.col("session_words") >= self.settings.min_words).drop("id", "session_words")
+        return words.normalized_words(kept, self.stop_words, self.lemmas)
 
     def classify(self, texts: DataFrame, model: sentiment.SentimentModel | None = None) -> DataFrame:
         """Add each text's sentiment, by the table ``sentiment_weights`` unless a model is given."""

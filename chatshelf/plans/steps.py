@@ -163,7 +163,7 @@ def stop_word_uses(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and the obscene words of every prepared session."""
     chat = Chat(spark, data_dir)
-    return profanity.with_hits(chat.prepared, chat.lexicon).select("author", "created_at", "words", "hits")
+    return profanity.session_hits(chat.prepared_words, chat.lexicon).drop("matched")
 
 
 def author_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import fits_broadcast, lookup_join
+from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import number_rows, number_rows_per_group, sort_evenly, top_per_group
-from chatshelf.runtime.partitioning import with_row_id
+from chatshelf.runtime.partitioning import fits_broadcast, with_row_id
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
