@@ -1,13 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
+import inspect
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from chatshelf.runtime.session import build_session
 from chatshelf.sources.tables import SCHEMAS
 from tests import awkward_data
-from tests.helpers import AS_IF_LARGE, settings_of, write_table
+from tests.helpers import AS_IF_LARGE, settings_of, side_by_side, write_table
 
 # Tests are too short for the JVM's optimizing compiler and its concurrent collector to pay off.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -64,3 +66,19 @@ def empty_dir(spark, tmp_path_factory):
     for name in SCHEMAS:
         write_table(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def finished(spark, request, tmp_path_factory):
+    """Run the ``(job, data fixture)`` pairs of a module's ``RUNS`` side by side, and look up their outcomes."""
+    data_dirs = {data: request.getfixturevalue(data) for _, data in request.module.RUNS}
+    root = tmp_path_factory.mktemp("outputs")
+
+    def run(case):
+        job, data = case
+        output_dir = f"{root}/{job.__name__}-{data}"
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        return SimpleNamespace(rows=job(spark, data_dirs[data], **options).collect(), output_dir=output_dir)
+
+    outcomes = side_by_side(run, request.module.RUNS)
+    return lambda job, data: outcomes[job, data].result()

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from chatshelf.models.book_rating import DEFAULT_PENALTY, BookRatingModel
@@ -6,6 +7,17 @@ from chatshelf.plans import book_model
 from chatshelf.plans.definitions import sql_definition
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_table
 
+RUNS = [
+    (book_model.check_book_rating_model, "medium_dir"),
+    (book_model.train_book_rating_model, "medium_dir"),
+    (book_model.tune_book_rating_model, "small_dir"),
+    (book_model.ridge_book_scores, "small_dir"),
+    (book_model.ridge_book_scores, "awkward_dir"),
+    (book_model.book_model_weights, "awkward_dir"),
+    (book_model.score_book_catalog, "tiny_dir"),
+    (book_model.check_book_rating_model, "empty_dir"),
+]
+
 
 def exact_ridge(data_dir):
     """Each book's score, and the weights, from the normal equations in NumPy."""
@@ -21,47 +33,48 @@ def exact_ridge(data_dir):
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
-def test_fit_reaches_the_exact_optimum(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    scores = book_model.ridge_book_scores(spark, data_dir).select("book_id", "prediction")
-    assert_same_rows(scores, exact_ridge(data_dir)[0], tolerance=1e-8)
+def test_fit_reaches_the_exact_optimum(finished, request, data):
+    scores = [(row.book_id, row.prediction) for row in finished(book_model.ridge_book_scores, data).rows]
+    assert_same_rows(scores, exact_ridge(request.getfixturevalue(data))[0], tolerance=1e-8)
 
 
-def test_weights_are_listed_by_term(spark, awkward_dir):
-    weights = book_model.book_model_weights(spark, awkward_dir)
-    assert_same_rows(weights.select("feature_no", "weight"), exact_ridge(awkward_dir)[1], tolerance=1e-8)
-    assert {"cat", "война", "year_z"} <= {name for (name,) in rows_of(weights.select("feature"))}
+def test_weights_are_listed_by_term(finished, awkward_dir):
+    weights = finished(book_model.book_model_weights, "awkward_dir").rows
+    assert_same_rows([(row.feature_no, row.weight) for row in weights], exact_ridge(awkward_dir)[1], tolerance=1e-8)
+    assert {"cat", "война", "year_z"} <= {row.feature for row in weights}
 
 
-def test_reloaded_model_beats_the_mean_and_errs_as_before_saving(spark, medium_dir):
-    check = book_model.check_book_rating_model(spark, medium_dir).first()
-    errors = [abs(y - score) for _, y, score in rows_of(book_model.train_book_rating_model(spark, medium_dir))]
+def test_reloaded_model_beats_the_mean_and_errs_as_before_saving(finished):
+    [check] = finished(book_model.check_book_rating_model, "medium_dir").rows
+    errors = [abs(y - score) for _, y, score in finished(book_model.train_book_rating_model, "medium_dir").rows]
     assert (check.n_test, check.mae) == (len(errors), pytest.approx(np.mean(errors), abs=1e-9))
     assert check.passed
     assert check.mae < check.baseline_mae
 
 
-def test_saved_model_scores_unrated_and_unfamiliar_books(spark, tiny_dir, tmp_path):
-    scored = book_model.score_book_catalog(spark, tiny_dir, str(tmp_path)).toPandas()
+def test_saved_model_scores_unrated_and_unfamiliar_books(spark, finished, tiny_dir):
+    run = finished(book_model.score_book_catalog, "tiny_dir")
+    scored = pd.DataFrame(row.asDict() for row in run.rows)
     assert sorted(scored["book_id"]) == sorted(run_sql(tiny_dir, sql_definition("clean_books"))["book_id"].to_pylist())
     assert np.isfinite(scored["prediction"]).all()
     assert (scored["mean_rating"].isna() == (scored["split_name"] == "unrated")).all()
 
     schema = "book_title string, book_author string, pub_year int, publisher string"
     strangers = frame(spark, [("zzz", "Nobody", None, "Nowhere"), ("!", "No one", None, "Elsewhere")], schema)
-    model = BookRatingModel.load(spark, f"{tmp_path}/book_model")
+    model = BookRatingModel.load(spark, f"{run.output_dir}/book_model")
     first, second = rows_of(model.predict(strangers).select("prediction"))
     assert first == second
     assert np.isfinite(first)
 
 
-def test_tuning_saves_and_tests_only_the_winner(spark, small_dir, tmp_path):
-    trials = book_model.tune_book_rating_model(spark, small_dir, str(tmp_path)).collect()
+def test_tuning_saves_and_tests_only_the_winner(spark, finished):
+    run = finished(book_model.tune_book_rating_model, "small_dir")
+    trials = run.rows
     [winner] = [trial for trial in trials if trial.chosen]
     assert winner.validation_mae == min(trial.validation_mae for trial in trials)
     assert [trial for trial in trials if trial.test_mae is not None] == [winner]
     assert winner.test_mae <= book_model.MAX_BOOK_MAE
-    assert winner.setting == f"penalty={BookRatingModel.load(spark, f'{tmp_path}/book_model').penalty}"
+    assert winner.setting == f"penalty={BookRatingModel.load(spark, f'{run.output_dir}/book_model').penalty}"
 
 
 def test_single_training_book_predicts_its_own_rating(spark, tmp_path):
@@ -72,5 +85,5 @@ def test_single_training_book_predicts_its_own_rating(spark, tmp_path):
     assert_same_rows(scored, [(2, "train", 9.0, 9.0), (3, "unrated", None, 9.0)])
 
 
-def test_check_fails_without_test_books(spark, empty_dir):
-    assert rows_of(book_model.check_book_rating_model(spark, empty_dir)) == [(0, None, None, 1.5, False)]
+def test_check_fails_without_test_books(finished):
+    assert finished(book_model.check_book_rating_model, "empty_dir").rows == [(0, None, None, 1.5, False)]

@@ -13,6 +13,20 @@ from chatshelf.sources.versions import read_published_table
 from tests.awkward_data import TABLES
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_table
 
+RUNS = [
+    (user_model.train_user_rating_model, "medium_dir"),
+    (user_model.tune_user_rating_model, "tiny_dir"),
+    (user_model.recommend_books, "awkward_dir"),
+    (user_model.rank_unscored_books, "awkward_dir"),
+    (user_model.export_rating_factors, "small_dir"),
+    (user_model.check_user_rating_model, "small_dir"),
+    (ratings.rating_biases, "small_dir"),
+    (user_model.check_user_rating_model, "empty_dir"),
+    (user_model.recommend_books, "empty_dir"),
+    (ratings.rating_biases, "empty_dir"),
+    (ratings.rating_support_core, "empty_dir"),
+]
+
 
 def defined(data_dir, name, condition="true"):
     return rows_of(run_sql(data_dir, f"{sql_definition(name)} WHERE {condition}"))
@@ -22,7 +36,7 @@ def best_baseline(data_dir):
     return min(mae for _, _, mae in defined(data_dir, "baseline_rating_errors"))
 
 
-def check_biases(spark, data_dir):
+def check_biases(biases, data_dir):
     train = defined(data_dir, "split_ratings", IN_TRAINING)
     pairs = [(("user", user), ("book", book)) for user, book, _, _ in train]
     counts = Counter(member for pair in pairs for member in pair)
@@ -31,15 +45,15 @@ def check_biases(spark, data_dir):
     damping = np.diag([15 if kind == "user" else 10 for kind, _ in counts])
     levels = scores.mean() + np.linalg.solve(design.T @ design + damping, design.T @ (scores - scores.mean()))
     expected = [(*member, n, level) for (member, n), level in zip(counts.items(), levels.tolist(), strict=True)]
-    assert_same_rows(ratings.rating_biases(spark, data_dir), expected, tolerance=1e-6)
+    assert_same_rows(biases, expected, tolerance=1e-6)
 
 
-def test_biases_reach_the_exact_minimum(spark, small_dir):
-    check_biases(spark, small_dir)
+def test_biases_reach_the_exact_minimum(finished, small_dir):
+    check_biases(finished(ratings.rating_biases, "small_dir").rows, small_dir)
 
 
 def test_biases_with_hot_users_and_books(spark, awkward_dir, as_if_large):
-    check_biases(spark, awkward_dir)
+    check_biases(ratings.rating_biases(spark, awkward_dir), awkward_dir)
 
 
 def pruned(rows, minimum):
@@ -60,8 +74,8 @@ def test_support_core_follows_a_chain_of_removals(spark, tmp_path):
     assert_same_rows(ratings.rating_support_core(spark, str(tmp_path), 2).drop("rating"), [row[:2] for row in square])
 
 
-def test_model_beats_every_baseline(spark, medium_dir):
-    scored = rows_of(user_model.train_user_rating_model(spark, medium_dir))
+def test_model_beats_every_baseline(finished, medium_dir):
+    scored = finished(user_model.train_user_rating_model, "medium_dir").rows
     assert_same_rows([row[:3] for row in scored], [row[:3] for row in defined(medium_dir, "split_ratings", IN_TEST)])
     assert all(1 <= prediction <= 10 for *_, prediction in scored)
     assert np.mean([abs(rating - prediction) for *_, rating, prediction in scored]) < best_baseline(medium_dir)
@@ -76,15 +90,15 @@ def test_splitting_busy_users_and_books_costs_little_accuracy(spark, small_dir):
     assert errors[1] < errors[0] + 0.02
 
 
-def test_exported_table_alone_reproduces_the_checked_error(spark, small_dir):
-    table = {(row.kind, row.member_id): row for row in user_model.export_rating_factors(spark, small_dir).collect()}
+def test_exported_table_alone_reproduces_the_checked_error(finished, small_dir):
+    table = {(row.kind, row.member_id): row for row in finished(user_model.export_rating_factors, "small_dir").rows}
     errors = []
     for user, book, rating, _ in defined(small_dir, "split_ratings", IN_TEST):
         known = [table[member] for member in (("user", user), ("book", book)) if member in table]
         taste = np.dot(known[0].factors, known[1].factors) if len(known) == 2 else 0
         score = next(iter(table.values())).global_mean + sum(row.bias for row in known) + taste
         errors.append(abs(np.clip(score, 1, 10) - rating))
-    check = user_model.check_user_rating_model(spark, small_dir).first()
+    [check] = finished(user_model.check_user_rating_model, "small_dir").rows
     assert (check.n_test, check.mae, check.passed) == (len(errors), pytest.approx(np.mean(errors), abs=1e-6), True)
 
 
@@ -96,15 +110,16 @@ def test_unknown_users_and_books_fall_back_on_the_mean(spark, tmp_path):
     assert sum(row.n_test for row in segments.values()) == len(defined(str(tmp_path), "split_ratings", IN_TEST))
 
 
-def test_tuning_saves_and_tests_only_the_winner(spark, tiny_dir, tmp_path):
-    trials = user_model.tune_user_rating_model(spark, tiny_dir, str(tmp_path)).collect()
+def test_tuning_saves_and_tests_only_the_winner(spark, finished, tiny_dir):
+    run = finished(user_model.tune_user_rating_model, "tiny_dir")
+    trials = run.rows
     [winner] = [trial for trial in trials if trial.chosen]
     assert len(trials) == 4
     assert winner.validation_mae == min(trial.validation_mae for trial in trials)
     assert [trial for trial in trials if trial.test_mae is not None] == [winner]
     assert winner.test_mae <= user_model.MAX_USER_MAE
     assert winner.n_train + winner.n_test == len(defined(tiny_dir, "clean_ratings"))
-    assert UserRatingModel.load(spark, f"{tmp_path}/user_model").settings == FactorSettings(*winner[:2])
+    assert UserRatingModel.load(spark, f"{run.output_dir}/user_model").settings == FactorSettings(*winner[:2])
 
 
 def best_books(model, rated, k):
@@ -135,17 +150,17 @@ def test_pruned_search_equals_scoring_every_pair(spark, as_if_large):
     assert_same_rows(found, best_books(model, rated, 5))
 
 
-def test_stored_recommendations_follow_the_saved_model(spark, awkward_dir, tmp_path):
-    user_model.recommend_books(spark, awkward_dir, str(tmp_path))
-    model = UserRatingModel.load(spark, f"{tmp_path}/user_model")
+def test_stored_recommendations_follow_the_saved_model(spark, finished, awkward_dir):
+    run = finished(user_model.recommend_books, "awkward_dir")
+    model = UserRatingModel.load(spark, f"{run.output_dir}/user_model")
     rated = {row[:2] for row in defined(awkward_dir, "clean_ratings")}
-    assert_same_rows(read_published_table(spark, f"{tmp_path}/recommendations"), best_books(model, rated, 10))
+    assert_same_rows(read_published_table(spark, f"{run.output_dir}/recommendations"), best_books(model, rated, 10))
 
 
-def test_every_listed_but_unscored_book_is_ranked(spark, awkward_dir):
+def test_every_listed_but_unscored_book_is_ranked(finished, awkward_dir):
     catalog = {row[0] for row in defined(awkward_dir, "clean_books")}
     listed = {(user, book) for user, book, rating in TABLES["ratings"] if rating == 0 and user and book in catalog}
-    ranked = rows_of(user_model.rank_unscored_books(spark, awkward_dir))
+    ranked = finished(user_model.rank_unscored_books, "awkward_dir").rows
     assert_same_rows([row[:2] for row in ranked], listed - {row[:2] for row in defined(awkward_dir, "clean_ratings")})
     places = Counter()
     for user, *_, place in sorted(ranked, key=lambda row: (-row[3], -row[4], row[1])):
@@ -153,7 +168,7 @@ def test_every_listed_but_unscored_book_is_ranked(spark, awkward_dir):
         assert place == places[user]
 
 
-def test_jobs_cope_without_ratings(spark, empty_dir):
-    assert rows_of(user_model.check_user_rating_model(spark, empty_dir)) == [(0, None, None, 1.3, False)]
+def test_jobs_cope_without_ratings(finished):
+    assert finished(user_model.check_user_rating_model, "empty_dir").rows == [(0, None, None, 1.3, False)]
     for job in (user_model.recommend_books, ratings.rating_biases, ratings.rating_support_core):
-        assert rows_of(job(spark, empty_dir)) == []
+        assert finished(job, "empty_dir").rows == []
