@@ -1,7 +1,7 @@
 """Column expressions that build arrays."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, even inside loops and branches."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def collect_in_order(value: Column, *order: Column | str) -> Column:
     """Aggregate the non-null values of a group into an array sorted by ``order``."""
     entry = F.when(value.isNotNull(), F.struct(*order, value.alias("value")))

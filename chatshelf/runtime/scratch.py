@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -15,6 +15,7 @@ from chatshelf.runtime.concurrency import run_together
 from chatshelf.runtime.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
@@ -54,6 +55,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each shuffle of a block when its query ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job stores its output ``name``: in ``output_dir`` or, without one, in scratch space."""
     return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
@@ -70,18 +82,47 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The copy survives the loss of executors, has no lineage and gives the optimizer its true size.
     """
-    path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored_at(frame, scratch_path(frame.sparkSession, "table"))
 
 
 def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame, and take the named aggregates over all its rows in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return stored, observation.get
+    return _with_totals(materialize, frame, totals)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+class RollingTable:
+    """The state of an iteration. Each round's table is removed as soon as the next one has been written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent, self._current = spark, scratch_path(spark, "rounds"), None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Materialize a frame, which may read the previous one. Nothing else may read that afterwards."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        stored = _stored_at(frame, f"{folder.path}/table")
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return stored
+
+    def replace_with_totals(self, frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`replace`, with the named aggregates over all rows."""
+        return _with_totals(self.replace, frame, totals)
+
+
+def _stored_at(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _with_totals(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(frame.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return stored, observation.get
