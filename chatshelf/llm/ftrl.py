@@ -15,11 +15,11 @@ class Ftrl:
     so more passes come closer to one sparse optimum and do not loosen it.
     """
 
-    alpha: float = 1.0
+    alpha: float = 10.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.2
     l2: float = 0.01
-    passes: int = 12
+    passes: int = 16
 
     def fit(self, rows: Sequence[np.ndarray], labels: Sequence[int], n_features: int) -> tuple[np.ndarray, float]:
         """The weights and the intercept, from each row's distinct feature numbers. The intercept has no L1 penalty."""

@@ -60,6 +60,11 @@ def block_udf(
     return over_blocks
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string of bytes."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64)
+
+
 class Words:
     """The words of a block of texts in one sequence, with A to Z in lower case.
 
@@ -89,8 +94,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, self.coded.dictionary.to_pylist()), np.uint64)
-        return distinct[self.coded.indices.to_numpy()]
+        return hash_each(self.coded.dictionary)[self.coded.indices.to_numpy()]
 
     def line_bounds(self) -> np.ndarray:
         """Like ``bounds``, for the lines that have words."""

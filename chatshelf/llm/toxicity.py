@@ -3,6 +3,7 @@
 Spark counts the features of a bounded labelled sample and admits those most tied to the label. FTRL-proximal
 then leaves most of even these at zero, so that the model is a short list of weights, which is broadcast.
 A feature counts once per text, whatever its length: one slur weighs as much in a long text as in a short one.
+Words also count by their stems, so that in an inflected language one form of a slur teaches the others.
 """
 
 from collections.abc import Iterator
@@ -16,19 +17,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.llm.arrays import bounds_of, sorted_pairs
+from chatshelf.llm.arrays import bounds_of, mix, sorted_pairs
 from chatshelf.llm.ftrl import Ftrl
 from chatshelf.llm.labelled import SCORE_THRESHOLD, labelled_sample
-from chatshelf.llm.texts import NON_ALPHANUMERIC, Words, block_udf, text_or_empty
+from chatshelf.llm.texts import NON_ALPHANUMERIC, Words, block_udf, hash_each, text_or_empty
 from chatshelf.runtime.files import read_json, write_json
 
 MAX_LABELLED_ROWS = 20_000
 MAX_CANDIDATES = 1 << 18
 MAX_FEATURES = 4096
+# What a feature that has nothing to do with the label reaches once in a thousand times.
+MIN_CHI_SQUARED = 10.83
 LEARNER = Ftrl()
 
 # How far apart the two words of a feature stand: bigrams, and skip-grams over one and two words.
 _PAIR_DISTANCES = (1, 2, 3)
+_STEM_BYTES = (4, 6, 8)
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = MAX_LABELLED_ROWS,
         max_features: int = MAX_FEATURES,
+        min_chi_squared: float = MIN_CHI_SQUARED,
         learner: Ftrl = LEARNER,
     ) -> "ToxicityModel":
         """Learn from a :func:`~chatshelf.llm.labelled.labelled_sample` of at most ``max_rows`` documents.
@@ -53,7 +58,7 @@ class ToxicityModel:
         The learner sees no text, only which of ``max_features`` features each of those documents has.
         """
         sample = labelled_sample(docs, labels, max_rows)
-        features = _admitted_features(sample, max_features)
+        features = _admitted_features(sample, max_features, min_chi_squared)
         numbers = _feature_numbers(sample, features).alias("numbers")
         rows = sample.select("order", "label", numbers).toArrow().sort_by("order")
         weights, intercept = learner.fit(rows["numbers"].to_numpy(), rows["label"].to_pylist(), len(features))
@@ -83,7 +88,7 @@ class ToxicityModel:
 
 
 def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the words, and then for the pairs at each distance: the text and the hash of every occurrence."""
+    """The text and the hash of every occurrence of a word, a pair of words, a stem, and a second form of a stem."""
     words = Words(texts, NON_ALPHANUMERIC)
     yield words.text_of, words.hashes.view(np.int64)
     for distance in _PAIR_DISTANCES:
@@ -91,8 +96,16 @@ def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         pairs = words.hashes[:-distance] * np.uint64(2 * distance + 1) + words.hashes[distance:]
         yield words.text_of[distance:][in_one_text], pairs[in_one_text].view(np.int64)
 
+    owners, forms = sorted_pairs(words.text_of, words.coded.indices.to_numpy())
+    for length in _STEM_BYTES:
+        stems = mix(hash_each(pc.binary_slice(words.coded.dictionary, 0, length)) + np.uint64(length))[forms]
+        yield owners, stems
+        order = np.argsort(in_text := stems + owners)
+        further_forms = order[1:][in_text[order[1:]] == in_text[order[:-1]]]
+        yield owners[further_forms], ~stems[further_forms]
 
-def _admitted_features(sample: DataFrame, max_features: int) -> np.ndarray:
+
+def _admitted_features(sample: DataFrame, max_features: int, min_chi_squared: float) -> np.ndarray:
     """Of the features that recur among toxic texts, those with the largest chi-squared against the label."""
     all_features = block_udf(lambda: _feature_lists, "array<bigint>")
     toxic = sample.where(F.col("label") == 1).select(F.explode_outer(all_features(sample["text"])).alias("feature"))
@@ -101,10 +114,11 @@ def _admitted_features(sample: DataFrame, max_features: int) -> np.ndarray:
 
     uses = sample.select("label", F.explode_outer(_feature_numbers(sample, candidates)).alias("number")).dropna()
     counts = uses.groupBy("number").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
-    n_texts, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
-    excess = F.col("n_toxic") - F.col("n") * (toxic_share or 0.0)
-    strength = excess * excess / (F.col("n") * (n_texts + 1 - F.col("n")))
-    return candidates[counts.orderBy(strength.desc(), "number").limit(max_features).toArrow()["number"].to_numpy()]
+    n_texts, share = sample.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+    n, excess = F.col("n"), F.col("n_toxic") - F.col("n") * share
+    chi_squared = F.try_divide(n_texts * excess * excess, n * (n_texts - n) * share * (1 - share))
+    admitted = counts.where(chi_squared >= min_chi_squared).orderBy(chi_squared.desc(), "number").limit(max_features)
+    return candidates[admitted.toArrow()["number"].to_numpy()]
 
 
 def _feature_numbers(sample: DataFrame, features: np.ndarray) -> Column:
