@@ -4,27 +4,25 @@ The merges are compiled once into a :mod:`token automaton <chatshelf.llm.token_a
 the vocabulary alone, and broadcast. Tasks split texts into words and run each word through it. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.llm.arrays import bounds_of
 from chatshelf.llm.texts import block_udf, text_or_empty
 from chatshelf.llm.token_automaton import TokenAutomaton, compile_merges
+from chatshelf.llm.word_splitter import WordSplitter
 from chatshelf.runtime.files import read_json
 
 # Ids are stored as training jobs read them: little-endian unsigned 32-bit integers, one after another.
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level vocabularies split a text into words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _REMEMBERED_WORDS = 1 << 18
 
 
@@ -62,8 +60,8 @@ class BytePairCodec:
         return self._udf(_Coder.round_trip, "struct<ids: binary, decoded: string>")(text_or_empty(text))
 
     def _udf(self, method: Callable[["_Coder", pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-        tables = self._tables
-        return block_udf(lambda: partial(method, _Coder(*tables.value)), result_type)
+        tables, splitter = self._tables, WordSplitter()
+        return block_udf(lambda: partial(method, _Coder(*tables.value, splitter)), result_type)
 
 
 def count_ids(ids: Column | str) -> Column:
@@ -74,11 +72,10 @@ def count_ids(ids: Column | str) -> Column:
 class _Coder:
     """One task's use of the automaton. It remembers the ids of the words it has met last."""
 
-    def __init__(self, tables: tuple, added: dict[str, int]):
-        self._automaton, self._added = TokenAutomaton(*tables), added
-        self._words = regex.compile(WORD_PATTERN).findall
-        alternatives = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
-        self._split_at_added = regex.compile(f"({alternatives or '(?!)'})").split
+    def __init__(self, tables: tuple, added: dict[str, int], splitter: WordSplitter):
+        self._automaton, self._added, self._words = TokenAutomaton(*tables), added, splitter.split
+        alternatives = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._split_at_added = re.compile(f"({alternatives or '(?!)'})").split
         self._word_ids = lru_cache(_REMEMBERED_WORDS)(partial(_encode_word, self._automaton))
 
     def encode(self, texts: pa.Array) -> pa.Array:
