@@ -10,7 +10,6 @@ from chatshelf.functions.arrays import literal_array
 from chatshelf.runtime.partitioning import fits_broadcast, needs_shuffle, shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
-_MAX_HOT_KEYS = 1000
 # Salts are hashed to tasks, so it takes several small parts for each to load the tasks evenly.
 _SALTS_PER_TASK = 8
 
@@ -33,18 +32,27 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], h
 
 
 def prepare_lookup(
-    facts: DataFrame, sized_like: DataFrame, keys: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    sized_like: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
-    """Plan a :func:`lookup_join` once, for use with any table that is no larger than ``sized_like``."""
+    """Plan a :func:`lookup_join` once, for use with any table that is no larger than ``sized_like``.
+
+    ``key_counts`` has about the ``count`` of each key among the facts, if that is easier to get than from them.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(sized_like):
         return lambda table: facts.join(F.broadcast(table), keys, how)
     if facts.isStreaming:
         return lambda table: facts.join(table, keys, how)
 
-    # Finding the hot keys takes a pass of its own, for which no earlier shuffle should run again.
-    facts = materialize(facts) if needs_shuffle(facts) else facts
-    salt_counts = _salt_counts(facts, keys)
+    if key_counts is None:
+        # Finding the hot keys takes a pass of its own, for which no earlier shuffle should run again.
+        facts = materialize(facts) if needs_shuffle(facts) else facts
+        key_counts = facts.select(*keys, F.lit(1).alias("count"))
+    salt_counts = _salt_counts(key_counts, keys)
     if not salt_counts:
         return lambda table: facts.join(table, keys, how)
 
@@ -61,11 +69,12 @@ def prepare_lookup(
     return join
 
 
-def _salt_counts(facts: DataFrame, keys: list[str]) -> dict[int, int]:
+def _salt_counts(key_counts: DataFrame, keys: list[str]) -> dict[int, int]:
     """For the hash of each key that would fill over half a task, the number of parts to cut it into."""
-    tasks = shuffle_tasks(facts)
-    sizes = facts.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    tasks = shuffle_tasks(key_counts)
+    sizes = key_counts.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(F.sum("count").alias("size"))
+    # Fewer than two keys per task can be that large, and the first row is the total.
+    largest = dict(sizes.orderBy(F.desc("size")).limit(2 * tasks + 1).collect())
     total = largest.pop(None, 0)
     tasks_filled = {key_hash: tasks * size / total for key_hash, size in largest.items()}
     return {key_hash: math.ceil(_SALTS_PER_TASK * filled) for key_hash, filled in tasks_filled.items() if filled > 0.5}

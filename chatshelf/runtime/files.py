@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -16,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -34,10 +41,10 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file, or the set of files in a folder, does."""
-    system, location = _locate(spark, path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+    """A text that changes with the name, size or time of any data file at or under a path. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    totals = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr((path, *totals)).encode()).hexdigest()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
@@ -65,10 +72,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def ship_folder(spark: SparkSession, folder: str) -> str:
-    """Send a folder, such as a model's, to every executor once. Returns its name for ``SparkFiles.get``."""
-    spark.sparkContext.addFile(folder, recursive=True)
-    return _locate(spark, folder)[1].getName()
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    moves, settings = False, spark._jsc.hadoopConfiguration()
+    copy = _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_locate(spark, source), *_locate(spark, target), moves, settings)
 
 
 class TemporaryFolder:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatshelf.runtime.concurrency import run_together
-from chatshelf.runtime.files import TemporaryFolder
+from chatshelf.runtime.files import TemporaryFolder, copy_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,10 +71,16 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give Spark ML's iterative fits a place to cut their lineage, unless they already have one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_run_folder(spark).path)
+def ship_folder(spark: SparkSession, folder: str) -> str:
+    """Send a folder, such as a model's, to every executor once. Returns its name for ``SparkFiles.get``.
+
+    Spark knows a shipped folder by its last name alone, so it gets a copy with a name of its own.
+    """
+    name = f"shipped-{uuid.uuid4().hex}"
+    copy = f"{_run_folder(spark).path}/{name}"
+    copy_folder(spark, folder, copy)
+    spark.sparkContext.addFile(copy, recursive=True)
+    return name
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ranked reports, stored so that one author's can be read without touching the others'."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ def publish_author_reports(reports: DataFrame, path: str, folder_digits: int = S
         write_json(spark, f"{version.path}/_layout.json", {"digits": folder_digits, "schema": reports.schema.toDDL()})
 
 
+def update_author_reports(reports: DataFrame, path: str, authors: Sequence[str]) -> None:
+    """Replace the reports of these authors, also of those who have no rows now, and keep everyone else's."""
+    spark = reports.sparkSession
+    if VersionedFolder(spark, path).newest():
+        reports = reports.unionByName(read_author_reports(spark, path).where(~F.col("author").isin(list(authors))))
+    publish_author_reports(reports, path, OWN_FOLDERS)
+
+
 def read_author_reports(spark: SparkSession, path: str) -> DataFrame:
     """All authors' reports."""
     version = VersionedFolder(spark, path).latest()

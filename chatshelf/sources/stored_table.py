@@ -5,19 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatshelf.runtime.files import stored_bytes
+from chatshelf.runtime.files import list_names, read_json, stored_bytes, write_json
+from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize, short_lived_scratch
 from chatshelf.sources.versions import VersionedFolder
 
 # How often, in batches, a table considers compaction.
 COMPACTION_INTERVAL = 32
 
+_LAYOUT = "_layout.json"
+
 
 class StoredTable:
     """A table stored as the changes of each batch, so that a write costs only as much as it changes.
 
     With ``keys``, the newest row of each key counts. Without, rows are only ever appended. A batch
     has a name, and committing a name again does nothing, which makes retries after a stop safe.
+
+    Keyed rows are partitioned by a hash of the first key, and a lookup opens only the partitions of its keys.
+    A table keeps the number of ``buckets`` that it began with, by default the session's shuffle partitions.
     """
 
     def __init__(
@@ -27,6 +33,7 @@ class StoredTable:
         schema: str,
         keys: Sequence[str] = (),
         compaction_interval: int = COMPACTION_INTERVAL,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -34,32 +41,37 @@ class StoredTable:
         self.folder = VersionedFolder(spark, path)
         self._no_changes = spark.createDataFrame([], f"{schema}, _deleted boolean, _version bigint").limit(0)
         self.columns = self._no_changes.columns[:-2]
+        self._first_buckets = buckets or shuffle_tasks(self._no_changes)
 
     def is_new(self) -> bool:
         """Whether no batch has been committed yet."""
-        return not self.folder.history()
+        return self.folder.newest() is None
 
     def holds(self, batch: str) -> bool:
         """Whether this batch has been committed."""
         return self.folder.holds(batch)
 
-    def changes(self) -> DataFrame:
-        """All stored rows, superseded ones included: a plain scan, for finding keys worth reading."""
+    def changes(self, near: DataFrame | None = None) -> DataFrame:
+        """Stored rows, superseded ones included: all, or those in the partitions of the first keys in ``near``."""
         paths = [version.path for version in self.folder.current()]
-        return self.spark.read.schema(self._no_changes.schema).parquet(*paths) if paths else self._no_changes
-
-    def read(self, matching: DataFrame | None = None, within: Column | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``matching``, a frame of key columns.
-
-        ``within`` is a filter for the scan. If it holds for a row, it must hold for all that supersede it.
-        """
-        rows = self.changes() if within is None else self.changes().where(within)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if paths and near is not None:
+            buckets = near.select(self._bucket(self._n_buckets())).distinct().collect()
+            wanted = {f"key_bucket={number}" for (number,) in buckets}
+            paths = [f"{path}/{name}" for path in paths for name in list_names(self.spark, path) if name in wanted]
+        reader = self.spark.read.schema(self._no_changes.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True) if paths else self._no_changes
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``matching``, a stored frame of leading key columns."""
+        rows = self.changes(matching)
+        return self.current_rows(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+
+    def current_rows(self, changes: DataFrame) -> DataFrame:
+        """What counts of some :meth:`changes`, which with any row must hold all that supersede it."""
         if self.keys:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col("_deleted")).select(self.columns)
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return changes.where(~F.col("_deleted")).select(self.columns)
 
     def commit(self, batch: str, rows: DataFrame) -> None:
         """Store rows. One with a true ``_deleted`` column removes its key, unless the batch also writes that key."""
@@ -88,6 +100,14 @@ class StoredTable:
         """Write the current rows as one version, so that readers can skip all earlier ones."""
         self._write(self.read(), "", full=True)
 
+    def _n_buckets(self) -> int:
+        newest = self.folder.newest()
+        return read_json(self.spark, f"{newest.path}/{_LAYOUT}")["buckets"] if newest else self._first_buckets
+
+    def _bucket(self, n_buckets: int) -> Column:
+        first_key = self._no_changes.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first_key.name).cast(first_key.dataType)), F.lit(n_buckets))
+
     def _is_worth_compacting(self) -> bool:
         """Once the changes outweigh what they were made to, rewriting both costs at most twice their size."""
         base, *changes = self.folder.current()
@@ -98,6 +118,15 @@ class StoredTable:
     def _write(self, rows: DataFrame, batch: str, full: bool) -> None:
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        typed = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._no_changes.dtypes]
+        # The mark of a deletion needs only its key.
+        values = {name: name if name in self.keys else f"if(_deleted, NULL, {name})" for name in self.columns}
+        typed = [f"cast({values.get(name, name)} AS {kind}) AS {name}" for name, kind in self._no_changes.dtypes]
         with self.folder.publish(batch, full) as version:
-            rows.withColumn("_version", F.lit(version.number)).selectExpr(typed).write.parquet(version.path)
+            rows = rows.withColumn("_version", F.lit(version.number)).selectExpr(typed)
+            if self.keys:
+                n_buckets = self._n_buckets()
+                by_bucket = rows.withColumn("key_bucket", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
+                by_bucket.write.partitionBy("key_bucket").parquet(version.path)
+                write_json(self.spark, f"{version.path}/{_LAYOUT}", {"buckets": n_buckets})
+            else:
+                rows.write.parquet(version.path)

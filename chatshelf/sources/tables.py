@@ -5,9 +5,12 @@ versioned folder ``<name>`` that an import job wrote.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.files import exists, fingerprint
 from chatshelf.sources.versions import VersionedFolder
 
 SCHEMAS = {
@@ -29,22 +32,29 @@ SCHEMAS = {
 }
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the files of an input table lie."""
-    imported = VersionedFolder(spark, f"{data_dir}/{name}").history()
-    return imported[-1].path if imported else f"{data_dir}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the files of an input table lie. Rows that a job added count along with those delivered before."""
+    delivered, versions = f"{data_dir}/{name}.parquet", VersionedFolder(spark, f"{data_dir}/{name}").current()
+    still_counts = not versions or (not versions[0].full and exists(spark, delivered))
+    return [delivered] * still_counts + [version.path for version in versions]
+
+
+def table_fingerprints(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
+    """Texts that change when any file of these tables does."""
+    paths = [path for name in names for path in table_paths(spark, data_dir, name)]
+    return run_together(spark, *(partial(fingerprint, spark, path) for path in paths))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def check_tables(spark: SparkSession, data_dir: str, needed: dict[str, Iterable[str]]) -> None:
     """Raise ``ValueError`` unless each named table has the listed columns. Reads file footers only."""
     problems = []
     for name, columns in needed.items():
-        stored = spark.read.parquet(table_path(spark, data_dir, name)).columns
+        stored = spark.read.parquet(*table_paths(spark, data_dir, name)).columns
         if missing := [column for column in columns if column not in stored]:
             problems.append(f"{name} lacks {', '.join(missing)}")
     if problems:

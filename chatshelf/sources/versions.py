@@ -2,15 +2,18 @@
 
 import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatshelf.runtime.files import create_file, list_names
+from chatshelf.runtime.files import create_file, exists, list_names
 
 MARKERS = "_published"
+BATCH_NOTES = "_batches"
+MARKERS_PER_PAGE = 64
 
 
 class Version(NamedTuple):
@@ -32,61 +35,90 @@ class VersionedFolder:
     A write becomes visible when an empty marker file of the same name appears in ``_published``.
     A job that stops half-way therefore leaves the previous content intact, readers are never
     disturbed, and nothing has to be renamed or deleted. One job at a time may write to a folder.
+
+    Markers lie in numbered pages, and a named batch leaves a note of its marker in ``_batches``,
+    so that no question about the present lists the whole past.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _version(self, name: str) -> Version:
-        number, kind, batch_digest, _ = name.split("-")
-        return Version(int(number), kind == "full", batch_digest, f"{self.path}/{name}")
-
-    def _last_number(self) -> int:
-        return max((version.number for version in self.history()), default=0)
-
     def history(self) -> list[Version]:
         """All published versions, oldest first."""
-        return [self._version(name) for name in list_names(self.spark, f"{self.path}/{MARKERS}")]
+        return list(self._newest_first())[::-1]
 
     def current(self) -> list[Version]:
         """The versions that make up the present content. Other subfolders may be archived or expired."""
-        history = self.history()
-        return history[max((index for index, version in enumerate(history) if version.full), default=0) :]
+        versions = []
+        for version in self._newest_first():
+            versions.append(version)
+            if version.full:
+                break
+        return versions[::-1]
+
+    def newest(self) -> Version | None:
+        """The version published last, if any."""
+        return next(self._newest_first(), None)
 
     def latest(self) -> str:
         """The path of the newest version."""
-        history = self.history()
-        if not history:
-            raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return history[-1].path
+        if newest := self.newest():
+            return newest.path
+        raise FileNotFoundError(f"Nothing has been published in {self.path}")
 
     def holds(self, batch: str) -> bool:
         """Whether a version was published under this batch name."""
-        return _digest(batch) in {version.batch_digest for version in self.history()}
+        attempts = list_names(self.spark, f"{self.path}/{BATCH_NOTES}/{_digest(batch)}")
+        return any(exists(self.spark, self._marker(name)) for name in attempts)
 
     def ends_with(self, batch: str) -> bool:
         """Whether the newest version was published under this batch name."""
-        return any(version.batch_digest == _digest(batch) for version in self.history()[-1:])
+        newest = self.newest()
+        return newest is not None and newest.batch_digest == _digest(batch)
 
     @contextmanager
     def publish(self, batch: str = "", full: bool = True) -> Iterator[Version]:
         """Yield a new version to write to, and publish it if the block ends without an error."""
-        number = self._last_number() + 1
+        previous = self.newest()
+        number = previous.number + 1 if previous else 1
         name = f"{number:09d}-{'full' if full else 'changes'}-{_digest(batch)}-{uuid.uuid4().hex[:8]}"
         yield self._version(name)
-        if self._last_number() >= number:
+        if self.newest() != previous:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; this write was not published")
-        create_file(self.spark, f"{self.path}/{MARKERS}/{name}")
+        if batch:
+            create_file(self.spark, f"{self.path}/{BATCH_NOTES}/{_digest(batch)}/{name}")
+        create_file(self.spark, self._marker(name))
+
+    def _version(self, name: str) -> Version:
+        number, kind, batch_digest, _ = name.split("-")
+        return Version(int(number), kind == "full", batch_digest, f"{self.path}/{name}")
+
+    def _page(self, number: int) -> str:
+        return f"{self.path}/{MARKERS}/{number}"
+
+    def _marker(self, name: str) -> str:
+        return f"{self._page((self._version(name).number - 1) // MARKERS_PER_PAGE)}/{name}"
+
+    def _newest_first(self) -> Iterator[Version]:
+        """Pages have no gaps, so the last one is found by doubling and halving."""
+        beyond = 1
+        while exists(self.spark, self._page(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        n_pages = unsure.start + bisect_left(unsure, True, key=lambda page: not exists(self.spark, self._page(page)))
+        for page in reversed(range(n_pages)):
+            yield from map(self._version, reversed(list_names(self.spark, self._page(page))))
 
 
-def publish_table(frame: DataFrame, path: str, batch: str = "") -> DataFrame:
-    """Make a frame the new content of a versioned Parquet folder, and return the stored rows."""
-    with VersionedFolder(frame.sparkSession, path).publish(batch) as version:
+def publish_table(frame: DataFrame, path: str, batch: str = "", full: bool = True) -> DataFrame:
+    """Make a frame the new content of a versioned Parquet folder, or add it to that. Returns the rows stored now."""
+    with VersionedFolder(frame.sparkSession, path).publish(batch, full) as version:
         frame.write.parquet(version.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(version.path)
 
 
 def read_published_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`publish_table` last stored."""
-    return spark.read.parquet(VersionedFolder(spark, path).latest())
+    """Read what :func:`publish_table` has stored."""
+    folder = VersionedFolder(spark, path)
+    return spark.read.parquet(folder.latest(), *(version.path for version in folder.current()[:-1]))

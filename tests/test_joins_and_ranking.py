@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import _salt_counts, lookup_join
 from chatshelf.operators.ranking import number_rows, number_rows_per_group, sort_evenly, top_per_group
 from chatshelf.runtime.partitioning import fits_broadcast, with_row_id
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, settings_of
 
 
 @pytest.fixture
@@ -35,6 +35,12 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, as_if_large):
     assert largest_task_share(lookup_join(copies, table, "key")) < 0.25
 
 
+def test_every_hot_key_is_salted_however_many_tasks_there_are(spark):
+    counts = spark.range(9000).selectExpr("id AS key", "if(id < 3000, 1000000, 1) AS count")
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(_salt_counts(counts, ["key"])) == 3000
+
+
 def test_sort_spreads_rows_that_tie(spark, as_if_large):
     copies = spark.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, 7, id) AS key")
     assert largest_task_share(sort_evenly(copies, ["key"])) < 0.25

@@ -1,9 +1,12 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from chatshelf.runtime.files import fingerprint
 from chatshelf.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_path, short_lived_scratch
+from chatshelf.sources import versions
 from chatshelf.sources.author_reports import (
     OWN_FOLDERS,
     SHARED_FOLDERS,
@@ -45,6 +48,40 @@ def test_table_takes_updates_and_deletes_once(spark, tmp_path):
     assert rows_of(table.read(frame(spark, [("a",), ("b",)], "key string"))) == [("b", 20)]
 
 
+def test_lookup_opens_only_the_partitions_of_its_keys(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), COUNTS, ["key"], buckets=20).commit(
+        "all", frame(spark, [(str(number), number) for number in range(300)], COUNTS)
+    )
+    table = StoredTable(spark, str(tmp_path), COUNTS, ["key"], buckets=3)
+    found = table.read(frame(spark, [("7",)], "key string"))
+    assert rows_of(found) == [("7", 7)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 20)
+
+
+def test_questions_about_the_present_do_not_list_the_past(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MARKERS_PER_PAGE", 3)
+    folder, listed, list_names = VersionedFolder(spark, str(tmp_path)), [], versions.list_names
+    for number in range(1, 41):
+        with folder.publish(f"batch {number}", full=number == 38) as version:
+            assert version.number == number
+    assert len(folder.history()) == 40
+
+    monkeypatch.setattr(versions, "list_names", lambda *place: listed.extend(names := list_names(*place)) or names)
+    assert [version.number for version in folder.current()] == [38, 39, 40]
+    assert folder.holds("batch 1") and not folder.holds("batch 41")
+    assert len(listed) == 5
+
+
+def test_fingerprint_sees_a_rewrite_of_the_same_size_in_a_nested_folder(spark, tmp_path):
+    file = tmp_path / "year=2024" / "part-0"
+    file.parent.mkdir()
+    file.write_text("old")
+    os.utime(file, (1, 1))
+    before = fingerprint(spark, str(tmp_path))
+    file.write_text("new")
+    assert fingerprint(spark, str(tmp_path)) != before
+
+
 def test_compaction_keeps_rows_and_remembers_batches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS, ["key"], compaction_interval=2)
     for batch, change in enumerate([2, -1, -1]):
