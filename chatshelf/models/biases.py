@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.operators.joins import prepare_lookup, stored_if_large
-from chatshelf.runtime.scratch import materialize, materialize_with_totals
+from chatshelf.runtime.scratch import RollingTable
 
 _GIVE_UP_AFTER_STEPS = 500
 
@@ -31,16 +31,9 @@ class BiasSolver:
     def __init__(self, ratings: DataFrame, global_mean: float, settings: BiasSettings = BiasSettings()):
         self._settings = settings
         self._ratings = ratings.select("user_id", "book_id", (F.col("rating") - global_mean).alias("offset"))
-        self._plain_book_means = stored_if_large(self._book_means(self._ratings))
         self._join_users = prepare_lookup(self._ratings, stored_if_large(self._user_means(self._ratings)), "user_id")
-        self._join_books = prepare_lookup(self._ratings, self._plain_book_means, "book_id")
-
-    def approximate(self, sweeps: int = 2) -> DataFrame:
-        """Come close by taking the books' and the users' damped means in turn."""
-        books = self._plain_book_means
-        for _ in range(sweeps - 1):
-            books = self._book_means(self._join_users(self._users_given(books)), "offset - user_bias")
-        return self._members(materialize(books))
+        book_means = _damped_means(self._ratings, "book", "offset", settings.book_damping)
+        self._join_books = prepare_lookup(self._ratings, stored_if_large(book_means), "book_id")
 
     def solve(self) -> DataFrame:
         """Reach the minimum, to which taking means in turn would only creep.
@@ -51,11 +44,12 @@ class BiasSolver:
         """
         # r is the residual, u the preconditioned residual and p the direction; w and s are the matrix times u and p.
         start = self._join_users(self._user_means(self._ratings)).groupBy("book_id")
-        books = materialize(start.agg(F.expr("count(*) AS n_ratings"), F.expr("sum(offset - user_bias) AS r")))
+        vectors = RollingTable(self._ratings.sparkSession)
+        books = vectors.replace(start.agg(F.expr("count(*) AS n_ratings"), F.expr("sum(offset - user_bias) AS r")))
         books = books.selectExpr("*", "0D AS book_bias", "0D AS p", "0D AS s")
         gamma, alpha = float("inf"), 1.0
         for _ in range(_GIVE_UP_AFTER_STEPS):
-            books, sums = materialize_with_totals(
+            books, sums = vectors.replace_with_totals(
                 self._with_u_and_w(books),
                 gamma=F.expr("sum(r * u)"),
                 delta=F.expr("sum(w * u)"),
@@ -79,9 +73,6 @@ class BiasSolver:
     def _user_means(self, rows: DataFrame, value: str = "offset") -> DataFrame:
         return _damped_means(rows, "user", value, self._settings.user_damping)
 
-    def _book_means(self, rows: DataFrame, value: str = "offset") -> DataFrame:
-        return _damped_means(rows, "book", value, self._settings.book_damping)
-
     def _users_given(self, books: DataFrame) -> DataFrame:
         return self._user_means(self._join_books(books.select("book_id", "book_bias")), "offset - book_bias")
 

@@ -50,11 +50,11 @@ class BookRatingModel:
         )
         return rows.withColumn("prediction", prediction)
 
-    def save(self, path: str, test_mae: float | None = None) -> None:
+    def save(self, path: str, test_mae: float | None = None, batch: str = "") -> None:
         """Publish the model with its vocabulary, codes, scaling and test error as the new content of a folder."""
         spark = self.features.categories.codes.sparkSession
         numbers = {name: value for name, value in vars(self).items() if name != "features"}
-        with VersionedFolder(spark, path).publish() as version:
+        with VersionedFolder(spark, path).publish(batch) as version:
             self.features.save(version.path)
             write_json(spark, f"{version.path}/model.json", {"model": numbers, "test_mae": test_mae})
 

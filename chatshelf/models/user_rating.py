@@ -1,40 +1,45 @@
-"""A biased matrix factorization that predicts a user's score for a book (Koren, Bell and Volinsky, 2009)."""
+"""A biased matrix factorization that predicts a user's score for a book (Koren, Bell and Volinsky, 2009).
 
-import math
+It is fitted by alternating least squares. A member's normal equations are plain sums over its ratings, so an
+ordinary aggregation adds them up wherever the ratings lie, and one small system is solved per member. A user
+with a third of all ratings therefore gets the exact solution without being one task's work.
+"""
+
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.models.biases import BiasSettings, BiasSolver
-from chatshelf.operators.joins import lookup_join
-from chatshelf.operators.ranking import number_rows
+from chatshelf.operators.joins import lookup_join, prepare_lookup
 from chatshelf.operators.ratings import MIDDLE_RATING, PAIR, clip_to_scale
 from chatshelf.runtime.files import read_json, write_json
-from chatshelf.runtime.scratch import enable_checkpoints, materialize, materialize_with_totals
+from chatshelf.runtime.scratch import RollingTable, materialize, materialize_all
 from chatshelf.sources.versions import VersionedFolder
 
 KINDS = ("user", "book")
 MEMBERS_SCHEMA = "kind string, member_id bigint, n_ratings bigint, bias double, factors array<double>"
 
-# Light damping predicts best, and the factors take up what a rough solution leaves over.
-MODEL_BIASES = BiasSettings(user_damping=2.0, book_damping=2.0)
-
-RATINGS_PER_ID = 20_000
-
-_FEWEST_RATINGS_PER_BLOCK = 25_000
-_MOST_RATINGS_PER_BLOCK = 5_000_000
+_OTHER_KIND = {"user": "book", "book": "user"}
+_LARGEST_FIRST_FACTOR = 0.3
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """The hyperparameters of the factors."""
+    """The hyperparameters.
+
+    A member minimizes its squared errors, plus ``bias_damping`` times its squared bias, plus ``penalty`` times its
+    squared factors for each of its ratings and for ``prior_ratings`` more, which restrains members with very few.
+    """
 
     n_factors: int = 8
-    penalty: float = 0.2
-    iterations: int = 9
+    penalty: float = 0.1
+    iterations: int = 5
     seed: int = 42
+    bias_damping: float = 2.0
+    prior_ratings: int = 30
 
 
 @dataclass(frozen=True)
@@ -47,13 +52,12 @@ class UserRatingModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> "UserRatingModel":
-        """Learn from ``(user_id, book_id, rating)`` rows with distinct pairs."""
+        """Learn from ``(user_id, book_id, rating)`` rows with distinct pairs, which should be a stored table."""
         return FactorTrainer(ratings).fit(settings)
 
     def of_kind(self, kind: str) -> DataFrame:
         """The users' or the books' rows as ``(<kind>_id, <kind>_bias, <kind>_factors)``."""
-        members = self.members.where(F.col("kind") == kind)
-        return members.selectExpr(f"member_id AS {kind}_id", f"bias AS {kind}_bias", f"factors AS {kind}_factors")
+        return _as_side(self.members.where(F.col("kind") == kind), kind)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, ``user_known`` and ``book_known``. An unknown user or book adds nothing to the mean."""
@@ -65,10 +69,17 @@ class UserRatingModel:
         known = [F.expr(f"{kind}_bias IS NOT NULL AS {kind}_known") for kind in KINDS]
         return scored.select(*pairs.columns, clip_to_scale(offset + self.global_mean).alias("prediction"), *known)
 
-    def save(self, path: str, test_mae: float | None = None) -> None:
+    def with_new_users(self, ratings: DataFrame) -> "UserRatingModel":
+        """Add the unknown users of these ratings, each fitted to its own. All that was learned before stays."""
+        of_new_users = lookup_join(ratings, self.of_kind("user").select("user_id"), "user_id", "left_anti")
+        with_books = lookup_join(of_new_users, self.of_kind("book"), "book_id")
+        users = best_members(with_books, "user", self.global_mean, self.settings)
+        return UserRatingModel(self.global_mean, self.members.unionByName(materialize(users)), self.settings)
+
+    def save(self, path: str, test_mae: float | None = None, batch: str = "") -> None:
         """Publish the model as the new content of a folder, with its test error if that is known."""
         spark = self.members.sparkSession
-        with VersionedFolder(spark, path).publish() as version:
+        with VersionedFolder(spark, path).publish(batch) as version:
             self.members.write.parquet(f"{version.path}/members")
             header = {"global_mean": self.global_mean, "settings": asdict(self.settings), "test_mae": test_mae}
             write_json(spark, f"{version.path}/model.json", header)
@@ -83,55 +94,67 @@ class UserRatingModel:
 
 
 class FactorTrainer:
-    """The part of training that all factor settings share: the mean, the biases and what they leave unexplained.
-
-    Spark's ALS has no bias terms and takes 32-bit ids only, so it is run on the residuals, with users and
-    books numbered consecutively. Hashing the ids instead would confuse some of them. ALS also holds all
-    ratings of one id in one task, so a user or book with very many gets several numbers, each with a
-    random part of its ratings, and then the mean of their factors.
-    """
+    """The part of training that all settings share. ``ratings`` is read in every step, so it should be stored."""
 
-    def __init__(self, ratings: DataFrame, biases: BiasSettings = MODEL_BIASES, ratings_per_id: int = RATINGS_PER_ID):
-        ratings, totals = materialize_with_totals(ratings.select(*PAIR, "rating"), n=F.count("*"), mean=F.avg("rating"))
-        self.n_ratings = totals["n"]
-        self.global_mean = totals["mean"] if self.n_ratings else MIDDLE_RATING
-        members = BiasSolver(ratings, self.global_mean, biases).approximate()
-        parts = members.selectExpr("*", f"ceil(n_ratings / {ratings_per_id}) AS n_parts")
-        parts = parts.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-        self._parts = number_rows(parts, ["kind", "member_id", "part"], "id")
-
-        residuals = ratings.withColumn("rating", F.col("rating") - self.global_mean)
-        for kind in KINDS:
-            firsts = self._parts.where(f"kind = '{kind}' AND part = 0").withColumnRenamed("member_id", f"{kind}_id")
-            numbered = lookup_join(residuals, firsts, f"{kind}_id").withColumns(
-                {kind: F.expr("id + pmod(xxhash64(user_id, book_id), n_parts)"), "rating": F.expr("rating - bias")}
-            )
-            residuals = numbered.select(*residuals.columns, kind)
-        self._residuals = residuals
+    def __init__(self, ratings: DataFrame):
+        self._ratings = ratings.select(*PAIR, "rating")
+        self.global_mean = ratings.select(F.coalesce(F.avg("rating"), F.lit(MIDDLE_RATING))).first()[0]
 
     def fit(self, settings: FactorSettings) -> UserRatingModel:
-        """Learn the factors under one setting."""
-        if self.n_ratings:
-            parts = self._parts.join(self._factors(settings), "id")
-        else:
-            parts = self._parts.withColumn("features", F.lit(None).cast("array<float>"))
-        means = ", ".join(f"avg(features[{index}])" for index in range(settings.n_factors))
-        members = parts.groupBy("kind", "member_id", "n_ratings", "bias").agg(F.expr(f"array({means}) AS factors"))
-        return UserRatingModel(self.global_mean, materialize(members), settings)
-
-    def _factors(self, settings: FactorSettings) -> DataFrame:
-        spark = self._residuals.sparkSession
-        enable_checkpoints(spark)
-        one_per_core = min(spark.sparkContext.defaultParallelism, self.n_ratings // _FEWEST_RATINGS_PER_BLOCK)
-        blocks = max(one_per_core, math.ceil(self.n_ratings / _MOST_RATINGS_PER_BLOCK))
-        model = ALS(
-            itemCol="book",
-            rank=settings.n_factors,
-            regParam=settings.penalty,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            finalStorageLevel="NONE",
-        ).fit(self._residuals)
-        return model.userFactors.union(model.itemFactors)
+        """Solve for the users and the books in turn, ending with the users. Only the latest books are kept on disk."""
+        users, books = materialize_all(*(self._first_members(kind, settings) for kind in KINDS))
+        users_given, books_given = self._solver("user", books, settings), self._solver("book", users, settings)
+        latest_books = RollingTable(books.sparkSession)
+        for _ in range(settings.iterations):
+            books = latest_books.replace(books_given(users_given(books)))
+        return UserRatingModel(self.global_mean, materialize(users_given(books).union(books)), settings)
+
+    def _solver(self, kind: str, sized_like: DataFrame, settings: FactorSettings) -> Callable[[DataFrame], DataFrame]:
+        """A function from the members of the other kind to the best ones of this kind."""
+        other = _OTHER_KIND[kind]
+        join = prepare_lookup(self._ratings, _as_side(sized_like, other), f"{other}_id")
+        return lambda others: best_members(join(_as_side(others, other)), kind, self.global_mean, settings)
+
+    def _first_members(self, kind: str, settings: FactorSettings) -> DataFrame:
+        """Damped means as biases, and small factors that depend on nothing but the id and the seed."""
+        hashes = (f"xxhash64({kind}_id, {settings.seed}, {index})" for index in range(settings.n_factors))
+        factors = ", ".join(f"{value} * {_LARGEST_FIRST_FACTOR / 2**63}D" for value in hashes)
+        totals = self._ratings.groupBy(f"{kind}_id").agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr(f"sum(rating - {self.global_mean}D) / (count(*) + {settings.bias_damping}D) AS bias"),
+        )
+        identity = [f"'{kind}' AS kind", f"{kind}_id AS member_id"]
+        return totals.selectExpr(*identity, "n_ratings", "bias", f"array({factors}) AS factors")
+
+
+def best_members(rated: DataFrame, kind: str, global_mean: float, settings: FactorSettings) -> DataFrame:
+    """The least-squares members of one kind, from ratings with the other kind's bias and factors, null if unknown."""
+    other, size = _OTHER_KIND[kind], settings.n_factors + 1
+    # The bias is the weight of a first input that is always 1.
+    inputs = ["1D", *(f"coalesce({other}_factors[{index}], 0D)" for index in range(settings.n_factors))]
+    rows = rated.selectExpr(
+        f"{kind}_id AS member_id",
+        f"rating - {global_mean}D - coalesce({other}_bias, 0D) AS y",
+        *(f"{value} AS x{index}" for index, value in enumerate(inputs)),
+    )
+    triangle = np.triu_indices(size)
+    sums = [*(f"sum(x{i} * y)" for i in range(size)), *(f"sum(x{i} * x{j})" for i, j in zip(*triangle, strict=True))]
+    equations = rows.groupBy("member_id").agg(F.expr("count(*) AS n_ratings"), F.expr(f"array({', '.join(sums)}) sums"))
+
+    @F.arrow_udf("array<double>")
+    def solve(summed: pa.Array) -> pa.Array:
+        right_sides, products = np.hsplit(summed.flatten().to_numpy().reshape(-1, len(sums)), [size])
+        matrices = np.empty((len(summed), size, size))
+        matrices[:, triangle[0], triangle[1]] = matrices[:, triangle[1], triangle[0]] = products
+        matrices[:, 0, 0] += settings.bias_damping
+        matrices[:, range(1, size), range(1, size)] += settings.penalty * (products[:, :1] + settings.prior_ratings)
+        solutions = np.linalg.solve(matrices, right_sides[..., None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(solutions) + 1, size, dtype=np.int32), solutions)
+
+    return equations.withColumn("solution", solve("sums")).selectExpr(
+        f"'{kind}' AS kind", "member_id", "n_ratings", "solution[0] AS bias", f"slice(solution, 2, {size}) AS factors"
+    )
+
+
+def _as_side(members: DataFrame, kind: str) -> DataFrame:
+    return members.selectExpr(f"member_id AS {kind}_id", f"bias AS {kind}_bias", f"factors AS {kind}_factors")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import top_per_group
 from chatshelf.runtime.partitioning import shuffle_tasks
-from chatshelf.runtime.scratch import materialize
+from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 # The most members that one set or group should bring to one side of a tile.
 TILE_SIDE = 1024
 
 _TILES_PER_TASK = 8
-_SIGNATURE_BITS = 63
 
 
 def count_together(sets: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -39,27 +38,26 @@ def closest_members(memberships: DataFrame, k: int, tile_side: int = TILE_SIDE)
     ``memberships`` has distinct ``(group, member)`` rows. Ties go to the smaller ``b``. The product is cut
     into a grid of tiles, each of which one task sums up completely, so only its best ``k`` per member leave it.
 
-    A giant group is not multiplied out at all. Each member gets a *signature*, one bit for each giant it
-    is in, so the giants' share of any count is a number of common bits. A partner that shares only giants
-    with ``a`` can matter only if it is among the best by that share alone, and those are found once per
-    distinct signature instead of once per member.
+    A *giant* is a group larger than a tile's side and than the square root of all memberships, however many such
+    there are. Each member gets a *signature*, the giants it is in. A partner that shares only giants with ``a`` can
+    matter only if it is among the best by that share alone, and those are found once per distinct signature. So a
+    giant costs the square of the number of signatures in it, which is never more than that of its members.
     """
-    memberships = materialize(memberships)
-    giants, largest_other = _find_giants(memberships, tile_side)
-    enough_tiles = math.isqrt(2 * _TILES_PER_TASK * shuffle_tasks(memberships))
-    grid = max(enough_tiles, math.ceil(largest_other / tile_side))
-    if not giants:
-        return _best(_shared_groups(memberships, grid), k)
-
-    in_giant = F.col("group").isin(giants)
-    signatures = materialize(_signatures(memberships.where(in_giant), giants))
-    signed = lookup_join(memberships.where(~in_giant), signatures, "member").selectExpr(
-        "group", "struct(member AS id, coalesce(signature, 0) AS signature) AS member"
+    memberships, totals = materialize_with_totals(memberships, n=F.count("*"))
+    large = memberships.groupBy("group").count().where(F.col("count") > max(tile_side, math.isqrt(totals["n"])))
+    giants, found = materialize_with_totals(large.select("group"), n=F.count("*"))
+    if not found["n"]:
+        return _best(_shared_groups(memberships, tile_side), k)
+
+    by_member = lookup_join(memberships, giants, "group", "left_semi").groupBy("member")
+    signatures = materialize(by_member.agg(F.sort_array(F.collect_list("group")).alias("signature")))
+    signed = lookup_join(lookup_join(memberships, giants, "group", "left_anti"), signatures, "member").selectExpr(
+        "group", "struct(member AS id, coalesce(signature, array()) AS signature) AS member"
     )
-    through_others = _shared_groups(signed, grid).selectExpr(
-        "a.id AS a", "b.id AS b", "shared + bit_count(a.signature & b.signature) AS shared"
+    through_others = _shared_groups(materialize(signed), tile_side).selectExpr(
+        "a.id AS a", "b.id AS b", "shared + size(array_intersect(a.signature, b.signature)) AS shared"
     )
-    candidates = _best(through_others, k).drop("place").union(_best_through_giants(signatures, len(giants), k, grid))
+    candidates = _best(through_others, k).drop("place").union(_best_through_giants(signatures, k, tile_side))
     return _best(candidates.groupBy("a", "b").agg(F.max("shared").alias("shared")), k)
 
 
@@ -80,28 +78,15 @@ def _shared_groups(memberships: DataFrame, grid: int) -> DataFrame:
     return triangle.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
 
 
-def _find_giants(memberships: DataFrame, tile_side: int) -> tuple[list, int]:
-    """The largest groups, while each has many more members than there can be signatures, and the next one's size."""
-    sizes = memberships.groupBy("group").count().orderBy(F.desc("count"), "group").limit(_SIGNATURE_BITS).collect()
-    giants = [group for rank, (group, size) in enumerate(sizes, 1) if size > max(tile_side, 4 * 2**rank)]
-    return giants, max((size for _, size in sizes[len(giants) :]), default=0)
-
-
-def _signatures(in_giants: DataFrame, giants: list) -> DataFrame:
-    bits = F.lit([1 << index for index in range(len(giants))]).cast("array<bigint>")
-    bit = F.map_from_arrays(F.lit(giants), bits)[F.col("group")]
-    return in_giants.groupBy("member").agg(F.bit_or(bit).alias("signature"))
-
-
-def _best_through_giants(signatures: DataFrame, n_giants: int, k: int, grid: int) -> DataFrame:
+def _best_through_giants(signatures: DataFrame, k: int, tile_side: int) -> DataFrame:
     """``(a, b, shared)`` for each member's best partners when only the giants count."""
-    kinds = signatures.select("signature").distinct()
-    kinds_in_giants = kinds.selectExpr(f"explode(sequence(0, {n_giants - 1})) AS group", "signature AS member")
-    between_kinds = _shared_groups(kinds_in_giants.where("bit_get(member, group) = 1"), grid)
-    overlaps = between_kinds.union(kinds.selectExpr("signature AS a", "signature AS b", "bit_count(signature)"))
-
-    # One more than k, because a member is among the partners of its own signature.
-    firsts = top_per_group(signatures, ["signature"], ["member"], k + 1).selectExpr("signature AS b", "member")
-    best = _best(overlaps.join(firsts, "b").selectExpr("a", "member AS b", "shared"), k + 1)
-    partners = lookup_join(signatures, materialize(best.withColumnRenamed("a", "signature")), "signature")
-    return partners.selectExpr("member AS a", "b", "shared").where("a != b")
+    # A signature goes by its first member. One more than k, because a member is among the partners of its own kind.
+    firsts = top_per_group(signatures, ["signature"], ["member"], k + 1).groupBy("signature")
+    kinds = materialize(firsts.agg(F.min("member").alias("kind"), F.collect_list("member").alias("members")))
+    between_kinds = _shared_groups(kinds.selectExpr("explode(signature) AS group", "kind AS member"), tile_side)
+    # Kinds rank as their first members do, so the best members are among those of the best kinds.
+    overlaps = _best(between_kinds, k).drop("place").union(kinds.selectExpr("kind", "kind", "size(signature)"))
+    offers = lookup_join(overlaps, kinds.selectExpr("kind AS b", "members"), "b")
+    best = _best(offers.selectExpr("a", "explode(members) AS b", "shared"), k + 1)
+    by_signature = materialize(best.join(kinds.selectExpr("kind AS a", "signature"), "a").drop("a", "place"))
+    return lookup_join(signatures, by_signature, "signature").selectExpr("member AS a", "b", "shared").where("a != b")

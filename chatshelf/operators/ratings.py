@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatshelf.functions.scores import clip
 from chatshelf.functions.splits import split_name
 from chatshelf.operators.joins import lookup_join, stored_if_large
-from chatshelf.runtime.scratch import materialize_with_totals
+from chatshelf.runtime.scratch import RollingTable, materialize_with_totals, short_lived_scratch
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
 MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
@@ -50,16 +50,17 @@ def support_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest part of the cleaned ratings in which every user and every book has ``min_ratings``.
 
     Dropping a user can leave a book short and the reverse, so users and books are pruned in turn
-    until a pass removes nothing. Each pass is stored, which keeps the plans short.
+    until a pass removes nothing. Each pass is stored in place of the one before, which keeps the plans short.
     """
-    core, size = materialize_with_totals(ratings.select(*PAIR, "rating"), rows=F.count("*"))
+    passes = RollingTable(ratings.sparkSession)
+    core, size = passes.replace_with_totals(ratings.select(*PAIR, "rating"), rows=F.count("*"))
     while size["rows"]:
-        pruned = core
-        for key in PAIR:
-            too_rare = pruned.groupBy(key).count().where(F.col("count") < min_ratings).select(key)
-            pruned = lookup_join(pruned, stored_if_large(too_rare), key, "left_anti")
-        previous = size
-        core, size = materialize_with_totals(pruned.select(core.columns), rows=F.count("*"))
+        pruned, previous = core, size
+        with short_lived_scratch(ratings.sparkSession):
+            for key in PAIR:
+                too_rare = pruned.groupBy(key).count().where(F.col("count") < min_ratings).select(key)
+                pruned = lookup_join(pruned, stored_if_large(too_rare), key, "left_anti")
+            core, size = passes.replace_with_totals(pruned.select(core.columns), rows=F.count("*"))
         if size == previous:
             break
     return core

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.splits import IN_TEST, IN_TRAINING
 from chatshelf.models.book_rating import DEFAULT_PENALTY, BookRatingModel, RidgeTrainer
-from chatshelf.models.evaluation import TRIAL_SCHEMA, release_check, tune
+from chatshelf.models.category_effects import CategoryModel
+from chatshelf.models.evaluation import TRIAL_SCHEMA, prediction_error, release_check, tune
 from chatshelf.operators.ratings import mean_absolute_error
 from chatshelf.plans.books import book_training_table, labelled_catalog, title_stop_words
 from chatshelf.runtime.literals import small_table
@@ -92,6 +93,18 @@ def score_book_catalog(
     return scored.select("book_id", "split_name", "mean_rating", "prediction")
 
 
+def author_publisher_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Estimate the rating to expect from each author and publisher, corrected for title, year and each other."""
+    table = materialize(book_training_table(spark, data_dir))
+    model = CategoryModel.fit(table.where(IN_TRAINING), title_stop_words(spark, data_dir), penalty)
+    error = prediction_error(model.predict(table.where(IN_TEST)), "mean_rating")
+    log.info("Mean absolute error on the test books: %s", error)
+    model.save(output_path(spark, output_dir, "category_model"), error)
+    return model.effects.select("kind", "name", "n_books", (F.col("effect") + model.intercept).alias("expected_rating"))
+
+
 def tune_book_rating_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalties: Sequence[float] = PENALTY_GRID
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.functions.splits import IN_TEST, IN_TRAINING
+from chatshelf.functions.splits import IN_TEST, IN_TRAINING, is_held_out
 from chatshelf.models.evaluation import TRIAL_SCHEMA, release_check, tune
 from chatshelf.models.recommendations import recommend
 from chatshelf.models.user_rating import FactorSettings, FactorTrainer, UserRatingModel
@@ -37,7 +37,7 @@ def train_user_rating_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
     """Train and save the model, log its test error, and return its predictions for the test ratings."""
-    split = split_ratings(spark, data_dir)
+    split = materialize(split_ratings(spark, data_dir))
     model = UserRatingModel.fit(split.where(IN_TRAINING), settings)
     scored, totals = materialize_with_totals(
         model.predict(split.where(IN_TEST)).select(*PAIR, "rating", "prediction"),
@@ -61,7 +61,7 @@ def check_user_rating_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
     """Train and save the model, write the test ratings as CSV, and run the release check on both."""
-    split = split_ratings(spark, data_dir)
+    split = materialize(split_ratings(spark, data_dir))
     model_path = output_path(spark, output_dir, "user_model")
     UserRatingModel.fit(split.where(IN_TRAINING), settings).save(model_path)
     test = split.where(IN_TEST).selectExpr("user_id AS user", "book_id AS book", "rating")
@@ -73,7 +73,7 @@ def tune_user_rating_model(
     data_dir: str,
     output_dir: str | None = None,
     factor_counts: Sequence[int] = (4, 12),
-    penalties: Sequence[float] = (0.15, 0.25),
+    penalties: Sequence[float] = (0.08, 0.14),
 ) -> DataFrame:
     """Choose factors and penalty by validation within the training ratings; refit, save and test the winner."""
     grid = [FactorSettings(n_factors, penalty) for n_factors, penalty in product(factor_counts, penalties)]
@@ -87,7 +87,7 @@ def export_rating_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
     """Publish the model as one table of biases and factors, from which other systems can score any pair."""
-    model = UserRatingModel.fit(split_ratings(spark, data_dir).where(IN_TRAINING), settings)
+    model = UserRatingModel.fit(materialize(split_ratings(spark, data_dir).where(IN_TRAINING)), settings)
     mean = F.lit(model.global_mean).alias("global_mean")
     table = model.members.select("kind", "member_id", "n_ratings", mean, "bias", "factors")
     return publish_table(table, output_path(spark, output_dir, "rating_factors"))
@@ -95,7 +95,7 @@ def export_rating_factors(
 
 def cold_start_errors(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
     """Break the test error down by whether the user and the book were seen in training."""
-    split = split_ratings(spark, data_dir)
+    split = materialize(split_ratings(spark, data_dir))
     model = UserRatingModel.fit(split.where(IN_TRAINING), settings)
     segment = F.expr("if(user_known, if(book_known, 'both_known', 'new_book'), if(book_known, 'new_user', 'both_new'))")
     by_segment = model.predict(split.where(IN_TEST)).groupBy(segment.alias("segment"))
@@ -106,6 +106,27 @@ def cold_start_errors(spark: SparkSession, data_dir: str, settings: FactorSettin
     )
 
 
+def add_users_to_saved_model(spark: SparkSession, model_path: str, ratings: DataFrame) -> UserRatingModel:
+    """Extend a saved factorization by the new users of some cleaned ratings, without training it again."""
+    UserRatingModel.load(spark, model_path).with_new_users(ratings).save(model_path)
+    return UserRatingModel.load(spark, model_path)
+
+
+def add_late_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULTS
+) -> DataFrame:
+    """Show how well adding users works: train without a fifth of them, add those, and test before and after."""
+    split = materialize(split_ratings(spark, data_dir).withColumn("is_late", is_held_out("user_id")))
+    train, model_path = split.where(IN_TRAINING), output_path(spark, output_dir, "user_model")
+    before = UserRatingModel.fit(train.where("NOT is_late"), settings)
+    before.save(model_path)
+    after = add_users_to_saved_model(spark, model_path, train.where("is_late"))
+    scored = split.where(IN_TEST).drop("split_name")
+    for name, model in {"old_prediction": before, "new_prediction": after}.items():
+        scored = model.predict(scored).select(*scored.columns, F.col("prediction").alias(name))
+    return scored
+
+
 def recommend_books(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +135,7 @@ def recommend_books(
     size: int = 10,
 ) -> DataFrame:
     """Learn from all ratings, and store for every user the ten unrated books that they should like best."""
-    ratings = clean_ratings(spark, data_dir)
+    ratings = materialize(clean_ratings(spark, data_dir))
     model = UserRatingModel.fit(ratings, settings)
     model.save(output_path(spark, output_dir, "user_model"))
     return publish_table(recommend(model, ratings, size), output_path(spark, output_dir, "recommendations"))
@@ -124,7 +145,7 @@ def rank_unscored_books(spark: SparkSession, data_dir: str, settings: FactorSett
     """Order the books that each user has listed but not scored, by both models. Also reads the book tables."""
     user_model, book_scores = run_together(
         spark,
-        lambda: UserRatingModel.fit(split_ratings(spark, data_dir).where(IN_TRAINING), settings),
+        lambda: UserRatingModel.fit(materialize(split_ratings(spark, data_dir).where(IN_TRAINING)), settings),
         lambda: materialize(score_book_catalog(spark, data_dir).join(clean_books(spark, data_dir), "book_id")),
     )
     books = book_scores.selectExpr("book_id", "book_title", "prediction AS book_score")

@@ -14,7 +14,7 @@ RUNS = [
     (book_model.ridge_book_scores, "small_dir"),
     (book_model.ridge_book_scores, "awkward_dir"),
     (book_model.book_model_weights, "awkward_dir"),
-    (book_model.score_book_catalog, "tiny_dir"),
+    (book_model.score_book_catalog, "medium_dir"),
     (book_model.check_book_rating_model, "empty_dir"),
 ]
 
@@ -52,10 +52,17 @@ def test_reloaded_model_beats_the_mean_and_errs_as_before_saving(finished):
     assert check.mae < check.baseline_mae
 
 
-def test_saved_model_scores_unrated_and_unfamiliar_books(spark, finished, tiny_dir):
-    run = finished(book_model.score_book_catalog, "tiny_dir")
-    scored = pd.DataFrame(row.asDict() for row in run.rows)
-    assert sorted(scored["book_id"]) == sorted(run_sql(tiny_dir, sql_definition("clean_books"))["book_id"].to_pylist())
+def test_catalog_scores_meet_the_ceiling_and_beat_the_mean(finished):
+    scored = pd.DataFrame(row.asDict() for row in finished(book_model.score_book_catalog, "medium_dir").rows)
+    train, test = (scored[scored["split_name"] == side] for side in ("train", "test"))
+    baseline = (test["mean_rating"] - train["mean_rating"].mean()).abs().mean()
+    assert (test["mean_rating"] - test["prediction"]).abs().mean() < min(baseline, book_model.MAX_BOOK_MAE)
+
+
+def test_saved_model_scores_unrated_and_unfamiliar_books(spark, finished, medium_dir):
+    run = finished(book_model.score_book_catalog, "medium_dir")
+    scored, catalog = pd.DataFrame(row.asDict() for row in run.rows), run_sql(medium_dir, sql_definition("clean_books"))
+    assert sorted(scored["book_id"]) == sorted(catalog["book_id"].to_pylist())
     assert np.isfinite(scored["prediction"]).all()
     assert (scored["mean_rating"].isna() == (scored["split_name"] == "unrated")).all()
 

@@ -30,6 +30,13 @@ def test_closest_members_are_exact(spark, as_if_large, giant_sizes):
     assert_same_rows(closest_members(frame(spark, rows, "group bigint, member bigint"), 4, tile_side=3), expected)
 
 
+def test_many_giant_groups_are_not_expanded(spark):
+    # Expanding these 100 groups, in two families of 5,000 members, would make over a billion pairs.
+    memberships = spark.range(500_000).selectExpr("id div 5000 AS group", "id % 10000 AS member")
+    closest = closest_members(memberships, 2)
+    assert rows_of(closest.selectExpr("count(*)", "max(b)", "min(shared)")) == [(20_000, 5002, 50)]
+
+
 def test_giant_group_is_not_expanded(spark):
     # Expanding this group would make ten billion pairs.
     memberships = spark.range(100_000).selectExpr("1L AS group", "id AS member")

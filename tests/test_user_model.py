@@ -1,20 +1,24 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from chatshelf.functions.splits import IN_TEST, IN_TRAINING
-from chatshelf.models.evaluation import prediction_error
 from chatshelf.models.recommendations import recommend
-from chatshelf.models.user_rating import MEMBERS_SCHEMA, FactorSettings, FactorTrainer, UserRatingModel
+from chatshelf.models.user_rating import MEMBERS_SCHEMA, FactorSettings, UserRatingModel
 from chatshelf.plans import ratings, user_model
 from chatshelf.plans.definitions import sql_definition
+from chatshelf.runtime.scratch import CHECKPOINT_SETTING
+from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import read_published_table
+from chatshelf.streaming.ratings import RatingPredictions
 from tests.awkward_data import TABLES
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_table
+from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, rows_of, run_sql, settings_of, write_table
 
 RUNS = [
     (user_model.train_user_rating_model, "medium_dir"),
+    (user_model.add_late_users, "medium_dir"),
     (user_model.tune_user_rating_model, "tiny_dir"),
     (user_model.recommend_books, "awkward_dir"),
     (user_model.rank_unscored_books, "awkward_dir"),
@@ -71,7 +75,10 @@ def test_support_core_equals_repeated_pruning(spark, awkward_dir, minimum):
 def test_support_core_follows_a_chain_of_removals(spark, tmp_path):
     square = [(user, book, 5) for user in (-1, 0) for book in (-1, 0)]
     write_table(tmp_path, "ratings", square + [(user, book, 5) for user in range(1, 7) for book in (user - 1, user)])
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    tables_before = set(scratch.rglob("_SUCCESS"))
     assert_same_rows(ratings.rating_support_core(spark, str(tmp_path), 2).drop("rating"), [row[:2] for row in square])
+    assert len(set(scratch.rglob("_SUCCESS")) - tables_before) == 1
 
 
 def test_model_beats_every_baseline(finished, medium_dir):
@@ -81,13 +88,59 @@ def test_model_beats_every_baseline(finished, medium_dir):
     assert np.mean([abs(rating - prediction) for *_, rating, prediction in scored]) < best_baseline(medium_dir)
 
 
-def test_splitting_busy_users_and_books_costs_little_accuracy(spark, small_dir):
-    split = ratings.split_ratings(spark, small_dir)
-    train = split.where(IN_TRAINING)
-    whole, in_parts = (FactorTrainer(train, ratings_per_id=n).fit(FactorSettings()) for n in (10**6, 60))
-    assert_same_rows(in_parts.members.drop("factors"), whole.members.drop("factors"))
-    errors = [prediction_error(model.predict(split.where(IN_TEST)), "rating") for model in (whole, in_parts)]
-    assert errors[1] < errors[0] + 0.02
+def test_streamed_predictions_beat_every_baseline(spark, finished, medium_dir, tmp_path):
+    model_path = f"{finished(user_model.train_user_rating_model, 'medium_dir').output_dir}/user_model"
+    job = RatingPredictions(spark, str(tmp_path), model_path)
+    job.apply("all", read_table(spark, medium_dir, "ratings"))
+    predicted = {row[:2]: row[3] for row in rows_of(job.result())}
+    errors = [abs(predicted[row[:2]] - row[2]) for row in defined(medium_dir, "split_ratings", IN_TEST)]
+    assert np.mean(errors) < min(best_baseline(medium_dir), user_model.MAX_USER_MAE)
+
+
+def vectors_of(model):
+    return {(row.kind, row.member_id): np.array([row.bias, *row.factors]) for row in model.members.collect()}
+
+
+def least_squares_user(model, vectors, rows):
+    """A user's bias and factors by NumPy, with the penalties as further equations."""
+    settings = model.settings
+    books = np.array([vectors.get(("book", book), np.zeros(settings.n_factors + 1)) for _, book, _ in rows])
+    targets = np.array([rating for *_, rating in rows]) - model.global_mean - books[:, 0]
+    penalties = [settings.bias_damping] + [settings.penalty * (len(rows) + settings.prior_ratings)] * settings.n_factors
+    design = np.vstack([np.c_[np.ones(len(rows)), books[:, 1:]], np.diag(np.sqrt(penalties))])
+    return np.linalg.lstsq(design, np.r_[targets, np.zeros(len(penalties))])[0]
+
+
+def test_user_with_a_third_of_the_ratings_is_solved_exactly_under_any_partitioning(spark):
+    chance, schema = np.random.default_rng(2), "user_id bigint, book_id bigint, rating double"
+    busy = [(2**40, book, float(chance.integers(1, 11))) for book in range(300)]
+    others = [(book % 40 + turn, book, float(chance.integers(1, 11))) for book in range(300) for turn in (0, 1)]
+    settings = FactorSettings(n_factors=3, penalty=0.02, iterations=2)
+    in_one = vectors_of(UserRatingModel.fit(frame(spark, busy + others, schema).coalesce(1), settings))
+    with settings_of(spark, AS_IF_LARGE):
+        model = UserRatingModel.fit(frame(spark, busy + others, schema).repartition(7), settings)
+    spread = vectors_of(model)
+    assert spread["user", 2**40] == pytest.approx(least_squares_user(model, spread, busy), abs=1e-9)
+    assert all(spread[member] == pytest.approx(vector, abs=1e-9) for member, vector in in_one.items())
+
+    newcomer = [(-1, 0, 9.0), (-1, 1, 2.0), (-1, 999, 7.0)]
+    extended = vectors_of(model.with_new_users(frame(spark, [*newcomer, (2**40, 0, 1.0)], schema)))
+    assert extended.pop(("user", -1)) == pytest.approx(least_squares_user(model, spread, newcomer), abs=1e-9)
+    assert extended.keys() == spread.keys() and all((extended[member] == spread[member]).all() for member in spread)
+
+
+def test_late_users_gain_and_nobody_else_changes(finished, medium_dir):
+    rows = finished(user_model.add_late_users, "medium_dir").rows
+    assert_same_rows([row[:3] for row in rows], [row[:3] for row in defined(medium_dir, "split_ratings", IN_TEST)])
+    assert all(row.is_late or row.old_prediction == row.new_prediction for row in rows)
+
+    train = pd.DataFrame(defined(medium_dir, "split_ratings", IN_TRAINING))
+    mean, users, books = train[2].mean(), train.groupby(0)[2].mean(), train.groupby(1)[2].mean()
+    for is_late in (False, True):
+        group = [row for row in rows if row.is_late == is_late]
+        guesses = [(*row[-2:], users.get(row.user_id, mean) + books.get(row.book_id, mean) - mean) for row in group]
+        old, new, baseline = np.abs(np.clip(guesses, 1, 10) - [[row.rating] for row in group]).mean(axis=0)
+        assert new < min(baseline, user_model.MAX_USER_MAE) and (new < old) == is_late
 
 
 def test_exported_table_alone_reproduces_the_checked_error(finished, small_dir):
