@@ -1,7 +1,5 @@
 """Column expressions that clean and split text."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,9 +60,3 @@ def plain_words(text: Column) -> Column:
     # Dictionary entries and single tokens mostly are one plain word already, which is quick to see.
     is_plain = text.rlike(r"\A[\p{Ll}0-9]++\z")
     return F.when(is_plain, F.array(text)).otherwise(tokenize(F.lower(strip_punctuation(text))))
-
-
-def remove_stop_words(text: Column, stop_words: Iterable[str]) -> Column:
-    """The plain words of a text that are not in a short literal list, joined by single spaces."""
-    listed = list(stop_words)
-    return F.array_join(F.filter(plain_words(text), lambda word: ~word.isin(listed)), " ")

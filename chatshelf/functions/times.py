@@ -3,10 +3,14 @@
 All times are zoneless (``timestamp_ntz``), so no result depends on the session's time zone.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_UTC_OFFSET_HOURS = 3
+TIME_FORMATS = ("iso", "month-first")
 
 # The spellings of a time in chat exports: ISO 8601 with or without an offset, and month first.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -16,17 +20,32 @@ ISO_WITHOUT_OFFSET = rf"\A{_DATE}(?:{_CLOCK})?\z"
 MONTH_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})( \d\d:\d\d(?::\d\d)?)\z"
 
 
-def parse_utc_time(text: Column) -> Column:
-    """The UTC time that a text spells; null for any other text and for impossible dates.
+def parse_utc_time(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """The UTC time that a text spells in the first format that fits; null if none does, or the date is impossible.
 
-    The patterns decide what is accepted, because Spark's cast alone also takes forms like ``2024``.
+    A format is ``iso``, ``month-first``, or a Spark datetime pattern such as ``dd.MM.yyyy HH:mm``, in which
+    names are English. A time without an offset is UTC.
     """
-    text = F.trim(text)
-    return (
-        F.when(text.rlike(ISO_WITH_OFFSET), _without_offset(text))
-        .when(text.rlike(ISO_WITHOUT_OFFSET), text.try_cast("timestamp_ntz"))
-        .when(text.rlike(MONTH_FIRST), F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2$4").try_cast("timestamp_ntz"))
-    )
+    text, named = F.trim(text), {"iso": _iso_time, "month-first": _month_first_time}
+    return F.coalesce(*(named[name](text) if name in named else _time_by_pattern(text, name) for name in formats))
+
+
+def _iso_time(text: Column) -> Column:
+    """The patterns decide what is accepted, because Spark's cast alone also takes forms like ``2024``."""
+    with_offset = F.when(text.rlike(ISO_WITH_OFFSET), _without_offset(text))
+    return with_offset.when(text.rlike(ISO_WITHOUT_OFFSET), text.try_cast("timestamp_ntz"))
+
+
+def _month_first_time(text: Column) -> Column:
+    return F.when(text.rlike(MONTH_FIRST), F.regexp_replace(text, MONTH_FIRST, "$3-$1-$2$4").try_cast("timestamp_ntz"))
+
+
+def _time_by_pattern(text: Column, pattern: str) -> Column:
+    """A text without a zone is given one, so that the session's zone and its clock changes play no part."""
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    since_epoch = F.unix_micros(F.try_to_timestamp(text, F.lit(pattern))) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
 
 
 def _without_offset(text: Column) -> Column:

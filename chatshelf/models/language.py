@@ -1,29 +1,21 @@
 """Loaders that plug language models into the distributed inference of ``operators.inference``.
 
 Each function returns a loader that runs on the executors. The library it names is imported only
-there and then. An ONNX folder is an absolute path on the executors, or a name from ``files.ship_folder``.
+there and then. An ONNX folder is an absolute path on the executors, or a name from ``scratch.ship_folder``.
 """
 
 import json
-import re
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 from pyspark import SparkFiles
 
-from chatshelf.operators.inference import BatchModel, ModelLoader
+from chatshelf.operators.inference import BatchModel, ModelLoader, padded_batches
 from chatshelf.operators.sentiment import MODEL_WINDOW
 
-# Regular Russian inflections: a pattern for the end of a word form, and the lemma's possible endings.
-RUSSIAN_ENDINGS = (
-    ("(?<=[ая])(?:ю|ешь|ет|ем|ете|ют|л|ла|ло|ли)", ("ть",)),
-    ("(?:ая|ое|ые|ого|ому|ым|ую|ых|ыми)", ("ый",)),
-    ("(?:ом|ов)", ("",)),
-    ("ой", ("а", "ый")),
-    ("(?:ы|и|е|у|ам|ами|ах)", ("а", "")),
-)
-_SHORTEST_STEM = 3
+# The most tokens, padding included, in one call of a network.
+BATCH_TOKENS = 8192
 
 
 class _OnnxNetwork:
@@ -44,7 +36,14 @@ class _OnnxNetwork:
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(self.folder / "model.onnx", options)
 
-    def logits(self, encodings: Sequence) -> np.ndarray:
+    def logits(self, encodings: Sequence) -> list[np.ndarray]:
+        """The network's output for each encoding, from as few calls as ``BATCH_TOKENS`` allows."""
+        results = {}
+        for places in padded_batches(encodings, BATCH_TOKENS):
+            results.update(zip(places, self._run([encodings[place] for place in places]), strict=True))
+        return [results[place] for place in range(len(encodings))]
+
+    def _run(self, encodings: Sequence) -> np.ndarray:
         width = max(1, *map(len, encodings))
         feed = {wanted.name: np.zeros((len(encodings), width), np.int64) for wanted in self._session.get_inputs()}
         for name, padded in feed.items():
@@ -58,7 +57,7 @@ def onnx_classifier(model_dir: str, max_tokens: int = MODEL_WINDOW) -> ModelLoad
 
     def load() -> BatchModel:
         network = _OnnxNetwork(model_dir, max_tokens)
-        return lambda texts: network.logits(network.tokenizer.encode_batch(texts)).tolist()
+        return lambda texts: [scores.tolist() for scores in network.logits(network.tokenizer.encode_batch(texts))]
 
     return load
 
@@ -74,18 +73,19 @@ def onnx_tagger(model_dir: str, max_tokens: int = MODEL_WINDOW) -> ModelLoader:
         network = _OnnxNetwork(model_dir, max_tokens, overlap=max_tokens // 4)
         labels = json.loads((network.folder / "config.json").read_bytes())["id2label"]
 
-        def tag(text: str) -> list[str]:
-            first = network.tokenizer.encode(text)
-            tokens = {}
-            for window in [first, *first.overflowing]:
-                classes = network.logits([window])[0].argmax(axis=1)
+        def tag(texts: list[str]) -> list[list[str]]:
+            readings, firsts = [{} for _ in texts], network.tokenizer.encode_batch(texts)
+            owned = [(number, part) for number, first in enumerate(firsts) for part in (first, *first.overflowing)]
+            for (number, window), logits in zip(owned, network.logits([window for _, window in owned]), strict=True):
+                tokens, classes = readings[number], logits.argmax(axis=1)
                 for index, (word, span) in enumerate(zip(window.word_ids, window.offsets, strict=True)):
                     if word is not None:
                         reading = (min(index, len(window) - index), labels[str(classes[index])])
                         tokens[word, span] = max(reading, tokens.get((word, span), reading))
-            return [text[start:end] for start, end in _entity_spans(sorted(tokens.items()))]
+            spans = (_entity_spans(sorted(tokens.items())) for tokens in readings)
+            return [[text[start:end] for start, end in found] for text, found in zip(texts, spans, strict=True)]
 
-        return lambda texts: [tag(text) for text in texts]
+        return tag
 
     return load
 
@@ -149,17 +149,3 @@ def pymorphy_analyzer(language: str = "ru") -> ModelLoader:
         return lambda words: [analyzer.normal_forms(word) for word in words]
 
     return load
-
-
-def ending_analyzer(endings: Sequence[tuple[str, Sequence[str]]] = RUSSIAN_ENDINGS) -> ModelLoader:
-    """A rough analyzer without dependencies, which guesses lemmas from word endings alone."""
-
-    def load() -> BatchModel:
-        rules = [(re.compile(f"(.{{{_SHORTEST_STEM},}}?){pattern}"), lemma_ends) for pattern, lemma_ends in endings]
-
-        def guess(word: str) -> list[str]:
-            return [form[1] + end for rule, lemma_ends in rules if (form := rule.fullmatch(word)) for end in lemma_ends]
-
-        return lambda words: [guess(word) for word in words]
-
-    return load

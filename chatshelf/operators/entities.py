@@ -1,70 +1,104 @@
 """Named entities in texts, and how often, by whom and in what company they are mentioned."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatshelf.functions.arrays import bind
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.cooccurrence import count_together
 from chatshelf.operators.inference import ModelLoader, apply_model
 from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import number_rows, top_per_group
 from chatshelf.operators.sentiment import mood_counts
+from chatshelf.operators.sessions import PIECE_KEY, SESSION_KEY, STRETCH_KEY, words_so_far_in_piece
 from chatshelf.operators.words import WordRows, mark_listed
+from chatshelf.runtime.partitioning import ROW_ID
 from chatshelf.runtime.scratch import materialize
 
 CLOUD_SIZE = 20
 
 Tagger = DataFrame | ModelLoader
 
-# Walks a run of overlapping matches, leftmost and longest first, and keeps each that starts on a free word.
-_RESOLVE_OVERLAPS = """
-    aggregate(
-        sort_array(collect_list(struct(position, -length AS rank, length, phrase)) FILTER (WHERE is_match)),
-        named_struct('free_from', 0, 'kept', cast(array() AS array<string>)),
-        (state, match) -> if(
-            match.position < state.free_from,
-            state,
-            named_struct('free_from', match.position + match.length, 'kept', array_append(state.kept, match.phrase))
-        )
-    ).kept
-"""
 
-
-def with_entities(texts: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add ``entities``: the names in each text's ``content``, in order and with repeats.
+def with_entities(texts: DataFrame, tagger: Tagger, text: str = "content") -> DataFrame:
+    """Add ``entities``: the names in the column ``text``, in order and with repeats.
 
     ``tagger`` is either a table with a ``phrase`` column or a function that loads any extractor which
     returns a list of names per text (see ``inference.apply_model``).
     """
     if isinstance(tagger, DataFrame):
-        return _match_phrases(texts, tagger)
-    return texts.withColumn("entities", apply_model(F.col("content"), tagger, "array<string>"))
+        return _match_phrases(texts, tagger, text)
+    return texts.withColumn("entities", apply_model(F.col(text), tagger, "array<string>"))
+
+
+def name_words(phrases: DataFrame) -> DataFrame:
+    """The trait ``in_name`` for each ``word`` of any phrase."""
+    return phrases.selectExpr("explode(split(phrase, ' ')) AS word", "true AS in_name").distinct()
+
+
+def session_entities(words: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``SESSION_KEY``, ``created_at`` and some ``entities`` in any number of rows per session, which is never whole.
+
+    ``words`` are those of session pieces, with the trait of :func:`name_words`. A word that is in no name ends all
+    matches, so the runs between such words are matched one by one. Only the runs at the two ends of each piece
+    meet those of the session's other pieces, along with one other word if there is any between them.
+    """
+    breaks, so_far = F.count_if(F.col("in_name").isNull()), words_so_far_in_piece()
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = words.where("word IS NOT NULL").withColumns({"breaks": breaks.over(so_far), "total": breaks.over(whole)})
+    at_border = F.expr("n_pieces > 1 AND (in_name IS NULL OR breaks IN (0, total))")
+    # Each run is a stretch of its own, so that matching it takes no further shuffle.
+    run = F.struct("session_no", F.when(~at_border, F.struct("_slot", "breaks"))).alias("_stretch")
+    in_order = f"sort_array(collect_list(struct(_slot, {ROW_ID}, position, word))).word"
+    runs = (
+        counted.where("in_name OR (n_pieces > 1 AND breaks = 1)")
+        .select(*PIECE_KEY, "created_at", run, ROW_ID, "position", "word")
+        .repartition(*STRETCH_KEY)
+        .groupBy(*SESSION_KEY, "created_at", "_stretch")
+        .agg(F.expr(f"array_join({in_order}, ' ') AS content"))
+    )
+    return _match_phrases(runs, phrases, "content").select(*SESSION_KEY, "created_at", "entities")
 
 
-def _match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+def entity_sets(tagged: DataFrame) -> DataFrame:
+    """One row for each session with a name in :func:`session_entities`, with its distinct ``entities``."""
+    mentions = tagged.select(*SESSION_KEY, F.explode("entities").alias("entity"))
+    return mentions.groupBy(SESSION_KEY).agg(F.collect_set("entity").alias("entities"))
+
+
+def _match_phrases(texts: DataFrame, phrases: DataFrame, text: str) -> DataFrame:
     """Find listed phrases from left to right, taking the longest at each word and never overlapping.
 
     Words are joined with the phrases' first words, and only where that succeeds is the run of words
-    built and looked up. Overlaps are rare, so they are settled within each short run of them.
+    built and looked up.
     """
-    phrases = phrases.selectExpr("phrase AS word", "size(split(phrase, ' ')) AS length").distinct()
+    phrases = phrases.selectExpr("phrase AS word", "size(split(phrase, ' ')) AS length")
+    longest = phrases.selectExpr("coalesce(max(length), 1)").first()[0]
     openers = phrases.selectExpr("substring_index(word, ' ', 1) AS word", "length").distinct()
-    longest = phrases.selectExpr("coalesce(max(length), 1)").scalar()
 
-    rows = WordRows(texts, tokenize(F.col("content")), look_ahead=longest)
-    runs = lookup_join(rows.words, openers, "word").withColumn(
-        "word", F.expr("if(size(ahead) >= length, array_join(slice(ahead, 1, length), ' '), NULL)")
-    )
-    matches = mark_listed(runs, phrases, "is_match").where("is_match OR position = 0")
+    rows = WordRows(texts, tokenize(F.col(text)), openers, look_ahead=longest)
+    run = F.expr("if(size(ahead) >= length, array_join(slice(ahead, 1, length), ' '), NULL)")
+    runs = rows.words.where("length IS NOT NULL OR position = 0").withColumn("word", run).drop("ahead")
+    marked = mark_listed(runs, phrases.distinct(), "is_match").where("is_match OR position = 0")
+    matches = F.expr("sort_array(collect_list(struct(position, -length AS rank, word)) FILTER (WHERE is_match))")
+    return rows.regroup(marked, bind(matches, lambda found: _without_overlaps(found, longest)).alias("entities"))
+
+
+def _without_overlaps(matches: Column, longest: int) -> Column:
+    """The phrases that a scan from the left keeps, of matches sorted by position and then longest first.
+
+    The matches are written out with a line for each word of the text. A pattern that takes the first match of a
+    line and then skips the lines it covers is that scan, and takes linear time however long the overlaps go on.
+    """
+
+    def written(match: Column, index: Column) -> Column:
+        to_next = F.least(F.get(matches, index + 1)["position"] - match["position"], F.lit(longest))
+        length = (-match["rank"]).cast("string")
+        return F.concat(length, F.lit(" "), match["word"], F.lit("\t"), F.repeat(F.lit("\n"), to_next))
 
-    in_order = Window.partitionBy(rows.keys).orderBy("position", F.desc("length"))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    overlaps = F.expr("max(if(is_match, position + length, 0))").over(earlier) > F.col("position")
-    run_no = F.count_if(~F.coalesce(overlaps, F.lit(False))).over(in_order)
-    in_runs = matches.withColumns({"run_no": run_no, "phrase": F.col("word")})
-    resolved = rows.aggregate(in_runs, ["run_no"], F.expr(_RESOLVE_OVERLAPS).alias("kept"))
-    entities = F.expr("flatten(sort_array(collect_list(struct(run_no, kept))).kept) AS entities")
-    return rows.regroup(resolved, entities)
+    covered_lines = "|".join(rf"{length} (?:[^\n]*\n){{{length}}}" for length in range(1, longest + 1))
+    scan = rf"(?=\d+ ([^\t]+))(?:{covered_lines})"
+    return F.regexp_extract_all(F.array_join(F.transform(matches, written), ""), F.lit(scan), 1)
 
 
 def count_mentions(tagged: DataFrame, *keys: str) -> DataFrame:
@@ -88,7 +122,7 @@ def author_clouds(tagged: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
 def entity_moods(annotated: DataFrame) -> DataFrame:
     """For each entity, the moods of the ``sessions`` that mention it and their ``net_sentiment``."""
     return (
-        annotated.select("sentiment", F.explode(F.array_distinct("entities")).alias("entity"))
+        annotated.select("sentiment_label", F.explode(F.array_distinct("entities")).alias("entity"))
         .groupBy("entity")
         .agg(F.count("*").alias("sessions"), *mood_counts())
         .withColumn("net_sentiment", F.expr("(positive - negative) / sessions"))

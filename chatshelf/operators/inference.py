@@ -4,33 +4,54 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BatchModel = Callable[[list[str]], Sequence[Any]]
 ModelLoader = Callable[[], BatchModel]
 
 BATCH_SIZE = 256
+# About 8,000 tokens, which a BERT-size network handles in a few hundred megabytes.
+BATCH_CHARACTERS = 32_000
 
 
-def apply_model(text: Column, load_model: ModelLoader, result_type: str, batch_size: int = BATCH_SIZE) -> Column:
+def apply_model(
+    text: Column,
+    load_model: ModelLoader,
+    result_type: str,
+    batch_size: int = BATCH_SIZE,
+    batch_characters: int = BATCH_CHARACTERS,
+) -> Column:
     """Run a model over a text column. A null text gives null.
 
-    ``load_model`` is sent to the executors and called once per task, so the model itself need not be
-    picklable. The model gets up to ``batch_size`` texts and returns one result for each. Equal texts in
-    an Arrow batch are scored once, and texts of similar length go together, which saves padding.
+    ``load_model`` is sent to the executors and called once per Python worker, so the model itself need not be
+    picklable. The model returns one result for each text of a batch. A batch has at most ``batch_size`` texts and,
+    padded to the longest, ``batch_characters``, unless it is a single text. Equal texts nearby are scored once.
     """
+    # A worker keeps its copy of a broadcast value from task to task, and drops it with the job.
+    loaded = SparkSession.active().sparkContext.broadcast([])
 
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = None
         for texts in batches:
-            model = model or load_model()
-            distinct = sorted(texts.dropna().unique(), key=len)
-            results = {}
-            for start in range(0, len(distinct), batch_size):
-                batch = distinct[start : start + batch_size]
-                results.update(zip(batch, model(batch), strict=True))
+            if not loaded.value:
+                loaded.value.append(load_model())
+            distinct, results = texts.dropna().unique().tolist(), {}
+            for places in padded_batches(distinct, batch_characters, batch_size):
+                batch = [distinct[place] for place in places]
+                results.update(zip(batch, loaded.value[0](batch), strict=True))
             yield pd.Series([results.get(item) for item in texts], dtype=object)
 
     # Marked non-deterministic only so that the optimizer never runs the model twice for one row.
     return F.pandas_udf(infer, result_type).asNondeterministic()(text)
+
+
+def padded_batches(items: Sequence[Sequence], max_area: int, max_items: int = BATCH_SIZE) -> Iterator[list[int]]:
+    """The places of items in batches of similar length, whose count times their greatest length fits ``max_area``."""
+    batch = []
+    for place in sorted(range(len(items)), key=lambda place: len(items[place])):
+        if batch and (len(batch) == max_items or (len(batch) + 1) * len(items[place]) > max_area):
+            yield batch
+            batch = []
+        batch.append(place)
+    if batch:
+        yield batch

@@ -1,23 +1,31 @@
 """Cleaning of raw chat messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.functions.text import CHAT_ALPHABET, keep_alphabet, strip_tags, strip_urls
-from chatshelf.functions.times import LOCAL_UTC_OFFSET_HOURS, parse_utc_time, shift_hours
+from chatshelf.functions.times import LOCAL_UTC_OFFSET_HOURS, TIME_FORMATS, parse_utc_time, shift_hours
 
 CLEANED_SCHEMA = "id bigint, author string, content string, created_at timestamp_ntz"
 
 
-def local_time(raw_time: Column, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+def local_time(
+    raw_time: Column, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS, time_formats: Sequence[str] = TIME_FORMATS
+) -> Column:
     """The chat's wall-clock time for a time text of the export; null if the text is not a time."""
-    return shift_hours(parse_utc_time(raw_time), utc_offset_hours)
+    return shift_hours(parse_utc_time(raw_time, time_formats), utc_offset_hours)
 
 
 def clean_messages(
-    messages: DataFrame, alphabet: str = CHAT_ALPHABET, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS
+    messages: DataFrame,
+    alphabet: str = CHAT_ALPHABET,
+    utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS,
+    time_formats: Sequence[str] = TIME_FORMATS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Reduce raw messages to ``(id, author, content, created_at)``. Works on streams too.
+    """Reduce raw messages to ``(id, author, content, created_at)`` and the columns ``also``. Works on streams too.
 
     A message that consists only of tags and links is dropped. Characters outside the alphabet go
     afterwards, so ``!!!`` stays as an empty text: its author was still there, and their session goes on.
@@ -27,5 +35,6 @@ def clean_messages(
         "id",
         "author",
         keep_alphabet(text, alphabet).alias("content"),
-        local_time(F.col("created_at"), utc_offset_hours).alias("created_at"),
+        local_time(F.col("created_at"), utc_offset_hours, time_formats).alias("created_at"),
+        *also,
     )

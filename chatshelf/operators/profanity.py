@@ -5,40 +5,46 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.ranking import number_rows
-from chatshelf.operators.sessions import total_session_words
+from chatshelf.operators.sessions import SESSION_KEY
 from chatshelf.operators.words import WordRows, mark_listed
 
 
+def lexicon_words(lexicon: DataFrame) -> DataFrame:
+    """The trait ``is_hit`` for each ``word`` of a lexicon."""
+    return lexicon.selectExpr("word", "true AS is_hit")
+
+
 def mark_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``is_hit`` to a table of words."""
     return mark_listed(words, lexicon, "is_hit")
 
 
-def _counts() -> dict[str, Column]:
+def hit_measures() -> dict[str, Column]:
+    """Aggregates over marked words, by name: the ``hits`` of the lexicon, and all ``words``."""
     return {"hits": F.count_if("is_hit"), "words": F.count("word")}
 
 
 def hit_counts() -> list[Column]:
-    """Aggregates over marked words: the ``hits`` of the lexicon, and all ``words``."""
-    return [count.alias(name) for name, count in _counts().items()]
+    """The :func:`hit_measures` as named columns."""
+    return [count.alias(name) for name, count in hit_measures().items()]
 
 
-def author_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(author, hits, words, rate)`` from a table of ``(author, word)``. The rate is a ratio of totals."""
-    return with_rate(mark_hits(words.where("author IS NOT NULL"), lexicon).groupBy("author").agg(*hit_counts()))
+def author_hits(marked: DataFrame) -> DataFrame:
+    """``(author, hits, words, rate)`` from marked words. The rate is a ratio of totals."""
+    return with_rate(marked.where("author IS NOT NULL").groupBy("author").agg(*hit_counts()))
 
 
-def session_hits(words: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(author, created_at, words, hits, matched)`` per session, from the words of its messages."""
+def session_hits(marked: DataFrame) -> DataFrame:
+    """``(author, created_at, words, hits, matched)`` per session, from the marked words of its pieces."""
     matched = F.expr("sort_array(collect_set(word) FILTER (WHERE is_hit)) AS matched")
-    totals = total_session_words(mark_hits(words, lexicon), _counts(), matched)
+    totals = marked.groupBy(*SESSION_KEY, "created_at").agg(*hit_counts(), matched)
     return totals.select("author", "created_at", "words", "hits", "matched")
 
 
 def with_hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add to each normalized text its ``hits`` and ``words``."""
-    rows = WordRows(texts, tokenize(F.col("content")))
-    return rows.regroup(mark_hits(rows.words, lexicon), *hit_counts())
+    rows = WordRows(texts, tokenize(F.col("content")), lexicon_words(lexicon))
+    return rows.regroup(rows.words, *hit_counts())
 
 
 def with_rate(counts: DataFrame) -> DataFrame:

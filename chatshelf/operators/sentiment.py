@@ -1,18 +1,20 @@
 """Three-class sentiment of texts, and its summaries."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatshelf.functions.scores import argmax, map_labels, top_probability
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.inference import ModelLoader, apply_model
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.sessions import PIECE_KEY, SESSION_KEY, words_so_far_in_piece
 from chatshelf.operators.words import WordRows
 
-# The classes in the order of a model's scores, with the labels shown to the chat's members.
-NEUTRAL, POSITIVE, NEGATIVE = 0, 1, 2
-LABELS = {NEUTRAL: "нейтрально", POSITIVE: "позитив", NEGATIVE: "негатив"}
-MOODS = {"positive": POSITIVE, "neutral": NEUTRAL, "negative": NEGATIVE}
+# Each mood in the order of reports, with the label shown to the chat's members.
+MOODS = {"positive": "позитив", "neutral": "нейтрально", "negative": "негатив"}
+# The mood of each of a model's scores, unless another order is declared.
+CLASS_ORDER = ("neutral", "positive", "negative")
 
 # The context window of BERT-style classifiers, which the word-weight model shares by definition.
 MODEL_WINDOW = 512
@@ -20,34 +22,76 @@ MODEL_WINDOW = 512
 SentimentModel = DataFrame | ModelLoader
 
 
-def with_scores(texts: DataFrame, model: SentimentModel) -> DataFrame:
-    """Add ``scores``, the three class scores of each text's ``content``.
+def class_labels(class_order: Sequence[str] = CLASS_ORDER) -> dict[int, str]:
+    """The label of each class number."""
+    if sorted(class_order) != sorted(MOODS):
+        raise ValueError(f"The class order must name each of {', '.join(MOODS)} once")
+    return {number: MOODS[mood] for number, mood in enumerate(class_order)}
+
+
+def word_weights(model: DataFrame) -> DataFrame:
+    """A table of word weights as the traits ``w_<mood>`` of each ``word``."""
+    return model.selectExpr("token AS word", *(f"w_{mood}" for mood in MOODS))
+
+
+def with_scores(
+    texts: DataFrame, model: SentimentModel, text: str = "content", class_order: Sequence[str] = CLASS_ORDER
+) -> DataFrame:
+    """Add ``scores``, the three class scores of the column ``text``.
 
     ``model`` is either a table of word weights in thousandths, ``(token, w_neutral, w_positive,
     w_negative)``, or a function that loads any three-class model (see ``inference.apply_model``).
     """
     if not isinstance(model, DataFrame):
-        return texts.withColumn("scores", apply_model(F.col("content"), model, "array<double>"))
-    rows = WordRows(texts, F.slice(tokenize(F.col("content")), 1, MODEL_WINDOW))
-    weighted = lookup_join(rows.words, model.withColumnRenamed("token", "word"), "word")
-    sums = [F.expr(f"coalesce(sum(w_{mood}), 0) / 1000") for mood in sorted(MOODS, key=MOODS.get)]
-    return rows.regroup(weighted, F.array(*sums).alias("scores"))
-
-
-def classify(texts: DataFrame, model: SentimentModel) -> DataFrame:
-    """Add each text's ``sentiment`` class, its ``sentiment_label`` and the model's ``confidence``."""
-    scores = F.col("scores")
-    return (
-        with_scores(texts, model)
-        .withColumn("sentiment", argmax(scores))
-        .withColumns({"sentiment_label": map_labels(F.col("sentiment"), LABELS), "confidence": top_probability(scores)})
-        .drop("scores")
+        return texts.withColumn("scores", apply_model(F.col(text), model, "array<double>"))
+    rows = WordRows(texts, F.slice(tokenize(F.col(text)), 1, MODEL_WINDOW), word_weights(model))
+    return rows.regroup(rows.words, _summed_weights(class_order))
+
+
+def session_scores(piece_words: DataFrame, class_order: Sequence[str] = CLASS_ORDER, **counts: Column) -> DataFrame:
+    """``SESSION_KEY``, ``created_at``, ``scores`` and any named ``counts`` per session, whose text is never whole.
+
+    The words are those of session pieces, with the traits of :func:`word_weights`. A piece hands on only its length
+    and the weights of its first words, and the lengths of the pieces before it tell how many of those count.
+    """
+    weight_names = [f"w_{mood}" for mood in MOODS]
+    placed = piece_words.withColumn("place", F.count("word").over(words_so_far_in_piece()))
+    may_count = (F.col("place") <= MODEL_WINDOW) & F.coalesce(*weight_names).isNotNull()
+    pieces = placed.groupBy(*PIECE_KEY, "created_at").agg(
+        F.count("word").alias("length"),
+        F.collect_list(F.when(may_count, F.struct("place", *weight_names))).alias("weighted"),
+        *(count.alias(name) for name, count in counts.items()),
     )
+    earlier = F.sum("length").over(Window.partitionBy(SESSION_KEY).orderBy("_slot")) - F.col("length")
+    sums = {
+        name: F.expr(f"aggregate(weighted, 0L, (total, word) -> total + if(word.place <= room, word.{name}, 0))")
+        for name in weight_names
+    }
+    by_session = pieces.withColumn("room", MODEL_WINDOW - earlier).withColumns(sums).groupBy(*SESSION_KEY, "created_at")
+    return by_session.agg(_summed_weights(class_order), *(F.sum(name).alias(name) for name in counts))
+
+
+def _summed_weights(class_order: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"coalesce(sum(w_{mood}), 0) / 1000") for mood in class_order)).alias("scores")
+
+
+def with_labels(scored: DataFrame, class_order: Sequence[str] = CLASS_ORDER) -> DataFrame:
+    """Replace ``scores`` by the winning ``sentiment`` class, its ``sentiment_label`` and the model's ``confidence``."""
+    scores, label = F.col("scores"), map_labels(F.col("sentiment"), class_labels(class_order))
+    classified = scored.withColumn("sentiment", argmax(scores))
+    return classified.withColumns({"sentiment_label": label, "confidence": top_probability(scores)}).drop("scores")
+
+
+def classify(
+    texts: DataFrame, model: SentimentModel, text: str = "content", class_order: Sequence[str] = CLASS_ORDER
+) -> DataFrame:
+    """Add the ``sentiment`` class of the column ``text``, its ``sentiment_label`` and the model's ``confidence``."""
+    return with_labels(with_scores(texts, model, text, class_order), class_order)
 
 
 def mood_counts() -> list[Column]:
     """Aggregates that count the ``positive``, ``neutral`` and ``negative`` texts of a group."""
-    return [F.expr(f"count_if(sentiment = {number}) AS {mood}") for mood, number in MOODS.items()]
+    return [F.count_if(F.col("sentiment_label") == label).alias(mood) for mood, label in MOODS.items()]
 
 
 def with_shares(counts: DataFrame) -> DataFrame:

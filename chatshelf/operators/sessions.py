@@ -3,21 +3,25 @@
 A window over each author's messages would put a busy author's whole history into one task. Instead,
 time is cut into slots so short that no session can end inside one. Messages are pre-aggregated to
 one small row per author and slot, and only those rows go through the window: about 26,000 a year
-for an author who never rests, however much they write. Text is only ever grouped by session.
+for an author who never rests, however much they write.
+
+Jobs that only count work on *pieces*, the messages of one slot, and so spread even an endless session. Jobs that
+return a session's text work on *stretches* of whole sessions. Either way a message's text is shuffled once.
 
 A message without author or time is a *loner*, a session by itself.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatshelf.functions.text import has_words, word_count
 from chatshelf.functions.times import seconds_between, time_slot
 from chatshelf.operators.joins import lookup_join, stored_if_large
-from chatshelf.operators.ranking import number_rows_per_group
+from chatshelf.operators.ranking import number_rows_per_group, top_rows
+from chatshelf.runtime.partitioning import ROW_ID, shuffle_tasks, with_row_id
 from chatshelf.runtime.scratch import materialize
 
 SESSION_GAP_SECONDS = 1200
@@ -29,6 +33,11 @@ _THREAD = ["author", "_loner"]
 _NO_LONER = "_loner = ''"
 _SLOT = [*_THREAD, "_slot"]
 SESSION_KEY = [*_THREAD, "session_no"]
+PIECE_KEY = [*_SLOT, "session_no"]
+STRETCH_KEY = [*_THREAD, "_stretch"]
+
+# Stretches are hashed to tasks, so it takes several for each to load the tasks evenly.
+_STRETCHES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -85,7 +94,7 @@ def _in_slots(spans: DataFrame, rule: SessionRule) -> DataFrame:
     return spans.withColumns({"_loner": loner, "_slot": rule.slot(F.col("started_at"))})
 
 
-def _slot_order() -> Window:
+def _slot_order() -> WindowSpec:
     return Window.partitionBy(*_THREAD).orderBy("_slot")
 
 
@@ -135,43 +144,53 @@ def measure_sessions_per_gap(messages: DataFrame, gaps: Sequence[int]) -> DataFr
     return sessions.select("gap_seconds", "n_messages", "n_words")
 
 
-def attach_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Add to each cleaned message its ``SESSION_KEY`` and ``session_words``, the size of its session.
-
-    ``session_no`` counts an author's sessions from 1 and is null for loners.
-    """
-    slotted = _in_slots(message_spans(messages), rule)
-    slots = (
-        _summarize_slots(slotted.where(_NO_LONER))
-        .withColumn("session_no", _session_no(rule))
-        .select(*_SLOT, "session_no", F.sum("n_words").over(Window.partitionBy(SESSION_KEY)).alias("session_words"))
+def _slot_sessions(messages: DataFrame, rule: SessionRule) -> DataFrame:
+    """For each slot of dated messages: its ``session_no``, from 1, and that session's end, words and slots."""
+    slots = _summarize_slots(_in_slots(message_spans(messages.where(~is_loner())), rule))
+    session = Window.partitionBy(SESSION_KEY)
+    return slots.withColumn("session_no", _session_no(rule)).select(
+        *PIECE_KEY,
+        F.max("created_at").over(session).alias("session_end"),
+        F.sum("n_words").over(session).alias("session_words"),
+        F.count("*").over(session).alias("n_pieces"),
     )
-    attached = slotted.select(*messages.columns, "_loner", "_slot").join(slots, _SLOT, "left")
-    size = F.coalesce("session_words", word_count(F.col("content")))
-    return attached.select(*messages.columns, "_loner", "session_no", size.alias("session_words"))
 
 
-def total_session_words(words: DataFrame, counts: Mapping[str, Column], *others: Column) -> DataFrame:
-    """Aggregate the words of :func:`attach_sessions` messages per session, without ever forming its text.
+def session_pieces(messages: DataFrame, rule: SessionRule = DEFAULT_RULE, min_words: int = 0) -> DataFrame:
+    """The ``content`` of each message of a session with ``min_words``, partitioned by piece. Reads its input twice.
 
-    Returns ``SESSION_KEY``, ``created_at``, the named ``counts``, and ``others``, which must ignore repeats.
+    A row has its ``PIECE_KEY``, a ``ROW_ID`` that gives the order within the piece, and its session's ``n_pieces``
+    and end, as ``created_at``. The pieces of a session follow each other in the order of ``_slot``.
     """
-    groups = words.groupBy(SESSION_KEY).agg(
-        F.expr("max(created_at) AS created_at"),
-        F.expr("count_if(position = 0) AS n_messages"),
-        *(count.alias(name) for name, count in counts.items()),
-        *others,
+    slotted = _in_slots(message_spans(messages), rule).select(*_SLOT, "created_at", "id", "content")
+    in_order = with_row_id(slotted.repartition(shuffle_tasks(messages), *_SLOT))
+    attached = in_order.join(_slot_sessions(messages, rule), _SLOT, "left")
+    return attached.where(F.coalesce("session_words", word_count(F.col("content"))) >= min_words).select(
+        *_SLOT,
+        F.coalesce("session_no", ROW_ID).alias("session_no"),
+        F.coalesce("session_end", "created_at").alias("created_at"),
+        F.coalesce("n_pieces", F.lit(1)).alias("n_pieces"),
+        ROW_ID,
+        "content",
     )
-    return _one_row_per_copy(groups, *counts)
 
 
-def number_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """``(id, author, created_at, session_no)`` for each cleaned message, with a number for loners too.
+def words_so_far_in_piece() -> WindowSpec:
+    """The window from the start of a piece to each word, for the words of :func:`session_pieces`."""
+    in_order = Window.partitionBy(PIECE_KEY).orderBy(ROW_ID, "position")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def number_sessions(
+    messages: DataFrame, rule: SessionRule = DEFAULT_RULE, columns: Sequence[str] = ("id", "author", "created_at")
+) -> DataFrame:
+    """Some ``columns`` of each cleaned message and its ``session_no``, with a number for loners too.
 
     An author's loners follow their other sessions, in order of time and id. Messages without an
     author are numbered as if one author had written them.
     """
-    numbered = materialize(attach_sessions(messages, rule).select("id", "author", "created_at", "session_no"))
+    attached = _in_slots(message_spans(messages), rule).join(_slot_sessions(messages, rule), _SLOT, "left")
+    numbered = materialize(attached.select(*columns, "session_no"))
     taken = stored_if_large(numbered.groupBy("author").agg(F.max("session_no").alias("taken")))
     order = [F.asc_nulls_last("created_at"), "id"]
     loners = number_rows_per_group(numbered.where("session_no IS NULL"), ["author"], order)
@@ -179,40 +198,64 @@ def number_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     return numbered.where("session_no IS NOT NULL").union(loners.select(numbered.columns))
 
 
-def group_messages(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """One row per session: its ``SESSION_KEY``, span, ``n_messages`` and ``messages`` in time order.
-
-    The rows are partitioned by ``SESSION_KEY``, so word-level steps that keep it need no shuffle.
-    """
-    groups = (
-        attach_sessions(messages, rule)
-        .groupBy(SESSION_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(created_at, id, content))) AS grouped"))
-        .selectExpr(
-            *SESSION_KEY,
-            "bigint(size(grouped)) AS n_messages",
-            f"if({_NO_LONER}, grouped, slice(grouped, 1, 1)) AS messages",
-        )
-    )
-    return _one_row_per_copy(groups).selectExpr(
-        *SESSION_KEY,
-        "element_at(messages, 1).created_at AS started_at",
-        "element_at(messages, -1).created_at AS created_at",
-        "n_messages",
-        "messages",
-    )
-
-
-def session_text(messages: Column) -> Column:
-    """The texts of a session's ``messages`` with one space between neighbours, empty texts included."""
-    return F.array_join(messages["content"], " ")
+def _in_stretches(messages: DataFrame, rule: SessionRule) -> DataFrame:
+    """Add the ``STRETCH_KEY``. A busy author's time is cut, between sessions, into stretches of about equal size."""
+    max_cuts = _STRETCHES_PER_TASK * shuffle_tasks(messages)
+    quota = messages.selectExpr(f"count(*) div {max_cuts} + 1").scalar()
+    earlier = F.sum("n_messages").over(_slot_order()) - F.col("n_messages")
+    slots = _summarize_slots(_in_slots(message_spans(messages.where(~is_loner())), rule))
+    openings = slots.withColumn("share", F.floor(earlier / quota)).where(rule.opens_session(F.col("_pause")))
+    starts = openings.where("share > 0").groupBy(*_THREAD, "share").agg(F.min("started_at").alias("start"))
+    # Every cut stands for a full quota of messages, so there are at most max_cuts in all.
+    cuts = starts.groupBy(_THREAD).agg(F.sort_array(F.collect_list("start")).alias("cuts"))
+
+    placed = _in_slots(message_spans(messages), rule).join(F.broadcast(cuts), _THREAD, "left")
+    placed = placed.select(*_THREAD, F.lit(0).alias("_stretch"), "cuts", "created_at", "id", "content")
+    # A binary search, for the number of cuts up to a message's time.
+    for power in reversed(range(max_cuts.bit_length())):
+        step = f"if(get(cuts, _stretch + {2**power - 1}) <= created_at, {2**power}, 0)"
+        placed = placed.withColumn("_stretch", F.expr(f"_stretch + {step}"))
+    return placed.drop("cuts")
+
+
+def merged_messages() -> list[Column]:
+    """Aggregates over a session's messages: its ``content``, with one space between any two, its span and its size."""
+    return [
+        F.expr("array_join(sort_array(collect_list(struct(created_at, id, content))).content, ' ') AS content"),
+        F.expr("min(created_at) AS started_at"),
+        F.expr("max(created_at) AS created_at"),
+        F.expr("count(*) AS n_messages"),
+    ]
 
 
 def merge_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """As :func:`group_messages`, with the session's whole ``content`` in place of its messages."""
-    return group_messages(messages, rule).withColumn("content", session_text(F.col("messages"))).drop("messages")
+    """One row per session, with its ``STRETCH_KEY`` and :func:`merged_messages`. Reads its input's times twice.
+
+    The rows are partitioned by that key, so word-level steps that keep it need no shuffle.
+    """
+    in_order = Window.partitionBy(STRETCH_KEY).orderBy("created_at")
+    opens = is_loner() | rule.opens_session(seconds_between(F.lag("created_at").over(in_order), F.col("created_at")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_stretch = _in_stretches(messages, rule).repartition(shuffle_tasks(messages), *STRETCH_KEY)
+    numbered = by_stretch.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(so_far))
+    return numbered.groupBy(*STRETCH_KEY, "session_no").agg(*merged_messages()).drop("session_no")
 
 
 def drop_short_sessions(sessions: DataFrame, min_words: int = MIN_SESSION_WORDS) -> DataFrame:
     """Keep the merged sessions that are long enough to say something."""
     return sessions.where(has_words(F.col("content"), min_words))
+
+
+def newest_sessions(messages: DataFrame, size: int, rule: SessionRule, min_words: int) -> DataFrame:
+    """``(place, author, content, created_at)`` of the newest sessions with ``min_words``, by time, author and text.
+
+    Author and time identify any session but a loner, so only the texts of the newest are put together.
+    """
+    order, columns = [F.desc_nulls_last("created_at"), F.asc_nulls_last("author")], ["author", "content", "created_at"]
+    dated = messages.where(~is_loner())
+    newest = measure_sessions(dated, rule).where(F.col("n_words") >= min_words).orderBy(order).limit(size)
+    spans = F.broadcast(newest.selectExpr("author", "started_at AS since", "created_at AS until"))
+    texts = dated.join(spans, "author").where(F.col("created_at").between(F.col("since"), F.col("until")))
+    sessions = texts.groupBy("author", "until").agg(*merged_messages()).select(columns)
+    loners = drop_short_sessions(messages.where(is_loner()), min_words).select(columns)
+    return top_rows(sessions.union(loners), [*order, "content"], size).select("place", *columns)

@@ -1,37 +1,71 @@
 """What words the chat and its authors use."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.functions.text import tokenize
 from chatshelf.operators.inference import ModelLoader, apply_model
 from chatshelf.operators.joins import lookup_join, stored_if_large
 from chatshelf.operators.ranking import top_per_group
-from chatshelf.operators.words import count_words, likeliest_lemmas
+from chatshelf.operators.sessions import PIECE_KEY, SESSION_KEY
+from chatshelf.operators.words import explode_words, likeliest_lemmas
 from chatshelf.runtime.scratch import materialize
 
 KEYWORDS_PER_AUTHOR = 20
 MIN_TERM_LENGTH = 2
 
+# Regular Russian inflections: a pattern for the end of a word form, and the lemma's possible endings.
+RUSSIAN_ENDINGS = (
+    ("(?<=[ая])(?:ю|ешь|ет|ем|ете|ют|л|ла|ло|ли)", ("ть",)),
+    ("(?:ая|ое|ые|ого|ому|ым|ую|ых|ыми)", ("ый",)),
+    ("(?:ом|ов)", ("",)),
+    ("ой", ("а", "ый")),
+    ("(?:ы|и|е|у|ам|ами|ах)", ("а", "")),
+)
+_SHORTEST_STEM = 3
+
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 _SKETCH_GROUPS = 512
 
 
-def dictionary_coverage(texts: DataFrame, word_forms: DataFrame) -> DataFrame:
-    """Each lower-case word with its counts, its ``parses`` in the dictionary (0 if absent) and its ``lemma``."""
-    counts = count_words(texts, tokenize(F.lower("content")))
+def session_word_counts(pieces: DataFrame) -> DataFrame:
+    """Each lower-case ``word`` of session pieces, with its ``occurrences`` and the number of ``sessions`` with it."""
+    words = explode_words(pieces, tokenize(F.lower("content"))).where("word IS NOT NULL")
+    in_pieces = words.groupBy(*PIECE_KEY, "n_pieces", "word").count()
+    # Only a session of several pieces could be counted twice, so only its key crosses the shuffle.
+    session = F.when(F.col("n_pieces") > 1, F.struct(*SESSION_KEY)).alias("session")
+    in_sessions = in_pieces.groupBy("word", session).agg(F.expr("sum(count) AS n"), F.expr("count(*) AS pieces"))
+    sessions = F.expr("sum(if(session IS NULL, pieces, 1)) AS sessions")
+    return in_sessions.groupBy("word").agg(F.sum("n").alias("occurrences"), sessions)
+
+
+def dictionary_coverage(counts: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Add to each distinct ``word`` its ``parses`` in the dictionary, 0 if it is absent, and its ``lemma``."""
     return counts.join(likeliest_lemmas(word_forms), "word", "left").fillna(0, ["parses"])
 
 
-def analyze_words(texts: DataFrame, load_analyzer: ModelLoader) -> DataFrame:
+def lemmas_by_ending(word: Column, endings: Sequence[tuple[str, Sequence[str]]] = RUSSIAN_ENDINGS) -> Column:
+    """Rough guesses at a word's lemma from its ending alone, likeliest first."""
+    guesses = []
+    for pattern, lemma_endings in endings:
+        stem = F.get(F.regexp_extract_all(word, F.lit(rf"\A(.{{{_SHORTEST_STEM},}}?){pattern}\z"), 1), 0)
+        guesses += [F.concat(stem, F.lit(ending)) for ending in lemma_endings]
+    return F.array_compact(F.array(*guesses))
+
+
+def analyze_words(texts: DataFrame, load_analyzer: ModelLoader | None = None) -> DataFrame:
     """Build a ``word_forms`` table by running an analyzer once per distinct word, not once per use.
 
     The analyzer returns a list of lemmas for each word, likeliest first (see ``inference.apply_model``).
-    A word for which it returns none is its own lemma.
+    Without one, lemmas are guessed from endings. A word that gets none is its own lemma.
     """
     words = texts.select(F.explode(tokenize(F.lower("content"))).alias("word")).distinct()
-    analyzed = words.withColumn("lemmas", apply_model(F.col("word"), load_analyzer, "array<string>"))
+    word = F.col("word")
+    lemmas = apply_model(word, load_analyzer, "array<string>") if load_analyzer else lemmas_by_ending(word)
+    analyzed = words.withColumn("lemmas", lemmas)
     readings = "posexplode(if(size(lemmas) > 0, array_distinct(lemmas), array(word))) AS (index, lemma)"
     return analyzed.selectExpr("word", readings).selectExpr("word", "index + 1 AS parse_no", "lemma")
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import collect_in_order
 from chatshelf.functions.text import plain_words, tokenize, trim_white_space
-from chatshelf.operators.joins import lookup_join
+from chatshelf.operators.joins import lookup_join, prepare_lookup
+from chatshelf.operators.sessions import STRETCH_KEY
 from chatshelf.runtime.literals import listed
-from chatshelf.runtime.partitioning import ROW_ID, with_row_id
+from chatshelf.runtime.partitioning import ROW_ID, fits_broadcast, needs_shuffle, with_row_id
+from chatshelf.runtime.scratch import materialize
 
 # Colloquial spellings of "what" that standard Russian stop lists lack.
 CHAT_STOP_WORDS = ("чё", "че")
@@ -51,29 +53,39 @@ def explode_words(texts: DataFrame, words: Column | None = None) -> DataFrame:
 class WordRows:
     """The words of texts as rows, for a result that goes back onto each text without a second pass.
 
-    ``words`` has the texts' other columns, ``position`` and ``word`` and, with ``look_ahead``, up to that
-    many words from each position on in ``ahead``. A text's ``content`` rides along on its first row only.
+    ``words`` has ``position``, ``word``, the columns of ``table`` for that word and, with ``look_ahead``, up to that
+    many words from each position on in ``ahead``. A text's own ``columns``, by default all, ride along on its first
+    word only. Texts that are still partitioned as merged sessions are put together again without a shuffle.
     """
 
-    def __init__(self, texts: DataFrame, words: Column, look_ahead: Column | None = None):
-        keyed = with_row_id(texts)
-        self.keys = _other_columns(keyed)
-        self._columns = texts.columns
-        rows = _with_word_rows(keyed.withColumn("_words", words), F.col("_words"))
+    def __init__(
+        self,
+        texts: DataFrame,
+        words: Column,
+        table: DataFrame,
+        look_ahead: int | None = None,
+        columns: Sequence[str] | None = None,
+        word_counts: DataFrame | None = None,
+    ):
+        if word_counts is None:
+            # A large table takes a pass to find the hot words, and texts are much cheaper to store than their words.
+            texts = materialize(texts) if not fits_broadcast(table) and needs_shuffle(texts) else texts
+            word_counts = texts.select(F.explode_outer(words).alias("word"), F.lit(1).alias("count"))
+        self._keys = [ROW_ID, *(name for name in STRETCH_KEY if name in texts.columns)]
+        self._columns = texts.columns if columns is None else columns
+        own = F.struct([name for name in self._columns if name not in self._keys]).alias("_row")
+        rows = _with_word_rows(with_row_id(texts).select(*self._keys, own, words.alias("_words")), F.col("_words"))
         if look_ahead is not None:
             rows = rows.withColumn("ahead", F.slice("_words", F.col("position") + 1, look_ahead))
-        self.words = rows.withColumn("content", F.expr("if(position = 0, content, NULL)")).drop("_words")
-
-    def aggregate(self, rows: DataFrame, parts: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate ``rows`` per text and ``parts``, taking the content along."""
-        # first() and max() would copy the whole text for every row that follows it.
-        content = F.expr("get(collect_list(content), 0) AS content")
-        return rows.groupBy(*self.keys, *parts).agg(content, *aggregates)
+        rows = rows.withColumn("_row", F.expr("if(position = 0, _row, NULL)")).drop("_words")
+        self.words = prepare_lookup(rows, table, "word", key_counts=word_counts)(table)
 
     def regroup(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """The texts again, with named aggregates over ``rows``, which must still hold each text's first row."""
-        grouped = self.aggregate(rows, [], *aggregates)
-        return grouped.select(*self._columns, *grouped.columns[len(self.keys) + 1 :])
+        # first() and max() would copy the whole text for every row that follows it.
+        grouped = rows.groupBy(self._keys).agg(F.expr("get(collect_list(_row), 0) AS _row"), *aggregates)
+        own = (name if name in self._keys else f"_row.{name}" for name in self._columns)
+        return grouped.select(*own, *grouped.columns[len(self._keys) + 1 :])
 
 
 def mark_listed(words: DataFrame, word_list: DataFrame, flag: str) -> DataFrame:

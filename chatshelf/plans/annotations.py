@@ -4,6 +4,7 @@ Besides the tables behind those sessions they read ``profanity_lines``, ``sentim
 ``entity_phrases``. A ``model`` or ``tagger`` argument takes the place of the last two (see ``models.language``).
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,24 +14,26 @@ from chatshelf.models import language
 from chatshelf.operators import activity, entities, gifs, profanity, sentiment
 from chatshelf.operators.entities import Tagger
 from chatshelf.operators.sentiment import SentimentModel
-from chatshelf.operators.words import explode_words
+from chatshelf.operators.sessions import SESSION_KEY, STRETCH_KEY, measure_sessions
 from chatshelf.plans.chat import Chat
-from chatshelf.runtime.files import ship_folder
-from chatshelf.runtime.partitioning import use_all_cores
-from chatshelf.runtime.scratch import materialize
+from chatshelf.plans.gifs import for_listed_authors
+from chatshelf.runtime.scratch import materialize, output_path, ship_folder
 from chatshelf.settings import DEFAULTS, ChatSettings
+from chatshelf.sources.author_reports import read_author_reports, update_author_reports
+
+REQUESTED_LIST_SIZE = 150
+# The class order of a model that breaks a tie between the two moods for the negative one.
+NEGATIVE_BEFORE_POSITIVE = replace(DEFAULTS, class_order=("neutral", "negative", "positive"))
 
 
 def profanity_report(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Rank authors by how many obscene words they use, and by those words' share of all their words."""
-    chat = Chat(spark, data_dir, settings)
-    return profanity.rank_authors(profanity.author_hits(chat.prepared_words, chat.lexicon))
+    return profanity.rank_authors(profanity.author_hits(Chat(spark, data_dir, settings).marked_words()))
 
 
 def flag_profane_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """List the sessions that contain obscene words, with the words found, for a moderator to look at."""
-    chat = Chat(spark, data_dir, settings)
-    return profanity.session_hits(chat.prepared_words, chat.lexicon).where("hits > 0")
+    return profanity.session_hits(Chat(spark, data_dir, settings).marked_words()).where("hits > 0")
 
 
 def classify_sentiment(
@@ -53,7 +56,7 @@ def sentiment_report(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, model: SentimentModel | None = None
 ) -> DataFrame:
     """Report each author's counts and shares of positive, neutral and negative sessions."""
-    return sentiment.author_moods(classify_sentiment(spark, data_dir, settings, model))
+    return sentiment.author_moods(Chat(spark, data_dir, settings).session_moods(model))
 
 
 def extract_entities(
@@ -75,21 +78,25 @@ def entity_ranking(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, tagger: Tagger | None = None
 ) -> DataFrame:
     """Rank all named entities by how often the chat mentions them."""
-    return entities.rank_entities(extract_entities(spark, data_dir, settings, tagger))
+    return entities.rank_entities(Chat(spark, data_dir, settings).session_entities(tagger))
 
 
 def author_entity_clouds(
-    spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, tagger: Tagger | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: ChatSettings = DEFAULTS,
+    tagger: Tagger | None = None,
+    size: int = entities.CLOUD_SIZE,
 ) -> DataFrame:
     """List each author's 20 most mentioned entities, with the weights from which to draw their word cloud."""
-    return entities.author_clouds(extract_entities(spark, data_dir, settings, tagger))
+    return entities.author_clouds(Chat(spark, data_dir, settings).session_entities(tagger), size)
 
 
 def entity_cooccurrence(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, tagger: Tagger | None = None
 ) -> DataFrame:
     """Find the entities that come up in the same sessions, as a view of the chat's topics."""
-    return entities.entity_overlaps(extract_entities(spark, data_dir, settings, tagger))
+    return entities.entity_overlaps(Chat(spark, data_dir, settings).session_entities(tagger, one_row_each=True))
 
 
 def entity_sentiment(
@@ -101,17 +108,23 @@ def entity_sentiment(
 ) -> DataFrame:
     """Show in what mood each entity is talked about."""
     chat = Chat(spark, data_dir, settings)
-    with_names = chat.tag(chat.prepared, tagger).where("size(entities) > 0")
-    return entities.entity_moods(chat.classify(with_names, model))
+    model, tagger = chat.model_or_default(model), chat.tagger_or_default(tagger)
+    if not (isinstance(model, DataFrame) and isinstance(tagger, DataFrame)):
+        return entities.entity_moods(chat.classify(chat.tag(chat.prepared, tagger).where("size(entities) > 0"), model))
+    words = chat.prepared_words(sentiment.word_weights(model), entities.name_words(tagger))
+    moods = sentiment.with_labels(sentiment.session_scores(words, settings.class_order), settings.class_order)
+    names = entities.entity_sets(entities.session_entities(words, tagger))
+    # As a struct, the key of a session without an author is equal to itself.
+    key = F.struct(*SESSION_KEY).alias("session")
+    return entities.entity_moods(names.select(key, "entities").join(moods.select(key, "sentiment_label"), "session"))
 
 
 def monthly_tone_trend(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, model: SentimentModel | None = None
 ) -> DataFrame:
     """Follow each author's profanity rate and sentiment month by month."""
-    chat = Chat(spark, data_dir, settings)
-    dated = chat.prepared.dropna(subset=["author", "created_at"])
-    annotated = chat.classify(profanity.with_hits(dated, chat.lexicon), model)
+    sessions = Chat(spark, data_dir, settings).session_moods(model, count_hits=True)
+    annotated = sessions.dropna(subset=["author", "created_at"])
     months = annotated.groupBy("author", F.expr("trunc(date(created_at), 'month') AS month_start")).agg(
         F.count("*").alias("sessions"),
         F.expr("try_divide(sum(hits), sum(words)) AS profanity_rate"),
@@ -134,15 +147,78 @@ def author_profiles(
 ) -> DataFrame:
     """Sum up every author in one row: activity, profanity, mood, favourite GIF and favourite entity."""
     chat = Chat(spark, data_dir, settings)
-    prepared = use_all_cores(materialize(chat.prepared.select("content", "author", "created_at")))
-    hours = activity.hourly_activity(prepared).groupBy("author")
+    by_hour = chat.session_moods(model, count_hits=True).groupBy("author", F.hour("created_at").alias("hour"))
+    totals = [F.count("*").alias("n"), F.sum("hits").alias("hits"), F.sum("words").alias("words")]
+    hours = by_hour.agg(*totals, *sentiment.mood_counts())
     facets = [
         chat.messages.dropna(subset="author").groupBy("author").agg(F.count("*").alias("n_messages")),
-        prepared.groupBy("author").agg(F.count("*").alias("sessions")),
-        hours.agg(F.expr("min_by(hour_of_day, struct(-sessions, hour_of_day)) AS peak_hour")),
-        profanity.author_hits(explode_words(prepared), chat.lexicon).selectExpr("author", "rate AS profanity_rate"),
-        sentiment.author_moods(chat.classify(prepared, model)).select("author", "positive_share", "negative_share"),
+        hours.groupBy("author").agg(
+            F.expr("sum(n) AS sessions"),
+            F.expr("min_by(hour, struct(-n, hour)) FILTER (WHERE hour IS NOT NULL) AS peak_hour"),
+            F.expr("try_divide(sum(hits), sum(words)) AS profanity_rate"),
+            F.expr("sum(positive) / sum(n) AS positive_share"),
+            F.expr("sum(negative) / sum(n) AS negative_share"),
+        ),
         gifs.top_gifs(gifs.gif_uses(chat.resolved_links), size=1).selectExpr("author", "gif_url AS top_gif"),
-        entities.author_clouds(chat.tag(prepared, tagger), size=1).selectExpr("author", "entity AS top_entity"),
+        entities.author_clouds(chat.session_entities(tagger), size=1).selectExpr("author", "entity AS top_entity"),
     ]
     return reduce(lambda profile, facet: profile.join(facet, "author", "left"), facets).fillna(0, ["sessions"])
+
+
+def requested_author_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChatSettings = DEFAULTS,
+    size: int = REQUESTED_LIST_SIZE,
+    tagger: Tagger | None = None,
+) -> DataFrame:
+    """Write a report of active hours, GIFs and entities for each of ``settings.authors``, in place of their last.
+
+    Only those authors' messages are read. The stored reports of other authors stay.
+    """
+    settings = for_listed_authors(settings)
+    chat = Chat(spark, data_dir, settings)
+    kept = measure_sessions(chat.stored, settings.rule).where(F.col("n_words") >= settings.min_words)
+    by_hour = F.row_number().over(Window.partitionBy("author").orderBy("hour_of_day"))
+    sections = {
+        "hour": (activity.hourly_activity(kept).withColumn("place", by_hour), "string(hour_of_day)", "sessions"),
+        "gif": (gifs.top_gifs(gifs.gif_uses(chat.resolved_links), size), "gif_url", "uses"),
+        "entity": (entities.author_clouds(chat.session_entities(tagger), size), "entity", "mentions"),
+    }
+    rows = [
+        ranked.selectExpr("author", f"'{section}' AS section", "place", f"{item} AS item", f"{count} AS n")
+        for section, (ranked, item, count) in sections.items()
+    ]
+    path = output_path(spark, output_dir, "author_reports")
+    update_author_reports(materialize(reduce(DataFrame.union, rows)), path, settings.authors)
+    return read_author_reports(spark, path).where(F.col("author").isin(list(settings.authors)))
+
+
+def compare_model_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ChatSettings = NEGATIVE_BEFORE_POSITIVE,
+    model: SentimentModel | None = None,
+    tagger: Tagger | None = None,
+    model_inputs: tuple[str, str] = ("plain", "prepared"),
+    tagger_inputs: tuple[str, str] = ("plain", "prepared"),
+) -> DataFrame:
+    """Show what lemmas and the removal of stop words change, by running both models on two texts of each session.
+
+    The texts to choose from are ``written``, ``plain``, which is that in lower case, and ``prepared``.
+    """
+    chat = Chat(spark, data_dir, settings)
+    texts = chat.glossary().with_normalized(chat.kept.select(*STRETCH_KEY, "content"), "prepared")
+    texts = texts.selectExpr(*STRETCH_KEY, "content AS written", "lower(content) AS plain", "prepared")
+    annotated = texts.select(*STRETCH_KEY, *dict.fromkeys([*model_inputs, *tagger_inputs]))
+    for text in model_inputs:
+        labelled = chat.classify(annotated, model, text).withColumnRenamed("sentiment_label", f"{text}_label")
+        annotated = labelled.drop("sentiment", "confidence")
+    for text in tagger_inputs:
+        annotated = chat.tag(annotated, tagger, text).withColumnRenamed("entities", f"{text}_entities")
+    return annotated.groupBy([f"{text}_label" for text in model_inputs]).agg(
+        F.count("*").alias("sessions"),
+        *(F.expr(f"sum(size({text}_entities)) AS {text}_mentions") for text in tagger_inputs),
+        F.expr("count_if({}_entities = {}_entities) AS same_entities".format(*tagger_inputs)),
+    )

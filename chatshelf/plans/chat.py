@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chatshelf.operators import entities, gifs, sentiment, sessions, words
+from chatshelf.operators import entities, gifs, profanity, sentiment, sessions, words
+from chatshelf.operators.glossary import Glossary
 from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.runtime.scratch import materialize
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.word_lists import read_lexicon
@@ -15,7 +16,7 @@ from chatshelf.sources.word_lists import read_lexicon
 
 @dataclass
 class Chat:
-    """Lazy frames over the chat in a data folder. Nothing is computed until a job asks for a result."""
+    """The stages of the chat in a data folder. Each is set up when a job first asks for it."""
 
     spark: SparkSession
     data_dir: str
@@ -27,8 +28,9 @@ class Chat:
 
     @cached_property
     def messages(self) -> DataFrame:
-        """The raw messages."""
-        return self.table("messages")
+        """The raw messages of the chosen authors."""
+        messages, authors = self.table("messages"), self.settings.authors
+        return messages if authors is None else messages.where(messages["author"].isin(list(authors)))
 
     @cached_property
     def stop_words(self) -> DataFrame:
@@ -67,6 +69,11 @@ class Chat:
         """The cleaned messages."""
         return self.settings.clean(use_all_cores(self.messages))
 
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The cleaned messages as a scratch table, so that a job with several passes cleans them once."""
+        return materialize(self.cleaned)
+
     @cached_property
     def session_sizes(self) -> DataFrame:
         """All sessions, without their text."""
@@ -75,37 +82,81 @@ class Chat:
     @cached_property
     def merged(self) -> DataFrame:
         """All sessions, with their text."""
-        return sessions.merge_sessions(self.cleaned, self.settings.rule)
+        return sessions.merge_sessions(self.stored, self.settings.rule)
 
     @cached_property
     def kept(self) -> DataFrame:
         """The sessions that have enough words."""
         return sessions.drop_short_sessions(self.merged, self.settings.min_words)
 
+    @cached_property
+    def kept_pieces(self) -> DataFrame:
+        """The messages of the kept sessions, in pieces."""
+        return sessions.session_pieces(self.stored, self.settings.rule, self.settings.min_words)
+
+    def glossary(self, *traits: DataFrame) -> Glossary:
+        """The lemmas of the chat's words, with some traits."""
+        return Glossary(self.stored, self.stop_words, self.lemmas, traits)
+
     def normalize(self, kept: DataFrame) -> DataFrame:
         """Reduce the text of merged sessions to lemmas without stop words."""
-        texts = kept.select(*sessions.SESSION_KEY, "created_at", "content")
-        return words.normalize_texts(texts, self.stop_words, self.lemmas)
+        return self.glossary().with_normalized(kept.select(*sessions.STRETCH_KEY, "created_at", "content"))
 
     @cached_property
     def prepared(self) -> DataFrame:
         """The kept sessions, normalized. They keep their key, so annotating them takes no further shuffle."""
         return self.normalize(self.kept)
 
-    @cached_property
-    def prepared_words(self) -> DataFrame:
-        """Each ``word`` of the prepared sessions with its session's key, and a null word for each one removed.
+    def prepared_words(self, *traits: DataFrame) -> DataFrame:
+        """Each ``word`` of the prepared sessions with its piece and traits, and a null word for each one removed.
 
         The words come straight from the messages, so no session's text is ever put together.
         """
-        attached = sessions.attach_sessions(self.cleaned, self.settings.rule)
-        kept = attached.where(F.col("session_words") >= self.settings.min_words).drop("id", "session_words")
-        return words.normalized_words(kept, self.stop_words, self.lemmas)
+        return self.glossary(*traits).words(self.kept_pieces)
+
+    def marked_words(self) -> DataFrame:
+        """The prepared words, and whether each is obscene."""
+        return self.prepared_words(profanity.lexicon_words(self.lexicon))
 
-    def classify(self, texts: DataFrame, model: sentiment.SentimentModel | None = None) -> DataFrame:
-        """Add each text's sentiment, by the table ``sentiment_weights`` unless a model is given."""
-        return sentiment.classify(texts, self.table("sentiment_weights") if model is None else model)
+    def model_or_default(self, model: sentiment.SentimentModel | None) -> sentiment.SentimentModel:
+        """A caller's sentiment model, or the table ``sentiment_weights``."""
+        return self.table("sentiment_weights") if model is None else model
 
-    def tag(self, texts: DataFrame, tagger: entities.Tagger | None = None) -> DataFrame:
-        """Add each text's entities, by the table ``entity_phrases`` unless a tagger is given."""
-        return entities.with_entities(texts, self.table("entity_phrases") if tagger is None else tagger)
+    def tagger_or_default(self, tagger: entities.Tagger | None) -> entities.Tagger:
+        """A caller's tagger, or the table ``entity_phrases``."""
+        return self.table("entity_phrases") if tagger is None else tagger
+
+    def classify(
+        self, texts: DataFrame, model: sentiment.SentimentModel | None = None, text: str = "content"
+    ) -> DataFrame:
+        """Add the sentiment of a text column."""
+        return sentiment.classify(texts, self.model_or_default(model), text, self.settings.class_order)
+
+    def tag(self, texts: DataFrame, tagger: entities.Tagger | None = None, text: str = "content") -> DataFrame:
+        """Add the entities of a text column."""
+        return entities.with_entities(texts, self.tagger_or_default(tagger), text)
+
+    def session_moods(self, model: sentiment.SentimentModel | None = None, count_hits: bool = False) -> DataFrame:
+        """Each prepared session's sentiment and, on request, its ``hits`` and ``words``.
+
+        A table of word weights is applied piece by piece. Only a model that reads texts gets whole sessions.
+        """
+        model, order = self.model_or_default(model), self.settings.class_order
+        if not isinstance(model, DataFrame):
+            texts = profanity.with_hits(self.prepared, self.lexicon) if count_hits else self.prepared
+            return self.classify(texts, model)
+        traits, counts = [sentiment.word_weights(model)], {}
+        if count_hits:
+            traits, counts = [*traits, profanity.lexicon_words(self.lexicon)], profanity.hit_measures()
+        return sentiment.with_labels(sentiment.session_scores(self.prepared_words(*traits), order, **counts), order)
+
+    def session_entities(self, tagger: entities.Tagger | None = None, one_row_each: bool = False) -> DataFrame:
+        """The prepared sessions' ``entities``: all mentions in any number of rows, or a row with at least one of each.
+
+        A table of phrases is applied piece by piece. Only a tagger that reads texts gets whole sessions.
+        """
+        tagger = self.tagger_or_default(tagger)
+        if not isinstance(tagger, DataFrame):
+            return self.tag(self.prepared, tagger)
+        tagged = entities.session_entities(self.prepared_words(entities.name_words(tagger)), tagger)
+        return entities.entity_sets(tagged) if one_row_each else tagged

@@ -1,8 +1,7 @@
 """The whole chat analysis as one run that can be continued after a stop."""
 
-import logging
-from collections.abc import Callable
-from functools import partial, reduce
+import uuid
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,9 @@ from chatshelf.runtime.partitioning import use_all_cores
 from chatshelf.runtime.scratch import materialize, scratch_path
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.author_reports import publish_author_reports, read_author_reports
-from chatshelf.sources.tables import check_tables, table_path
-from chatshelf.sources.versions import VersionedFolder, publish_table, read_published_table
-
-log = logging.getLogger(__name__)
+from chatshelf.sources.run_outputs import RunOutputs
+from chatshelf.sources.tables import check_tables, table_fingerprints
+from chatshelf.sources.versions import read_published_table
 
 NEEDED_COLUMNS = {
     "messages": ("id", "author", "content", "created_at"),
@@ -48,37 +46,30 @@ def chat_analysis_run(
     """Produce and store all seven chat reports, each in a folder of its name, and sum each up in one row.
 
     An output that was finished from the same input files and settings is kept, so starting a stopped
-    run again does only what is missing. A caller's own models cannot be compared: when they change,
-    pass another ``run_name``.
+    run again does only what is missing. A caller's own models cannot be compared, so their reports are made anew
+    each time, unless a ``run_name`` vouches that they are those of the earlier run of that name.
     """
     replaced = {"profanity_lines": settings.lexicon_file, "sentiment_weights": model, "entity_phrases": tagger}
     needed = {name: columns for name, columns in NEEDED_COLUMNS.items() if replaced.get(name) is None}
     check_tables(spark, data_dir, needed)
-    inputs = [*(table_path(spark, data_dir, name) for name in needed), *filter(None, [settings.lexicon_file])]
-    identity = repr((run_name, settings, [fingerprint(spark, path) for path in inputs]))
+    lexicon = settings.lexicon_file and fingerprint(spark, settings.lexicon_file)
+    identity = repr((run_name, settings, table_fingerprints(spark, data_dir, needed), lexicon))
 
-    run = _Run(Chat(spark, data_dir, settings), output_dir or scratch_path(spark, "chat-analysis"), identity)
+    run = _Run(Chat(spark, data_dir, settings), output_dir or scratch_path(spark, "chat-analysis"), identity, run_name)
     run_together(spark, run.store_leaderboards, partial(run.store_text_reports, model, tagger))
     return run.summary()
 
 
-class _Run:
-    """The outputs of one run. Each is published under the run's ``identity``, which is how it is known as finished."""
-
-    def __init__(self, chat: Chat, output_dir: str, identity: str):
-        self.chat, self.spark, self.output_dir, self.identity = chat, chat.spark, output_dir, identity
-
-    def path(self, output: str) -> str:
-        return f"{self.output_dir}/{output}"
+class _Run(RunOutputs):
+    """The seven outputs of a chat analysis."""
 
-    def is_due(self, output: str) -> bool:
-        due = not VersionedFolder(self.spark, self.path(output)).ends_with(self.identity)
-        log.info("%s: %s", output, "to be computed" if due else "already finished")
-        return due
+    def __init__(self, chat: Chat, output_dir: str, identity: str, run_name: str):
+        super().__init__(chat.spark, output_dir, identity)
+        self.chat, self.run_name = chat, run_name
 
-    def store_table(self, output: str, compute: Callable[[], DataFrame]) -> None:
-        if self.is_due(output):
-            publish_table(compute(), self.path(output), self.identity)
+    def made_by(self, model: SentimentModel | Tagger | None) -> RunOutputs:
+        """The outputs of a model. Those of a caller's model in a run without a name are like no earlier ones."""
+        return self if model is None or self.run_name else RunOutputs(self.spark, self.output_dir, uuid.uuid4().hex)
 
     def store_leaderboards(self) -> None:
         if self.is_due("gif_leaderboards"):
@@ -94,22 +85,22 @@ class _Run:
             return sentiment.author_moods(self.chat.classify(sessions, model))
 
         def hits() -> DataFrame:
-            return profanity.rank_authors(profanity.author_hits(explode_words(sessions), self.chat.lexicon))
+            marked = profanity.mark_hits(explode_words(sessions), self.chat.lexicon)
+            return profanity.rank_authors(profanity.author_hits(marked))
 
         run_together(
             self.spark,
             partial(self.store_entity_reports, sessions, tagger),
-            partial(self.store_table, "sentiment_report", moods),
+            partial(self.made_by(model).store_table, "sentiment_report", moods),
             partial(self.store_table, "profanity_report", hits),
             partial(self.store_table, "hourly_activity", lambda: activity.hourly_activity(sessions)),
         )
 
     def store_entity_reports(self, sessions: DataFrame, tagger: Tagger | None) -> None:
         reports = {"entity_ranking": entities.rank_entities, "author_entity_clouds": entities.author_clouds}
-        if due := [output for output in reports if self.is_due(output)]:
-            tagged = materialize(self.chat.tag(sessions, tagger).select("author", "entities"))
-            for output in due:
-                publish_table(reports[output](tagged), self.path(output), self.identity)
+        tagged = cache(lambda: materialize(self.chat.tag(sessions, tagger).select("author", "entities")))
+        for output, report in reports.items():
+            self.made_by(tagger).store_table(output, lambda report=report: report(tagged()))
 
     def summary(self) -> DataFrame:
         outputs = {

@@ -1,9 +1,8 @@
 """Jobs on the GIFs that the chat's members post. They read ``messages`` and ``link_pages``."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatshelf.operators import gifs
 from chatshelf.plans.chat import Chat
@@ -12,7 +11,7 @@ from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.author_reports import OWN_FOLDERS, SHARED_FOLDERS, publish_author_reports, read_author_reports
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import publish_table
-from chatshelf.sources.web_pages import Fetcher, fetch_pages, http_get
+from chatshelf.sources.web_pages import CONNECTIONS, Fetcher, fetch_pages, http_get
 
 # The authors whom a per-author job covers unless it is given a list.
 REGULARS = ("user1", "user2", "user3", "user4", "user5", "user6", "user7", "user8", "user9")
@@ -34,10 +33,11 @@ def gif_leaderboards(
     output_dir: str | None = None,
     settings: ChatSettings = DEFAULTS,
     folder_digits: int = SHARED_FOLDERS,
+    size: int = gifs.LEADERBOARD_SIZE,
 ) -> DataFrame:
     """Write each author's report of their 20 most used GIFs, in place of any earlier reports."""
     path = output_path(spark, output_dir, "gif_leaderboards")
-    reports = gifs.leaderboards(gifs.gif_uses(Chat(spark, data_dir, settings).resolved_links))
+    reports = gifs.leaderboards(gifs.gif_uses(Chat(spark, data_dir, settings).resolved_links), size)
     publish_author_reports(reports, path, folder_digits)
     return read_author_reports(spark, path)
 
@@ -50,12 +50,15 @@ def gif_report_folders(
     return reports.select("author", "place", "uses", "markup")
 
 
-def listed_author_gif_totals(
-    spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, authors: Sequence[str] = REGULARS
-) -> DataFrame:
+def for_listed_authors(settings: ChatSettings) -> ChatSettings:
+    """These settings, restricted to the regulars unless they list authors already."""
+    return replace(settings, authors=REGULARS) if settings.authors is None else settings
+
+
+def listed_author_gif_totals(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Count the GIF messages, links and different images of each listed author, with zeros for those without."""
-    resolved = Chat(spark, data_dir, settings).resolved_links
-    return gifs.author_gif_totals(resolved.where(F.col("author").isin(list(authors))), authors)
+    settings = for_listed_authors(settings)
+    return gifs.author_gif_totals(Chat(spark, data_dir, settings).resolved_links, settings.authors)
 
 
 def gif_popularity(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
@@ -75,7 +78,11 @@ def fetch_link_pages(
     output_dir: str | None = None,
     settings: ChatSettings = DEFAULTS,
     fetch: Fetcher = http_get,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """Fetch every distinct posted link over HTTP and store the answers, failures included, as ``link_pages`` rows."""
-    pages = fetch_pages(Chat(spark, data_dir, settings).links, fetch)
-    return publish_table(pages, output_path(spark, output_dir, "link_pages"))
+    """Fetch every distinct posted link over HTTP and add the answers, failures included, to ``link_pages``.
+
+    Earlier fetches stay, so a failure never costs a link its image. Returns the fetches of this run.
+    """
+    pages = fetch_pages(Chat(spark, data_dir, settings).links, fetch, connections)
+    return publish_table(pages, output_path(spark, output_dir, "link_pages"), full=False)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from chatshelf.operators import activity
 from chatshelf.operators.messages import local_time
 from chatshelf.operators.moments import shape_aggregates
-from chatshelf.operators.ranking import number_rows, top_rows
-from chatshelf.operators.sessions import measure_sessions_per_gap, number_sessions
+from chatshelf.operators.ranking import number_rows
+from chatshelf.operators.sessions import measure_sessions_per_gap, newest_sessions, number_sessions
 from chatshelf.plans.chat import Chat
 from chatshelf.runtime.literals import listed
 from chatshelf.settings import DEFAULTS, ChatSettings
@@ -21,8 +21,8 @@ GAP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def parse_message_times(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Show each message's time text beside the local time and hour it is read as, null if it is invalid."""
-    local = local_time(F.col("created_at"), settings.utc_offset_hours).alias("created_at")
-    times = Chat(spark, data_dir).messages.select("id", F.col("created_at").alias("raw_time"), local)
+    local = local_time(F.col("created_at"), settings.utc_offset_hours, settings.time_formats).alias("created_at")
+    times = Chat(spark, data_dir, settings).messages.select("id", F.col("created_at").alias("raw_time"), local)
     return times.withColumn("hour_of_day", F.hour("created_at"))
 
 
@@ -40,7 +40,7 @@ def sort_messages_by_author(spark: SparkSession, data_dir: str, settings: ChatSe
 
 def assign_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Give every cleaned message the number of its session among its author's."""
-    return number_sessions(Chat(spark, data_dir, settings).cleaned, settings.rule)
+    return number_sessions(Chat(spark, data_dir, settings).stored, settings.rule)
 
 
 def merge_sessions(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
@@ -57,9 +57,7 @@ def latest_sessions(
     spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS, size: int = 100
 ) -> DataFrame:
     """List the newest sessions that have enough words, as they were written."""
-    kept = Chat(spark, data_dir, settings).kept.select("author", "content", "created_at")
-    order = [F.desc_nulls_last("created_at"), F.asc_nulls_last("author"), "content"]
-    return top_rows(kept, order, size).select("place", *kept.columns)
+    return newest_sessions(Chat(spark, data_dir, settings).stored, size, settings.rule, settings.min_words)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:

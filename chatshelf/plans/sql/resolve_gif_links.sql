@@ -1,2 +1,2 @@
--- uses: posted_gif_links, link_targets
-SELECT id, author, link, gif_url FROM posted_gif_links LEFT JOIN link_targets ON link = url
+-- uses: gif_link_candidates, link_targets
+SELECT id, author, link, gif_url FROM gif_link_candidates LEFT JOIN link_targets ON link = url

@@ -6,5 +6,4 @@ FROM (
         regexp_extract_all(lower(content), '[^${space}]+') AS words,
         (SELECT list(word) FROM word_lists WHERE list_name = 'stop') AS stop_list
     FROM texts_without_punctuation
-    WHERE content IS NOT NULL
 )

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from chatshelf.functions import links, scores, text, times
 from chatshelf.operators import entities, gifs, profanity, sentiment, words
 from chatshelf.operators.ranking import number_rows
-from chatshelf.operators.sessions import SESSION_KEY
-from chatshelf.plans.annotations import extract_entities
+from chatshelf.operators.sessions import STRETCH_KEY
+from chatshelf.plans.annotations import author_entity_clouds, sentiment_report
 from chatshelf.plans.chat import Chat
 from chatshelf.plans.gifs import REGULARS
+from chatshelf.plans.numeric import sample_skewness_kurtosis
+from chatshelf.plans.sessions import parse_message_times
 from chatshelf.plans.words import PREPARED_SCHEMA, publish_prepared_sessions
 from chatshelf.runtime.partitioning import use_all_cores
 from chatshelf.runtime.scratch import output_path
+from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.csv_files import read_csv
 from chatshelf.sources.versions import VersionedFolder
 
@@ -86,9 +89,10 @@ def texts_without_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each message in lower case, without punctuation and stop words."""
+    """Show each message in lower case, without punctuation and stop words. A missing text stays missing."""
     chat = Chat(spark, data_dir)
-    return words.normalize_texts(use_all_cores(chat.messages).select("id", "content").dropna(), chat.stop_words)
+    texts = use_all_cores(chat.messages).selectExpr("id", "content IS NULL AS is_missing", "content")
+    return words.normalize_texts(texts, chat.stop_words).selectExpr("id", "if(is_missing, NULL, content) AS content")
 
 
 def message_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +111,20 @@ def message_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return Chat(spark, data_dir).messages.select("id", times.parse_utc_time(F.col("created_at")).alias("utc_time"))
 
 
-def posted_gif_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the first GIF link of each message that mentions the host."""
-    return Chat(spark, data_dir).links
+def message_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each message's time after the shift to the local clock."""
+    return parse_message_times(spark, data_dir).select("id", "created_at")
+
+
+def message_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the local hour in which each message was sent."""
+    return parse_message_times(spark, data_dir).select("id", "hour_of_day")
+
+
+def posted_gif_links(spark: SparkSession, data_dir: str, host: str = links.GIF_HOST) -> DataFrame:
+    """Extract the first GIF link of each message, null where it has none."""
+    link = links.first_link(F.col("content"), host).alias("link")
+    return Chat(spark, data_dir).messages.select("id", "author", link)
 
 
 def page_image_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +157,7 @@ def sessions_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatized_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the kept sessions as lemmas, before punctuation and stop words are removed."""
     chat = Chat(spark, data_dir)
-    sessions = chat.kept.select(*SESSION_KEY, "created_at", "content")
+    sessions = chat.kept.select(*STRETCH_KEY, "created_at", "content")
     return words.lemmatize_texts(sessions, chat.table("word_forms")).select("author", "content", "created_at")
 
 
@@ -160,33 +175,78 @@ def stop_word_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.stop_words.join(counts.select("word", "occurrences"), "word", "left").fillna(0)
 
 
+def lexicon_entries(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
+    """List the distinct words of the profanity lexicon, trimmed and in lower case."""
+    return Chat(spark, data_dir, settings).lexicon
+
+
 def session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and the obscene words of every prepared session."""
-    chat = Chat(spark, data_dir)
-    return profanity.session_hits(chat.prepared_words, chat.lexicon).drop("matched")
+    return profanity.session_hits(Chat(spark, data_dir).marked_words()).drop("matched")
 
 
 def author_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each author's obscene words and words, and divide them, without ranking the authors."""
-    chat = Chat(spark, data_dir)
-    return profanity.author_hits(chat.prepared_words, chat.lexicon)
+    return profanity.author_hits(Chat(spark, data_dir).marked_words())
+
+
+def author_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each author's obscene words."""
+    return author_hit_rates(spark, data_dir).select("author", "hits")
+
+
+def author_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the words of each author's prepared sessions."""
+    by_author = Chat(spark, data_dir).prepared_words().dropna(subset="author").groupBy("author")
+    return by_author.agg(F.count("word").alias("words"))
 
 
 def sentiment_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the probability of each mood for every prepared session, and the class that wins."""
     chat = Chat(spark, data_dir)
-    scored = sentiment.with_scores(chat.prepared, chat.table("sentiment_weights"))
-    chances = [F.col("chances")[number].alias(f"p_{mood}") for mood, number in sentiment.MOODS.items()]
+    scored = sentiment.session_scores(chat.prepared_words(sentiment.word_weights(chat.table("sentiment_weights"))))
+    chances = [F.col("chances")[sentiment.CLASS_ORDER.index(mood)].alias(f"p_{mood}") for mood in sentiment.MOODS]
     winner = scores.argmax(F.col("scores")).alias("sentiment")
     scored = scored.withColumn("chances", scores.softmax(F.col("scores")))
     return scored.select("author", "created_at", *chances, winner)
 
 
+def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each prepared session's class number and the label that stands for it."""
+    return Chat(spark, data_dir).session_moods().select("author", "created_at", "sentiment", "sentiment_label")
+
+
+def author_mood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross authors with moods, and count their sessions."""
+    return sentiment_report(spark, data_dir).select("author", *sentiment.MOODS)
+
+
+def author_mood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the share of each mood among each author's sessions."""
+    return sentiment_report(spark, data_dir).select("author", *(f"{mood}_share" for mood in sentiment.MOODS))
+
+
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every mention of an entity with its session's author and time."""
-    return extract_entities(spark, data_dir).select("author", "created_at", F.explode("entities").alias("entity"))
+    tagged = Chat(spark, data_dir).session_entities()
+    return tagged.select("author", "created_at", F.explode("entities").alias("entity"))
 
 
 def author_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each author's mentions of each entity, without a limit."""
-    return entities.count_mentions(extract_entities(spark, data_dir), "author")
+    return entities.count_mentions(Chat(spark, data_dir).session_entities(), "author")
+
+
+def author_entity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale the mentions of each author's top entities by those of their first."""
+    return author_entity_clouds(spark, data_dir).select("author", "entity", "weight")
+
+
+def sample_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the skewness of each sample."""
+    return sample_skewness_kurtosis(spark, data_dir).select("sample_id", "skewness")
+
+
+def sample_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the excess kurtosis of each sample."""
+    return sample_skewness_kurtosis(spark, data_dir).select("sample_id", "kurtosis")

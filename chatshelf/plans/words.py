@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.functions.text import has_words, tokenize
-from chatshelf.models.language import ending_analyzer
 from chatshelf.operators import vocabulary
 from chatshelf.operators.inference import ModelLoader
 from chatshelf.operators.ranking import sort_evenly
 from chatshelf.operators.sessions import drop_short_sessions
+from chatshelf.operators.spelling import correct_words
 from chatshelf.operators.words import count_words
 from chatshelf.plans.chat import Chat
 from chatshelf.runtime.files import write_json
-from chatshelf.runtime.scratch import output_path
+from chatshelf.runtime.scratch import materialize, output_path
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.csv_files import write_csv
 from chatshelf.sources.versions import VersionedFolder, publish_table
@@ -69,8 +69,16 @@ def word_lists(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFA
 def session_vocabulary(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """List every word that reaches lemmatization with its counts and lemma, to show the dictionary's gaps."""
     chat = Chat(spark, data_dir, settings)
-    coverage = vocabulary.dictionary_coverage(chat.kept, chat.table("word_forms"))
-    return coverage.selectExpr("word", "occurrences", "texts AS sessions", "parses", "lemma")
+    counts = vocabulary.session_word_counts(chat.kept_pieces)
+    return vocabulary.dictionary_coverage(counts, chat.table("word_forms")).select(*counts.columns, "parses", "lemma")
+
+
+def correct_spelling(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
+    """Find for each word that the dictionary lacks the nearest known word within two edits, and its lemma."""
+    chat = Chat(spark, data_dir, settings)
+    words = chat.kept_pieces.select(F.explode_outer(tokenize(F.lower("content"))).alias("word")).dropna()
+    counts = materialize(words.groupBy("word").agg(F.count("*").alias("occurrences")))
+    return correct_words(counts, chat.table("word_forms"))
 
 
 def analyze_vocabulary(
@@ -81,7 +89,7 @@ def analyze_vocabulary(
     analyzer: ModelLoader | None = None,
 ) -> DataFrame:
     """Store a ``word_forms`` table for the chat's words. Without an analyzer, lemmas are guessed from endings."""
-    word_forms = vocabulary.analyze_words(Chat(spark, data_dir, settings).cleaned, analyzer or ending_analyzer())
+    word_forms = vocabulary.analyze_words(Chat(spark, data_dir, settings).cleaned, analyzer)
     return publish_table(word_forms, output_path(spark, output_dir, "word_forms"))
 
 
@@ -95,19 +103,19 @@ def guess_unknown_lemmas(spark: SparkSession, data_dir: str, settings: ChatSetti
 
 def author_keywords(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Find the 20 words that are most characteristic of each author, by TF-IDF."""
-    return vocabulary.author_keywords(Chat(spark, data_dir, settings).prepared_words)
+    return vocabulary.author_keywords(Chat(spark, data_dir, settings).prepared_words())
 
 
 def frequent_words(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Find in bounded memory the lemmas that make up 0.2% of all words: topics, or candidates for the stop list."""
-    return vocabulary.frequent_words(Chat(spark, data_dir, settings).prepared_words)
+    return vocabulary.frequent_words(Chat(spark, data_dir, settings).prepared_words())
 
 
 def author_variety(spark: SparkSession, data_dir: str, settings: ChatSettings = DEFAULTS) -> DataFrame:
     """Estimate in bounded memory how many different GIFs and words each author uses. Also reads ``link_pages``."""
     chat = Chat(spark, data_dir, settings)
     images = vocabulary.estimate_variety(chat.resolved_links, "author", "gif_url")
-    words = vocabulary.estimate_variety(chat.prepared_words, "author", "word")
+    words = vocabulary.estimate_variety(chat.prepared_words(), "author", "word")
     return (
         chat.messages.select("author")
         .dropna()

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 
 from chatshelf.functions.links import GIF_HOST
 from chatshelf.functions.text import CHAT_ALPHABET
-from chatshelf.functions.times import LOCAL_UTC_OFFSET_HOURS
+from chatshelf.functions.times import LOCAL_UTC_OFFSET_HOURS, TIME_FORMATS
 from chatshelf.operators.messages import clean_messages
+from chatshelf.operators.sentiment import CLASS_ORDER
 from chatshelf.operators.sessions import MIN_SESSION_WORDS, SESSION_GAP_SECONDS, SessionRule
 from chatshelf.operators.words import CHAT_STOP_WORDS
 
 
 @dataclass(frozen=True)
 class ChatSettings:
-    """The settings of all chat jobs. Without ``lexicon_file`` the table ``profanity_lines`` is used."""
+    """The settings of all chat jobs.
+
+    Without ``lexicon_file`` the table ``profanity_lines`` is used. ``authors`` restricts a batch job to their
+    messages. ``time_formats`` are tried in order (see ``functions.times``), and ``class_order`` gives the mood
+    of each score of the sentiment model.
+    """
 
     gif_host: str = GIF_HOST
     alphabet: str = CHAT_ALPHABET
@@ -25,15 +31,18 @@ class ChatSettings:
     language: str = "russian"
     extra_stop_words: tuple[str, ...] = CHAT_STOP_WORDS
     lexicon_file: str | None = None
+    authors: tuple[str, ...] | None = None
+    time_formats: tuple[str, ...] = TIME_FORMATS
+    class_order: tuple[str, ...] = CLASS_ORDER
 
     @property
     def rule(self) -> SessionRule:
         """When a pause ends a session."""
         return SessionRule(self.gap_seconds, self.wrap_days)
 
-    def clean(self, messages: DataFrame) -> DataFrame:
-        """Clean raw messages with this chat's alphabet and clock."""
-        return clean_messages(messages, self.alphabet, self.utc_offset_hours)
+    def clean(self, messages: DataFrame, *also: str) -> DataFrame:
+        """Clean raw messages with this chat's alphabet and clock, and ``also`` keep some other columns."""
+        return clean_messages(messages, self.alphabet, self.utc_offset_hours, self.time_formats, also)
 
 
 DEFAULTS = ChatSettings()

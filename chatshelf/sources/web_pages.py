@@ -1,6 +1,5 @@
 """Fetching the pages behind links, from the executors."""
 
-import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -17,7 +16,8 @@ from chatshelf.sources.tables import SCHEMAS
 Fetcher = Callable[[str], tuple[int, str | None]]
 
 TIMEOUT_SECONDS = 10
-CONNECTIONS_PER_TASK = 8
+# Links mostly lead to one host, so this is how many requests that host gets at once.
+CONNECTIONS = 32
 
 # Pages that a task holds in memory before it hands them to Spark.
 _PAGES_PER_BATCH = 256
@@ -34,25 +34,27 @@ def http_get(url: str) -> tuple[int, str]:
         return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
-def fetch_pages(links: DataFrame, fetch: Fetcher = http_get, connections: int = CONNECTIONS_PER_TASK) -> DataFrame:
-    """Fetch each distinct ``link`` once, giving rows of ``link_pages``. Without an answer the status is null.
+def fetch_pages(links: DataFrame, fetch: Fetcher = http_get, connections: int = CONNECTIONS) -> DataFrame:
+    """Fetch each distinct ``link`` once, giving rows of ``link_pages``. If the fetcher fails the status is null.
 
-    Every action on the result fetches again, so store it before using it.
+    The whole cluster opens at most ``connections`` at a time. Every action on the result fetches again, so store
+    it before using it.
     """
+    tasks = min(connections, shuffle_tasks(links))
 
     def attempt(url: str) -> tuple:
         try:
             status, html = fetch(url)
-        except (OSError, ValueError, LookupError, http.client.HTTPException):
+        except Exception:
             status, html = None, None
         return url, datetime.now(UTC).replace(tzinfo=None), status, html
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(connections) as pool:
+        with ThreadPoolExecutor(connections // tasks) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _PAGES_PER_BATCH):
                     pages = pool.map(attempt, batch["link"][start : start + _PAGES_PER_BATCH])
                     yield pd.DataFrame(pages, columns=["url", "fetched_at", "http_status", "html"])
 
     distinct = links.select("link").dropna().distinct()
-    return distinct.repartition(shuffle_tasks(links), "link").mapInPandas(fetch_batches, SCHEMAS["link_pages"])
+    return distinct.repartition(tasks, "link").mapInPandas(fetch_batches, SCHEMAS["link_pages"])

@@ -1,7 +1,7 @@
 """Sessions and activity, kept current as new and late messages arrive.
 
 A late message can extend a session at either end, land inside it or bridge two. Each batch therefore
-reopens the stored sessions near its messages, forms sessions from both, and replaces the former by
+reopens the stored spans near its messages, forms sessions from both, and replaces the former by
 the latter. Spark's ``session_window`` would need a watermark and drop what comes after it.
 """
 
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from chatshelf.operators.activity import session_hours
 from chatshelf.operators.messages import CLEANED_SCHEMA
-from chatshelf.operators.sessions import SessionRule, group_messages, is_loner, merge_spans, message_spans, session_text
+from chatshelf.operators.sessions import SessionRule, is_loner, merge_spans, merged_messages, message_spans
 from chatshelf.runtime.scratch import materialize, materialize_with_totals
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.stored_table import StoredTable
 from chatshelf.streaming.job import IncrementalJob
 
 _KEY = ["author", "started_at"]
-_SPAN_SCHEMA = "author string, started_at timestamp_ntz, created_at timestamp_ntz, n_messages bigint"
+_SPAN_SCHEMA = "author string, started_at timestamp_ntz, created_at timestamp_ntz, n_messages bigint, n_words bigint"
 _SESSION_COLUMNS = ["author", "content", "started_at", "created_at", "n_messages"]
 
 
@@ -30,7 +30,7 @@ def _incremental_rule(settings: ChatSettings) -> SessionRule:
 def _stage(messages: DataFrame, rule: SessionRule) -> tuple[DataFrame, Column]:
     """Materialize a batch. Also returns a filter for the stored sessions whose time it comes close to.
 
-    A session only grows, so whatever supersedes a row that passes the filter passes it too.
+    A session only grows, so any span that supersedes one that passes the filter passes it too.
     """
     reach = F.expr(f"INTERVAL {rule.gap_seconds + 1} SECONDS")
     period = {"earliest": F.min("created_at") - reach, "latest": F.max("created_at") + reach}
@@ -39,49 +39,64 @@ def _stage(messages: DataFrame, rule: SessionRule) -> tuple[DataFrame, Column]:
     return staged, (F.col("created_at") >= earliest) & (F.col("started_at") <= latest)
 
 
+def _slots_of_span(rule: SessionRule, margin: int = 0) -> Column:
+    first, last = rule.slot(F.col("started_at")), rule.slot(F.col("created_at"))
+    return F.explode(F.sequence(first - margin, last + margin)).alias("slot")
+
+
 def _sessions_near(table: StoredTable, messages: DataFrame, in_period: Column, rule: SessionRule) -> DataFrame:
     """The stored sessions that cover or border on a slot in which their author has one of the messages."""
     if table.is_new():
         return table.read()
+    stored = table.changes(near=messages).where(in_period | F.col("_deleted"))
     busy = messages.select("author", rule.slot(F.col("created_at")).alias("slot")).distinct()
-    slots = F.sequence(rule.slot(F.col("started_at")) - 1, rule.slot(F.col("created_at")) + 1)
-    covered = table.changes().where(in_period).select(*_KEY, F.explode(slots).alias("slot"))
-    return materialize(table.read(covered.join(busy, ["author", "slot"], "left_semi").select(_KEY), in_period))
+    touched = stored.select(*_KEY, _slots_of_span(rule, margin=1)).join(busy, ["author", "slot"], "left_semi")
+    return materialize(table.current_rows(stored.join(touched, _KEY, "left_semi")))
 
 
-def _replacing(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes that delete the old rows and store the new ones."""
-    return old.withColumn("_deleted", F.lit(True)).union(new.select(*old.columns, F.lit(False)))
+def _span_changes(table: StoredTable, arrived: DataFrame, in_period: Column, rule: SessionRule) -> DataFrame:
+    """What to store for the spans of some dated messages: the sessions they touch deleted, and the new ones."""
+    reopened = _sessions_near(table, arrived, in_period, rule)
+    merged = merge_spans(arrived.unionByName(reopened, allowMissingColumns=True), rule)
+    return reopened.withColumn("_deleted", F.lit(True)).union(merged.select(*reopened.columns, F.lit(False)))
 
 
 class SessionStore(IncrementalJob):
-    """Merged sessions. Each keeps its messages apart, so that a late one can be put in its place."""
+    """Merged sessions, stored as their spans beside a table to which messages are only ever appended.
+
+    A batch writes its own messages and a row or two for each session it touches, however long that session is.
+    Texts are put together when they are read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: ChatSettings = DEFAULTS):
         super().__init__(spark, folder)
         self.settings, self.rule = settings, _incremental_rule(settings)
-        messages = "messages array<struct<created_at: timestamp_ntz, id: bigint, content: string>>"
-        self.sessions = self._table("sessions", f"{_SPAN_SCHEMA}, {messages}", _KEY)
-        self.set_aside = self._table("set_aside", CLEANED_SCHEMA)
+        self.messages = self._table("messages", CLEANED_SCHEMA)
+        self.sessions = self._table("sessions", _SPAN_SCHEMA, _KEY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return self.settings.clean(rows)
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         staged, in_period = _stage(prepared, self.rule)
-        self.set_aside.commit(batch, staged.where(is_loner()))
-        arrived = staged.where(~is_loner())
-        reopened = _sessions_near(self.sessions, arrived, in_period, self.rule)
-        messages = arrived.unionByName(reopened.select("author", F.inline("messages")))
-        self.sessions.commit(batch, _replacing(reopened, group_messages(messages, self.rule)))
+        self.messages.commit(batch, staged)
+        arrived = message_spans(staged.where(~is_loner()))
+        self.sessions.commit(batch, _span_changes(self.sessions, arrived, in_period, self.rule))
 
     def result(self) -> DataFrame:
         """The sessions that have an author and a time."""
-        return self.sessions.read().withColumn("content", session_text(F.col("messages"))).select(_SESSION_COLUMNS)
+        slots = self.sessions.read().select("author", F.col("started_at").alias("session"), _slots_of_span(self.rule))
+        messages = self.messages.read().withColumn("slot", self.rule.slot(F.col("created_at")))
+        by_session = messages.join(slots, ["author", "slot"]).groupBy("author", "session")
+        return by_session.agg(*merged_messages()).select(_SESSION_COLUMNS)
+
+    def set_aside(self) -> DataFrame:
+        """The messages that belong to no stored session, for lack of an author or a time."""
+        return self.messages.read().where(is_loner())
 
     def all_sessions(self) -> DataFrame:
-        """:meth:`result`, and each message that was set aside for lack of author or time as a session by itself."""
-        return self.result().union(message_spans(self.set_aside.read()).select(_SESSION_COLUMNS))
+        """:meth:`result`, and each message that was set aside as a session by itself."""
+        return self.result().union(message_spans(self.set_aside()).select(_SESSION_COLUMNS))
 
 
 class HourlyActivity(IncrementalJob):
@@ -90,7 +105,7 @@ class HourlyActivity(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ChatSettings = DEFAULTS):
         super().__init__(spark, folder)
         self.settings, self.rule = settings, _incremental_rule(settings)
-        self.spans = self._table("spans", f"{_SPAN_SCHEMA}, n_words bigint", _KEY)
+        self.spans = self._table("spans", _SPAN_SCHEMA, _KEY)
         schema = "author string, hour_of_day int, sessions bigint"
         self.counts = self._table("counts", schema, ["author", "hour_of_day"])
 
@@ -99,10 +114,7 @@ class HourlyActivity(IncrementalJob):
 
     def store(self, batch: str, prepared: DataFrame) -> None:
         staged, in_period = _stage(prepared, self.rule)
-        arrived = staged.where(~is_loner())
-        reopened = _sessions_near(self.spans, arrived, in_period, self.rule)
-        merged = merge_spans(arrived.unionByName(reopened, allowMissingColumns=True), self.rule)
-        changes = materialize(_replacing(reopened, merged))
+        changes = materialize(_span_changes(self.spans, staged.where(~is_loner()), in_period, self.rule))
         counted = session_hours(changes.where(F.col("n_words") >= self.settings.min_words))
         differences = counted.groupBy(self.counts.keys).agg(F.expr("sum(if(_deleted, -1, 1)) AS sessions"))
         # The counts go first: if the job stops in between, the spans still give the same changes.

@@ -1,7 +1,11 @@
 """Sentiment and entities, with word tables and with caller-supplied models, on made-up texts."""
 
 import math
+import os
 import random
+import uuid
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -9,8 +13,10 @@ from chatshelf.functions import scores
 from chatshelf.operators.entities import with_entities
 from chatshelf.operators.inference import apply_model
 from chatshelf.operators.profanity import with_hits
-from chatshelf.operators.sentiment import LABELS, author_moods, classify
-from tests.helpers import assert_same_rows, evaluate, frame
+from chatshelf.operators.sentiment import author_moods, class_labels, classify
+from chatshelf.plans import steps
+from chatshelf.plans.chat import Chat
+from tests.helpers import assert_same_rows, evaluate, frame, message, rows_of, write_table
 
 
 def leftmost_longest(words, phrases):
@@ -81,5 +87,75 @@ def test_softmax_stays_finite(spark):
 
 
 def test_unknown_class_has_no_label(spark):
-    labels = evaluate(spark, lambda number: scores.map_labels(number, LABELS), [2, 3, None], "int")
+    labels = evaluate(spark, lambda number: scores.map_labels(number, class_labels()), [2, 3, None], "int")
     assert labels == ["негатив", None, None]
+
+
+def test_class_order_and_input_column_can_be_declared(spark):
+    def load():
+        return lambda texts: [[float(text == "bad"), 0.5, 0.0] for text in texts]
+
+    texts = frame(spark, [("ann", "fine", "bad")], "author string, content string, written string")
+    classified = classify(texts, load, "written", ("negative", "neutral", "positive"))
+    assert rows_of(author_moods(classified).select("negative", "neutral")) == [(1, 0)]
+    with pytest.raises(ValueError, match="class order"):
+        classify(texts, load, class_order=("negative", "positive"))
+
+
+def test_long_texts_come_in_smaller_batches(spark):
+    def load():
+        return lambda texts: [len(texts)] * len(texts)
+
+    texts = ["a", "b", "c", "d" * 5, "e" * 5, "f" * 99]
+    assert evaluate(spark, lambda text: apply_model(text, load, "int", 256, 10), texts) == [3, 3, 3, 2, 2, 1]
+
+
+def test_model_is_loaded_once_per_worker(spark):
+    def load():
+        identity = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda texts: [identity] * len(texts)
+
+    texts = spark.range(64, numPartitions=64).selectExpr("string(id) AS text")
+    loads = {identity for (identity,) in rows_of(texts.select(apply_model(texts["text"], load, "string")))}
+    assert len(loads) == len({identity.split()[0] for identity in loads}) < 64
+
+
+def test_endless_overlaps_take_linear_time(spark):
+    texts, phrases = frame(spark, [("la " * 400_001,)], "content string"), frame(spark, [("la la",)], "phrase string")
+    assert rows_of(with_entities(texts, phrases).selectExpr("size(entities)")) == [(200_000,)]
+
+
+def write_one_session_each(folder, texts_by_author, **tables):
+    """Each author's texts, seven minutes apart, so that a session has many pieces of a few messages."""
+    rows = [
+        message(1000 * rank + number, author, text, str(datetime(2024, 1, 1) + timedelta(minutes=7 * number)))
+        for rank, (author, texts) in enumerate(texts_by_author.items())
+        for number, text in enumerate(texts)
+    ]
+    tables |= {"messages": rows, "stop_words": [("и", "russian")], "word_forms": [("ab", 1, "a b")]}
+    for name, table in tables.items():
+        write_table(folder, name, table)
+    return str(folder)
+
+
+def test_names_are_found_across_the_messages_and_pieces_of_a_long_session(spark, tmp_path):
+    chance = random.Random(5)
+    phrases = ["a", "a b", "a b c a b", "b c", "c c", "b a c"]
+    choices = {"ann": ["a", "b", "c", "ab", "и", "и", "x"], "bob": ["c", "и"]}
+    texts = {
+        author: [" ".join(chance.choices(words, k=chance.randint(1, 2))) for _ in range(900)]
+        for author, words in choices.items()
+    }
+    data_dir = write_one_session_each(tmp_path, texts, entity_phrases=[(phrase, "place") for phrase in phrases])
+    lemmas = {author: " ".join(own).replace("ab", "a b").replace("и", "").split() for author, own in texts.items()}
+    expected = Counter((author, name) for author, own in lemmas.items() for name in leftmost_longest(own, phrases))
+    assert_same_rows(steps.author_entity_counts(spark, data_dir), [(*key, n) for key, n in expected.items()])
+
+
+def test_the_model_window_ends_in_the_middle_of_a_message(spark, tmp_path):
+    opening = ["x и ab x x"] * 102
+    texts = {"ann": [*opening, "x good bad bad", "bad"], "bob": [*opening, "x x good", "good"]}
+    weights = [("good", 0, 1000, 0), ("bad", 0, 0, 1000)]
+    moods = Chat(spark, write_one_session_each(tmp_path, texts, sentiment_weights=weights)).session_moods()
+    expected = [("ann", "позитив", math.e / (math.e + 2)), ("bob", "нейтрально", 1 / 3)]
+    assert_same_rows(moods.select("author", "sentiment_label", "confidence"), expected)

@@ -34,6 +34,15 @@ def test_stopped_run_continues_and_changed_input_starts_over(spark, awkward_dir,
     assert run_and_count_versions() == [2] * 7
 
 
+def test_another_model_never_gets_the_old_reports(spark, awkward_dir, tmp_path):
+    def positive_sessions(scores):
+        summary = chat_analysis_run(spark, awkward_dir, str(tmp_path), model=lambda: lambda rows: [scores] * len(rows))
+        return summary.where("output_name = 'sentiment_report'").first().total
+
+    assert positive_sessions([0.0, 1.0, 0.0]) > 0 == positive_sessions([0.0, 0.0, 1.0])
+    assert len(VersionedFolder(spark, f"{tmp_path}/prepare_sessions").history()) == 1
+
+
 def test_missing_column_stops_the_run_before_it_writes(spark, awkward_dir, tmp_path):
     data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
     write_table(data_dir, "stop_words", [], file_name="entity_phrases")

@@ -2,13 +2,18 @@
 
 import json
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from chatshelf.models import language
+from chatshelf.operators.inference import apply_model
+from chatshelf.runtime.scratch import ship_folder
+from tests.helpers import evaluate
 
 VOCABULARY = ["[UNK]", "[CLS]", "new", "york", "##er", "ann"]
 
@@ -72,6 +77,26 @@ def test_pymorphy_gives_all_readings(monkeypatch):
     assert language.pymorphy_analyzer()()(["коты"]) == [["кот", "коты"]]
 
 
-def test_ending_analyzer_guesses_regular_forms():
-    guessed = language.ending_analyzer()()(["читали", "красного", "столом", "мы", "cat"])
-    assert [lemmas[:1] for lemmas in guessed] == [["читать"], ["красный"], ["стол"], [], []]
+def test_windows_of_many_texts_share_calls_of_bounded_size(onnx_dir):
+    shapes = []
+
+    def network(input_ids, attention_mask):
+        shapes.append(input_ids.shape)
+        return np.zeros((*input_ids.shape, 3))
+
+    language.onnx_tagger(onnx_dir(network), max_tokens=128)()(["to york " * 200] * 30)
+    assert sum(rows for rows, _ in shapes) > 100 and len(shapes) <= 3
+    assert all(rows * width <= language.BATCH_TOKENS for rows, width in shapes)
+
+
+def test_folders_of_one_name_are_shipped_apart(spark, tmp_path):
+    names = []
+    for owner in "ab":
+        (tmp_path / owner / "model").mkdir(parents=True)
+        (tmp_path / owner / "model" / "weights").write_text(owner)
+        names.append(ship_folder(spark, str(tmp_path / owner / "model")))
+
+    def load():
+        return lambda shipped: [Path(SparkFiles.get(name), "weights").read_text() for name in shipped]
+
+    assert evaluate(spark, lambda name: apply_model(name, load, "string"), names) == ["a", "b"]

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from chatshelf.cli import JOBS
+from chatshelf.plans.chat import Chat
+from chatshelf.runtime import scratch
 
 
 @pytest.fixture
@@ -34,6 +36,25 @@ def test_annotating_sessions_shuffles_no_words(plan_of):
         assert not re.search(r"Exchange hashpartitioning\([^)]*(_row_id|position)", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["sentiment_report", "entity_sentiment", "author_profiles", "session_vocabulary"])
+def test_counting_jobs_put_no_session_together(plan_of, name):
+    assert not re.search(r"collect_list\([^)]*content", plan_of(name))
+
+
+@pytest.mark.parametrize("stage", ["prepared", "session_moods"])
+def test_text_is_cleaned_shuffled_and_looked_up_once(spark, tiny_dir, as_if_large, monkeypatch, capsys, stage):
+    stored, store = [], scratch._stored_at
+    monkeypatch.setattr(scratch, "_stored_at", lambda frame, path: stored.append(frame.columns) or store(frame, path))
+    chat = Chat(spark, tiny_dir)
+    (chat.prepared if stage == "prepared" else chat.session_moods()).explain("formatted")
+    plan = capsys.readouterr().out
+
+    assert stored == [["id", "author", "content", "created_at"], ["word", "_lemmas"]]
+    assert "messages.parquet" not in plan
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\bcontent#", plan)) == 1
+    assert len(re.findall(r"Left keys \[\d+\]: \[word#", plan)) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of("author_top_gifs"))
 

@@ -6,9 +6,10 @@ import pytest
 
 from chatshelf.operators.messages import CLEANED_SCHEMA, clean_messages
 from chatshelf.operators.sessions import SessionRule, measure_sessions, merge_sessions, number_sessions
+from chatshelf.plans.imports import unify_exports
 from chatshelf.plans.sessions import hourly_activity
 from chatshelf.settings import ChatSettings
-from tests.helpers import assert_same_rows, frame, message, rows_of, write_table
+from tests.helpers import assert_same_rows, frame, message, rows_of, settings_of, write_table
 
 START = datetime(2024, 1, 1, 23, 50)
 
@@ -39,6 +40,12 @@ def test_session_has_no_maximum_length(spark, as_if_large):
     assert rows_of(measure_sessions(messages)) == [("ann", START, START + timedelta(seconds=440_000), 401, 401)]
 
 
+def test_busy_author_is_spread_without_cutting_a_session(spark, as_if_large):
+    merged = merge_sessions(spaced(spark, [700, 700, 5000] * 100))
+    assert texts(merged) == [f"{number} {number + 1} {number + 2}" for number in range(0, 300, 3)] + ["300"]
+    assert merged.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_message_of_symbols_bridges_a_pause(spark):
     raw = [
         message(1, "ann", "a", "2024-01-01 10:00"),
@@ -66,6 +73,23 @@ def test_settings_reach_the_job(spark, tmp_path):
     assert rows_of(hourly_activity(spark, str(tmp_path), settings)) == [("ann", 6, 1)]
 
 
+def test_exports_in_regional_formats_meet_on_one_clock(spark, tmp_path):
+    spelled = {
+        ("dd.MM.yyyy HH:mm", "iso"): ["10.03.2024 02:30", "2024-03-10 02:45", "31.02.2024 10:00"],
+        ("dd/MM/yyyy HH:mm:ss",): ["10/03/2024 03:00:05", "03/13/2024 10:00:00"],
+        ("MMM d, yyyy h:mm a", "d MMM yyyy HH:mm XXX"): ["Mar 10, 2024 12:00 AM", "10 Mar 2024 05:10 +02:00"],
+    }
+    exports, ids = [], iter(range(9))
+    for formats, times in spelled.items():
+        exports.append((frame(spark, [message(next(ids), "ann", "a", time) for time in times], "messages"), formats))
+    # In this zone the clock skipped from 2 to 3 on that day.
+    with settings_of(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        unified = sorted(rows_of(unify_exports(exports, str(tmp_path)).select("id", "created_at", "session_no")))
+    clocks = [(5, 30), (5, 45), None, (6, 0, 5), None, (3, 0), (6, 10)]
+    times = [clock and datetime(2024, 3, 10, *clock) for clock in clocks]
+    assert unified == list(zip(range(7), times, [2, 2, 3, 2, 4, 1, 2], strict=True))
+
+
 def test_negative_gap_is_refused():
     with pytest.raises(ValueError, match="negative"):
         SessionRule(-1)

@@ -151,6 +151,16 @@ def test_late_messages_bridge_and_enter_sessions(spark, tmp_path):
     assert rows_of(activity.result()) == [("ann", 13, 1)]
 
 
+def test_one_more_message_in_a_long_session_writes_three_rows(spark, tmp_path):
+    rows = [message(n, "ann", f"m{n}", str(datetime(2024, 1, 1) + timedelta(minutes=n))) for n in range(5001)]
+    store = SessionStore(spark, str(tmp_path))
+    store.apply("history", frame(spark, rows[1:], "messages"))
+    store.apply("late", frame(spark, rows[:1], "messages"))
+    assert rows_of(store.messages.changes().where("_version = 2").select("content")) == [("m0",)]
+    assert_same_rows(store.sessions.changes().where("_version = 2").select("n_messages"), [(None,), (5001,)])
+    assert rows_of(store.result().select("content")) == [(" ".join(row[4] for row in rows),)]
+
+
 def test_image_that_returns_to_the_top_keeps_its_count(spark, awkward_dir, tmp_path):
     links = [[0, 0], [1, 1, 1], [0, 0]]
     batches = [[message(1, "ann", f"https://gifs.example/{link}", None) for link in batch] for batch in links]

@@ -4,7 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatshelf.functions import text
-from tests.helpers import evaluate
+from chatshelf.operators.words import normalize_texts
+from tests.helpers import assert_same_rows, evaluate, frame
 
 PIECES = [*"aZя Ёé7_-!<>\n\r\t\x1c\x85\u00a0\u200b\u2028🦊", "http://", "https://", "HTTP://"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=60, max_size=60)
@@ -40,8 +41,8 @@ def test_one_long_word_is_not_several(spark):
 
 
 def test_stop_word_removal_keeps_order_and_repeats(spark):
-    cleaned = evaluate(spark, lambda column: text.remove_stop_words(column, ["и"]), ["Кот, И пёс и кот!", "и"])
-    assert cleaned == ["кот пёс кот", ""]
+    texts = frame(spark, [("Кот, И пёс и кот!",), ("и",)], "content string")
+    assert_same_rows(normalize_texts(texts, frame(spark, [("и",)], "word string")), [("кот пёс кот",), ("",)])
 
 
 def test_long_runs_do_not_make_patterns_quadratic(spark):

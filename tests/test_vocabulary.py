@@ -1,6 +1,9 @@
+import random
+
 from pyspark.sql import functions as F
 
 from chatshelf.functions.splits import is_held_out
+from chatshelf.operators.spelling import correct_words
 from chatshelf.operators.vocabulary import analyze_words, estimate_variety, frequent_words, guess_lemmas
 from chatshelf.operators.words import lemmatize_texts, likeliest_lemmas
 from chatshelf.plans import words
@@ -19,6 +22,33 @@ def test_analyzer_output_is_a_usable_dictionary(spark):
     assert_same_rows(lemmatize_texts(texts, word_forms), [("cat chase cat",), ("",)])
 
 
+def test_default_analyzer_guesses_regular_forms(spark):
+    guessed = analyze_words(frame(spark, [("читали красного столом мы cat",)], "content string")).where("parse_no = 1")
+    assert_same_rows(guessed.select("lemma"), zip(["читать", "красный", "стол", "мы", "cat"]))
+
+
+def one_edit_from(word, letters):
+    for left, right in ((word[:at], word[at:]) for at in range(len(word) + 1)):
+        yield from (left + right[1:], left + right[1::-1] + right[2:])
+        yield from (left + letter + rest for letter in letters for rest in (right, right[1:]))
+
+
+def test_corrections_equal_trying_every_two_edits(spark):
+    chance, letters = random.Random(3), "абвеё"
+    words = sorted({"".join(chance.choices(letters, k=chance.randint(1, 7))) for _ in range(500)})
+    known, counts = set(chance.sample(words, 50)), {word: chance.randint(1, 3) for word in chance.sample(words, 300)}
+    expected = [("x", 1, "x", None, None), ("я" * 100_000, 1, "я" * 100_000, None, None)]
+    for word in counts.keys() - known:
+        near = set(one_edit_from(word, letters))
+        further = {other for step in near for other in one_edit_from(step, letters)}
+        options = sorted((1 + (other not in near), -counts.get(other, 0), other) for other in (near | further) & known)
+        best = (options[0][2], options[0][0], options[0][2].upper()) if options else (word, None, None)
+        expected.append((word, counts[word], *best))
+    counted = frame(spark, [*counts.items(), *(row[:2] for row in expected[:2])], "word string, occurrences bigint")
+    forms = frame(spark, [row for word in known for row in ((word, 2, word.upper()), (word, 3, "-"))], "word_forms")
+    assert_same_rows(correct_words(counted, forms), expected)
+
+
 def test_default_analyzer_covers_every_word_once(spark, awkward_dir):
     cleaned = run_sql(awkward_dir, sql_definition("clean_messages"))["content"].to_pylist()
     first_readings = words.analyze_vocabulary(spark, awkward_dir).where("parse_no = 1").select("word")

@@ -7,10 +7,10 @@ from email import message_from_string
 from pathlib import Path
 
 from chatshelf.operators.gifs import link_targets
-from chatshelf.plans.gifs import fetch_link_pages
+from chatshelf.plans.gifs import fetch_link_pages, link_fetch_backlog, resolve_gif_links
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.web_pages import http_get
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, message, write_table
 
 
 def test_each_link_is_fetched_once_and_failures_are_recorded(spark, awkward_dir, tmp_path):
@@ -19,7 +19,7 @@ def test_each_link_is_fetched_once_and_failures_are_recorded(spark, awkward_dir,
         with Path(tmp_path, "requests").open("a") as log:
             log.write(str(number))
         if number == 0:
-            raise TimeoutError
+            raise RuntimeError("a fetcher's own kind of failure")
         return 404 if number == 1 else 200, f'<meta property="og:image" content="{number}.gif">'
 
     pages = fetch_link_pages(spark, awkward_dir, str(tmp_path), fetch=fetch)
@@ -29,6 +29,21 @@ def test_each_link_is_fetched_once_and_failures_are_recorded(spark, awkward_dir,
     assert sorted((tmp_path / "requests").read_text()) == list("012345")
 
 
+def test_failed_refetch_keeps_the_image_and_counts_as_an_attempt(spark, tmp_path):
+    def first_try(url):
+        return 200 if url.endswith("good") else 503, '<meta property="og:image" content="x.gif">'
+
+    def second_try(url):
+        raise TimeoutError
+
+    links = ["https://gifs.example/good", "https://gifs.example/bad"]
+    write_table(tmp_path, "messages", [message(number, "ann", link, None) for number, link in enumerate(links)])
+    for fetch in (first_try, second_try):
+        fetch_link_pages(spark, str(tmp_path), str(tmp_path), fetch=fetch, connections=1)
+    assert_same_rows(resolve_gif_links(spark, str(tmp_path)).select("id", "gif_url"), [(0, "x.gif"), (1, None)])
+    assert_same_rows(link_fetch_backlog(spark, str(tmp_path)).select("link", "attempts"), [(links[1], 2)])
+
+
 def test_error_page_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         assert url == "https://gifs.example/%D0%B6-%D0%B6?a=1"
