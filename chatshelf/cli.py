@@ -18,6 +18,7 @@ from chatshelf.plans import (
     gifs,
     imports,
     numeric,
+    rating_run,
     ratings,
     sessions,
     steps,
@@ -25,6 +26,7 @@ from chatshelf.plans import (
     words,
 )
 from chatshelf.runtime.session import build_session
+from chatshelf.sources.csv_files import STANDARD, CsvFormat
 from chatshelf.sources.versions import publish_table
 from chatshelf.streaming.gifs import GifLeaderboards, LinkTargets
 from chatshelf.streaming.job import read_arrivals
@@ -101,8 +103,12 @@ def _stream(args: argparse.Namespace) -> None:
     job.result().show()
 
 
+def _layout(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.delimiter, args.encoding, dict(pair.split("=", 1) for pair in args.header))
+
+
 def _import_messages(args: argparse.Namespace) -> None:
-    print(f"Imported {imports.import_messages(build_session(), args.csv, args.data).count()} messages")
+    print(f"Imported {imports.import_messages(build_session(), args.csv, args.data, _layout(args)).count()} messages")
 
 
 def _import_stop_words(args: argparse.Namespace) -> None:
@@ -110,7 +116,12 @@ def _import_stop_words(args: argparse.Namespace) -> None:
 
 
 def _import_ratings(args: argparse.Namespace) -> None:
-    imports.import_ratings(build_session(), args.books, args.ratings, args.data).show(truncate=False)
+    imports.import_ratings(build_session(), args.books, args.ratings, args.data, _layout(args)).show(truncate=False)
+
+
+def _release(args: argparse.Namespace) -> None:
+    places = args.books, args.ratings, args.data, args.output
+    rating_run.rating_release_run(build_session(), *places, layout=_layout(args)).show()
 
 
 def _check(args: argparse.Namespace) -> None:
@@ -132,6 +143,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help=meaning)
         return added
 
+    def csv_command(name: str, action: Callable, summary: str, *files: str) -> argparse.ArgumentParser:
+        added = command(name, action, summary)
+        for file in files:
+            added.add_argument(file)
+        added.add_argument("--data", required=True)
+        added.add_argument("--delimiter", default=STANDARD.delimiter)
+        added.add_argument("--encoding", default=STANDARD.encoding)
+        meaning = "the header of a column, if that is not its name"
+        added.add_argument("--header", action="append", default=[], metavar="COLUMN=HEADER", help=meaning)
+        return added
+
     command("list", _list, "Describe all jobs.")
 
     run = command("run", _run, "Run a batch job.", options=True)
@@ -147,18 +169,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
-    messages = command("import-messages", _import_messages, "Load a chat's CSV export into a data folder.")
-    messages.add_argument("csv")
-    messages.add_argument("--data", required=True)
+    csv_command("import-messages", _import_messages, "Load a chat's CSV export into a data folder.", "csv")
 
     stop_words = command("import-stop-words", _import_stop_words, "Put standard stop lists into a data folder.")
     stop_words.add_argument("languages", nargs="+")
     stop_words.add_argument("--data", required=True)
 
-    scores = command("import-ratings", _import_ratings, "Load book and rating CSV files into a data folder.")
-    scores.add_argument("books")
-    scores.add_argument("ratings")
-    scores.add_argument("--data", required=True)
+    files = "books", "ratings"
+    csv_command("import-ratings", _import_ratings, "Load book and rating CSV files into a data folder.", *files)
+    release = csv_command("release", _release, "Import, train both models and release those that are good.", *files)
+    release.add_argument("--output", required=True, help="folder for tables, models and scores; --data has stop words")
 
     check = command("check", _check, "Test a saved model on a CSV file; fail if it errs too much.", options=True)
     check.add_argument("kind", choices=CHECKS)

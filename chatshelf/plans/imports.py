@@ -1,42 +1,84 @@
 """Jobs that fill a data folder with input tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatshelf.operators.sessions import number_sessions
+from chatshelf.runtime.concurrency import run_together
+from chatshelf.runtime.partitioning import use_all_cores
 from chatshelf.runtime.scratch import materialize
-from chatshelf.sources.csv_files import MALFORMED, MISSING_VALUE_TEXTS, read_csv, read_csv_records
+from chatshelf.settings import DEFAULTS, ChatSettings
+from chatshelf.sources.csv_files import MALFORMED, MISSING_VALUE_TEXTS, STANDARD, CsvFormat, read_csv, read_csv_records
 from chatshelf.sources.tables import SCHEMAS
 from chatshelf.sources.validation import is_accepted, judge_books, judge_ratings
 from chatshelf.sources.versions import publish_table
 from chatshelf.sources.word_lists import standard_stop_words
 
 
-def import_messages(spark: SparkSession, messages_csv: str, data_dir: str) -> DataFrame:
+def import_messages(spark: SparkSession, messages_csv: str, data_dir: str, layout: CsvFormat = STANDARD) -> DataFrame:
     """Load a chat's CSV export as the table ``messages``. A missing column or a malformed record fails the job."""
-    messages = read_csv(spark, messages_csv, SCHEMAS["messages"], MISSING_VALUE_TEXTS)
+    messages = read_csv(spark, messages_csv, SCHEMAS["messages"], MISSING_VALUE_TEXTS, layout)
     return publish_table(messages, f"{data_dir}/messages")
 
 
+def unify_exports(
+    exports: Sequence[tuple[DataFrame, Sequence[str]]], output_dir: str, settings: ChatSettings = DEFAULTS
+) -> DataFrame:
+    """Clean raw exports, each under its own time formats, into one table ``unified_messages`` on one clock.
+
+    A message keeps the number of its export and its time text, and gets its ``session_no`` across all exports.
+    """
+    columns, cleaned = ["export_no", "id", "author", "content", "raw_time", "created_at"], []
+    for number, (messages, time_formats) in enumerate(exports):
+        marked = use_all_cores(messages).selectExpr("*", f"{number} AS export_no", "created_at AS raw_time")
+        cleaned.append(replace(settings, time_formats=tuple(time_formats)).clean(marked, "export_no", "raw_time"))
+    numbered = number_sessions(materialize(reduce(DataFrame.union, cleaned)), settings.rule, columns)
+    return publish_table(numbered, f"{output_dir}/unified_messages")
+
+
+def import_catalogs(spark: SparkSession, sources: Sequence[tuple[str, CsvFormat]], data_dir: str) -> DataFrame:
+    """Load the CSV files of several sources, each in its own format, as one table ``books`` with their ``source_no``.
+
+    The text of each broken record goes to ``quarantine/catalog_records``, with the number and path of its source.
+    """
+
+    def read(number: int, path: str, layout: CsvFormat) -> DataFrame:
+        records = read_csv_records(spark, path, SCHEMAS["books"], layout=layout)
+        return records.select(F.lit(number).alias("source_no"), F.lit(path).alias("source"), "*")
+
+    parts = run_together(spark, *(partial(read, number, *source) for number, source in enumerate(sources)))
+    records = materialize(reduce(DataFrame.union, parts))
+    publish_table(records.select("source_no", "source", MALFORMED).dropna(), f"{data_dir}/quarantine/catalog_records")
+    return publish_table(records.where(F.col(MALFORMED).isNull()).drop("source", MALFORMED), f"{data_dir}/books")
+
+
 def import_stop_words(spark: SparkSession, languages: Sequence[str], data_dir: str) -> DataFrame:
     """Store the standard stop lists of some languages as the table ``stop_words``."""
     return publish_table(standard_stop_words(spark, languages), f"{data_dir}/stop_words")
 
 
-def import_ratings(spark: SparkSession, books_csv: str, ratings_csv: str, data_dir: str) -> DataFrame:
+def import_ratings(
+    spark: SparkSession, books_csv: str, ratings_csv: str, data_dir: str, layout: CsvFormat = STANDARD, batch: str = ""
+) -> DataFrame:
     """Load CSV files as the tables ``books`` and ``ratings``, and count the rows of each verdict.
 
-    Unusable rows go to ``quarantine/books`` and ``quarantine/ratings`` with their verdict.
+    Unusable rows go to ``quarantine/books`` and ``quarantine/ratings`` with their verdict. All four tables are
+    published under the name ``batch``, and ``ratings`` last.
     """
-    book_records = read_csv_records(spark, books_csv, SCHEMAS["books"])
-    rating_records = read_csv_records(spark, ratings_csv, SCHEMAS["ratings"])
+    book_records, rating_records = run_together(
+        spark,
+        partial(read_csv_records, spark, books_csv, SCHEMAS["books"], layout=layout),
+        partial(read_csv_records, spark, ratings_csv, SCHEMAS["ratings"], layout=layout),
+    )
     books = materialize(judge_books(book_records))
     ratings = materialize(judge_ratings(rating_records, books.where(is_accepted())))
     verdicts = []
     for source, judged in (("books", books), ("ratings", ratings)):
-        publish_table(judged.where(~is_accepted()), f"{data_dir}/quarantine/{source}")
-        publish_table(judged.where(is_accepted()).drop("verdict", MALFORMED), f"{data_dir}/{source}")
+        publish_table(judged.where(~is_accepted()), f"{data_dir}/quarantine/{source}", batch)
+        publish_table(judged.where(is_accepted()).drop("verdict", MALFORMED), f"{data_dir}/{source}", batch)
         verdicts.append(judged.select(F.lit(source).alias("source"), "verdict"))
     return reduce(DataFrame.union, verdicts).groupBy("source", "verdict").agg(F.count("*").alias("n_rows"))

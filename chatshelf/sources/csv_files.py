@@ -1,13 +1,14 @@
 """CSV files in which quotes are doubled and a quoted value may hold anything, line breaks included."""
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from chatshelf.functions.arrays import literal_array
+from chatshelf.sources.text_lines import join_wrapped_lines, read_lines
 from chatshelf.sources.versions import VersionedFolder
 
 # The texts that spreadsheets and pandas write for a missing value.
@@ -33,27 +34,36 @@ MISSING_VALUE_TEXTS = (
 )
 MALFORMED = "malformed_record"
 
-_DIALECT = {
+_WRITING = {
     "header": True,
     "escape": '"',
-    "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_PARSING = {
-    "multiLine": True,
-    "enforceSchema": False,
-    "columnNameOfCorruptRecord": MALFORMED,
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Left unset, this would be the NUL character, which would then vanish from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-}
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a source writes its files. ``headers`` has the header of each column that is not headed by its own name."""
+
+    delimiter: str = ","
+    encoding: str = "UTF-8"
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError("The delimiter must be one character, and neither a quote nor a line break")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+STANDARD = CsvFormat()
+
+
+def write_csv(frame: DataFrame, path: str, layout: CsvFormat = STANDARD) -> None:
     """Write a new folder of CSV files with headers, keeping every character of every value."""
-    frame.write.options(**_DIALECT).csv(path)
+    headed = frame.withColumnsRenamed(dict(layout.headers))
+    headed.write.options(**_WRITING).csv(path, sep=layout.delimiter, encoding=layout.encoding)
 
 
 def publish_csv(frame: DataFrame, path: str) -> str:
@@ -63,54 +73,77 @@ def publish_csv(frame: DataFrame, path: str) -> str:
     return version.path
 
 
-def read_csv_records(spark: SparkSession, path: str, schema: str, missing_texts: Iterable[str] = ()) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, path: str, schema: str, missing_texts: Iterable[str] = (), layout: CsvFormat = STANDARD
+) -> DataFrame:
     """Read CSV files under a schema, with the text of each unreadable record in a last column, ``malformed_record``.
 
-    Columns are found by their header, in any order, and it is a ``ValueError`` if one is missing. All
-    files must have the same header and line ends. Empty values and ``missing_texts`` become null.
-    Files with quoted line breaks cannot be split, so deliver a large export as many files.
+    Columns are found by their header, in any order, and it is a ``ValueError`` if one is missing. All files must
+    have the same header. Empty values and ``missing_texts`` become null, and blank lines are skipped.
+
+    A record is unreadable if it has a stray or unclosed quote, the wrong number of values, a value of the wrong
+    type, or bytes that are not UTF-8. The records around it are read as usual. Even one file is read by many tasks.
     """
     fields = StructType.fromDDL(schema)
-    header, line_end = _read_header(spark, path)
-    if absent := [name for name in fields.names if name not in header]:
+    header, wanted = _read_header(spark, path, layout), [layout.headers.get(name, name) for name in fields.names]
+    if absent := [name for name in wanted if name not in header]:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
-    as_text = StructType([StructField(name, StringType()) for name in [*header, MALFORMED]])
-    # Naming the line end keeps the parser from rewriting line breaks inside quotes.
-    raw = spark.read.options(**_DIALECT, **_PARSING, lineSep=line_end).csv(path, as_text)
-
-    missing = literal_array(["", *missing_texts], "string")
-    values, unreadable = [], F.lit(False)
-    for field in fields:
-        text = F.when(~F.array_contains(missing, raw[field.name]), raw[field.name])
-        values.append(text.try_cast(field.dataType).alias(field.name))
-        if field.dataType != StringType():
-            unreadable |= text.isNotNull() & text.try_cast(field.dataType).isNull()
-    record = F.to_csv(F.struct([_quoted(name) for name in header]), {"escape": '"'})
-    return raw.select(*values, F.coalesce(MALFORMED, F.when(unreadable, record)).alias(MALFORMED))
-
-
-def read_csv(spark: SparkSession, path: str, schema: str, missing_texts: Iterable[str] = ()) -> DataFrame:
+
+    delimiter = rf"\x{{{ord(layout.delimiter):x}}}"
+    value = f'(?:"{_INSIDE_QUOTES}"|[^"{delimiter}]*+)'
+    records, line = _records(read_lines(spark, path, layout.encoding), value, delimiter), F.col("line")
+    is_whole = F.is_valid_utf8(line) & line.rlike(rf"\A{value}(?:{delimiter}{value}){{{len(header) - 1}}}+\z")
+    values = F.regexp_extract_all(F.concat(line, F.lit(layout.delimiter)), F.lit(f"({value}){delimiter}"), 1)
+    # Made by a generator, the values are split once and not again for each column that reads them.
+    split = records.select("line", "is_first", F.explode_outer(F.array(F.when(is_whole, values))).alias("values"))
+
+    names = F.array(*(_unquoted(F.col("values")[place]) for place in range(len(header))))
+    complaint = F.concat(F.lit("A file has another header than the first: "), line)
+    is_data = F.when(F.col("is_first"), F.assert_true(names == F.lit(header), complaint).isNotNull()).otherwise(True)
+
+    columns, is_unreadable = [], F.col("values").isNull()
+    for column, name in zip(fields, wanted, strict=True):
+        text = _unquoted(F.col("values")[header.index(name)])
+        text = F.when(~text.isin("", *missing_texts), text)
+        columns.append(text.try_cast(column.dataType).alias(column.name))
+        if column.dataType != StringType():
+            is_unreadable |= text.isNotNull() & text.try_cast(column.dataType).isNull()
+    return split.where(is_data).select(*columns, F.when(is_unreadable, F.make_valid_utf8(line)).alias(MALFORMED))
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str, missing_texts: Iterable[str] = (), layout: CsvFormat = STANDARD
+) -> DataFrame:
     """As :func:`read_csv_records`, but an unreadable record fails the job."""
-    records = read_csv_records(spark, path, schema, missing_texts)
-    _check_quotes_close(spark, path)
+    records = read_csv_records(spark, path, schema, missing_texts, layout)
     complaint = F.concat(F.lit("Malformed CSV record: "), MALFORMED)
     return records.where(F.assert_true(F.col(MALFORMED).isNull(), complaint).isNull()).drop(MALFORMED)
 
 
-def _check_quotes_close(spark: SparkSession, path: str) -> None:
-    """The parser would silently take everything after an unclosed quote, as in a truncated file, for one value."""
-    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"')) AS quotes""")
-    lines = spark.read.text(path).select("_metadata.file_path", quotes)
-    if unclosed := lines.groupBy("file_path").agg(F.sum("quotes").alias("total")).where("total % 2 = 1").first():
-        raise ValueError(f"Malformed CSV file {unclosed.file_path}: a quote is never closed")
+def _records(lines: DataFrame, value: str, delimiter: str) -> DataFrame:
+    """Put lines together where a value has line breaks, and drop byte order marks, line ends and blank lines."""
+    line = F.col("line")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    into_quotes = rf'(?:{value}{delimiter})*+"{_INSIDE_QUOTES}'
+    opens = is_odd & line.rlike(rf"\A{into_quotes}\z")
+    continues = ~is_odd & line.rlike(rf'\A{_INSIDE_QUOTES}(?:"{delimiter}{into_quotes})?\z')
+    closes = is_odd & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:{delimiter}{value})*+\r?\z')
+    records = join_wrapped_lines(lines, opens, continues, closes, "\n").where(~line.isin("", "\r"))
+
+    has_mark, has_return = F.col("is_first") & line.startswith("\N{BOM}"), line.endswith("\r")
+    start = has_mark.cast("int")
+    trimmed = F.substring(line, start + 1, F.length(line) - start - has_return.cast("int"))
+    return records.withColumn("line", F.when(has_mark | has_return, trimmed).otherwise(line))
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _unquoted(value: Column) -> Column:
+    inner = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), F.lit('"'))
+    return F.when(value.startswith('"'), inner).otherwise(value)
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of the first file."""
-    first = spark.read.text(path, lineSep="\n").first()
-    line = first.value if first else ""
-    return next(csv.reader([line.removeprefix("\ufeff")])), "\r\n" if line.endswith("\r") else "\n"
+def _read_header(spark: SparkSession, path: str, layout: CsvFormat) -> list[str]:
+    """The column names of the first file."""
+    first = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary")).first()
+    # In UTF-16 half of the line feed may be left over.
+    line = bytes(first.value).decode(layout.encoding, "ignore") if first else ""
+    return next(csv.reader([line.removeprefix("\N{BOM}")], delimiter=layout.delimiter))

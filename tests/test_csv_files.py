@@ -1,25 +1,74 @@
 """CSV reading and writing. All records are made up, and some are corrupted on purpose."""
 
+import csv
+import io
 import random
 
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from chatshelf.plans.imports import import_messages, import_ratings
-from chatshelf.sources.csv_files import MISSING_VALUE_TEXTS, read_csv, write_csv
+from chatshelf.plans.imports import import_catalogs, import_messages, import_ratings
+from chatshelf.sources.csv_files import MISSING_VALUE_TEXTS, CsvFormat, read_csv, read_csv_records, write_csv
 from chatshelf.sources.feature_files import publish_feature_file, read_feature_file
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import read_published_table
-from tests.helpers import assert_same_rows, frame, message, rows_of
+from tests.helpers import assert_same_rows, frame, message, rows_of, settings_of
 
 SCHEMA = "id bigint, text string"
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 
 
-def csv_file(tmp_path, content, name="input.csv"):
-    (tmp_path / name).write_bytes(content.encode())
+def csv_file(tmp_path, content, name="input.csv", encoding="utf-8"):
+    (tmp_path / name).write_bytes(content.encode(encoding, "surrogateescape"))
     return str(tmp_path / name)
 
 
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16", "utf-16-be"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, as_if_large, encoding):
+    chance, written = random.Random(8), io.StringIO()
+    # In UTF-16 the last two pieces have the bytes of a line feed between their characters.
+    pieces = ["a", ",", '"', "\n", "\n", "\r\n", '"\n', "Āਅ", "ਅĀ"]
+    rows = [(*("".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in "ab"), n) for n in range(500)]
+    rows.insert(200, ("many lines\n" * 300, "x", -1))
+    csv.writer(written).writerows([("a", "b", "id"), *rows])
+    path, layout = csv_file(tmp_path, written.getvalue(), encoding=encoding), CsvFormat(encoding=encoding)
+    with settings_of(spark, TINY_SPLITS):
+        read = read_csv(spark, path, "a string, b string, id bigint", layout=layout)
+    found = rows_of(read.selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:3] for row in found], rows)
+    assert len({row[3] for row in found}) > 4
+
+
+def test_broken_records_harm_no_neighbour(spark, tmp_path):
+    broken = ['0,"The "B" side"', '0,5" disk', '0,"never closed', "0,a,b", "0,\udcff", '0,"cut off']
+    good = [(number, f"two\nlines {number}" if number % 400 == 399 else "plain") for number in range(1190)]
+    lines = [f'{number},"{text}"' if "\n" in text else f"{number},{text}" for number, text in good]
+    for place, line in enumerate(broken):
+        lines.insert(200 * place, line)
+    with settings_of(spark, TINY_SPLITS):
+        records = read_csv_records(spark, csv_file(tmp_path, "\n".join(["id,text", *lines])), SCHEMA)
+    set_aside = [(None, None, line.replace("\udcff", "\N{REPLACEMENT CHARACTER}")) for line in broken]
+    assert_same_rows(records, [(*row, None) for row in good] + set_aside)
+
+
+def test_catalogs_of_different_formats_become_one_table(spark, tmp_path):
+    names = dict(zip(["book_id", "book_title", "book_author", "pub_year", "publisher"], "NТAYP", strict=True))
+    first = csv_file(tmp_path, 'P;Y;A;Т;N\r\nИзд;1999;;"а;б";1\r\n;;;"Pub;2\r\n', "a.csv", "cp1251")
+    second = csv_file(tmp_path, "|".join([*names, "more"]) + "\n3| Élan |\\|||x\n", "b.csv", "latin-1")
+    sources = [(first, CsvFormat(";", "windows-1251", names)), (second, CsvFormat("|", "ISO-8859-1"))]
+    books = import_catalogs(spark, sources, f"{tmp_path}/data")
+    assert_same_rows(books, [(0, 1, "а;б", None, "1999", "Изд"), (1, 3, " Élan ", "\\", None, None)])
+    set_aside = read_published_table(spark, f"{tmp_path}/data/quarantine/catalog_records")
+    assert rows_of(set_aside) == [(0, first, ';;;"Pub;2')]
+
+
+def test_stray_and_unclosed_quotes_go_to_quarantine(spark, tmp_path):
+    books = 'book_id,book_title,book_author,pub_year,publisher\n1,A,,,\n2,B,,,"Pub\n3,C,,,\n4,"The "B" side",,,\n5,E,,,'
+    files = csv_file(tmp_path, books, "b.csv"), csv_file(tmp_path, "user_id,book_id,rating\n", "r.csv")
+    report = import_ratings(spark, *files, f"{tmp_path}/data")
+    assert_same_rows(report, [("books", "accepted", 3), ("books", "malformed", 2)])
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     chance = random.Random(4)
     pieces = [*'a ,"\\\n\r\t#\0\x85\u2028\ufeffя🦊', "\r\n", '""', '\\"']
