@@ -102,10 +102,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 class RollingTable:
-    """The state of an iteration. Each round's table is removed as soon as the next one has been written."""
+    """The state of an iteration. Each step's table is removed as soon as the next one has been written."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._parent, self._current = spark, scratch_path(spark, "rounds"), None
+        self._spark, self._parent, self._current = spark, scratch_path(spark, "steps"), None
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Materialize a frame, which may read the previous one. Nothing else may read that afterwards."""
