@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.llm.arrays import ranges
-from chatshelf.llm.linking import SIMILARITY_PERCENT, all_links, link_components, weight_map
+from chatshelf.llm.linking import SIMILARITY_PERCENT, all_links, complete_components, group_by_prefix, links_to_pivots
 from chatshelf.llm.shared_parts import Entries, shared_parts
 from chatshelf.llm.tables import document_key, private_names
 from chatshelf.llm.texts import SHINGLE_WORDS, ShingleSets, Words, block_udf, row_blocks, text_or_empty
@@ -75,7 +75,9 @@ def _with_winners(docs: DataFrame, percent: int, shingle_words: int) -> DataFram
     """Each row's ``key`` and ``size``, and as ``winner`` the smallest key of its component."""
     with short_lived_shuffles(docs.sparkSession):
         index = _build_index(docs, percent, shingle_words)
-        placed = index.distinct_sets.join(link_components(index.sets, index.postings, percent), "set_id", "left")
+        first_links = links_to_pivots(index.sets, index.postings, percent)
+        components = complete_components(first_links, index.sets, index.postings, percent)
+        placed = index.distinct_sets.join(components, "set_id", "left")
         placed = materialize(placed.select("set_id", "first", F.coalesce("component", "set_id").alias("component")))
         families = placed.groupBy("component").agg(F.min("first").alias("winner"), F.count("*").alias("n_sets"))
         with_family = lookup_join(placed, materialize(families.where(F.col("n_sets") > 1)), "component")
@@ -92,17 +94,7 @@ def _build_index(docs: DataFrame, percent: int, shingle_words: int) -> _Index:
 
     texts = docs.select(text_or_empty().alias("text"))
     parts = shared_parts(texts, partial(_shingle_entries, shingle_words), totals["n_shingles"] or 0)
-    # Shingles that no other set has come first, so a set with enough of them has no part in its prefix and drops out.
-    reach = F.sum("weight").over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("part")))
-    ranked = parts.join(distinct_sets.select("set_id", "size"), "set_id").withColumn("reach", reach)
-    in_prefix = F.when(100 * F.col("reach") >= percent * F.col("size"), F.struct(F.col("part").alias("token"), "reach"))
-    prefix = F.sort_array(F.collect_list(in_prefix)).alias("prefix")
-    profiles = ranked.groupBy("set_id", "size").agg(weight_map(), prefix)
-    sets = materialize(profiles.where(F.size("prefix") > 0).withColumn("group_id", F.xxhash64("size", "prefix")))
-
-    groups = sets.groupBy("group_id", "size", "prefix").agg(F.min("set_id").alias("leader"))
-    postings = materialize(groups.select("group_id", "leader", "size", F.inline("prefix")))
-    return _Index(rows, distinct_sets, sets.drop("prefix"), postings)
+    return _Index(rows, distinct_sets, *group_by_prefix(parts, distinct_sets, percent))
 
 
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> ShingleSets:

@@ -1,15 +1,14 @@
 """Verifying candidate pairs of sets by exact Jaccard similarity, and clustering them without listing every link.
 
-The functions here take two stored tables:
+Two sets are linked if ``100 * intersection >= percent * union``. The functions here work on two stored tables:
 
-- ``sets``: ``set_id``, ``group_id``, ``size``, and ``weights``, a map from each shared part to its weight.
-- ``postings``: each ``token`` by which groups of sets meet, with the ``group_id``, one of its sets as ``leader``,
-  their ``size``, and the ``reach``: the largest overlap possible with a set that they first meet by this token.
-
-Two sets are linked if ``100 * intersection >= percent * union``.
+- ``sets``: ``set_id``, ``group_id``, ``size``, its ``reach``, which is how many of its members other sets have too,
+  and ``weights``, a map from each shared part to its weight. Sets with the same size and prefix form a group.
+- ``postings``: each ``token`` by which groups meet, with the ``group_id``, one of its sets as ``leader``, their
+  ``size``, and the ``reach``: the largest overlap possible with a set that they first meet by this token.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatshelf.llm.components import connected_components
@@ -18,48 +17,72 @@ from chatshelf.runtime.scratch import materialize
 SIMILARITY_PERCENT = 75
 
 
-def weight_map() -> Column:
-    """Aggregate the rows of one set's shared parts into its ``weights``."""
-    return F.map_from_entries(F.collect_list(F.struct("part", "weight"))).alias("weights")
+def group_by_prefix(parts: DataFrame, sizes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """From shared parts and each set's ``size``: the sets that can have a link, and the postings of their prefixes.
 
+    With members ordered from rare to frequent, the first one that two linked sets share lies in a short prefix of
+    both. Members that no other set has come first, so a set with enough of them has no part in its prefix.
+    """
+    reach = F.sum("weight").over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("part")))
+    ranked = parts.withColumn("reach", reach).groupBy("set_id")
+    listed = ranked.agg(F.max("reach").alias("reach"), F.expr("collect_list(struct(reach, part, weight)) AS parts"))
+
+    def in_prefix(part_reach: Column) -> Column:
+        return 100 * part_reach >= percent * F.col("size")
+
+    prefix = F.sort_array(F.filter("parts", lambda part: in_prefix(part["reach"])))
+    profiles = listed.join(sizes.select("set_id", "size"), "set_id").where(in_prefix(F.col("reach")))
+    profiles = profiles.withColumns({"weights": F.map_from_arrays("parts.part", "parts.weight"), "prefix": prefix})
+    sets = materialize(profiles.drop("parts").withColumn("group_id", F.xxhash64("size", "prefix")))
+    groups = sets.groupBy("group_id", "size", "prefix").agg(F.min("set_id").alias("leader"))
+    postings = groups.selectExpr("group_id", "leader", "size", "inline(prefix) AS (reach, token, weight)")
+    return sets.drop("prefix"), materialize(postings.drop("weight"))
 
-def link_components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``component``, the smallest id that links lead to, for each set that is not that one itself.
 
-    First every group is compared with just one pivot for each of its tokens, which joins a family of near copies
-    in linear time. Then all pairs are compared that could still join two components, so no link is lost.
+def links_to_pivots(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """The links found by comparing every group with just one set for each of its tokens, the one that reaches furthest.
+
+    This joins a family of near copies, however large, in linear time.
     """
     pivot = F.max_by(F.struct("leader", "size", "reach"), F.struct(F.col("reach") / F.col("size"), "leader"))
     pivots = materialize(postings.groupBy("token").agg(pivot.alias("pivot")).select("token", "pivot.*"))
     meetings = postings.join(_as_other(pivots), "token").where(_may_link(percent))
     to_pivots = meetings.select("group_id", F.col("other_leader").alias("other_set_id")).distinct()
-    pairs = to_pivots.join(sets, "group_id").join(_as_other(sets), "other_set_id")
-    found = connected_components(_verified(pairs, percent).select("set_id", "other_set_id"))
+    return _verified(to_pivots.join(sets, "group_id").join(_as_other(sets), "other_set_id"), percent)
+
 
+def complete_components(some_links: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``component``, the smallest id that links lead to, for each set that is not that one itself.
+
+    Starting from the components of some links, all pairs are compared that could still join two, so no link is lost.
+    """
+    found = connected_components(some_links.drop("similarity"))
     placed = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")))
-    bridges = _links_between_components(placed, postings, percent).select("set_id", "other_set_id")
+    bridges = _links_between_components(placed, prefixes, percent).drop("similarity")
     return connected_components(found.union(bridges)).withColumnRenamed("node", "set_id")
 
 
-def all_links(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """``set_id``, ``other_set_id`` and ``similarity`` of every linked pair that shares a token, once."""
-    return _links_between_components(sets.withColumn("component", F.col("set_id")), postings, percent)
+def all_links(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, ``other_set_id`` and ``similarity`` of every linked pair, once."""
+    return _links_between_components(sets.withColumn("component", F.col("set_id")), prefixes, percent)
 
 
-def _links_between_components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+def _links_between_components(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """The links between sets whose ``component`` differs. Pairs within a component are never formed."""
     cell = ["group_id", "component"]
     other_cell = [f"other_{name}" for name in cell]
-    probes = materialize(postings.join(sets.select(cell).distinct(), "group_id").drop("leader"))
+    probes = materialize(prefixes.join(sets.select(cell).distinct(), "group_id").drop("leader"))
     # The smaller set of a pair needs the larger share of itself in common, so fewer of its tokens are indexed.
     index = probes.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("size"))
-    rivals = materialize(index.select("token", "component").distinct())
+    # A probe first meets the best case of each other component, and only then, if that would do, its groups.
+    rivals = index.groupBy("token", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
 
     is_larger = F.struct("size", "component") > F.struct("other_size", "other_component")
     cell_pairs = (
-        probes.join(_as_other(rivals), "token")
-        .where(F.col("component") != F.col("other_component"))
+        probes.join(_as_other(materialize(rivals)), "token")
+        .where((F.col("component") != F.col("other_component")) & is_larger & _may_link(percent))
+        .drop("other_size", "other_reach")
         .join(_as_other(index), ["token", "other_component"])
         .where(is_larger & _may_link(percent))
         .select(*cell, *other_cell)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.llm.linking import SIMILARITY_PERCENT, link_components, weight_map
+from chatshelf.llm.linking import SIMILARITY_PERCENT, complete_components, group_by_prefix, links_to_pivots
 from chatshelf.llm.minhash import RECALL, Banding
 from chatshelf.llm.shared_parts import Entries, shared_parts
 from chatshelf.llm.sliding_paragraphs import repeated_windows
@@ -84,9 +84,13 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, percent: int, banding
     first = F.min(F.struct(*_OWNER, "start", "end")).alias("first")
     distinct_sets = materialize(paragraphs.groupBy("set_id", "size").agg(first, F.count("*").alias("n_paragraphs")))
 
-    sets = _weighted_sets(texts, distinct_sets.join(collisions, "set_id", "left_semi"), percent)
-    postings = collisions.join(sets.drop("weights"), "set_id").withColumnRenamed("set_id", "leader")
-    placed = distinct_sets.join(link_components(sets, materialize(postings), percent), "set_id", "left")
+    sets, prefixes = _weighted_sets(texts, distinct_sets.join(collisions, "set_id", "left_semi"), percent)
+    buckets = materialize(collisions.join(sets.drop("weights"), "set_id").withColumnRenamed("set_id", "leader"))
+    # A bucket's pivot settles most of it. Comparing those it leaves out with all the rest would be quadratic in a
+    # large family, so they meet only the paragraphs that their rarest shingles allow.
+    first_links = links_to_pivots(sets, buckets.unionByName(prefixes), percent)
+    components = complete_components(first_links, sets, prefixes, percent)
+    placed = distinct_sets.join(components, "set_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")))
 
     clusters = placed.groupBy("component").agg(F.min("first.doc_id").alias("keeper"), F.sum("n_paragraphs").alias("n"))
@@ -96,14 +100,12 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, percent: int, banding
     return judged.where(F.col("doc_id") != F.col("keeper")).select(*_OWNER, "start", "end")
 
 
-def _weighted_sets(texts: DataFrame, colliding: DataFrame, percent: int) -> DataFrame:
-    """Fetch the shingles of one paragraph for each colliding set, and keep the sets that share enough of them."""
+def _weighted_sets(texts: DataFrame, colliding: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Fetch the shingles of one paragraph for each colliding set, and prepare the sets for verification."""
     colliding, totals = materialize_with_totals(colliding.select("set_id", "size", "first.*"), n=F.sum("size"))
     wanted = colliding.groupBy(_OWNER).agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
     parts = shared_parts(texts.join(wanted, _OWNER).select("text", "wanted"), _shingle_entries, totals["n"] or 0)
-    sets = parts.groupBy("set_id").agg(weight_map(), F.sum("weight").alias("reach"))
-    sets = sets.join(colliding.select("set_id", "size"), "set_id").withColumn("group_id", F.col("set_id"))
-    return materialize(sets.where(100 * F.col("reach") >= percent * F.col("size")))
+    return group_by_prefix(parts, colliding, percent)
 
 
 def _paragraphs(min_words: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
