@@ -24,9 +24,10 @@ from chatshelf.runtime.scratch import materialize
 Entries = tuple[np.ndarray, np.ndarray]
 
 ENTRIES_PER_BUCKET = 1 << 20
-# A member that one pack of entries has more often than this is crowded: it is counted by a partial aggregation,
-# and its entries never meet in one bucket.
-CROWD = 16
+# A member is crowded if it would have more entries than this at the rate at which one pack has it, and that pack has
+# more than a few. It is then counted by a partial aggregation, and its entries never meet in one bucket.
+MAX_MEMBER_ENTRIES = ENTRIES_PER_BUCKET // 16
+SMALLEST_CROWD = 16
 
 _PLAIN, _CROWDED, _NOTICE = range(3)
 _PACKED = "bucket bigint, members array<bigint>, set_ids array<bigint>, roles array<tinyint>"
@@ -41,9 +42,10 @@ def shared_parts(
     ``n_entries`` is about how many it gives in all, and sets the number of buckets.
     """
     n_buckets = max(shuffle_tasks(rows), math.ceil(n_entries / ENTRIES_PER_BUCKET))
+    crowd_share = MAX_MEMBER_ENTRIES / max(n_entries, 1)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(members, set_ids, n_buckets) for members, set_ids in _gathered(entries_of(batches)))
+        return (_pack(*entries, n_buckets, crowd_share) for entries in _gathered(entries_of(batches)))
 
     buckets = rows.mapInArrow(pack_all, _PACKED).groupBy("bucket")
     shared = materialize(buckets.applyInArrow(_shared_entries, "set_id bigint, part bigint, frequency bigint"))
@@ -69,10 +71,10 @@ def _gathered(pieces: Iterable[Entries]) -> Iterator[Entries]:
         yield tuple(np.concatenate(waiting, axis=1))
 
 
-def _pack(members: np.ndarray, set_ids: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _pack(members: np.ndarray, set_ids: np.ndarray, n_buckets: int, crowd_share: float) -> pa.RecordBatch:
     """Deal entries to the bucket of their member. Crowded ones go by their set, and that bucket gets one notice."""
-    in_order = np.sort(members)
-    crowd = np.unique(in_order[CROWD:][in_order[CROWD:] == in_order[:-CROWD]])
+    in_order, most = np.sort(members), max(SMALLEST_CROWD, int(crowd_share * len(members)))
+    crowd = np.unique(in_order[most:][in_order[most:] == in_order[:-most]])
     is_crowded = pc.is_in(members, pa.array(crowd)).to_numpy(zero_copy_only=False)
     buckets = np.concatenate([np.where(is_crowded, set_ids ^ members, members), crowd]) % n_buckets
     columns = {

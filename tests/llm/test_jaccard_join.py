@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from chatshelf.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
-from chatshelf.llm.shared_parts import CROWD, shared_parts
+from chatshelf.llm.shared_parts import SMALLEST_CROWD, shared_parts
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import (
     documents,
@@ -46,10 +46,16 @@ ROWS = [(7919 * number % 1009 - 500, text) for number, text in enumerate(TEXTS)]
 SETS = {doc_id: shingles_of(words_of(text)) for doc_id, text in ROWS}
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Make a shingle that a few dozen documents have take the path of one that millions have."""
+    monkeypatch.setattr("chatshelf.llm.shared_parts.MAX_MEMBER_ENTRIES", 0)
+
+
 @pytest.mark.parametrize("percent", [75, 50])
-def test_components_equal_those_of_comparing_all_pairs(spark, as_if_large, percent):
+def test_components_equal_those_of_comparing_all_pairs(spark, as_if_large, small_crowds, percent):
     components = smallest_reachable(SETS, similar(SETS, percent))
-    assert max(Counter(components.values()).values()) > 2 * CROWD
+    assert max(Counter(components.values()).values()) > 2 * SMALLEST_CROWD
     expected = [(doc_id, len(SETS[doc_id]), components[doc_id]) for doc_id in SETS]
     assert_same_rows(find_near_copies(with_clashing_columns(documents(spark, ROWS, 2)), percent), expected)
 
@@ -69,13 +75,13 @@ def test_dropping_copes_with_null_and_repeated_ids(spark):
     assert_same_rows([tuple(row.values()) for row in kept], stay)
 
 
-def test_a_member_that_is_crowded_in_one_partition_only_is_counted_whole(spark):
-    schema = "member bigint, set_id bigint"
-    crowd = frame(spark, [(member, set_id) for member in (1, 2) for set_id in range(3 * CROWD)], schema).coalesce(1)
+def test_a_member_that_is_crowded_in_one_partition_only_is_counted_whole(spark, small_crowds):
+    schema, many = "member bigint, set_id bigint", 3 * SMALLEST_CROWD
+    crowd = frame(spark, [(member, set_id) for member in (1, 2) for set_id in range(many)], schema).coalesce(1)
     strays = frame(spark, [(1, -1), (2, -1), (1, 0), (3, 0), (3, -1), (4, -1), (4, -1)], schema).coalesce(1)
 
     def entries_of(batches):
         return ((np.array(batch["member"]), np.array(batch["set_id"])) for batch in batches)
 
     parts = shared_parts(crowd.union(strays), entries_of, 100).select("set_id", "frequency", "weight")
-    assert_same_rows(parts, [*((n, 3 * CROWD + 1, 2) for n in range(-1, 3 * CROWD)), (-1, 2, 1), (0, 2, 1)])
+    assert_same_rows(parts, [*((n, many + 1, 2) for n in range(-1, many)), (-1, 2, 1), (0, 2, 1)])
