@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and shape.
 
 This is the alternation of small-star and large-star steps (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014), with a small-star step that contracts everything a task can see. Every round is a written table.
+and Beyond", 2014), with a small-star step that contracts everything a task can see. Every step is a written table.
 """
 
 import math

@@ -12,7 +12,8 @@ class Ftrl:
     """The learner's settings. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``.
 
     ``l1`` and ``l2`` are the penalties for one pass. They grow with the passes as the summed gradients do,
-    so more passes come closer to one sparse optimum and do not loosen it.
+    so more passes come closer to one sparse optimum and do not loosen it. Each step hides a share ``dropout`` of
+    its row's features, so that one which always came with others still learns to count alone.
     """
 
     alpha: float = 10.0
@@ -20,10 +21,12 @@ class Ftrl:
     l1: float = 0.2
     l2: float = 0.01
     passes: int = 16
+    dropout: float = 0.0
+    seed: int = 0
 
     def fit(self, rows: Sequence[np.ndarray], labels: Sequence[int], n_features: int) -> tuple[np.ndarray, float]:
         """The weights and the intercept, from each row's distinct feature numbers. The intercept has no L1 penalty."""
-        rows = [np.append(row, n_features) for row in rows]
+        chance = np.random.default_rng(self.seed)
         adjusted_sums, squared_sums = np.zeros((2, n_features + 1))
         l1 = np.append(np.full(n_features, self.l1), 0.0)
 
@@ -33,7 +36,8 @@ class Ftrl:
             return -beyond_penalty / ((self.beta + np.sqrt(squared_sums[features])) / self.alpha + passes * self.l2)
 
         for step in range(self.passes * len(rows)):
-            features, label = rows[step % len(rows)], labels[step % len(rows)]
+            row, label = rows[step % len(rows)], labels[step % len(rows)]
+            features = np.append(row[chance.random(len(row)) >= self.dropout], n_features)
             weights, squares = weights_of(features, max(step / len(rows), 1.0)), squared_sums[features]
             gradient = (1 + math.tanh(weights.sum() / 2)) / 2 - label
             slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha

@@ -26,9 +26,9 @@ from chatshelf.runtime.files import read_json, write_json
 MAX_LABELLED_ROWS = 20_000
 MAX_CANDIDATES = 1 << 18
 MAX_FEATURES = 4096
-# What a feature that has nothing to do with the label reaches once in a thousand times.
-MIN_CHI_SQUARED = 10.83
-LEARNER = Ftrl()
+# What a feature that has nothing to do with the label reaches once in ten thousand times.
+MIN_CHI_SQUARED = 15.14
+LEARNER = Ftrl(dropout=0.2)
 
 # How far apart the two words of a feature stand: bigrams, and skip-grams over one and two words.
 _PAIR_DISTANCES = (1, 2, 3)
