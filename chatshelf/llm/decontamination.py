@@ -7,6 +7,7 @@ block takes one pass.
 A word is a run of anything but ASCII punctuation, white space and control characters, with A to Z in lower case.
 A match counts if it has ``window`` words, or is the whole of a shorter item. Items without words match nothing.
 Item ids are compared as text, a null id as the empty text; rows that share an id count as one item.
+Each document row is judged by itself, whatever its id and however often it repeats. A null text has no words.
 """
 
 import math

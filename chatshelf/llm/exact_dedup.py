@@ -6,6 +6,7 @@ shuffled as usual, and none of them can fill a task.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. Of equal texts, the
 row with the smallest ``doc_id`` stays. A null id comes after all others, and of repeated rows only one stays.
+A null text equals the empty text, and no rows give no rows.
 """
 
 from collections import Counter

@@ -3,6 +3,7 @@
 The canonical form of a text ignores case, punctuation, white space, list numbers, copyright lines and equivalent
 spellings, much as the SPDX matching guidelines do. A document is looked up as a whole. Since a licence usually
 comes with other text, each of its paragraphs and lines is looked up as a whole too. A changed word is no match.
+Every row gets its own result, also if its id is null or repeats. A null or empty text states no licence.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -87,7 +87,7 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, percent: int, banding
     sets, prefixes = _weighted_sets(texts, distinct_sets.join(collisions, "set_id", "left_semi"), percent)
     buckets = materialize(collisions.join(sets.drop("weights"), "set_id").withColumnRenamed("set_id", "leader"))
     # A bucket's pivot settles most of it. Comparing those it leaves out with all the rest would be quadratic in a
-    # large family, so they meet only the paragraphs that their rarest shingles allow.
+    # large family, so they meet only the colliding paragraphs that their rarest shingles allow.
     first_links = links_to_pivots(sets, buckets.unionByName(prefixes), percent)
     components = complete_components(first_links, sets, prefixes, percent)
     placed = distinct_sets.join(components, "set_id", "left")

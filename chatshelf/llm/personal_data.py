@@ -4,7 +4,7 @@ One Aho-Corasick pass finds at-signs, digits, schemes and cue words. Each anchor
 its kind, which moves outwards from it without backtracking, settles the boundaries and validates what lies between.
 
 Within a kind, candidates are leftmost and do not overlap, and one that fails validation is dropped whole.
-Spans of different kinds may overlap.
+Spans of different kinds may overlap. Each row is scanned by itself, whatever its id, and a null text as an empty one.
 """
 
 import ipaddress

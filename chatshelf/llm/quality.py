@@ -3,6 +3,7 @@
 A text's terms are its hashed words, its trigrams of character classes, how far back each word last occurred, and
 its length. A truncated SVD of the labelled sample gives the latent space. The sample's vectors are broadcast, every
 document is compared with all of them by exact cosine, a block at a time, and its neighbours vote by similarity.
+A score depends on the text alone, so every row gets one, whatever its id. A null text counts as empty.
 """
 
 from dataclasses import astuple, dataclass

@@ -2,7 +2,7 @@
 
 Each rule's pattern gives a Boolean query over trigrams. The postings of those trigrams decide which documents
 are candidates for the rule, and only they meet the pattern itself. A rule without mandatory trigrams, and a row
-without an id, are scanned in full.
+without an id, are scanned in full. Every row gets its own result, also if its id repeats; a null text has no secrets.
 """
 
 import operator

@@ -4,6 +4,7 @@ Spark counts the features of a bounded labelled sample and admits those most tie
 then leaves most of even these at zero, so that the model is a short list of weights, which is broadcast.
 A feature counts once per text, whatever its length: one slur weighs as much in a long text as in a short one.
 Words also count by their stems, so that in an inflected language one form of a slur teaches the others.
+A score depends on the text alone, so every row gets one, whatever its id. A null text counts as empty.
 """
 
 from collections.abc import Iterator

@@ -21,6 +21,7 @@ JOBS = [
     queries.quality_scores,
     queries.toxicity_scores,
 ]
+ODD_BUT_CLEAN = [(80, None), (None, prose("no id", 120)), (500, prose("long", 100_000))]
 
 
 def sha256(content: str | bytes) -> str:
@@ -75,7 +76,7 @@ def planted(spark, tmp_path_factory):
         {300: edited(clean[1], 1, 1), 301: edited(clean[1], 2, 2)},
         {400: f"{prose('leak', 100)} {question}"},
     ]
-    texts = [*clean.items(), (80, None), (5, clean[5]), *(row for dropped in drops for row in dropped.items())]
+    texts = [*clean.items(), *ODD_BUT_CLEAN, (5, clean[5]), *(row for dropped in drops for row in dropped.items())]
     labels = [(doc_id, 1, int(doc_id in drops[0])) for doc_id in range(130)]
     return write_corpus(spark, tmp_path_factory.mktemp("planted"), texts, labels, [(1, question)]), drops
 
@@ -91,5 +92,6 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted, tmp_pat
 
 
 def test_the_pipeline_encodes_each_clean_document_once(spark, planted):
-    expected = [*((number, sha256(prose(number, 120))) for number in range(80)), (80, sha256(""))]
+    clean = [*((number, prose(number, 120)) for number in range(80)), *ODD_BUT_CLEAN]
+    expected = [(doc_id, sha256(text or "")) for doc_id, text in clean]
     assert_same_rows(corpus_pipeline.run(spark, planted[0]).select("doc_id", "decoded_sha256"), expected)
