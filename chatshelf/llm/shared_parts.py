@@ -8,7 +8,6 @@ Members and set ids are 64-bit hashes. They cross the shuffle packed in arrays,
 while sets are larger than the number of buckets, and at 16 beyond that.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.llm.arrays import bounds_of, mix, runs
-from chatshelf.runtime.partitioning import shuffle_tasks
+from chatshelf.llm.buckets import ENTRIES_PER_BUCKET, count_buckets, map_buckets
 from chatshelf.runtime.scratch import materialize
 
 Entries = tuple[np.ndarray, np.ndarray]
 
-ENTRIES_PER_BUCKET = 1 << 20
 # A member is crowded if it would have more entries than this at the rate at which one pack has it, and that pack has
 # more than a few. It is then counted by a partial aggregation, and its entries never meet in one bucket.
 MAX_MEMBER_ENTRIES = ENTRIES_PER_BUCKET // 16
@@ -41,14 +39,14 @@ def shared_parts(
     ``entries_of`` turns a task's rows into arrays of members and of the ids of their sets; an entry may repeat.
     ``n_entries`` is about how many it gives in all, and sets the number of buckets.
     """
-    n_buckets = max(shuffle_tasks(rows), math.ceil(n_entries / ENTRIES_PER_BUCKET))
+    n_buckets = count_buckets(rows, n_entries)
     crowd_share = MAX_MEMBER_ENTRIES / max(n_entries, 1)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(*entries, n_buckets, crowd_share) for entries in _gathered(entries_of(batches)))
 
-    buckets = rows.mapInArrow(pack_all, _PACKED).groupBy("bucket")
-    shared = materialize(buckets.applyInArrow(_shared_entries, "set_id bigint, part bigint, frequency bigint"))
+    packed = rows.mapInArrow(pack_all, _PACKED)
+    shared = materialize(map_buckets(packed, _shared_entries, "set_id bigint, part bigint, frequency bigint"))
 
     crowded = shared.where(F.col("frequency").isNull()).select("set_id", F.col("part").alias("member")).distinct()
     part = F.bit_xor(F.xxhash64("set_id")).alias("part")

@@ -5,7 +5,6 @@ number of words also counts as a paragraph, a sliding one. Its signature is a si
 runs mostly share: they travel as one row to the bucket of that hash, where colliding runs are verified to be equal.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,10 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatshelf.llm.arrays import bounds_of, mix, owners_of, ranges, runs
+from chatshelf.llm.buckets import count_buckets, map_buckets
 from chatshelf.llm.texts import SHINGLE_WORDS, Words, row_blocks
-from chatshelf.runtime.partitioning import shuffle_tasks
-
-WINDOWS_PER_BUCKET = 1 << 20
 
 # A stretch is some windows of one document that start at consecutive words. Without hashes it is a known repeat.
 _STRETCH = "doc_id bigint, version bigint, start bigint, n_windows bigint"
@@ -31,9 +28,8 @@ def repeated_windows(docs: DataFrame, width: int, n_words: int) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``version`` and ``text``, without nulls, and about ``n_words`` words in all.
     """
-    n_buckets = max(shuffle_tasks(docs), math.ceil(n_words / WINDOWS_PER_BUCKET))
-    stretches = docs.mapInArrow(partial(_stretches, width, n_buckets), _DEALT_STRETCH)
-    repeats = stretches.groupBy("bucket").applyInArrow(_repeats, _STRETCH)
+    stretches = docs.mapInArrow(partial(_stretches, width, count_buckets(docs, n_words)), _DEALT_STRETCH)
+    repeats = map_buckets(stretches, _repeats, _STRETCH)
     return repeats.select("doc_id", "version", "start", (F.col("start") + F.col("n_windows") + width - 1).alias("end"))
 
 
