@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chatshelf.functions.arrays import collect_in_order
 from chatshelf.functions.text import plain_words, tokenize
 from chatshelf.operators.joins import prepare_lookup
-from chatshelf.operators.words import WordRows, explode_words
+from chatshelf.operators.words import WordRows, explode_words, likeliest_lemmas
+from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
 
@@ -17,15 +18,17 @@ class Glossary:
 
     Each trait is a table with one row per ``word`` and columns of its own, such as a flag or weights. Words that
     stay as they are and have no trait get no entry, so the glossary is no larger than the word tables make it.
-    ``texts`` should be a stored table.
+    ``texts`` should be a stored table, and ``forms`` is a table of word forms.
     """
 
-    def __init__(self, texts: DataFrame, stop_words: DataFrame, lemmas: DataFrame, traits: Sequence[DataFrame] = ()):
+    def __init__(self, texts: DataFrame, stop_words: DataFrame, forms: DataFrame, traits: Sequence[DataFrame] = ()):
         self._traits = [name for trait in traits for name in trait.columns if name != "word"]
         self._counts = texts.select(F.explode_outer(tokenize(F.lower("content"))).alias("word")).groupBy("word").count()
 
-        replacements = F.posexplode_outer(F.coalesce("lemma_words", plain_words(F.col("word")))).alias("part", "word")
-        parts = self._counts.dropna().join(lemmas, "word", "left").select(F.col("word").alias("written"), replacements)
+        distinct = self._counts.select("word").dropna().repartition(shuffle_tasks(texts), "word")
+        likeliest = likeliest_lemmas(distinct.join(forms, "word", "left"))
+        replacements = F.posexplode_outer(plain_words(F.coalesce("lemma", "word"))).alias("part", "word")
+        parts = likeliest.select(F.col("word").alias("written"), replacements)
         for table in (stop_words.select("word", F.lit(True).alias("is_stop")), *traits):
             parts = parts.join(table, "word", "left")
 

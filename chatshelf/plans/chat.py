@@ -96,7 +96,7 @@ class Chat:
 
     def glossary(self, *traits: DataFrame) -> Glossary:
         """The lemmas of the chat's words, with some traits."""
-        return Glossary(self.stored, self.stop_words, self.lemmas, traits)
+        return Glossary(self.stored, self.stop_words, self.table("word_forms"), traits)
 
     def normalize(self, kept: DataFrame) -> DataFrame:
         """Reduce the text of merged sessions to lemmas without stop words."""

@@ -92,18 +92,21 @@ def read_csv_records(
     delimiter = rf"\x{{{ord(layout.delimiter):x}}}"
     value = f'(?:"{_INSIDE_QUOTES}"|[^"{delimiter}]*+)'
     records, line = _records(read_lines(spark, path, layout.encoding), value, delimiter), F.col("line")
-    is_whole = F.is_valid_utf8(line) & line.rlike(rf"\A{value}(?:{delimiter}{value}){{{len(header) - 1}}}+\z")
-    values = F.regexp_extract_all(F.concat(line, F.lit(layout.delimiter)), F.lit(f"({value}){delimiter}"), 1)
+
+    def if_whole(written: Column) -> Column:
+        is_whole = (F.size(written) == len(header)) & (F.array_join(written, layout.delimiter) == line)
+        return F.when(is_whole, F.transform(written, _unquoted))
+
+    values = F.regexp_extract_all(F.concat(line, F.lit(layout.delimiter)), F.lit(rf"\G({value}){delimiter}"), 1)
     # Made by a generator, the values are split once and not again for each column that reads them.
-    split = records.select("line", "is_first", F.explode_outer(F.array(F.when(is_whole, values))).alias("values"))
+    split = records.select("line", "is_first", F.explode_outer(F.transform(F.array(values), if_whole)).alias("values"))
 
-    names = F.array(*(_unquoted(F.col("values")[place]) for place in range(len(header))))
-    complaint = F.concat(F.lit("A file has another header than the first: "), line)
+    names, complaint = F.col("values"), F.concat(F.lit("A file has another header than the first: "), line)
     is_data = F.when(F.col("is_first"), F.assert_true(names == F.lit(header), complaint).isNotNull()).otherwise(True)
 
     columns, is_unreadable = [], F.col("values").isNull()
     for column, name in zip(fields, wanted, strict=True):
-        text = _unquoted(F.col("values")[header.index(name)])
+        text = F.col("values")[header.index(name)]
         text = F.when(~text.isin("", *missing_texts), text)
         columns.append(text.try_cast(column.dataType).alias(column.name))
         if column.dataType != StringType():

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatshelf.functions.arrays import collect_in_order
+from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 _SPLIT = ["file", "split"]
+# Whole splits are hashed to tasks, so spare tasks keep several from landing in one.
+_TASKS_PER_SHUFFLE_TASK = 4
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
@@ -49,6 +52,7 @@ def join_wrapped_lines(lines: DataFrame, opens: Column, continues: Column, close
 
     # Once the head of each split has moved to the split where its record began, every group begins between records.
     homed = placed.withColumn("home", F.expr("if(line_no <= head_end, head_home, split)"))
+    homed = homed.repartition(shuffle_tasks(lines) * _TASKS_PER_SHUFFLE_TASK, "file", "home")
     in_order = Window.partitionBy("file", "home").orderBy("split", "line_no")
     run = Window.partitionBy("file", "home", "run_no")
     # A run is a line and, if it opens a record, the lines that continue that and the one that closes it, if any.
