@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatshelf.llm.arrays import bounds_of
 from chatshelf.llm.texts import block_udf, text_or_empty
 from chatshelf.llm.token_automaton import TokenAutomaton, compile_merges
-from chatshelf.llm.word_splitter import WordSplitter
+from chatshelf.llm.word_splitter import WordSplitter, newer_than_library
 from chatshelf.runtime.files import read_json
 
 # Ids are stored as training jobs read them: little-endian unsigned 32-bit integers, one after another.
@@ -60,7 +60,7 @@ class BytePairCodec:
         return self._udf(_Coder.round_trip, "struct<ids: binary, decoded: string>")(text_or_empty(text))
 
     def _udf(self, method: Callable[["_Coder", pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-        tables, splitter = self._tables, WordSplitter()
+        tables, splitter = self._tables, WordSplitter(newer_than_library())
         return block_udf(lambda: partial(method, _Coder(*tables.value, splitter)), result_type)
 
 

@@ -14,10 +14,9 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{numb
 
 
 class WordSplitter:
-    """A splitter that agrees with the tokenizers library even on letters that are newer than its Unicode tables."""
+    """A splitter that, like the tokenizers library, takes the code points ``newer`` than its tables for punctuation."""
 
-    def __init__(self):
-        newer = _newer_than_library()
+    def __init__(self, newer: list[int]):
         plain = {"letter": r"\p{L}", "number": r"\p{N}"}
         known = {name: f"[{members}--[{_ranges(newer)}]]" if newer else members for name, members in plain.items()}
         self._quick, self._exact = (regex.compile(_PATTERN.format(**classes), regex.V1) for classes in (plain, known))
@@ -30,7 +29,7 @@ class WordSplitter:
 
 
 @cache
-def _newer_than_library() -> list[int]:
+def newer_than_library() -> list[int]:
     """The letters and numbers, of those that Python does not know yet, which the library takes for punctuation."""
     alphanumeric = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
     recent = (symbol for symbol in alphanumeric if unicodedata.category(symbol) == "Cn")

@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
@@ -7,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from chatshelf.llm.bpe import ID_TYPE, BytePairCodec
+from chatshelf.llm.bpe import ID_TYPE, BytePairCodec, _Coder
 from chatshelf.llm.queries import TOKENIZER_FILE
 from chatshelf.llm.token_automaton import compile_merges
+from chatshelf.llm.word_splitter import WordSplitter, newer_than_library
 from tests.helpers import evaluate
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -86,6 +90,12 @@ def test_any_ids_decode_as_in_the_library(spark, codec, library):
     assert evaluate(spark, codec.decode, map(packed, lists), "binary") == library.decode_batch(lists, False)
 
 
+def test_workers_do_not_need_the_package():
+    shipped = cloudpickle.dumps((_Coder, WordSplitter(newer_than_library())))
+    worker = "import pickle, sys; sys.modules['chatshelf'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=shipped, check=True)
+
+
 def test_nulls_count_as_empty(spark, codec):
     assert evaluate(spark, codec.encode, [None]) == [b""]
     assert evaluate(spark, codec.decode, [None], "binary") == [""]
