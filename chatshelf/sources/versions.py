@@ -102,6 +102,8 @@ class VersionedFolder:
 
     def _newest_first(self) -> Iterator[Version]:
         """Pages have no gaps, so the last one is found by doubling and halving."""
+        if not exists(self.spark, self._page(0)) and list_names(self.spark, f"{self.path}/{MARKERS}"):
+            raise RuntimeError(f"The markers of {self.path} lack their first page, so its content cannot be told")
         beyond = 1
         while exists(self.spark, self._page(beyond)):
             beyond *= 2

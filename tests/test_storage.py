@@ -72,6 +72,13 @@ def test_questions_about_the_present_do_not_list_the_past(spark, tmp_path, monke
     assert len(listed) == 5
 
 
+def test_folder_with_unpaged_markers_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / versions.MARKERS).mkdir()
+    (tmp_path / versions.MARKERS / "000000001-full-0-0").touch()
+    with pytest.raises(RuntimeError, match="first page"):
+        VersionedFolder(spark, str(tmp_path)).current()
+
+
 def test_fingerprint_sees_a_rewrite_of_the_same_size_in_a_nested_folder(spark, tmp_path):
     file = tmp_path / "year=2024" / "part-0"
     file.parent.mkdir()
