@@ -58,12 +58,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each shuffle of a block when its query ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # Only the block that switched it on switches it off, so blocks that overlap never leave it on.
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
