@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatshelf.llm.components import connected_components
-from chatshelf.runtime.scratch import materialize
+from chatshelf.operators.joins import lookup_join
+from chatshelf.runtime.scratch import materialize, materialize_with_totals
 
 SIMILARITY_PERCENT = 75
+# A component with this many sets under one token is a family. Two families are first compared as wholes.
+SMALLEST_FAMILY = 32
+
+_COMPONENTS = ["component", "other_component"]
 
 
 def group_by_prefix(parts: DataFrame, sizes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -69,26 +74,72 @@ def all_links(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_between_components(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """The links between sets whose ``component`` differs. Pairs within a component are never formed."""
+    """The links between sets whose ``component`` differs, though between two families one may stand for all.
+
+    Pairs within a component are never formed.
+    """
     cell = ["group_id", "component"]
     other_cell = [f"other_{name}" for name in cell]
-    probes = materialize(prefixes.join(sets.select(cell).distinct(), "group_id").drop("leader"))
+    posting = ["token", *cell, "size", "reach"]
+    cells = sets.groupBy(cell).agg(F.min("set_id").alias("leader"), F.count("*").alias("n_sets"))
+    probes = materialize(prefixes.drop("leader").join(cells, "group_id"))
     # The smaller set of a pair needs the larger share of itself in common, so fewer of its tokens are indexed.
     index = probes.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("size"))
     # A probe first meets the best case of each other component, and only then, if that would do, its groups.
-    rivals = index.groupBy("token", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-
+    rivals = materialize(_best_cases(index))
     is_larger = F.struct("size", "component") > F.struct("other_size", "other_component")
-    cell_pairs = (
-        probes.join(_as_other(materialize(rivals)), "token")
-        .where((F.col("component") != F.col("other_component")) & is_larger & _may_link(percent))
-        .drop("other_size", "other_reach")
-        .join(_as_other(index), ["token", "other_component"])
-        .where(is_larger & _may_link(percent))
-        .select(*cell, *other_cell)
-        .distinct()
+    meetings = _meetings(probes, rivals, percent).where(is_larger)
+
+    def expanded(open_meetings: DataFrame) -> DataFrame:
+        met = open_meetings.select(*posting, "other_component").join(_as_other(index), ["token", "other_component"])
+        cell_pairs = met.where(is_larger & _may_link(percent)).select(*cell, *other_cell).distinct()
+        return _verified(cell_pairs.join(sets, cell).join(_as_other(sets), other_cell), percent)
+
+    is_family = F.col("n_sets") >= SMALLEST_FAMILY
+    leaders = _meetings(_best_cases(probes).where(is_family), rivals.where(is_family), percent)
+    leaders = leaders.selectExpr(*_COMPONENTS, "leader AS set_id", "other_leader AS other_set_id").distinct()
+    leaders, totals = materialize_with_totals(leaders, n_pairs=F.count("*"))
+    if not totals["n_pairs"]:
+        return expanded(meetings)
+    family_links, limits = _compare_families(leaders, sets, percent)
+    limited = lookup_join(meetings, limits, _COMPONENTS).withColumn("reach", F.least("reach", "limit"))
+    return expanded(limited.where(_may_link(percent))).union(family_links)
+
+
+def _best_cases(probes: DataFrame) -> DataFrame:
+    """For each token and component: the smallest size, the furthest reach, the likeliest leader and ``n_sets``."""
+    return probes.groupBy("token", "component").agg(
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.max_by("leader", F.struct(F.col("reach") / F.col("size"), "leader")).alias("leader"),
+        F.sum("n_sets").alias("n_sets"),
     )
-    return _verified(cell_pairs.join(sets, cell).join(_as_other(sets), other_cell), percent)
+
+
+def _meetings(probes: DataFrame, rivals: DataFrame, percent: int) -> DataFrame:
+    are_apart = F.col("component") != F.col("other_component")
+    return probes.join(_as_other(rivals), "token").where(are_apart & _may_link(percent))
+
+
+def _compare_families(leaders: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The links among pairs of two families' leaders, and for both families a ``limit`` to the overlap still sought.
+
+    No two members share more than the parts that both families have. Once leaders link, nothing more is sought.
+    """
+    member = ["set_id", "component"]
+    pairs = leaders.join(sets, member).join(_as_other(sets), [f"other_{name}" for name in member])
+    links = materialize(_verified(pairs, percent))
+    joined = leaders.join(links, ["set_id", "other_set_id"], "left_semi")
+    settled = joined.select(_COMPONENTS).union(joined.select(_COMPONENTS[::-1])).withColumn("limit", F.lit(0))
+
+    families = leaders.select(F.explode(F.array(*_COMPONENTS)).alias("component")).distinct()
+    listed = sets.select("component", F.map_entries("weights").alias("parts"))
+    members = lookup_join(listed, families, "component", "left_semi")
+    parts = materialize(members.selectExpr("component", "inline(parts) AS (token, weight)").distinct())
+    offered = leaders.select(_COMPONENTS).distinct().join(parts, "component")
+    common = offered.join(_as_other(parts), ["other_component", "token"], "left_semi")
+    limits = common.groupBy(_COMPONENTS).agg(F.sum("weight").alias("limit")).union(settled)
+    return links, materialize(limits.groupBy(_COMPONENTS).agg(F.min("limit").alias("limit")))
 
 
 def _as_other(side: DataFrame) -> DataFrame:

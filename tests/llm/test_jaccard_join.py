@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from chatshelf.llm import linking
 from chatshelf.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
 from chatshelf.llm.shared_parts import SMALLEST_CROWD, shared_parts
 from tests.helpers import assert_same_rows, frame
@@ -60,6 +61,52 @@ def test_components_equal_those_of_comparing_all_pairs(spark, as_if_large, small
     assert_same_rows(find_near_copies(with_clashing_columns(documents(spark, ROWS, 2)), percent), expected)
 
 
+def check_components(spark, rows) -> dict[int, int]:
+    sets = {doc_id: shingles_of(words_of(text)) for doc_id, text in rows}
+    components = smallest_reachable(sets, similar(sets))
+    assert_same_rows(find_near_copies(documents(spark, rows)).drop("n_shingles"), components.items())
+    return components
+
+
+def near_copies_of(text: str, n_copies: int = 60) -> list[str]:
+    return [f"{text} {prose((text, number), 1)}" for number in range(n_copies)]
+
+
+def pages_with(footer: str) -> list[str]:
+    """Unrelated texts that make a footer commoner than any article."""
+    return [f"{prose((footer, number), 200)} {footer}" for number in range(130)]
+
+
+def test_large_families_are_not_compared_member_by_member(spark, monkeypatch):
+    article, story, footers = prose("article", 60), prose("story", 200), [prose(n, 40) for n in "xy"]
+    # One article under two common footers: the families share their rarest shingles, but no link.
+    apart = [text for footer in footers for text in near_copies_of(f"{article} {footer}") + pages_with(footer)]
+    # Two linked editions of a story, whose common shingles have an anthology as their pivot.
+    anthology = [f"{story} {prose('other stories', 300)}", *pages_with(prose("other stories", 300))]
+    linked = [text for ending in "ab" for text in near_copies_of(f"{story} {prose(ending, 20)}")]
+    rows = list(enumerate(apart + anthology + linked))
+
+    verified, comparisons = linking._verified, []
+
+    def counting(pairs, percent):
+        comparisons.append(pairs.count())
+        return verified(pairs, percent)
+
+    monkeypatch.setattr(linking, "_verified", counting)
+    found = check_components(spark, rows)
+    assert sorted(Counter(found.values()).values())[-4:] == [1, 60, 60, 120]
+    assert sum(comparisons) < 2 * len(rows)
+
+
+def test_families_whose_leaders_are_apart_are_still_joined_by_other_members(spark, as_if_large):
+    article, footers, credits = prose("article", 200), [prose(n, 25) for n in "xy"], [prose(n, 20) for n in "ab"]
+    texts = []
+    for footer, credit in zip(footers, credits, strict=True):
+        without_credit = f"{article} {footer} {prose(footer, 3)}"
+        texts += [*near_copies_of(f"{article} {footer} {credit}"), without_credit, *pages_with(f"{footer} {credit}")]
+    assert max(Counter(check_components(spark, list(enumerate(texts))).values()).values()) == 122
+
+
 def test_every_link_between_different_sets_is_listed_once(spark):
     firsts = {frozenset(SETS[doc_id]): doc_id for doc_id in sorted(SETS, reverse=True)}
     links = similar({doc_id: SETS[doc_id] for doc_id in sorted(firsts.values())})
