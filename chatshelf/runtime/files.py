@@ -3,6 +3,7 @@
 import hashlib
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,11 +73,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def copy_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a small folder to a path that does not exist yet."""
-    moves, settings = False, spark._jsc.hadoopConfiguration()
-    copy = _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy
-    copy(*_locate(spark, source), *_locate(spark, target), moves, settings)
+def zip_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Stream all files in and under a folder into a new ZIP file."""
+    system, root = _locate(spark, folder)
+    files, base = system.listFiles(root, True), system.makeQualified(root).toUri()
+    target_system, location = _locate(spark, target)
+    with closing(_java_class(spark, "java.util.zip.ZipOutputStream")(target_system.create(location, False))) as archive:
+        while files.hasNext():
+            file = files.next().getPath()
+            archive.putNextEntry(_java_class(spark, "java.util.zip.ZipEntry")(base.relativize(file.toUri()).getPath()))
+            with closing(system.open(file)) as content:
+                content.transferTo(archive)
 
 
 class TemporaryFolder:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatshelf.runtime.concurrency import run_together
-from chatshelf.runtime.files import TemporaryFolder, copy_folder
+from chatshelf.runtime.files import TemporaryFolder, zip_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,12 +76,13 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def ship_folder(spark: SparkSession, folder: str) -> str:
     """Send a folder, such as a model's, to every executor once. Returns its name for ``SparkFiles.get``.
 
-    Spark knows a shipped folder by its last name alone, so it gets a copy with a name of its own.
+    It travels as an archive, because a cluster refuses to ship a folder from a mounted or local disk. Spark knows
+    an archive by its last name alone, so each gets a name of its own.
     """
-    name = f"shipped-{uuid.uuid4().hex}"
-    copy = f"{_run_folder(spark).path}/{name}"
-    copy_folder(spark, folder, copy)
-    spark.sparkContext.addFile(copy, recursive=True)
+    name = f"shipped-{uuid.uuid4().hex}.zip"
+    archive = f"{_run_folder(spark).path}/{name}"
+    zip_folder(spark, folder, archive)
+    spark.sparkContext.addArchive(archive)
     return name
 
 

@@ -1,6 +1,9 @@
 """Building small inputs, and comparing results with each other and with their SQL definitions."""
 
 import math
+import os
+import subprocess
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pyspark
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +62,26 @@ def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
                 spark.conf.set(name, value)
 
 
+def output_on_cluster(program: str, folder: Path) -> str:
+    """The last line that a program prints when its session ``spark`` has an executor in a process of its own."""
+    settings = {
+        "spark.master": "local-cluster[1,2,1024]",
+        "spark.checkpoint.dir": (folder / "shared").as_uri(),
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.artifact.isolation.enabled": "true",
+    }
+    # The cluster's worker keeps its files under SPARK_HOME.
+    home = folder / "home"
+    home.mkdir()
+    for name in ("bin", "jars", "python"):
+        (home / name).symlink_to(Path(pyspark.__file__).with_name(name))
+    root = Path(__file__).resolve().parents[1]
+    variables = {"SPARK_HOME": str(home), "SPARK_SCALA_VERSION": "2.13", "SPARK_LOCAL_IP": "127.0.0.1"}
+    start = f"from chatshelf.runtime.session import build_session\nspark = build_session(settings={settings})\n"
+    command, environment = [sys.executable, "-c", start + program], os.environ | variables | {"PYTHONPATH": str(root)}
+    return subprocess.check_output(command, cwd=folder, env=environment, text=True, timeout=300).splitlines()[-1]
+
+
 def side_by_side(work: Callable, cases: Iterable) -> dict[Any, Future]:
     """Finish the work for all cases at once, for tests to look up. On small tables a Spark job mostly waits."""
     with ThreadPoolExecutor(6) as pool:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 from chatshelf.models import language
 from chatshelf.operators.inference import apply_model
 from chatshelf.runtime.scratch import ship_folder
-from tests.helpers import evaluate
+from tests.helpers import evaluate, output_on_cluster
 
 VOCABULARY = ["[UNK]", "[CLS]", "new", "york", "##er", "ann"]
 
@@ -100,3 +100,16 @@ def test_folders_of_one_name_are_shipped_apart(spark, tmp_path):
         return lambda shipped: [Path(SparkFiles.get(name), "weights").read_text() for name in shipped]
 
     assert evaluate(spark, lambda name: apply_model(name, load, "string"), names) == ["a", "b"]
+
+
+def test_a_local_folder_reaches_the_executors_of_a_cluster(tmp_path):
+    (tmp_path / "my model" / "layer 1").mkdir(parents=True)
+    (tmp_path / "my model" / "layer 1" / "weights").write_text("arrived")
+    program = """
+from pathlib import Path
+from pyspark import SparkFiles
+from chatshelf.runtime.scratch import ship_folder
+names = spark.sparkContext.parallelize([ship_folder(spark, "my model")], 1)
+print(names.map(lambda name: Path(SparkFiles.get(name), "layer 1", "weights").read_text()).first())
+"""
+    assert output_on_cluster(program, tmp_path) == "arrived"
