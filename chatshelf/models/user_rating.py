@@ -1,29 +1,28 @@
 """A biased matrix factorization that predicts a user's score for a book (Koren, Bell and Volinsky, 2009).
 
-It is fitted by alternating least squares. A member's normal equations are plain sums over its ratings, so an
-ordinary aggregation adds them up wherever the ratings lie, and one small system is solved per member. A user
-with a third of all ratings therefore gets the exact solution without being one task's work.
+It is fitted by alternating least squares over the blocks of ``rating_blocks``, with one small system per member.
 """
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.operators.joins import lookup_join, prepare_lookup
+from chatshelf.models.rating_blocks import RatingBlocks
+from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ratings import MIDDLE_RATING, PAIR, clip_to_scale
 from chatshelf.runtime.files import read_json, write_json
-from chatshelf.runtime.scratch import RollingTable, materialize, materialize_all
+from chatshelf.runtime.partitioning import needs_shuffle
+from chatshelf.runtime.scratch import RollingTable, materialize, materialize_with_totals
 from chatshelf.sources.versions import VersionedFolder
 
 KINDS = ("user", "book")
 MEMBERS_SCHEMA = "kind string, member_id bigint, n_ratings bigint, bias double, factors array<double>"
 
-_OTHER_KIND = {"user": "book", "book": "user"}
 _LARGEST_FIRST_FACTOR = 0.3
+# Storing the books now and then keeps plans short, and bounds what the loss of an executor undoes.
+_ITERATIONS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,13 @@ class FactorSettings:
     bias_damping: float = 2.0
     prior_ratings: int = 30
 
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        """Each member's bias and factors, from its summed outer products of ``(1, *other's factors, target)``."""
+        matrices, factors = sums[:, :-1, :-1].copy(), range(1, self.n_factors + 1)
+        matrices[:, 0, 0] += self.bias_damping
+        matrices[:, factors, factors] += self.penalty * (sums[:, 0, :1] + self.prior_ratings)
+        return np.linalg.solve(matrices, sums[:, :-1, -1:])[..., 0]
+
 
 @dataclass(frozen=True)
 class UserRatingModel:
@@ -72,9 +78,11 @@ class UserRatingModel:
     def with_new_users(self, ratings: DataFrame) -> "UserRatingModel":
         """Add the unknown users of these ratings, each fitted to its own. All that was learned before stays."""
         of_new_users = lookup_join(ratings, self.of_kind("user").select("user_id"), "user_id", "left_anti")
-        with_books = lookup_join(of_new_users, self.of_kind("book"), "book_id")
-        users = best_members(with_books, "user", self.global_mean, self.settings)
-        return UserRatingModel(self.global_mean, self.members.unionByName(materialize(users)), self.settings)
+        of_new_users, totals = materialize_with_totals(of_new_users.select(*PAIR, "rating"), rows=F.count("*"))
+        blocks = RatingBlocks(of_new_users, totals["rows"], self.global_mean)
+        with blocks.alternation(self.settings.n_factors + 1, self.settings.solve) as alternate:
+            users = materialize(alternate(self.members.where("kind = 'book'"), 1))
+        return UserRatingModel(self.global_mean, self.members.unionByName(users), self.settings)
 
     def save(self, path: str, test_mae: float | None = None, batch: str = "") -> None:
         """Publish the model as the new content of a folder, with its test error if that is known."""
@@ -94,26 +102,23 @@ class UserRatingModel:
 
 
 class FactorTrainer:
-    """The part of training that all settings share. ``ratings`` is read in every step, so it should be stored."""
+    """The part of training that all settings share: the mean, and the ratings laid out in blocks."""
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings.select(*PAIR, "rating")
-        self.global_mean = ratings.select(F.coalesce(F.avg("rating"), F.lit(MIDDLE_RATING))).first()[0]
+        ratings = ratings.select(*PAIR, "rating")
+        self._ratings = materialize(ratings) if needs_shuffle(ratings) else ratings
+        mean = F.coalesce(F.avg("rating"), F.lit(MIDDLE_RATING))
+        n_ratings, self.global_mean = self._ratings.select(F.count("*"), mean).first()
+        self._blocks = RatingBlocks(self._ratings, n_ratings, self.global_mean)
 
     def fit(self, settings: FactorSettings) -> UserRatingModel:
         """Solve for the users and the books in turn, ending with the users. Only the latest books are kept on disk."""
-        users, books = materialize_all(*(self._first_members(kind, settings) for kind in KINDS))
-        users_given, books_given = self._solver("user", books, settings), self._solver("book", users, settings)
-        latest_books = RollingTable(books.sparkSession)
-        for _ in range(settings.iterations):
-            books = latest_books.replace(books_given(users_given(books)))
-        return UserRatingModel(self.global_mean, materialize(users_given(books).union(books)), settings)
-
-    def _solver(self, kind: str, sized_like: DataFrame, settings: FactorSettings) -> Callable[[DataFrame], DataFrame]:
-        """A function from the members of the other kind to the best ones of this kind."""
-        other = _OTHER_KIND[kind]
-        join = prepare_lookup(self._ratings, _as_side(sized_like, other), f"{other}_id")
-        return lambda others: best_members(join(_as_side(others, other)), kind, self.global_mean, settings)
+        books, latest_books = self._first_members("book", settings), RollingTable(self._ratings.sparkSession)
+        with self._blocks.alternation(settings.n_factors + 1, settings.solve) as alternate:
+            for left in range(settings.iterations, 0, -_ITERATIONS_PER_TABLE):
+                books = latest_books.replace(alternate(books, 2 * min(left, _ITERATIONS_PER_TABLE)))
+            users = materialize(alternate(books, 1))
+        return UserRatingModel(self.global_mean, users.union(books), settings)
 
     def _first_members(self, kind: str, settings: FactorSettings) -> DataFrame:
         """Damped means as biases, and small factors that depend on nothing but the id and the seed."""
@@ -127,34 +132,5 @@ class FactorTrainer:
         return totals.selectExpr(*identity, "n_ratings", "bias", f"array({factors}) AS factors")
 
 
-def best_members(rated: DataFrame, kind: str, global_mean: float, settings: FactorSettings) -> DataFrame:
-    """The least-squares members of one kind, from ratings with the other kind's bias and factors, null if unknown."""
-    other, size = _OTHER_KIND[kind], settings.n_factors + 1
-    # The bias is the weight of a first input that is always 1.
-    inputs = ["1D", *(f"coalesce({other}_factors[{index}], 0D)" for index in range(settings.n_factors))]
-    rows = rated.selectExpr(
-        f"{kind}_id AS member_id",
-        f"rating - {global_mean}D - coalesce({other}_bias, 0D) AS y",
-        *(f"{value} AS x{index}" for index, value in enumerate(inputs)),
-    )
-    triangle = np.triu_indices(size)
-    sums = [*(f"sum(x{i} * y)" for i in range(size)), *(f"sum(x{i} * x{j})" for i, j in zip(*triangle, strict=True))]
-    equations = rows.groupBy("member_id").agg(F.expr("count(*) AS n_ratings"), F.expr(f"array({', '.join(sums)}) sums"))
-
-    @F.arrow_udf("array<double>")
-    def solve(summed: pa.Array) -> pa.Array:
-        right_sides, products = np.hsplit(summed.flatten().to_numpy().reshape(-1, len(sums)), [size])
-        matrices = np.empty((len(summed), size, size))
-        matrices[:, triangle[0], triangle[1]] = matrices[:, triangle[1], triangle[0]] = products
-        matrices[:, 0, 0] += settings.bias_damping
-        matrices[:, range(1, size), range(1, size)] += settings.penalty * (products[:, :1] + settings.prior_ratings)
-        solutions = np.linalg.solve(matrices, right_sides[..., None]).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(solutions) + 1, size, dtype=np.int32), solutions)
-
-    return equations.withColumn("solution", solve("sums")).selectExpr(
-        f"'{kind}' AS kind", "member_id", "n_ratings", "solution[0] AS bias", f"slice(solution, 2, {size}) AS factors"
-    )
-
-
 def _as_side(members: DataFrame, kind: str) -> DataFrame:
     return members.selectExpr(f"member_id AS {kind}_id", f"bias AS {kind}_bias", f"factors AS {kind}_factors")

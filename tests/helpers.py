@@ -6,7 +6,7 @@ import subprocess
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
@@ -82,6 +82,23 @@ def output_on_cluster(program: str, folder: Path) -> str:
     return subprocess.check_output(command, cwd=folder, env=environment, text=True, timeout=300).splitlines()[-1]
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """The size of the shuffle files that some work leaves in a local session."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            # Spark may free an old shuffle at any moment.
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def side_by_side(work: Callable, cases: Iterable) -> dict[Any, Future]:
     """Finish the work for all cases at once, for tests to look up. On small tables a Spark job mostly waits."""
     with ThreadPoolExecutor(6) as pool:
