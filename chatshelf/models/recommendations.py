@@ -9,8 +9,6 @@ A book's *gain* for a user is its bias plus the product of their factors: the pa
 between books. A user's *reach* is the length of their factors, and their *bar* the gain a book has to reach.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,9 +37,7 @@ def recommend(
 ) -> DataFrame:
     """``(user_id, place, book_id, score)``: the ``k`` books outside ``rated`` with the highest unclipped score."""
     users = model.of_kind("user").withColumn("reach", _length("user_factors"))
-    n_users, typical_reach = users.select(F.count("*"), F.avg("reach")).first()
-    typical_reach = typical_reach or 1.0
-    users = users.withColumn("shard", F.pmod(F.xxhash64("user_id"), max(1, math.ceil(n_users / users_per_shard))))
+    typical_reach = users.select(F.avg("reach")).first()[0] or 1.0
 
     books = model.of_kind("book").withColumn("length", _length("book_factors"))
     books = books.withColumn("promise", F.col("book_bias") + F.col("length") * typical_reach)
@@ -54,10 +50,10 @@ def recommend(
     )
 
     everyone = users.selectExpr("*", "0L AS block", "double(NULL) AS bar")
-    first = materialize(_best_in_blocks(everyone, stored_if_large(books.where("block = 0")), seen, k))
+    first = materialize(_best_in_blocks(everyone, books.where("block = 0"), seen, k, users_per_shard))
     bars = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(gain), NULL) AS bar"))
     visits = materialize(_blocks_within_reach(users.join(bars, "user_id", "left"), books, typical_reach))
-    candidates = first.union(_best_in_blocks(visits, books, seen, k))
+    candidates = first.union(_best_in_blocks(visits, books, seen, k, users_per_shard))
     scored = candidates.withColumn("score", F.col("gain") + (F.col("user_bias") + model.global_mean))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "book_id"], k)
     return best.select("user_id", "place", "book_id", "score")
@@ -91,12 +87,15 @@ def _blocks_within_reach(users: DataFrame, books: DataFrame, typical_reach: floa
     return lookup_join(in_blocks, blocks, "block").where(within_reach).select(*users.columns, "block")
 
 
-def _best_in_blocks(visits: DataFrame, books: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _best_in_blocks(visits: DataFrame, books: DataFrame, seen: DataFrame, k: int, users_per_shard: int) -> DataFrame:
     """For each user and block in ``visits``, the ``k`` unseen books with the highest ``gain``."""
     tile, tasks = ["block", "shard"], shuffle_tasks(visits)
-    visitors = visits.join(seen, ["user_id", "block"], "left")
-    needed = visits.select(tile).distinct().repartition(tasks, *tile)
-    shelves = lookup_join(needed, books.select("block", "book_id", "book_bias", "book_factors"), "block", "inner")
+    # A block is copied to each of its shards, so it gets only as many as its own visitors fill.
+    shards = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / users_per_shard).alias("n_shards")))
+    visitors = lookup_join(visits, shards, "block", "inner").join(seen, ["user_id", "block"], "left")
+    visitors = visitors.withColumn("shard", F.expr("pmod(xxhash64(user_id), n_shards)"))
+    shelves = lookup_join(books.select("block", "book_id", "book_bias", "book_factors"), shards, "block", "inner")
+    shelves = shelves.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
     # Renaming gives the columns identities of their own, which cogroup needs when both sides share an origin.
     shelves = shelves.toDF(*shelves.columns)
     tiles = visitors.repartition(tasks, *tile).groupBy(tile).cogroup(shelves.repartition(tasks, *tile).groupBy(tile))

@@ -15,7 +15,16 @@ from chatshelf.sources.tables import read_table
 from chatshelf.sources.versions import read_published_table
 from chatshelf.streaming.ratings import RatingPredictions
 from tests.awkward_data import TABLES
-from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, rows_of, run_sql, settings_of, write_table
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    settings_of,
+    shuffled_bytes,
+    write_table,
+)
 
 RUNS = [
     (user_model.train_user_rating_model, "medium_dir"),
@@ -204,6 +213,21 @@ def test_pruned_search_equals_scoring_every_pair(spark, as_if_large):
     assert_same_rows(found, best_books(model, rated, 5))
 
 
+def test_a_block_with_few_visitors_is_not_copied_to_every_shard(spark):
+    chance, n_books, n_factors = np.random.default_rng(7), 4000, 40
+    users = [("user", user, 1, 0.0, [0.0] * n_factors) for user in range(200)]
+    books = [("book", book, 1, -100.0 * book, chance.random(n_factors).tolist()) for book in range(n_books)]
+    model = UserRatingModel(6.0, frame(spark, users + books, MEMBERS_SCHEMA), FactorSettings(n_factors))
+    # Only the ten users who have rated the whole first block look any further.
+    rated = frame(spark, [(user, book) for user in range(10) for book in range(100)], "user_id bigint, book_id bigint")
+
+    def search():
+        found = recommend(model, rated, 1, books_per_block=100, users_per_shard=10).select("user_id", "book_id")
+        assert_same_rows(found, [(user, 100 if user < 10 else 0) for user in range(200)])
+
+    assert 0 < shuffled_bytes(spark, search) < 4 * n_books * n_factors * 8
+
+
 def test_stored_recommendations_follow_the_saved_model(spark, finished, awkward_dir):
     run = finished(user_model.recommend_books, "awkward_dir")
     model = UserRatingModel.load(spark, f"{run.output_dir}/user_model")
