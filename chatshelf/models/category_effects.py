@@ -1,15 +1,16 @@
 """A ridge regression of a book's mean rating with a weight of its own for every author and every publisher.
 
-Spark ML fits the title, the year and the commonest categories together, which keeps its weight vector bounded.
-Any further categories stay a table. Given all else their weights are damped means, so the two parts are solved in
-turn. Such categories are rare and thus strongly damped, and a few turns reach the one minimum.
+Spark ML fits the title, the year and the common categories together. Its weight vector travels to the driver in
+every step, so it leaves out the categories whose few books weigh little against the penalty. Given all else the
+weights of these further categories are damped means, so the two parts are solved in turn. The damping is strong,
+and a few turns reach the one minimum.
 """
 
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,7 +21,7 @@ from chatshelf.operators.joins import lookup_join
 from chatshelf.operators.ranking import top_rows
 from chatshelf.operators.ratings import MIDDLE_RATING
 from chatshelf.runtime.files import read_json, write_json
-from chatshelf.runtime.scratch import RollingTable, materialize_with_totals, short_lived_scratch
+from chatshelf.runtime.scratch import RollingTable, materialize, materialize_with_totals
 from chatshelf.sources.versions import VersionedFolder
 
 # Each kind of category, and its column.
@@ -28,6 +29,8 @@ CATEGORIES = {"author": "book_author", "publisher": "publisher"}
 MAX_JOINT_CATEGORIES = 100_000
 
 _CATEGORY = ["kind", "name"]
+# A joint category has at least this share of the damping in books. Both grow with the table, so their number does not.
+_JOINT_SHARE = 0.25
 _EFFECT_TOLERANCE = 1e-4
 _LOSS_TOLERANCE = 1e-9
 _MAX_STEPS = 5000
@@ -52,40 +55,26 @@ class CategoryModel:
         max_joint: int = MAX_JOINT_CATEGORIES,
     ) -> "CategoryModel":
         """Learn from cleaned books with ``mean_rating``, which should be a stored table."""
-        spark, vocabulary = books.sparkSession, TitleVocabulary.fit(books, stop_words)
+        vocabulary, n_books = TitleVocabulary.fit(books, stop_words), books.count()
         named = books.select(*(F.col(column).alias(kind) for kind, column in CATEGORIES.items()))
         sizes = named.unpivot([], None, *_CATEGORY).groupBy(_CATEGORY).agg(F.count("*").alias("n_books"))
-        joint = top_rows(sizes, [F.desc("n_books"), *_CATEGORY], max_joint).drop("n_books")
-        latest = RollingTable(spark)
-        effects, counts = latest.replace_with_totals(
+        common = sizes.where(F.col("n_books") >= _JOINT_SHARE * penalty * n_books)
+        joint = top_rows(common, [F.desc("n_books"), *_CATEGORY], max_joint).drop("n_books")
+        effects, counts = materialize_with_totals(
             sizes.join(joint, _CATEGORY, "left").withColumn("effect", F.lit(0.0)),
-            joint=F.count("place"),
-            further=F.count_if(F.col("place").isNull()),
-            books=F.sum("n_books") / len(CATEGORIES),
+            n_joint=F.count("place"),
+            n_further=F.count_if(F.col("place").isNull()),
         )
         no_weights = [0.0] * (vocabulary.dimensions + 1)
         model = cls(vocabulary, Scaling.fit(books, {"year_z": "pub_year"}), no_weights, MIDDLE_RATING, effects)
-
-        changes = [float("inf")] if counts["books"] else []
-        while any(change > _EFFECT_TOLERANCE for change in changes):
-            with short_lived_scratch(spark):
-                model, changes = model._with_best_joint_part(books, penalty, counts["joint"]), []
-                model = replace(model, effects=latest.replace(model.effects))
-                for kind in CATEGORIES if counts["further"] else ():
-                    moved = model._best_further_effects(books, kind, penalty * counts["books"])
-                    moved, largest = latest.replace_with_totals(moved, change=F.max("change"))
-                    model, changes = replace(model, effects=moved.drop("change")), [*changes, largest["change"]]
+        if n_books:
+            model = model._at_minimum(books, penalty, penalty * n_books, **counts)
         return replace(model, effects=model.effects.drop("place"))
 
     def predict(self, books: DataFrame) -> DataFrame:
         """Add ``prediction`` to cleaned books. An unseen author or publisher adds nothing."""
-        weights = literal_array(self.weights, "double")
         others = self.intercept + F.col("year_z") * self.weights[-1] + _effect("author") + _effect("publisher")
-        prediction = F.aggregate(
-            vector_entries(F.col("title_vector")),
-            others,
-            lambda total, entry: total + entry["value"] * weights[entry["index"]],
-        )
+        prediction = _weighted(F.col("title_vector"), self.weights, others)
         return self._described(books).select(*books.columns, prediction.alias("prediction"))
 
     def save(self, path: str, test_mae: float | None = None) -> None:
@@ -113,7 +102,31 @@ class CategoryModel:
             books = lookup_join(books, of_kind.select(F.col("name").alias(column), row), column)
         return self.vocabulary.transform(self.scaling.transform(books))
 
-    def _with_best_joint_part(self, books: DataFrame, penalty: float, n_joint: int) -> "CategoryModel":
+    def _at_minimum(
+        self, books: DataFrame, penalty: float, damping: float, n_joint: int, n_further: int
+    ) -> "CategoryModel":
+        """Take turns on one table of books that carries the further effects, so that no turn joins or broadcasts."""
+        latest, year_at = RollingTable(books.sparkSession), self.vocabulary.dimensions
+        totals = {"mean": F.avg("label"), "deviation": F.stddev_samp("label"), "change": F.max("change")}
+        rows, state = latest.replace_with_totals(self._training_rows(books, n_joint), **totals)
+        while True:
+            weights, intercept = _best_joint_part(rows, penalty, state, year_at + 1 + n_joint)
+            if n_further:
+                moved = _with_best_further_effects(rows, _weighted(F.col("features"), weights, intercept), damping)
+                rows, state = latest.replace_with_totals(moved, **totals)
+            if state["change"] <= _EFFECT_TOLERANCE:
+                break
+
+        entries = ", ".join(f"'{kind}', {kind}_name, {kind}_effect" for kind in CATEGORIES)
+        further = rows.selectExpr(f"stack({len(CATEGORIES)}, {entries}) AS (kind, name, further)").dropna()
+        further = further.groupBy(_CATEGORY).agg(F.max("further").alias("further"))
+        effects = self.effects.join(further.hint("merge"), _CATEGORY, "left")
+        effect = F.coalesce(literal_array(weights, "double")[F.col("place") + year_at], "further", "effect")
+        effects = materialize(effects.withColumn("effect", effect).drop("further"))
+        return replace(self, weights=weights[: year_at + 1], intercept=intercept, effects=effects)
+
+    def _training_rows(self, books: DataFrame, n_joint: int) -> DataFrame:
+        """The joint ``features``, each further category's name and effect, and as ``label`` the rating less those."""
         year_at, title = self.vocabulary.dimensions, vector_entries(F.col("title_vector"))
         places = F.sort_array(F.array_compact(F.array(*(_place(kind) + year_at for kind in CATEGORIES))))
         features = _sparse_vector(
@@ -121,28 +134,50 @@ class CategoryModel:
             F.concat(title["index"], F.array(F.lit(year_at)), places),
             F.concat(title["value"], F.array("year_z"), F.array_repeat(F.lit(1.0), F.size(places))),
         )
-        further = sum(F.when(_place(kind).isNull(), _effect(kind)).otherwise(0.0) for kind in CATEGORIES)
-        rows = self._described(books).select(features, F.col("mean_rating") - further).toDF("features", "label")
-        rows, target = materialize_with_totals(rows, mean=F.avg("label"), deviation=F.stddev_samp("label"))
-        if not target["deviation"]:
-            return replace(self, intercept=target["mean"])
-
-        # Spark divides the penalty by the target's standard deviation.
-        solver = LinearRegression(standardization=False, solver="l-bfgs", tol=_LOSS_TOLERANCE, maxIter=_MAX_STEPS)
-        fitted = solver.setRegParam(penalty * target["deviation"]).fit(rows)
-        weights = fitted.coefficients.toArray().tolist()
-        effect = F.coalesce(literal_array(weights, "double")[F.col("place") + year_at], F.col("effect"))
-        effects = self.effects.withColumn("effect", effect)
-        return replace(self, weights=weights[: year_at + 1], intercept=fitted.intercept, effects=effects)
-
-    def _best_further_effects(self, books: DataFrame, kind: str, damping: float) -> DataFrame:
-        """The effects, with the best ones for a kind's further categories, and the ``change`` that this makes."""
-        by_name = self.predict(books).groupBy(F.lit(kind).alias("kind"), F.col(CATEGORIES[kind]).alias("name"))
-        errors = by_name.agg(F.expr("sum(mean_rating - prediction) AS error"))
-        best = F.expr(f"if(place IS NULL, (error + n_books * effect) / (n_books + {damping}D), NULL)")
-        effect = F.coalesce(best, F.col("effect"))
-        moved = self.effects.join(errors, _CATEGORY, "left")
-        return moved.withColumns({"effect": effect, "change": F.abs(effect - F.col("effect"))}).drop("error")
+        joint = replace(self, effects=materialize(self.effects.where("place IS NOT NULL")))
+        return joint._described(books).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            features.alias("features"),
+            F.col("mean_rating").alias("label"),
+            F.lit(0.0).alias("change"),
+            *(F.when(_place(kind).isNull(), F.col(name)).alias(f"{kind}_name") for kind, name in CATEGORIES.items()),
+            *(F.lit(0.0).alias(f"{kind}_effect") for kind in CATEGORIES),
+        )
+
+
+def _best_joint_part(rows: DataFrame, penalty: float, target: dict, size: int) -> tuple[list[float], float]:
+    """The weights and the intercept that best explain a ``label`` with the target's ``mean`` and ``deviation``."""
+    if not target["deviation"]:
+        return [0.0] * size, target["mean"]
+    # Spark divides the penalty by the target's standard deviation.
+    solver = LinearRegression(standardization=False, solver="l-bfgs", tol=_LOSS_TOLERANCE, maxIter=_MAX_STEPS)
+    fitted = solver.setRegParam(penalty * target["deviation"]).fit(rows)
+    return fitted.coefficients.toArray().tolist(), fitted.intercept
+
+
+def _with_best_further_effects(rows: DataFrame, joint_part: Column, damping: float) -> DataFrame:
+    """The training rows with the best further effects, a kind at a time, and the ``change`` that this makes."""
+    rows = rows.withColumns({"joint_part": joint_part, "change": F.lit(0.0)})
+    for kind in CATEGORIES:
+        name, effect = F.col(f"{kind}_name"), F.col(f"{kind}_effect")
+        # Further categories are small. The books of joint ones have no name here, and each stays alone.
+        category = Window.partitionBy(name, F.when(name.isNull(), F.col("row_id")))
+        left_over = F.sum(F.col("label") + effect - F.col("joint_part")).over(category)
+        step = F.when(name.isNull(), 0.0).otherwise(left_over / (F.count("*").over(category) + damping) - effect)
+        moved = {
+            f"{kind}_effect": effect + F.col("step"),
+            "label": F.expr("label - step"),
+            "change": F.expr("greatest(change, abs(step))"),
+        }
+        rows = rows.withColumn("step", step).withColumns(moved)
+    return rows.drop("joint_part", "step")
+
+
+def _weighted(vector: Column, weights: list[float], start: Column | float) -> Column:
+    known = literal_array(weights, "double")
+    return F.aggregate(
+        vector_entries(vector), F.lit(start), lambda total, entry: total + entry["value"] * known[entry["index"]]
+    )
 
 
 def _place(kind: str) -> Column:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from chatshelf.functions.splits import IN_TRAINING
 from chatshelf.models.category_effects import CATEGORIES, CategoryModel
@@ -40,5 +41,21 @@ def test_categories_beyond_the_joint_fit_reach_it_too_and_unseen_ones_add_nothin
     assert model.predict(stranger).first().prediction == pytest.approx(model.intercept)
 
 
+def test_strongly_damped_categories_stay_off_the_driver(spark, awkward_dir, monkeypatch):
+    sizes, fit = [], LinearRegression.fit
+
+    def watched_fit(solver, rows):
+        fitted = fit(solver, rows)
+        sizes.append(fitted.numFeatures)
+        return fitted
+
+    monkeypatch.setattr(LinearRegression, "fit", watched_fit)
+    train = materialize(book_training_table(spark, awkward_dir).where(IN_TRAINING))
+    model = CategoryModel.fit(train, title_stop_words(spark, awkward_dir), penalty=2.0)
+    expected = exact_effects(awkward_dir, 2.0)
+    assert max(sizes) < len(model.weights) + len(expected) / 2
+    assert_same_rows([(*row[:3], row[3] + model.intercept) for row in rows_of(model.effects)], expected, tolerance=1e-3)
+
+
 def test_no_training_books_give_no_effects(spark, empty_dir):
     assert rows_of(author_publisher_effects(spark, empty_dir)) == []
