@@ -41,3 +41,10 @@ def test_hot_users_and_hot_books_that_meet_are_solved_exactly(spark):
         own = [row for row in seen_from_kind if row[0] == member]
         expected = least_squares_user(model, vectors if kind == "user" else first_users, own)
         assert n_ratings == len(own) and vectors[kind, member] == pytest.approx(expected, abs=1e-9)
+
+
+def test_adding_users_shuffles_vectors_and_not_equations(spark, scattered):
+    factors = f"transform(sequence(1, {WIDE.n_factors}), place -> sin(id * 31 + place)) AS factors"
+    books = spark.range(3001).selectExpr("'book' AS kind", "id AS member_id", "1L AS n_ratings", "0D AS bias", factors)
+    model = UserRatingModel(5.5, materialize(books), WIDE)
+    assert 0 < shuffled_bytes(spark, lambda: model.with_new_users(scattered)) < 2 * N_RATINGS * VECTOR_BYTES
