@@ -18,6 +18,15 @@ from chatshelf.operators.sentiment import MODEL_WINDOW
 BATCH_TOKENS = 8192
 
 
+def _local_folder(model_dir: str) -> Path:
+    """Where a model lies on this executor, which may keep shipped files in a subfolder for each session."""
+    expected = Path(SparkFiles.get(model_dir))
+    if expected.exists() or Path(model_dir).is_absolute():
+        return expected
+    nearby = [*expected.parent.glob(f"*/{expected.name}"), expected.parent.parent / expected.name]
+    return next(filter(Path.exists, nearby), expected)
+
+
 class _OnnxNetwork:
     """A folder with ``model.onnx``, whose first output is the logits, and its ``tokenizer.json``."""
 
@@ -27,7 +36,7 @@ class _OnnxNetwork:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        self.folder = Path(SparkFiles.get(model_dir))
+        self.folder = _local_folder(model_dir)
         self.tokenizer = Tokenizer.from_file(str(self.folder / "tokenizer.json"))
         self.tokenizer.enable_truncation(max_tokens, stride=overlap)
         self.tokenizer.no_padding()
