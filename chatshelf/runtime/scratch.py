@@ -83,6 +83,8 @@ def ship_folder(spark: SparkSession, folder: str) -> str:
     archive = f"{_run_folder(spark).path}/{name}"
     zip_folder(spark, folder, archive)
     spark.sparkContext.addArchive(archive)
+    # The queries of a session with isolated artifacts get only the archives added through that session.
+    spark.sql(f'ADD ARCHIVE "{archive}"')
     return name
 
 
