Stop shuffling every word in stream_profanity_rates

Symptom: stream_profanity_rates took 1,062 CPU seconds per GB on 1.7 million messages.
Evidence: The lemma dictionary was too large to broadcast, so each batch shuffled and sorted about 2.9 million word rows to join it, though only 1,123 of its 78,933 entries can change a word or hit count.
Fix: When the job starts, keep the entries whose lemma counts differently from the written word. The lookup is broadcast if they fit Spark's threshold, and words are then summed where they are read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3425 -> 929 s, shuffle 0.37 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.63 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6221 -> 2740 s, shuffle 1.84 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 9.75 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3392 -> 798 s, shuffle 0.32 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.62 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatshelf.functions.text import tokenize
+from chatshelf.functions.text import plain_words, tokenize
 from chatshelf.operators.ranking import number_rows
 from chatshelf.operators.sessions import SESSION_KEY
 from chatshelf.operators.words import WordRows, mark_listed
@@ -29,6 +29,23 @@ def hit_counts() -> list[Column]:
     return [count.alias(name) for name, count in hit_measures().items()]
 
 
+def lemmas_affecting_counts(lemmas: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The entries of a lemma dictionary whose lemma has other :func:`hit_counts` than the word as written.
+
+    Any text gets the same counts from these as from the whole dictionary, most of which only replaces one
+    ordinary word by another.
+    """
+    as_lemma = F.struct(F.col("lemma_words").alias("reading"), F.lit(1).alias("sign"))
+    as_written = F.struct(plain_words(F.col("word")).alias("reading"), F.lit(-1).alias("sign"))
+    readings = lemmas.select("word", "lemma_words", F.inline(F.array(as_lemma, as_written)))
+    words = readings.selectExpr("word AS written", "lemma_words", "sign", "explode(reading) AS word")
+    marked = mark_hits(mark_listed(words, stop_words, "is_stop").where("NOT is_stop"), lexicon)
+    changes = marked.groupBy("written", "lemma_words").agg(
+        F.expr("sum(sign) AS words"), F.expr("sum(if(is_hit, sign, 0)) AS hits")
+    )
+    return changes.where("words != 0 OR hits != 0").selectExpr("written AS word", "lemma_words")
+
+
 def author_hits(marked: DataFrame) -> DataFrame:
     """``(author, hits, words, rate)`` from marked words. The rate is a ratio of totals."""
     return with_rate(marked.where("author IS NOT NULL").groupBy("author").agg(*hit_counts()))

@@ -6,11 +6,11 @@ The word tables come from a data folder and are prepared once, when a job starts
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatshelf.operators.profanity import hit_counts, mark_hits, with_rate
+from chatshelf.operators.profanity import hit_counts, lemmas_affecting_counts, mark_hits, with_rate
 from chatshelf.operators.sentiment import MOODS, SentimentModel, mood_counts, with_shares
 from chatshelf.operators.words import normalize_texts, normalized_words
 from chatshelf.plans.chat import Chat
-from chatshelf.runtime.scratch import materialize_all
+from chatshelf.runtime.scratch import materialize, materialize_all
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.streaming.job import IncrementalJob, StreamJob
 
@@ -29,7 +29,9 @@ class ProfanityRates(StreamJob):
         super().__init__(spark, folder)
         chat = Chat(spark, data_dir, settings)
         self.settings = settings
-        self.stop_words, self.lemmas, self.lexicon = materialize_all(chat.stop_words, chat.lemmas, chat.lexicon)
+        self.stop_words, lemmas, self.lexicon = materialize_all(chat.stop_words, chat.lemmas, chat.lexicon)
+        # A dictionary that is too large to broadcast costs a shuffle of every word of every batch.
+        self.lemmas = materialize(lemmas_affecting_counts(lemmas, self.stop_words, self.lexicon))
         schema = "author string, local_day date, n_messages bigint, words bigint, hits bigint, rate double"
         self.days = self._table("days", schema, ["author", "local_day"])
 
