@@ -13,17 +13,30 @@ from chatshelf.runtime.partitioning import shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
 
+def written_word_counts(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` of ``content``, in lower case. A wordless text counts for the null word."""
+    return texts.select(F.explode_outer(tokenize(F.lower("content"))).alias("word")).groupBy("word").count()
+
+
 class Glossary:
     """For each distinct word of some texts: the lemmas that replace it, without stop words, and their ``traits``.
 
     Each trait is a table with one row per ``word`` and columns of its own, such as a flag or weights. Words that
     stay as they are and have no trait get no entry, so the glossary is no larger than the word tables make it.
-    ``texts`` should be a stored table, and ``forms`` is a table of word forms.
+    ``texts`` should be a stored table, and ``forms`` is a table of word forms. The texts are read for their distinct
+    words, and for the hot ones at each lookup in a large glossary, unless ``counts`` has :func:`written_word_counts`.
     """
 
-    def __init__(self, texts: DataFrame, stop_words: DataFrame, forms: DataFrame, traits: Sequence[DataFrame] = ()):
+    def __init__(
+        self,
+        texts: DataFrame,
+        stop_words: DataFrame,
+        forms: DataFrame,
+        traits: Sequence[DataFrame] = (),
+        counts: DataFrame | None = None,
+    ):
         self._traits = [name for trait in traits for name in trait.columns if name != "word"]
-        self._counts = texts.select(F.explode_outer(tokenize(F.lower("content"))).alias("word")).groupBy("word").count()
+        self._counts = written_word_counts(texts) if counts is None else counts
 
         distinct = self._counts.select("word").dropna().repartition(shuffle_tasks(texts), "word")
         likeliest = likeliest_lemmas(distinct.join(forms, "word", "left"))

@@ -198,10 +198,13 @@ def number_sessions(
     return numbered.where("session_no IS NOT NULL").union(loners.select(numbered.columns))
 
 
-def _in_stretches(messages: DataFrame, rule: SessionRule) -> DataFrame:
+def _in_stretches(messages: DataFrame, rule: SessionRule, n_messages: int | None) -> DataFrame:
     """Add the ``STRETCH_KEY``. A busy author's time is cut, between sessions, into stretches of about equal size."""
     max_cuts = _STRETCHES_PER_TASK * shuffle_tasks(messages)
-    quota = messages.selectExpr(f"count(*) div {max_cuts} + 1").scalar()
+    if n_messages is None:
+        quota = messages.selectExpr(f"count(*) div {max_cuts} + 1").scalar()
+    else:
+        quota = F.lit(n_messages // max_cuts + 1)
     earlier = F.sum("n_messages").over(_slot_order()) - F.col("n_messages")
     slots = _summarize_slots(_in_slots(message_spans(messages.where(~is_loner())), rule))
     openings = slots.withColumn("share", F.floor(earlier / quota)).where(rule.opens_session(F.col("_pause")))
@@ -228,15 +231,16 @@ def merged_messages() -> list[Column]:
     ]
 
 
-def merge_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+def merge_sessions(messages: DataFrame, rule: SessionRule = DEFAULT_RULE, n_messages: int | None = None) -> DataFrame:
     """One row per session, with its ``STRETCH_KEY`` and :func:`merged_messages`. Reads its input's times twice.
 
-    The rows are partitioned by that key, so word-level steps that keep it need no shuffle.
+    The rows are partitioned by that key, so word-level steps that keep it need no shuffle. ``n_messages``, if known,
+    saves a pass to count them. It only decides how evenly the tasks are loaded.
     """
     in_order = Window.partitionBy(STRETCH_KEY).orderBy("created_at")
     opens = is_loner() | rule.opens_session(seconds_between(F.lag("created_at").over(in_order), F.col("created_at")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_stretch = _in_stretches(messages, rule).repartition(shuffle_tasks(messages), *STRETCH_KEY)
+    by_stretch = _in_stretches(messages, rule, n_messages).repartition(shuffle_tasks(messages), *STRETCH_KEY)
     numbered = by_stretch.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(so_far))
     return numbered.groupBy(*STRETCH_KEY, "session_no").agg(*merged_messages()).drop("session_no")
 

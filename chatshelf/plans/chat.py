@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatshelf.operators import entities, gifs, profanity, sentiment, sessions, words
-from chatshelf.operators.glossary import Glossary
+from chatshelf.operators.glossary import Glossary, written_word_counts
 from chatshelf.runtime.partitioning import use_all_cores
-from chatshelf.runtime.scratch import materialize
+from chatshelf.runtime.scratch import materialize, materialize_with_totals
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import read_table
 from chatshelf.sources.word_lists import read_lexicon
@@ -69,10 +70,14 @@ class Chat:
         """The cleaned messages."""
         return self.settings.clean(use_all_cores(self.messages))
 
+    @cached_property
+    def _stored_with_totals(self) -> tuple[DataFrame, dict[str, int]]:
+        return materialize_with_totals(self.cleaned, n_messages=F.count("*"))
+
     @cached_property
     def stored(self) -> DataFrame:
         """The cleaned messages as a scratch table, so that a job with several passes cleans them once."""
-        return materialize(self.cleaned)
+        return self._stored_with_totals[0]
 
     @cached_property
     def session_sizes(self) -> DataFrame:
@@ -82,7 +87,8 @@ class Chat:
     @cached_property
     def merged(self) -> DataFrame:
         """All sessions, with their text."""
-        return sessions.merge_sessions(self.stored, self.settings.rule)
+        _, totals = self._stored_with_totals
+        return sessions.merge_sessions(self.stored, self.settings.rule, totals["n_messages"])
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -94,9 +100,14 @@ class Chat:
         """The messages of the kept sessions, in pieces."""
         return sessions.session_pieces(self.stored, self.settings.rule, self.settings.min_words)
 
+    @cached_property
+    def word_counts(self) -> DataFrame:
+        """How often each word is written."""
+        return written_word_counts(self.stored)
+
     def glossary(self, *traits: DataFrame) -> Glossary:
         """The lemmas of the chat's words, with some traits."""
-        return Glossary(self.stored, self.stop_words, self.table("word_forms"), traits)
+        return Glossary(self.stored, self.stop_words, self.table("word_forms"), traits, self.word_counts)
 
     def normalize(self, kept: DataFrame) -> DataFrame:
         """Reduce the text of merged sessions to lemmas without stop words."""
@@ -160,3 +171,17 @@ class Chat:
             return self.tag(self.prepared, tagger)
         tagged = entities.session_entities(self.prepared_words(entities.name_words(tagger)), tagger)
         return entities.entity_sets(tagged) if one_row_each else tagged
+
+
+class StagedChat(Chat):
+    """A chat for jobs that make all its reports. Small results that would take another pass over messages are kept."""
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The GIF links as a scratch table, which is read to find the hot ones and again to resolve them."""
+        return materialize(super().links)
+
+    @cached_property
+    def word_counts(self) -> DataFrame:
+        """How often each word is written, as a scratch table. It tells both the distinct words and the hot ones."""
+        return materialize(super().word_counts)

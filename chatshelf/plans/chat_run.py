@@ -11,7 +11,7 @@ from chatshelf.operators import activity, entities, gifs, profanity, sentiment
 from chatshelf.operators.entities import Tagger
 from chatshelf.operators.sentiment import SentimentModel
 from chatshelf.operators.words import explode_words
-from chatshelf.plans.chat import Chat
+from chatshelf.plans.chat import Chat, StagedChat
 from chatshelf.plans.words import publish_prepared_sessions, read_prepared_sessions
 from chatshelf.runtime.concurrency import run_together
 from chatshelf.runtime.files import fingerprint
@@ -55,7 +55,8 @@ def chat_analysis_run(
     lexicon = settings.lexicon_file and fingerprint(spark, settings.lexicon_file)
     identity = repr((run_name, settings, table_fingerprints(spark, data_dir, needed), lexicon))
 
-    run = _Run(Chat(spark, data_dir, settings), output_dir or scratch_path(spark, "chat-analysis"), identity, run_name)
+    chat = StagedChat(spark, data_dir, settings)
+    run = _Run(chat, output_dir or scratch_path(spark, "chat-analysis"), identity, run_name)
     run_together(spark, run.store_leaderboards, partial(run.store_text_reports, model, tagger))
     return run.summary()
 
@@ -98,7 +99,11 @@ class _Run(RunOutputs):
 
     def store_entity_reports(self, sessions: DataFrame, tagger: Tagger | None) -> None:
         reports = {"entity_ranking": entities.rank_entities, "author_entity_clouds": entities.author_clouds}
-        tagged = cache(lambda: materialize(self.chat.tag(sessions, tagger).select("author", "entities")))
+
+        @cache
+        def tagged() -> DataFrame:
+            return materialize(self.chat.tag(sessions, tagger).select("author", "entities").where("size(entities) > 0"))
+
         for output, report in reports.items():
             self.made_by(tagger).store_table(output, lambda report=report: report(tagged()))
 
