@@ -41,17 +41,19 @@ def session_entities(words: DataFrame, phrases: DataFrame) -> DataFrame:
 
     ``words`` are those of session pieces, with the trait of :func:`name_words`. A word that is in no name ends all
     matches, so the runs between such words are matched one by one. Only the runs at the two ends of each piece
-    meet those of the session's other pieces, along with one other word if there is any between them.
+    meet those of the session's other pieces, along with one other word if there is any between them. If the words
+    lack ``n_pieces``, every piece is taken to have such neighbours.
     """
     breaks, so_far = F.count_if(F.col("in_name").isNull()), words_so_far_in_piece()
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = words.where("word IS NOT NULL").withColumns({"breaks": breaks.over(so_far), "total": breaks.over(whole)})
-    at_border = F.expr("n_pieces > 1 AND (in_name IS NULL OR breaks IN (0, total))")
+    has_neighbours = "n_pieces > 1" if "n_pieces" in words.columns else "true"
+    at_border = F.expr(f"{has_neighbours} AND (in_name IS NULL OR breaks IN (0, total))")
     # Each run is a stretch of its own, so that matching it takes no further shuffle.
     run = F.struct("session_no", F.when(~at_border, F.struct("_slot", "breaks"))).alias("_stretch")
     in_order = f"sort_array(collect_list(struct(_slot, {ROW_ID}, position, word))).word"
     runs = (
-        counted.where("in_name OR (n_pieces > 1 AND breaks = 1)")
+        counted.where(f"in_name OR ({has_neighbours} AND breaks = 1)")
         .select(*PIECE_KEY, "created_at", run, ROW_ID, "position", "word")
         .repartition(*STRETCH_KEY)
         .groupBy(*SESSION_KEY, "created_at", "_stretch")

@@ -9,7 +9,7 @@ from chatshelf.functions.arrays import collect_in_order
 from chatshelf.functions.text import plain_words, tokenize
 from chatshelf.operators.joins import prepare_lookup
 from chatshelf.operators.words import WordRows, explode_words, likeliest_lemmas
-from chatshelf.runtime.partitioning import shuffle_tasks
+from chatshelf.runtime.partitioning import fits_broadcast, shuffle_tasks
 from chatshelf.runtime.scratch import materialize
 
 
@@ -18,6 +18,12 @@ def written_word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode_outer(tokenize(F.lower("content"))).alias("word")).groupBy("word").count()
 
 
+def combine_traits(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two traits as one table, so that a glossary takes one join for both."""
+    rows = first.unionByName(second, allowMissingColumns=True)
+    return rows.groupBy("word").agg(*(F.max(name).alias(name) for name in rows.columns if name != "word"))
+
+
 class Glossary:
     """For each distinct word of some texts: the lemmas that replace it, without stop words, and their ``traits``.
 
@@ -52,13 +58,18 @@ class Glossary:
         )
         self._entries = materialize(entries.where("matters").selectExpr("written AS word", "lemmas AS _lemmas"))
 
-    def words(self, texts: DataFrame) -> DataFrame:
+    def words(self, texts: DataFrame, regroup_by: Sequence[str] = ()) -> DataFrame:
         """Replace ``content`` by a row for each lemma, with its ``position``, the ``word`` and its traits.
 
         A word that is removed leaves a null word, so every text keeps a row at position 0.
+
+        Looking them up in a large glossary scatters the words. They are brought together again by the columns
+        ``regroup_by`` with all their traits, so that steps which read different traits can share that shuffle.
         """
         written = explode_words(texts, tokenize(F.lower("content")))
         looked_up = prepare_lookup(written, self._entries, "word", key_counts=self._counts)(self._entries)
+        if regroup_by and not fits_broadcast(self._entries):
+            looked_up = looked_up.repartition(*regroup_by)
         return looked_up.selectExpr("*", "posexplode_outer(_lemmas) AS (_part, _lemma)").selectExpr(
             *(name for name in texts.columns if name != "content"),
             "shiftleft(bigint(position), 32) + coalesce(_part, 0) AS position",

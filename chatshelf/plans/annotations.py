@@ -15,7 +15,7 @@ from chatshelf.operators import activity, entities, gifs, profanity, sentiment
 from chatshelf.operators.entities import Tagger
 from chatshelf.operators.sentiment import SentimentModel
 from chatshelf.operators.sessions import SESSION_KEY, STRETCH_KEY, measure_sessions
-from chatshelf.plans.chat import Chat
+from chatshelf.plans.chat import Chat, StagedChat
 from chatshelf.plans.gifs import for_listed_authors
 from chatshelf.runtime.scratch import materialize, output_path, ship_folder
 from chatshelf.settings import DEFAULTS, ChatSettings
@@ -146,12 +146,13 @@ def author_profiles(
     tagger: Tagger | None = None,
 ) -> DataFrame:
     """Sum up every author in one row: activity, profanity, mood, favourite GIF and favourite entity."""
-    chat = Chat(spark, data_dir, settings)
-    by_hour = chat.session_moods(model, count_hits=True).groupBy("author", F.hour("created_at").alias("hour"))
+    chat = StagedChat(spark, data_dir, settings)
+    moods, tagged = chat.moods_and_entities(model, tagger)
+    by_hour = moods.groupBy("author", F.hour("created_at").alias("hour"))
     totals = [F.count("*").alias("n"), F.sum("hits").alias("hits"), F.sum("words").alias("words")]
     hours = by_hour.agg(*totals, *sentiment.mood_counts())
     facets = [
-        chat.messages.dropna(subset="author").groupBy("author").agg(F.count("*").alias("n_messages")),
+        chat.messages.where("author IS NOT NULL").groupBy("author").agg(F.count("*").alias("n_messages")),
         hours.groupBy("author").agg(
             F.expr("sum(n) AS sessions"),
             F.expr("min_by(hour, struct(-n, hour)) FILTER (WHERE hour IS NOT NULL) AS peak_hour"),
@@ -160,7 +161,7 @@ def author_profiles(
             F.expr("sum(negative) / sum(n) AS negative_share"),
         ),
         gifs.top_gifs(gifs.gif_uses(chat.resolved_links), size=1).selectExpr("author", "gif_url AS top_gif"),
-        entities.author_clouds(chat.session_entities(tagger), size=1).selectExpr("author", "entity AS top_entity"),
+        entities.author_clouds(tagged, size=1).selectExpr("author", "entity AS top_entity"),
     ]
     return reduce(lambda profile, facet: profile.join(facet, "author", "left"), facets).fillna(0, ["sessions"])
 

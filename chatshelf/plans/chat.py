@@ -1,5 +1,6 @@
 """A chat's tables, and the stages from raw messages to prepared sessions that its jobs build on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatshelf.operators import entities, gifs, profanity, sentiment, sessions, words
-from chatshelf.operators.glossary import Glossary, written_word_counts
-from chatshelf.runtime.partitioning import use_all_cores
+from chatshelf.operators.glossary import Glossary, combine_traits, written_word_counts
+from chatshelf.runtime.partitioning import fits_broadcast, use_all_cores
 from chatshelf.runtime.scratch import materialize, materialize_with_totals
 from chatshelf.settings import DEFAULTS, ChatSettings
 from chatshelf.sources.tables import read_table
@@ -118,12 +119,12 @@ class Chat:
         """The kept sessions, normalized. They keep their key, so annotating them takes no further shuffle."""
         return self.normalize(self.kept)
 
-    def prepared_words(self, *traits: DataFrame) -> DataFrame:
+    def prepared_words(self, *traits: DataFrame, regroup_by: Sequence[str] = ()) -> DataFrame:
         """Each ``word`` of the prepared sessions with its piece and traits, and a null word for each one removed.
 
         The words come straight from the messages, so no session's text is ever put together.
         """
-        return self.glossary(*traits).words(self.kept_pieces)
+        return self.glossary(*traits).words(self.kept_pieces, regroup_by)
 
     def marked_words(self) -> DataFrame:
         """The prepared words, and whether each is obscene."""
@@ -147,10 +148,16 @@ class Chat:
         """Add the entities of a text column."""
         return entities.with_entities(texts, self.tagger_or_default(tagger), text)
 
-    def session_moods(self, model: sentiment.SentimentModel | None = None, count_hits: bool = False) -> DataFrame:
+    def session_moods(
+        self,
+        model: sentiment.SentimentModel | None = None,
+        count_hits: bool = False,
+        piece_words: DataFrame | None = None,
+    ) -> DataFrame:
         """Each prepared session's sentiment and, on request, its ``hits`` and ``words``.
 
         A table of word weights is applied piece by piece. Only a model that reads texts gets whole sessions.
+        ``piece_words`` are :meth:`prepared_words` that have the needed traits already.
         """
         model, order = self.model_or_default(model), self.settings.class_order
         if not isinstance(model, DataFrame):
@@ -159,17 +166,24 @@ class Chat:
         traits, counts = [sentiment.word_weights(model)], {}
         if count_hits:
             traits, counts = [*traits, profanity.lexicon_words(self.lexicon)], profanity.hit_measures()
-        return sentiment.with_labels(sentiment.session_scores(self.prepared_words(*traits), order, **counts), order)
+        if piece_words is None:
+            piece_words = self.prepared_words(*traits)
+        return sentiment.with_labels(sentiment.session_scores(piece_words, order, **counts), order)
 
-    def session_entities(self, tagger: entities.Tagger | None = None, one_row_each: bool = False) -> DataFrame:
+    def session_entities(
+        self, tagger: entities.Tagger | None = None, one_row_each: bool = False, piece_words: DataFrame | None = None
+    ) -> DataFrame:
         """The prepared sessions' ``entities``: all mentions in any number of rows, or a row with at least one of each.
 
         A table of phrases is applied piece by piece. Only a tagger that reads texts gets whole sessions.
+        ``piece_words`` are :meth:`prepared_words` that have the needed trait already.
         """
         tagger = self.tagger_or_default(tagger)
         if not isinstance(tagger, DataFrame):
             return self.tag(self.prepared, tagger)
-        tagged = entities.session_entities(self.prepared_words(entities.name_words(tagger)), tagger)
+        if piece_words is None:
+            piece_words = self.prepared_words(entities.name_words(tagger))
+        tagged = entities.session_entities(piece_words, tagger)
         return entities.entity_sets(tagged) if one_row_each else tagged
 
 
@@ -185,3 +199,21 @@ class StagedChat(Chat):
     def word_counts(self) -> DataFrame:
         """How often each word is written, as a scratch table. It tells both the distinct words and the hot ones."""
         return materialize(super().word_counts)
+
+    def moods_and_entities(
+        self, model: sentiment.SentimentModel | None = None, tagger: entities.Tagger | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """:meth:`session_moods` with hits, and :meth:`session_entities`, of at least the sessions with an author.
+
+        If model and tagger are both tables, a query that reads both results looks the words up once.
+        """
+        model, tagger, shared = self.model_or_default(model), self.tagger_or_default(tagger), None
+        if isinstance(model, DataFrame) and isinstance(tagger, DataFrame):
+            flags = combine_traits(profanity.lexicon_words(self.lexicon), entities.name_words(tagger))
+            # A large table of phrases is matched in a query of its own, which shares no shuffle with the other.
+            regroup_by = sessions.PIECE_KEY if fits_broadcast(tagger) else ()
+            shared = self.prepared_words(sentiment.word_weights(model), flags, regroup_by=regroup_by)
+            # Spark shares a shuffle only between readers of the same rows and columns.
+            shared = shared.where("author IS NOT NULL").drop("n_pieces")
+        moods = self.session_moods(model, count_hits=True, piece_words=shared)
+        return moods, self.session_entities(tagger, piece_words=shared)

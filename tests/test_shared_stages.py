@@ -4,11 +4,13 @@ import pytest
 
 from chatshelf.operators import joins
 from chatshelf.operators.sessions import merge_sessions
+from chatshelf.plans.annotations import author_profiles
 from chatshelf.plans.chat import Chat
 from chatshelf.plans.chat_run import chat_analysis_run
 from chatshelf.plans.definitions import sql_definition
 from chatshelf.runtime import scratch
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.awkward_data import TABLES
+from tests.helpers import assert_matches_sql, assert_same_rows, message, settings_of, write_table
 
 CLEANED = ["id", "author", "content", "created_at"]
 
@@ -53,3 +55,45 @@ def test_sessions_do_not_depend_on_the_stated_number_of_messages(spark, awkward_
     messages = Chat(spark, awkward_dir).stored
     stated, counted = merge_sessions(messages, n_messages=n_messages), merge_sessions(messages)
     assert_same_rows(stated.drop("_stretch"), counted.drop("_stretch"))
+
+
+@pytest.fixture
+def wordy_dir(spark, tmp_path):
+    """The awkward chat with a long dictionary and a hot word. The added chat turns and words are made up."""
+    forms = [f"form{number}" for number in range(10_000)]
+    added = {
+        "word_forms": [(form, 1, f"lemma{form}") for form in forms],
+        "messages": [
+            message(11, "wordy", " и ".join(forms) + " нью", "2024-01-01 10:00"),
+            message(12, "wordy", "и", "2024-01-01 10:20"),
+            message(13, "wordy", "йорке", "2024-01-01 10:40"),
+        ],
+    }
+    for name, rows in TABLES.items():
+        write_table(tmp_path, name, rows + added.get(name, []))
+    return str(tmp_path)
+
+
+def test_profiles_look_the_words_up_once(spark, wordy_dir, scratch_tables, capsys):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        profiles = author_profiles(spark, wordy_dir)
+        assert_matches_sql(profiles, wordy_dir, sql_definition("author_profiles"))
+    profiles.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+
+    assert len(scratch_tables(["word", "_lemmas"])) == 1
+    assert "_salt" in final_plan
+    assert final_plan.count("Generate posexplode(regexp_extract_all(lower(content") == 1
+
+
+def test_profiles_with_nothing_broadcast(spark, wordy_dir, as_if_large):
+    assert_matches_sql(author_profiles(spark, wordy_dir), wordy_dir, sql_definition("author_profiles"))
+
+
+def test_profiles_of_an_empty_chat(spark, empty_dir):
+    assert author_profiles(spark, empty_dir).collect() == []
+
+
+def test_profiles_with_a_callers_tagger(spark, awkward_dir):
+    profiles = author_profiles(spark, awkward_dir, tagger=lambda: lambda texts: [["name"]] * len(texts)).collect()
+    assert {(row.sessions > 0, row.top_entity) for row in profiles} == {(True, "name"), (False, None)}
