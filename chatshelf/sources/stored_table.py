Write one file per bucket in stream_profanity_rates

Symptom: With 211 shuffle partitions, stream_profanity_rates had used 130 JVM CPU seconds on a small input and was still unfinished.
Evidence: A stream with state runs without adaptive execution, so the table's rebalance hint was ignored and each task wrote a file for every bucket it had rows for. That stage took over 30 seconds per batch.
Fix: Deal the changed days to one task per bucket before committing them. An author adds at most one row per day to a task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3425 -> 929 s, shuffle 0.37 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.63 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6221 -> 2740 s, shuffle 1.84 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 9.75 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3392 -> 798 s, shuffle 0.32 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.62 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -73,6 +73,14 @@ class StoredTable:
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return changes.where(~F.col("_deleted")).select(self.columns)
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Deal keyed rows to one task per partition of the table, so that committing them writes one file to each.
+
+        Only needed without adaptive execution, and only suited to rows of which no first key has very many.
+        """
+        n_buckets = self._n_buckets()
+        return rows.repartitionById(n_buckets, self._bucket(n_buckets).cast("int"))
+
     def commit(self, batch: str, rows: DataFrame) -> None:
         """Store rows. One with a true ``_deleted`` column removes its key, unless the batch also writes that key."""
         if self.holds(batch):

@@ -45,7 +45,8 @@ class ProfanityRates(StreamJob):
         if self.days.holds(batch):
             # Spark saves the stream's state only once all rows of the batch have been computed.
             prepared.write.format("noop").mode("append").save()
-        self.days.commit(batch, prepared)
+        # A stream with state runs without adaptive execution. An author has at most one row for each day.
+        self.days.commit(batch, self.days.in_buckets(prepared))
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -50,6 +50,15 @@ def test_words_are_counted_without_being_shuffled(spark, tmp_path, capsys):
     assert "Exchange hashpartitioning(word" not in plan
 
 
+def test_a_batch_writes_one_file_to_each_partition(spark, tmp_path):
+    days = [f"2024-01-{day}" for day in range(10, 30)]
+    messages = [message(number, f"user{number // 20}", "darn", day) for number, day in enumerate(days * 10)]
+    job, _ = run_stream(spark, tmp_path, messages, "32k")
+    folders = [file.parent for file in tmp_path.glob("job/days/*/key_bucket=*/*.parquet")]
+    assert len(folders) == len(set(folders)) > 1
+    assert job.result().count() == len(messages)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["32k", "-1"])
 def test_every_kind_of_lemma_and_row_is_counted(spark, tmp_path, broadcast_limit):
     words_and_hits = {
